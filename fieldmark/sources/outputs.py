@@ -1,0 +1,172 @@
+"""The tables that jobs write.
+
+Every write is an ordinary Spark write into a new numbered folder, ``000001-full`` or ``000002-added``, which
+counts once its marker file exists. A table is its last full folder plus the folders added since. So a job that
+stops halfway leaves the previous result intact, and replacing an output deletes nothing.
+"""
+
+import json
+import logging
+import re
+import uuid
+from collections.abc import Callable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from fieldmark import filesystem
+from fieldmark.runtime import shared_folder
+
+log = logging.getLogger(__name__)
+
+VERSION = "_version"
+
+_FOLDER_NAME = re.compile(r"(\d+)-(full|added)")
+_MARKER = "_schema.json"
+_FORMAT_OPTIONS = {
+    "parquet": {},
+    "csv": {
+        "header": True,
+        "escape": '"',
+        "multiLine": True,
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    },
+}
+
+
+class OutputTable:
+    """A Parquet or CSV output that one job at a time replaces or appends to."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
+    ):
+        self.spark = spark
+        self.path = path
+        self.file_format = file_format
+        self.partition_by = tuple(partition_by)
+
+    def folders(self) -> list[str]:
+        """List the folders that make up the table now, oldest first. Any others may be cleaned away."""
+        live = []
+        for _, name in reversed(self._numbered_folders()):
+            if filesystem.exists(self.spark, f"{self.path}/{name}/{_MARKER}"):
+                live.append(f"{self.path}/{name}")
+                if name.endswith("full"):
+                    break
+        return live[::-1]
+
+    def exists(self) -> bool:
+        """Say whether any write has finished."""
+        return bool(self.folders())
+
+    def read(self) -> DataFrame:
+        """Read the table as it is now. Later writes do not change the returned rows."""
+        folders = self.folders()
+        if not folders:
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        schema = json.loads(filesystem.read_text(self.spark, f"{folders[-1]}/{_MARKER}"))
+        return self._load(folders, StructType.fromJson(schema))
+
+    def replace(self, rows: DataFrame, side_files: dict[str, str] | None = None) -> DataFrame:
+        """Make ``rows`` the whole table, with small text files beside them, and return the rows as stored."""
+        return self._write(rows, "full", side_files or {})
+
+    def build_once(self, build: Callable[[], DataFrame]) -> DataFrame:
+        """Read the table, building it first unless an earlier run finished it."""
+        return self.read() if self.exists() else self.replace(build())
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add ``rows``, all or none of them, and return them as stored."""
+        return self._write(rows, "added", {})
+
+    def append_new(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Add the rows whose non-null ``key`` is not stored yet, so that doing it again adds nothing."""
+        return self.append(rows.join(self.read(), list(key), "left_anti") if self.exists() else rows)
+
+    def next_version(self) -> int:
+        """Give the number of the next write. Unfinished writes keep theirs."""
+        return max((number for number, _ in self._numbered_folders()), default=0) + 1
+
+    def _numbered_folders(self) -> list[tuple[int, str]]:
+        matches = map(_FOLDER_NAME.fullmatch, filesystem.child_names(self.spark, self.path))
+        return sorted((int(match[1]), match[0]) for match in matches if match)
+
+    def _write(self, rows: DataFrame, kind: str, side_files: dict[str, str]) -> DataFrame:
+        folder = f"{self.path}/{self.next_version():06d}-{kind}"
+        writer = rows.write.format(self.file_format).options(**_FORMAT_OPTIONS[self.file_format])
+        writer.partitionBy(*self.partition_by).save(folder)
+        for name, text in {**side_files, _MARKER: rows.schema.json()}.items():
+            filesystem.write_text(self.spark, f"{folder}/{name}", text)
+        log.info("wrote %s", folder)
+        return self._load([folder], rows.schema)
+
+    def _load(self, folders: list[str], schema: StructType) -> DataFrame:
+        options = _FORMAT_OPTIONS[self.file_format]
+        # Spark discovers partition folders below one root at a time.
+        roots = [[folder] for folder in folders] if self.partition_by else [folders]
+        parts = [self.spark.read.load(root, self.file_format, schema, **options) for root in roots]
+        return reduce(DataFrame.unionByName, parts).select(*schema.names)
+
+
+class KeyedTable:
+    """A Parquet output with one current row per key. An upsert writes only the changed rows."""
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 16):
+        self.key = list(key)
+        self.compact_after = compact_after
+        self._history = OutputTable(spark, path)
+
+    def exists(self) -> bool:
+        """Say whether any upsert has finished."""
+        return self._history.exists()
+
+    def read(self, *columns: str) -> DataFrame:
+        """Read each key's latest row. Naming ``columns`` keeps the others out of the shuffle."""
+        versions = self._history.read()
+        values = list(columns) or [name for name in versions.columns if name not in (*self.key, VERSION)]
+        latest = versions.groupBy(*self.key).agg(F.max_by(F.struct(*values), VERSION).alias("row"))
+        return latest.select(*self.key, "row.*")
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert or overwrite by key; ``rows`` has each key once. Long histories are folded together."""
+        if len(self._history.folders()) > self.compact_after:
+            self._history.replace(self._stamped(self.read()))
+        self._history.append(self._stamped(rows))
+
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(VERSION, F.lit(self._history.next_version()))
+
+
+class Outputs:
+    """The output folder of one job. Without ``folder``, a new one is named in the cluster's shared folder."""
+
+    def __init__(self, spark: SparkSession, folder: str | None, job: str = "job"):
+        self.spark = spark
+        self.folder = folder or f"{shared_folder(spark)}/fieldmark-outputs/{job}-{uuid.uuid4().hex[:12]}"
+
+    def path(self, name: str) -> str:
+        """Locate an entry of the folder."""
+        return f"{self.folder}/{name}"
+
+    def part(self, name: str) -> "Outputs":
+        """Give a step of the job a folder of its own."""
+        return Outputs(self.spark, self.path(name))
+
+    def table(self, name: str, partition_by: Sequence[str] = ()) -> OutputTable:
+        """Open a Parquet output."""
+        return OutputTable(self.spark, self.path(name), "parquet", partition_by)
+
+    def csv(self, name: str, partition_by: Sequence[str] = ()) -> OutputTable:
+        """Open a CSV output with a header."""
+        return OutputTable(self.spark, self.path(name), "csv", partition_by)
+
+    def keyed(self, name: str, key: Sequence[str]) -> KeyedTable:
+        """Open an output that takes upserts."""
+        return KeyedTable(self.spark, self.path(name), key)
+
+    def export(self, name: str, rows: DataFrame, per: Sequence[str] = (), order: Sequence[str] = ()) -> None:
+        """Replace a CSV output that has a folder ``per`` group, its part files following ``order``."""
+        self.csv(name, per).replace(rows.orderBy(*per, *order) if order else rows)

@@ -1,0 +1,46 @@
+"""The stored assignment of pictures to train and val."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fieldmark.operators.joins import attach
+from fieldmark.sources.outputs import VERSION, Outputs
+
+_CLEARED = "cleared"
+
+
+class SplitStore:
+    """Rows of ``path``, ``split`` and ``class_name``, kept in folders by split and class.
+
+    Overwriting partitions would miss a side for which the new split has no rows, and is not atomic. Instead a
+    write names the classes that it replaces, and readers pass over the earlier rows of those classes.
+    """
+
+    def __init__(self, outputs: Outputs):
+        self._table = outputs.table("split", ["split", "class_name"])
+
+    def exists(self) -> bool:
+        """Say whether any split has been stored."""
+        return self._table.exists()
+
+    def read(self) -> DataFrame:
+        """Read the split as it is now."""
+        rows = self._table.read()
+        placed = rows.where(F.col("split") != _CLEARED)
+        if len(self._table.folders()) > 1:
+            cleared = rows.where(F.col("split") == _CLEARED).groupBy("class_name")
+            placed = attach(placed, cleared.agg(F.max(VERSION).alias("_since")), ["class_name"])
+            placed = placed.where(F.col(VERSION) >= F.coalesce("_since", F.lit(0)))
+        return placed.select(*rows.columns).drop(VERSION)
+
+    def add(self, rows: DataFrame) -> None:
+        """Place the pictures that have no place yet, and leave all others where they are."""
+        self._append(rows.join(self.read(), "path", "left_anti") if self.exists() else rows)
+
+    def replace_classes(self, rows: DataFrame, classes: DataFrame) -> None:
+        """Drop all earlier rows of ``classes`` and place ``rows``, in one step."""
+        notices = classes.select("class_name").distinct().withColumn("split", F.lit(_CLEARED))
+        self._append(rows.unionByName(notices, allowMissingColumns=True))
+
+    def _append(self, rows: DataFrame) -> None:
+        self._table.append(rows.withColumn(VERSION, F.lit(self._table.next_version())))
