@@ -28,7 +28,8 @@ TABULAR_UNITS = {"latitude": (0, 5), "longitude": (0, 5), "year": (2020, 5), "mo
 
 def embedded(samples: DataFrame, network: PatchNetwork, classes: Sequence[str]) -> DataFrame:
     """Replace the ``content`` of usable pictures of the given classes by ``features``, and add the index ``y``."""
-    pictures = accepted(with_embeddings(samples.where(F.col("class_name").isin(*classes)), network))
+    chosen = samples.where(F.col("class_name").isin(*classes)).select("path", "split", "class_name", "content")
+    pictures = accepted(with_embeddings(chosen, network))
     return with_targets(pictures.drop("verdict", "width", "height"), classes)
 
 

@@ -22,14 +22,14 @@ def is_list_header(line_no: str) -> Column:
     return (F.col(line_no) == 1) & F.lower("url").contains("url") & F.lower("label").contains("class")
 
 
-def source_path(root: str = DATA_ROOT) -> Column:
+def source_path() -> Column:
     """Where a download is stored. Its name depends on URL, source and class, so sources never collide."""
-    return path_under(f"{root}/raw_sources", "source", "binary_label", photo_name(*DOWNLOAD))
+    return path_under(f"{DATA_ROOT}/raw_sources", "source", "binary_label", photo_name(*DOWNLOAD))
 
 
-def consolidated_path(root: str = DATA_ROOT) -> Column:
+def consolidated_path() -> Column:
     """Where a download stands in the data set that gathers all sources by class."""
-    return path_under(f"{root}/raw", "binary_label", base_name("path_source"))
+    return path_under(f"{DATA_ROOT}/raw", "binary_label", base_name("path_source"))
 
 
 def listed_photos(url_lists: DataFrame, hybrid_pattern: str | None = None, source: str | None = None) -> DataFrame:
@@ -76,11 +76,11 @@ def list_summaries(lines: DataFrame) -> DataFrame:
     return counts.withColumn("classes", classes)
 
 
-def pending(lines: DataFrame, files: DataFrame, root: str = DATA_ROOT) -> DataFrame:
+def pending(lines: DataFrame, files: DataFrame) -> DataFrame:
     """List the distinct downloads whose file is not stored yet, with the number of lines that ask for each."""
     asked = lines.groupBy(*DOWNLOAD).agg(F.count("*").alias("n_lines"))
     stored = files.select(F.col("path").alias("path_source"))
-    wanted = asked.withColumn("path_source", source_path(root)).join(stored, "path_source", "left_anti")
+    wanted = asked.withColumn("path_source", source_path()).join(stored, "path_source", "left_anti")
     return wanted.select(*DOWNLOAD, "path_source", "n_lines")
 
 
@@ -147,8 +147,8 @@ def retry_summary(attempts: DataFrame) -> DataFrame:
     )
 
 
-def consolidated_index(ledger: DataFrame, root: str = DATA_ROOT) -> DataFrame:
+def consolidated_index(ledger: DataFrame) -> DataFrame:
     """List each file that the ledger names once, with its latest label and its place in the data set."""
     complete = ledger.where(is_filled("source") & is_filled("binary_label") & is_filled("path_source"))
     files = complete.groupBy(*SOURCE_FILE).agg(F.max_by("original_label", "entry_no").alias("original_label"))
-    return files.withColumn("path_consolidated", consolidated_path(root))
+    return files.withColumn("path_consolidated", consolidated_path())

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from fieldmark.runtime import materialize
 
-# A key is hot from about this many rows. Only the busiest keys are salted: each of the others holds less
-# than 1/MAX_HOT_KEYS of the rows and joins the ordinary way.
+# A key is hot from about this many rows. Only the busiest keys are set apart: each of the others holds
+# less than 1/MAX_HOT_KEYS of the rows and joins the ordinary way.
 HOT_KEY_ROWS = 5_000
 MAX_HOT_KEYS = 512
 _PROBE_FRACTION = 0.01
@@ -23,21 +23,22 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key.
 
-    A table within the broadcast threshold is broadcast. Beyond it both sides are shuffled: the rows of hot
-    keys, null included, are spread over all reducers, and only their few table rows are copied.
+    A table within the broadcast threshold is broadcast. Beyond it the join is split in two: the rows of hot
+    keys, null included, stay where they are and meet a broadcast of at most ``MAX_HOT_KEYS`` table rows, and
+    only the evenly spread rest is shuffled.
     """
     on = list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
-    hot_keys = _hot_key_hashes(rows, on)
+    # Equal keys must hash equally on both sides, also where one side has them as a narrower type.
+    key_types = rows.select(on).union(table.select(on)).schema
+    key_hash = F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in key_types])
+    hot_keys = _busiest(rows.select(key_hash.alias("key")))
     if not hot_keys:
         return rows.join(table, on, how)
-    is_hot = F.xxhash64(*on).isin(hot_keys)
-    ways = F.when(is_hot, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).otherwise(1)
-    # The input partition is a salt that parts even identical rows and is the same when a task is retried.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % ways)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    is_hot = key_hash.isin(hot_keys)
+    hot = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), on, how)
+    return hot.unionByName(rows.where(~is_hot).join(table, on, how))
 
 
 def attach(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -55,8 +56,8 @@ def mark_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     return lookup(rows, known, keys.columns).withColumn(flag, F.col(flag).isNotNull())
 
 
-def _hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    # The probe only decides which keys get a salt. Every row is joined, whatever it finds.
-    counts = rows.select(F.xxhash64(*on).alias("key")).sample(_PROBE_FRACTION, seed=0).groupBy("key").count()
+def _busiest(keys: DataFrame) -> list[int]:
+    # The probe only decides which way a key takes. Every row is joined, whatever it finds.
+    counts = keys.sample(_PROBE_FRACTION, seed=0).groupBy("key").count()
     hot = counts.where(F.col("count") >= HOT_KEY_ROWS * _PROBE_FRACTION)
     return [row.key for row in hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]

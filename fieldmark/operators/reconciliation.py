@@ -4,21 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldmark.functions.labels import CLASSES, RECONCILE_RULE
-from fieldmark.functions.paths import DATA_ROOT, photo_name
+from fieldmark.functions.paths import photo_name
 from fieldmark.functions.text import is_filled, trimmed
 from fieldmark.operators.samples import ALL_SPLITS, class_files
 from fieldmark.operators.totals import with_zero_rows
 from fieldmark.validation import require_columns
 
 
-def inventory(sheets: DataFrame, files: DataFrame, root: str = DATA_ROOT) -> DataFrame:
+def inventory(sheets: DataFrame, files: DataFrame) -> DataFrame:
     """Give every class and file name flags for where it is seen: ``expected``, each split, and ``on_disk``.
 
     Both sides go through one aggregate instead of an outer join, so repeats collapse before the only shuffle.
     """
     rows = require_columns(sheets, ("image_url", "tipo"), "label sheets").where(is_filled("image_url"))
     expected = rows.select(RECONCILE_RULE.classify("tipo"), photo_name(trimmed("image_url")), F.lit("expected"))
-    present = class_files(files, ALL_SPLITS, root).where(F.col("class_name").isin(*CLASSES) & ~F.col("nested"))
+    present = class_files(files, ALL_SPLITS).where(F.col("class_name").isin(*CLASSES) & ~F.col("nested"))
     sightings = present.select("class_name", "name", F.col("split").alias("seen")).union(expected)
     flags = [F.bool_or(F.col("seen") == place).alias(place) for place in ("expected", *ALL_SPLITS)]
     return sightings.groupBy("class_name", "name").agg(*flags).withColumn("on_disk", F.greatest(*ALL_SPLITS))

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldmark.functions.geo import AXES
 from fieldmark.operators.epochs import PASS
 from fieldmark.operators.pictures import accepted
-from fieldmark.plans.imaging import BEST_MODEL, load_network
 from fieldmark.sources.outputs import Outputs
-from fieldmark.sources.tables import read_table
+from fieldmark.sources.tables import BEST_MODEL, read_network, read_table
 from fieldmark.streaming import jobs
 from fieldmark.streaming.inbox import replay
 
@@ -55,7 +54,7 @@ def stream_predict_images(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model: str = BEST_MODEL
 ) -> DataFrame:
     """Classify each picture once, as it reaches the store."""
-    outputs, network = Outputs(spark, out_dir, "stream_predict_images"), load_network(spark, data_dir, model)
+    outputs, network = Outputs(spark, out_dir, "stream_predict_images"), read_network(spark, data_dir, model)
     files = replay(data_dir, "image_files", ("path", "content"), outputs)
     return accepted(jobs.classify_arrivals(files, network, outputs).caught_up()).drop("verdict")
 

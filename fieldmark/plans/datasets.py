@@ -35,9 +35,9 @@ def _dealt_training_samples(spark: SparkSession, data_dir: str, folds: int) -> D
     return splits.deal_folds(pictures, "class_name", ["path"], folds)
 
 
-def list_samples(files: DataFrame, root: str = DATA_ROOT) -> DataFrame:
+def list_samples(files: DataFrame) -> DataFrame:
     """List the pictures in the class folders of raw, train and val, with their class indices."""
-    tree = samples.class_files(files, samples.ALL_SPLITS, root)
+    tree = samples.class_files(files, samples.ALL_SPLITS)
     return samples.with_class_index(tree.where(has_picture_extension("path")), tree).select(
         "path",
         "split",

@@ -1,5 +1,7 @@
 """Getting labelled photos into the store, and keeping the ledgers. Replies come from ``fetch_attempts``."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ TRIAL_LIMIT = 50
 # A pattern for the words that Portuguese labels use for a cross.
 CROSS_PATTERN = "mesti[cç]|^cruz| x "
 
+# Takes rows with a ``url`` and gives fetch attempts, among them all for those URLs.
+Replies = Callable[[DataFrame], DataFrame]
+
 _LINE = ("list_file", "line_no")
 _ERROR_COLUMNS = ("url", "source", "original_label")
 _OK_COLUMNS = (*_ERROR_COLUMNS, "binary_label", "path_source")
@@ -29,23 +34,34 @@ def _picture_store(outputs: Outputs) -> OutputTable:
     return outputs.table("pictures", ["outcome"])
 
 
-def all_pictures(files: DataFrame, outputs: Outputs) -> DataFrame:
-    """Add to ``files`` the pictures that downloads into ``outputs`` have stored so far."""
+def recorded_replies(attempts: DataFrame) -> Replies:
+    """Answer every request from a log of earlier attempts."""
+    return lambda urls: attempts
+
+
+def all_pictures(files: DataFrame, outputs: Outputs, consolidated: bool = False) -> DataFrame:
+    """Add to ``files`` the pictures that downloads into ``outputs`` have stored so far.
+
+    With ``consolidated`` they appear by class under ``raw`` instead of by source; no bytes are copied for that.
+    """
     store = _picture_store(outputs)
     if not store.exists():
         return files
-    return files.unionByName(store.read().where(F.col("outcome") == "downloaded").select(*files.columns))
+    stored = store.read().where(F.col("outcome") == "downloaded").select(*files.columns)
+    if consolidated:
+        stored = stored.withColumn("path", F.regexp_replace("path", "/raw_sources/[^/]*/", "/raw/"))
+    return files.unionByName(stored)
 
 
-def _with_outcomes(requests: DataFrame, files: DataFrame, attempts: DataFrame, outputs: Outputs) -> DataFrame:
+def _with_outcomes(requests: DataFrame, files: DataFrame, replies: Replies, outputs: Outputs) -> DataFrame:
     """Store the pictures that rows of ``url`` and ``path`` ask for, each once, and add every row's ``outcome``."""
     wanted = requests.select("url", "path").distinct().join(all_pictures(files, outputs), "path", "left_anti")
-    fetched = _picture_store(outputs).append(downloads.fetch(wanted, attempts))
+    fetched = _picture_store(outputs).append(downloads.fetch(wanted, replies(wanted)))
     return lookup(requests, fetched.select("path", "outcome"), ["path"]).fillna("existing", ["outcome"])
 
 
 def download_lists(
-    lines: DataFrame, files: DataFrame, attempts: DataFrame, outputs: Outputs, root: str = DATA_ROOT
+    lines: DataFrame, files: DataFrame, replies: Replies, outputs: Outputs
 ) -> DataFrame:
     """Download the photos of ``listed_photos`` into ``pictures``; add to ``ok_ledger``, ``error_ledger``, ``index``.
 
@@ -53,11 +69,11 @@ def download_lists(
     restart adds just those that are not there yet.
     """
     require_rows(lines, "the URL lists hold no usable line")
-    requests = lines.withColumn("path", downloads.source_path(root))
-    done = _with_outcomes(requests, files, attempts, outputs).withColumnRenamed("path", "path_source")
+    requests = lines.withColumn("path", downloads.source_path())
+    done = _with_outcomes(requests, files, replies, outputs).withColumnRenamed("path", "path_source")
     done = materialize(done.select(*_LINE, *_OK_COLUMNS, "outcome"))
     is_stored = F.col("outcome").isin("existing", "downloaded")
-    stored = done.where(is_stored).withColumn("path_consolidated", downloads.consolidated_path(root))
+    stored = done.where(is_stored).withColumn("path_consolidated", downloads.consolidated_path())
 
     def log_to(ledger: str, rows: DataFrame, columns: tuple[str, ...]) -> None:
         outputs.table(ledger).append_new(rows.select(*columns, *_LINE), (*columns, *_LINE))
@@ -74,15 +90,14 @@ def download_lists(
 def download_sheets(
     rows: DataFrame,
     files: DataFrame,
-    attempts: DataFrame,
+    replies: Replies,
     outputs: Outputs,
     train_ratio: float = TRAIN_RATIO,
-    root: str = DATA_ROOT,
 ) -> DataFrame:
     """Download the photos of label sheets into ``pictures`` and, given a train ratio, write their ``split``."""
     photos = downloads.sheet_photos(rows, PREPARE_RULE)
-    requests = photos.withColumns({"url": F.col("image_url"), "path": path_under(f"{root}/raw", "class_name", "name")})
-    done = materialize(_with_outcomes(requests, files, attempts, outputs).select(*photos.columns, "outcome"))
+    requests = photos.withColumns({"url": F.col("image_url"), "path": path_under(f"{DATA_ROOT}/raw", "class_name", "name")})
+    done = materialize(_with_outcomes(requests, files, replies, outputs).select(*photos.columns, "outcome"))
     unsplit = done.withColumn("split", F.lit(None).cast("string"))
     unsplit = unsplit.replace("invalid", "failed", ["outcome"])
     if not is_train_ratio(train_ratio):
@@ -92,9 +107,9 @@ def download_sheets(
     return outputs.table("split", ["split", "class_name"]).replace(split).unionByName(unsplit.where(failed))
 
 
-def consolidate(ledger: DataFrame, outputs: Outputs, train_ratio: float = TRAIN_RATIO, root: str = DATA_ROOT) -> DataFrame:
+def consolidate(ledger: DataFrame, outputs: Outputs, train_ratio: float = TRAIN_RATIO) -> DataFrame:
     """Add the ledger's files to ``index`` and, given a train ratio, to ``split``; placed files keep their side."""
-    files = downloads.consolidated_index(ledger, root)
+    files = downloads.consolidated_index(ledger)
     if is_train_ratio(train_ratio):
         split = stratified_split(files, ["source", "binary_label"], base_name("path_source"), "path_source", train_ratio)
         table = outputs.table("split", ["split", "binary_label"])
@@ -118,7 +133,8 @@ def download_labelled_images(
     if limit_per_class:
         lines = downloads.first_per_class(lines, limit_per_class)
     files, attempts = (read_table(spark, data_dir, name) for name in ("image_files", "fetch_attempts"))
-    return download_lists(lines, files, attempts, Outputs(spark, out_dir, "download_labelled_images"))
+    outputs = Outputs(spark, out_dir, "download_labelled_images")
+    return download_lists(lines, files, recorded_replies(attempts), outputs)
 
 
 def download_from_prepared(
@@ -128,7 +144,8 @@ def download_from_prepared(
     rows, files, attempts = (
         read_table(spark, data_dir, name) for name in ("label_sheets", "image_files", "fetch_attempts")
     )
-    return download_sheets(rows, files, attempts, Outputs(spark, out_dir, "download_from_prepared"), train_ratio)
+    outputs = Outputs(spark, out_dir, "download_from_prepared")
+    return download_sheets(rows, files, recorded_replies(attempts), outputs, train_ratio)
 
 
 def consolidate_and_split_downloads(

@@ -11,17 +11,11 @@ from fieldmark.operators.augmentation import RECIPE_COLUMNS, with_augmented_pixe
 from fieldmark.operators.scoring import PatchNetwork, with_embeddings, with_predictions
 from fieldmark.runtime import in_parallel, materialize
 from fieldmark.sources.outputs import Outputs
-from fieldmark.sources.tables import read_table
+from fieldmark.sources.tables import BEST_MODEL, read_network, read_table
 
-BEST_MODEL = "patch_best"
 SPLIT_CHOICES = (*samples.TRAINING_SPLITS, samples.UNSPLIT)
 
 
-def load_network(spark: SparkSession, data_dir: str, model: str) -> PatchNetwork:
-    """Load a model from the table of released ones."""
-    return PatchNetwork.load(read_table(spark, data_dir, "released_models"), model)
-
-
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "image_files").select("path", "content")
 
@@ -133,13 +127,13 @@ def extract_embeddings(
 ) -> DataFrame:
     """Store what a saved network sees in each picture, as features for other models."""
     outputs = Outputs(spark, out_dir, "extract_embeddings")
-    return embed(_files(spark, data_dir), load_network(spark, data_dir, model), outputs, root, split)
+    return embed(_files(spark, data_dir), read_network(spark, data_dir, model), outputs, root, split)
 
 
 def predict_images(spark: SparkSession, data_dir: str, out_dir: str | None = None, model: str = BEST_MODEL) -> DataFrame:
     """Classify every stored picture, wherever it lies and whatever it is called."""
     outputs = Outputs(spark, out_dir, "predict_images")
-    return predict(_files(spark, data_dir), load_network(spark, data_dir, model), outputs)
+    return predict(_files(spark, data_dir), read_network(spark, data_dir, model), outputs)
 
 
 def predict_fetched_urls(
@@ -147,4 +141,4 @@ def predict_fetched_urls(
 ) -> DataFrame:
     """Classify photos from the host's replies without storing them. A model without class names gives indices."""
     outputs = Outputs(spark, out_dir, "predict_fetched_urls")
-    return predict_urls(read_table(spark, data_dir, "fetch_attempts"), load_network(spark, data_dir, model), outputs)
+    return predict_urls(read_table(spark, data_dir, "fetch_attempts"), read_network(spark, data_dir, model), outputs)

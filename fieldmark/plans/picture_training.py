@@ -18,10 +18,9 @@ from fieldmark.operators.samples import TRAINING_SPLITS, picture_samples
 from fieldmark.operators.scoring import PatchNetwork
 from fieldmark.operators.splits import deal_folds
 from fieldmark.operators.tracking import MONITOR
-from fieldmark.plans.imaging import BEST_MODEL, load_network
 from fieldmark.runtime import materialize
 from fieldmark.sources.outputs import Outputs
-from fieldmark.sources.tables import read_table
+from fieldmark.sources.tables import BEST_MODEL, read_network, read_table
 
 
 def _pictures(spark: SparkSession, data_dir: str, splits: Sequence[str]) -> DataFrame:
@@ -32,10 +31,10 @@ def _p_hybrid(run: RunLog, settings: TrainingSettings) -> Column:
     return picture_models.class_probability(run, settings.classes.index(HYBRID)).alias("p_hybrid")
 
 
-def embed_once(samples: DataFrame, network: PatchNetwork, settings: TrainingSettings, outputs: Outputs) -> DataFrame:
+def _embed_once(samples: DataFrame, network: PatchNetwork, settings: TrainingSettings, outputs: Outputs) -> DataFrame:
     """Decode and embed the samples into ``embeddings``, which all epochs and any resumed run read instead."""
-    pictures = samples.select("path", "split", "class_name", "content")
-    return outputs.table("embeddings").build_once(lambda: picture_models.embedded(pictures, network, settings.classes))
+    table = outputs.table("embeddings")
+    return table.build_once(lambda: picture_models.embedded(samples, network, settings.classes))
 
 
 def with_decisions(samples: DataFrame, run: RunLog, settings: TrainingSettings) -> DataFrame:
@@ -44,6 +43,15 @@ def with_decisions(samples: DataFrame, run: RunLog, settings: TrainingSettings)
     return samples.select("*", _p_hybrid(run, settings)).withColumn("predicted", predicted)
 
 
+def _fused(embeddings: DataFrame, sheets: DataFrame | None) -> tuple[DataFrame, list[str]]:
+    if sheets is None:
+        return embeddings, []
+    named = embeddings.withColumn("name", base_name("path"))
+    paired = materialize(lookup(named, located_photo_facts(sheets), ["name"], "inner"))
+    fused, tabular_columns = picture_models.with_tabular_features(paired)
+    return materialize(fused), tabular_columns
+
+
 def train(
     embeddings: DataFrame,
     network: PatchNetwork,
@@ -52,23 +60,26 @@ def train(
     sheets: DataFrame | None = None,
 ) -> DataFrame:
     """Train on embedded samples, fused with their place and time if ``sheets`` are given, and score the val side."""
-    tabular_columns = []
-    if sheets is not None:
-        paired = lookup(embeddings.withColumn("name", base_name("path")), located_photo_facts(sheets), ["name"], "inner")
-        fused, tabular_columns = picture_models.with_tabular_features(materialize(paired))
-        embeddings = materialize(fused)
+    embeddings, tabular_columns = _fused(embeddings, sheets)
     run = picture_models.train_on_split(embeddings, network, settings, outputs, tabular_columns)
     validated = with_decisions(embeddings.where(F.col("split") == "val"), run, settings)
     return validated.select("path", "class_name", "p_hybrid", "predicted")
 
 
 def cross_validate(
-    embeddings: DataFrame, network: PatchNetwork, settings: TrainingSettings, outputs: Outputs, folds: int = 5
+    embeddings: DataFrame,
+    network: PatchNetwork,
+    settings: TrainingSettings,
+    outputs: Outputs,
+    sheets: DataFrame | None = None,
+    folds: int = 5,
 ) -> DataFrame:
     """Train one run per stratified fold, write their ``summary``, and score each sample by its own fold's model."""
+    embeddings, tabular_columns = _fused(embeddings, sheets)
     dealt = materialize(deal_folds(embeddings, "class_name", ["path"], folds))
     group = f"{network.name}-cv{folds}"
-    runs = head.train(dealt, range(folds), settings, outputs, {"backbone": network.name, "cv_group": group})
+    notes = {"backbone": network.name, "tabular_columns": tabular_columns, "cv_group": group}
+    runs = head.train(dealt, range(folds), settings, outputs, notes)
     scores = [run.best().metrics[MONITOR] for run in runs.values() if MONITOR in run.best().metrics]
     summary = {
         "cv_group": group,
@@ -89,8 +100,8 @@ def train_image_classifier(
     backbone: str = BEST_MODEL,
 ) -> DataFrame:
     """Learn to tell hybrids from their pictures alone, and give the best epoch's verdict on each val picture."""
-    network, outputs = load_network(spark, data_dir, backbone), Outputs(spark, out_dir, "train_image_classifier")
-    embeddings = embed_once(_pictures(spark, data_dir, TRAINING_SPLITS), network, settings, outputs)
+    network, outputs = read_network(spark, data_dir, backbone), Outputs(spark, out_dir, "train_image_classifier")
+    embeddings = _embed_once(_pictures(spark, data_dir, TRAINING_SPLITS), network, settings, outputs)
     return train(embeddings, network, settings, outputs)
 
 
@@ -102,8 +113,8 @@ def train_fusion_classifier(
     backbone: str = BEST_MODEL,
 ) -> DataFrame:
     """Learn from each picture together with its place and date; pictures that lack those are left out."""
-    network, outputs = load_network(spark, data_dir, backbone), Outputs(spark, out_dir, "train_fusion_classifier")
-    embeddings = embed_once(_pictures(spark, data_dir, TRAINING_SPLITS), network, settings, outputs)
+    network, outputs = read_network(spark, data_dir, backbone), Outputs(spark, out_dir, "train_fusion_classifier")
+    embeddings = _embed_once(_pictures(spark, data_dir, TRAINING_SPLITS), network, settings, outputs)
     return train(embeddings, network, settings, outputs, read_table(spark, data_dir, "label_sheets")).drop("predicted")
 
 
@@ -115,6 +126,6 @@ def image_cross_validation(
     backbone: str = BEST_MODEL,
 ) -> DataFrame:
     """Give every training picture a score from a model that never saw it, over five stratified folds."""
-    network, outputs = load_network(spark, data_dir, backbone), Outputs(spark, out_dir, "image_cross_validation")
-    embeddings = embed_once(_pictures(spark, data_dir, ["train"]), network, settings, outputs)
+    network, outputs = read_network(spark, data_dir, backbone), Outputs(spark, out_dir, "image_cross_validation")
+    embeddings = _embed_once(_pictures(spark, data_dir, ["train"]), network, settings, outputs)
     return cross_validate(embeddings, network, settings, outputs)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldmark.functions.labels import RECONCILE_RULE
-from fieldmark.functions.paths import DATA_ROOT
 from fieldmark.operators import reconciliation
 from fieldmark.operators.downloads import sheet_photos
 from fieldmark.runtime import in_parallel, materialize
@@ -23,9 +22,9 @@ def _export_orphans(names: DataFrame, outputs: Outputs) -> None:
     outputs.export("extra_by_split", reconciliation.orphans(names), per=["split", "class_name"], order=["name"])
 
 
-def reconcile(rows: DataFrame, files: DataFrame, outputs: Outputs, root: str = DATA_ROOT) -> DataFrame:
+def reconcile(rows: DataFrame, files: DataFrame, outputs: Outputs) -> DataFrame:
     """Give each class's totals; write ``problems``, ``extra_by_split``, ``folder_counts`` and ``url_names``."""
-    names = materialize(reconciliation.inventory(rows, files, root))
+    names = materialize(reconciliation.inventory(rows, files))
     in_parallel(
         outputs.spark,
         lambda: _export_problems(reconciliation.problems(names), outputs),

@@ -14,13 +14,12 @@ from fieldmark.operators.samples import in_folders
 from fieldmark.operators.scoring import with_embeddings
 from fieldmark.operators.splits import split_by_class
 from fieldmark.plans.datasets import TRAIN_RATIO
-from fieldmark.plans.downloading import all_pictures, download_lists
+from fieldmark.plans.downloading import all_pictures, download_lists, recorded_replies
 from fieldmark.plans.evaluation import log_epochs
-from fieldmark.plans.imaging import BEST_MODEL, load_network
 from fieldmark.plans.picture_training import with_decisions
 from fieldmark.runtime import materialize
 from fieldmark.sources.outputs import Outputs
-from fieldmark.sources.tables import read_table
+from fieldmark.sources.tables import BEST_MODEL, read_network, read_table
 
 _RUN_ID = 0
 
@@ -30,7 +29,7 @@ def _download_and_consolidate(spark: SparkSession, data_dir: str, outputs: Outpu
     lists, files, attempts, ledger = (
         read_table(spark, data_dir, name) for name in ("url_lists", "image_files", "fetch_attempts", "download_ledger")
     )
-    download_lists(downloads.listed_photos(lists), files, attempts, outputs)
+    download_lists(downloads.listed_photos(lists), files, recorded_replies(attempts), outputs)
     entries = outputs.table("index").read().unionByName(downloads.consolidated_index(ledger), allowMissingColumns=True)
     # Hand edits can leave one file under two labels; such a file teaches nothing.
     label = F.col("binary_label")
@@ -63,7 +62,7 @@ def run_full_workflow(
 
     Each stage stores its result in ``out_dir``, and a later run goes on after the last finished stage or epoch.
     """
-    outputs, network = Outputs(spark, out_dir, "run_full_workflow"), load_network(spark, data_dir, backbone)
+    outputs, network = Outputs(spark, out_dir, "run_full_workflow"), read_network(spark, data_dir, backbone)
     store = outputs.part("download")
     dataset = outputs.table("dataset").build_once(lambda: _download_and_consolidate(spark, data_dir, store))
 

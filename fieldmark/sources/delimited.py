@@ -40,8 +40,8 @@ def _unquoted(cell: Column) -> Column:
 
 
 def _cells(record: Column, separator: str) -> Column:
-    pattern = F.lit(f"({_cell_pattern(separator)}){separator}")
-    quoted = F.transform(F.regexp_extract_all(F.concat(record, F.lit(separator)), pattern), _unquoted)
+    pattern = F.lit(f"{separator}({_cell_pattern(separator)})")
+    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(separator), record), pattern), _unquoted)
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, separator))
 
 

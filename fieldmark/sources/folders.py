@@ -1,12 +1,14 @@
 """Loose files in real folders, read into the shapes of the ``csv_files`` and ``image_files`` tables."""
 
+import re
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmark import filesystem
+from fieldmark.functions.paths import DATA_ROOT, path_under
 from fieldmark.validation import InputError
 
 
@@ -28,12 +30,17 @@ def _read_files(spark: SparkSession, location: str) -> DataFrame:
     return files.unionByName(empty, allowMissingColumns=True)
 
 
+def _below(spark: SparkSession, folder: str) -> Column:
+    return F.substr("path", F.lit(len(filesystem.absolute_path(spark, folder).rstrip("/")) + 2))
+
+
 def read_text_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """Read the UTF-8 files that match a glob pattern, and fail if there are none."""
-    return _read_files(spark, pattern).select("path", "modified_at", F.col("content").cast("string"))
+    """Read the UTF-8 files that match a glob pattern; paths start after the pattern's last fixed folder."""
+    fixed_folder = re.match(r"(?:[^*?\[{]*/)?", pattern)[0] or "."
+    path = _below(spark, fixed_folder).alias("path")
+    return _read_files(spark, pattern).select(path, "modified_at", F.col("content").cast("string"))
 
 
-def read_picture_tree(spark: SparkSession, root: str) -> DataFrame:
-    """List a folder tree recursively. Paths start with ``root``; bytes are read only if they are used."""
-    below_root = F.substr("path", F.lit(len(filesystem.absolute_path(spark, root).rstrip("/")) + 1))
-    return _read_files(spark, root).withColumn("path", F.concat(F.lit(root.rstrip("/")), below_root))
+def read_picture_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """List a folder tree recursively, as paths below ``data``. Bytes are read only if they are used."""
+    return _read_files(spark, folder).withColumn("path", path_under(DATA_ROOT, _below(spark, folder)))

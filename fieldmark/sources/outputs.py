@@ -12,9 +12,9 @@ import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from fieldmark import filesystem
 from fieldmark.runtime import shared_folder
@@ -37,6 +37,15 @@ _FORMAT_OPTIONS = {
 }
 
 
+def _folder_value(name: str) -> Column:
+    # Spark would read empty text and its own word for null back as null. A closing tilde keeps them apart.
+    return F.regexp_replace(name, r"(^|^__HIVE_DEFAULT_PARTITION__|~)\z", "$1~")
+
+
+def _true_value(name: str) -> Column:
+    return F.regexp_replace(name, r"~\z", "")
+
+
 class OutputTable:
     """A Parquet or CSV output that one job at a time replaces or appends to."""
 
@@ -96,7 +105,8 @@ class OutputTable:
 
     def _write(self, rows: DataFrame, kind: str, side_files: dict[str, str]) -> DataFrame:
         folder = f"{self.path}/{self.next_version():06d}-{kind}"
-        writer = rows.write.format(self.file_format).options(**_FORMAT_OPTIONS[self.file_format])
+        named = rows.withColumns({name: _folder_value(name) for name in self._text_folders(rows.schema)})
+        writer = named.write.format(self.file_format).options(**_FORMAT_OPTIONS[self.file_format])
         writer.partitionBy(*self.partition_by).save(folder)
         for name, text in {**side_files, _MARKER: rows.schema.json()}.items():
             filesystem.write_text(self.spark, f"{folder}/{name}", text)
@@ -108,7 +118,12 @@ class OutputTable:
         # Spark discovers partition folders below one root at a time.
         roots = [[folder] for folder in folders] if self.partition_by else [folders]
         parts = [self.spark.read.load(root, self.file_format, schema, **options) for root in roots]
-        return reduce(DataFrame.unionByName, parts).select(*schema.names)
+        true_values = {name: _true_value(name) for name in self._text_folders(schema)}
+        return reduce(DataFrame.unionByName, parts).withColumns(true_values).select(*schema.names)
+
+    def _text_folders(self, schema: StructType) -> list[str]:
+        is_table = self.file_format == "parquet"
+        return [name for name in self.partition_by if is_table and schema[name].dataType == StringType()]
 
 
 class KeyedTable:

@@ -2,6 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldmark.operators.scoring import PatchNetwork
+
+BEST_MODEL = "patch_best"
+
 SCHEMAS = {
     # The 46 columns of an export of the observation platform, in file order.
     "observations": """
@@ -61,3 +65,8 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a stored table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_network(spark: SparkSession, data_dir: str, model: str) -> PatchNetwork:
+    """Load a model from the table of released ones."""
+    return PatchNetwork.load(read_table(spark, data_dir, "released_models"), model)

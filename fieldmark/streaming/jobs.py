@@ -79,7 +79,7 @@ def route_fetches(attempts: DataFrame, outputs: Outputs, interval: str | None =
 def track_match_rates(rows: DataFrame, ledger: DataFrame, outputs: Outputs, interval: str | None = None) -> LiveTable:
     """Keep in ``match_report`` how many rows of each sheet came in, were kept and have a downloaded photo.
 
-    The ledger is joined batch by batch, where hot photo URLs can be found and salted.
+    The ledger is joined batch by batch, where hot photo URLs can be found and kept out of the shuffle.
     """
     report = outputs.keyed("match_report", ["sheet_file"])
     known = sheets.downloaded_urls(ledger).toDF("image_url")
