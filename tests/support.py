@@ -34,7 +34,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         for name in SCHEMAS:
             path = table_path(data_dir, name)
             connection.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(name)
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def arrow_table(schema: str, rows: list) -> pa.Table:
@@ -157,3 +157,12 @@ def png_pixels(content: bytes | None) -> np.ndarray | None:
 def noise_picture(height: int = 9, width: int = 12, seed: int = 0) -> bytes:
     """Make a PNG of random pixels."""
     return png_bytes(np.random.default_rng(seed).integers(0, 256, (height, width, 3)), range(5))
+
+
+def deciding_attempts(data_dir: str) -> dict[str, dict | None]:
+    """Find each tried URL's earliest attempt that brought a body within three tries."""
+    deciding = {}
+    for row in sorted(stored_rows(data_dir, "fetch_attempts"), key=lambda r: (r["attempt_no"], r["attempt_id"])):
+        usable = row["attempt_no"] <= 3 and row["http_status"] == 200 and row["body"]
+        deciding[row["url"]] = deciding.get(row["url"]) or (row if usable else None)
+    return deciding
