@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fieldmark.functions import ColumnOrName, as_column
-from fieldmark.functions.text import WHITE_SPACE
+from fieldmark.functions.text import WHITE_SPACE, nine_decimals
 
 # Date formats of the label sheets, in the order in which they are tried.
 DAY_FIRST_FORMATS = ("d/M/yyyy", "yyyy-M-d", "d-M-yyyy")
@@ -69,7 +69,7 @@ def season_waves(date: ColumnOrName, day_prefix: str = "doy", days_per_year: int
     """
     turns = {"month": F.month(date) / 12, day_prefix: F.dayofyear(date) / days_per_year}
     return {
-        f"{prefix}_{name}": F.round(wave(F.coalesce(turn, F.lit(0.0)) * math.tau), 9)
+        f"{prefix}_{name}": nine_decimals(wave(F.coalesce(turn, F.lit(0.0)) * math.tau))
         for prefix, turn in turns.items()
         for name, wave in (("sin", F.sin), ("cos", F.cos))
     }

@@ -5,12 +5,12 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fieldmark.functions import ColumnOrName
+from fieldmark.functions import ColumnOrName, as_column
 
 # Every Unicode white space character. Spark's own trim only knows the plain space.
 WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
 
-_DECIMAL = r"^[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\z"
+_DECIMAL = rf"^[{WHITE_SPACE}]*+([+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?)[{WHITE_SPACE}]*+\z"
 
 
 def trimmed(text: ColumnOrName) -> Column:
@@ -20,12 +20,12 @@ def trimmed(text: ColumnOrName) -> Column:
 
 def is_filled(text: ColumnOrName) -> Column:
     """True for text with more than white space, false for blank text and null for null."""
-    return trimmed(text) != ""
+    return as_column(text).rlike(f"[^{WHITE_SPACE}]")
 
 
 def slug(text: ColumnOrName) -> Column:
     """Make a folder-safe tag: lower case, spaces as underscores, nothing but ``a-z0-9_-``."""
-    return F.regexp_replace(F.translate(F.lower(trimmed(text)), " ", "_"), "[^a-z0-9_-]", "")
+    return F.regexp_replace(F.replace(F.lower(trimmed(text)), F.lit(" "), F.lit("_")), "[^a-z0-9_-]", "")
 
 
 def decimal_number(text: ColumnOrName) -> Column:
@@ -33,15 +33,20 @@ def decimal_number(text: ColumnOrName) -> Column:
 
     This is stricter than a cast, which also takes ``NaN``, ``inf``, ``1d`` and hexadecimal text.
     """
-    return F.regexp_substr(trimmed(text), F.lit(_DECIMAL)).cast("double")
+    return F.nullif(F.regexp_extract(text, _DECIMAL, 1), F.lit("")).cast("double")
 
 
 def finite_number(text: ColumnOrName) -> Column:
     """Read a decimal number, giving null also where it overflows."""
-    number = decimal_number(text)
-    return F.when(is_finite(number), number)
+    return F.nullif(F.nullif(decimal_number(text), F.lit(math.inf)), F.lit(-math.inf))
 
 
 def is_finite(number: ColumnOrName) -> Column:
     """False for NaN and for both infinities."""
     return F.abs(number) < math.inf
+
+
+def nine_decimals(number: Column) -> Column:
+    """Drop the digits that differ between math libraries. ``round`` would build a BigDecimal for every value."""
+    # Adding zero turns a negative zero into the plain one.
+    return F.rint(number * 1e9) / 1e9 + 0.0
