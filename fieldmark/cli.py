@@ -1,9 +1,11 @@
 """The command line: ``fieldmark project STEP`` for loose files and ``fieldmark job NAME`` for stored tables.
 
-A command's options are the parameters of its function, and its help is the function's docstring.
+A command's help is the docstring of its function. Its options are the function's parameters, and for a parameter
+that holds a dataclass of settings, the fields of that class.
 """
 
 import argparse
+import dataclasses
 import importlib
 import inspect
 import logging
@@ -31,24 +33,25 @@ def table_jobs() -> dict[str, Callable]:
     }
 
 
-def _public_functions(owner: object) -> dict[str, Callable]:
-    return {name: f for name, f in vars(owner).items() if inspect.isfunction(f) and not name.startswith("_")}
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command and show the first rows of its result."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("fieldmark").setLevel(logging.INFO)
+    spark = SparkSession.builder.appName("fieldmark").getOrCreate()
+    try:
+        subject = Project(spark, options.folder, options.pictures) if "folder" in options else spark
+        result = options.function(subject, **_arguments(options.function, vars(options)))
+    except InputError as problem:
+        raise SystemExit(f"fieldmark: {problem}") from problem
+    if options.save_result:
+        result.write.parquet(options.save_result)
+        result = spark.read.parquet(options.save_result)
+    result.show(truncate=48)
 
 
-def _add_commands(parser: argparse.ArgumentParser, functions: dict[str, Callable]) -> None:
-    commands = parser.add_subparsers(required=True, metavar="NAME")
-    for name, function in functions.items():
-        about = inspect.getdoc(function)
-        command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
-        command.set_defaults(function=function)
-        for parameter in inspect.signature(function).parameters.values():
-            kind, flag = _OPTION_TYPES.get(parameter.annotation), f"--{parameter.name.replace('_', '-')}"
-            if kind is bool:
-                command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
-            elif kind and parameter.default is parameter.empty:
-                command.add_argument(flag, type=kind, required=True)
-            elif kind:
-                command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
+def _public_functions(owner: object) -> dict[str, Callable]:
+    return {name: f for name, f in vars(owner).items() if inspect.isfunction(f) and not name.startswith("_")}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -62,15 +65,36 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command and show the first rows of its result."""
-    options = vars(_parser().parse_args(arguments))
-    logging.basicConfig(format="%(levelname)s %(message)s")
-    logging.getLogger("fieldmark").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("fieldmark").getOrCreate()
-    function = options.pop("function")
-    try:
-        subject = Project(spark, options.pop("folder"), options.pop("pictures")) if "folder" in options else spark
-        function(subject, **options).show(truncate=48)
-    except InputError as problem:
-        raise SystemExit(f"fieldmark: {problem}") from problem
+def _add_commands(parser: argparse.ArgumentParser, functions: dict[str, Callable]) -> None:
+    commands = parser.add_subparsers(required=True, metavar="NAME")
+    for name, function in functions.items():
+        about = inspect.getdoc(function)
+        command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
+        command.set_defaults(function=function)
+        _add_options(command, function)
+        command.add_argument("--save-result", metavar="FOLDER", help="a new folder for the whole result, as Parquet")
+
+
+def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
+    for parameter in inspect.signature(function).parameters.values():
+        kind, flag = _OPTION_TYPES.get(parameter.annotation), f"--{parameter.name.replace('_', '-')}"
+        if dataclasses.is_dataclass(parameter.default):
+            _add_options(command, type(parameter.default))
+        elif kind is bool:
+            command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
+        elif kind and parameter.default is parameter.empty:
+            command.add_argument(flag, type=kind, required=True)
+        elif kind:
+            command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
+
+
+def _arguments(function: Callable, options: dict) -> dict:
+    """Pick the arguments of ``function`` from the parsed options, putting dataclasses together again."""
+    arguments = {}
+    for name, parameter in inspect.signature(function).parameters.items():
+        if dataclasses.is_dataclass(parameter.default):
+            settings = type(parameter.default)
+            arguments[name] = settings(**_arguments(settings, options))
+        elif name in options:
+            arguments[name] = options[name]
+    return arguments

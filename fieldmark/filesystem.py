@@ -28,6 +28,12 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().getPath()
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """Resolve ``path`` to a URI that means the same place on every machine of the cluster."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """List the sorted names directly inside ``folder``; an absent folder has none."""
     system, location = _resolve(spark, folder)
@@ -36,16 +42,21 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """Read a small UTF-8 file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read one file whole."""
     system, location = _resolve(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small UTF-8 file."""
+    return read_bytes(spark, path).decode()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that readers see whole or not at all. An existing file is an error."""
     system, location = _resolve(spark, path)

@@ -8,32 +8,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fieldmark.functions import ColumnOrName, as_column
-from fieldmark.functions.text import WHITE_SPACE, nine_decimals
+from fieldmark.functions.text import SPACE_PATTERN, nine_decimals
 
 # Date formats of the label sheets, in the order in which they are tried.
 DAY_FIRST_FORMATS = ("d/M/yyyy", "yyyy-M-d", "d-M-yyyy")
 LENIENT_FORMATS = (*DAY_FIRST_FORMATS, "M/d/yyyy")
 
-_FIELD_PATTERNS = {
-    "yyyy": r"(?<y>(?!0000)\d{4})",
-    "MM": r"(?<m>\d\d)",
-    "dd": r"(?<d>\d\d)",
-    "M": r"(?<m>\d\d?)",
-    "d": r"(?<d>\d\d?)",
-}
+# A cast that fails costs an exception, so the patterns already refuse most impossible dates.
+_FIELD_PATTERNS = {"yyyy": r"(?!0000)\d{4}", "M": "0?[1-9]|1[0-2]", "d": r"[0-2]?\d|3[01]"}
 _WHOLE_TEXT = r"^{}\z"
-_FIRST_WORD = rf"(?s)^[{WHITE_SPACE}]*+{{}}(?:[{WHITE_SPACE}].*+)?\z"
+_FIRST_WORD = r"(?s)^" + SPACE_PATTERN + r"*+{}(?:" + SPACE_PATTERN + r".*+)?+\z"
+_ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 
 
-def _pattern(date_format: str, frame: str) -> str:
-    return frame.format(re.sub("|".join(_FIELD_PATTERNS), lambda field: _FIELD_PATTERNS[field[0]], date_format))
+def _reading(text: Column, date_format: str, frame: str) -> Column:
+    """Rewrite to year-month-day and cast, which depends on neither the session's time zone nor its parser policy."""
+    fields = re.findall(r"\w+", date_format)
+    pattern = frame.replace("{}", re.sub(r"\w+", lambda field: f"({_FIELD_PATTERNS[field[0]]})", date_format))
+    year_first = "-".join(f"${fields.index(field) + 1}" for field in _FIELD_PATTERNS)
+    return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, year_first).try_cast("date"))
 
 
 def _first_valid(text: Column, formats: Sequence[str], frame: str) -> Column:
-    # Rewriting to year-month-day and casting depends on neither the session's time zone nor its parser policy.
-    patterns = [_pattern(date_format, frame) for date_format in formats]
-    readings = [F.when(text.rlike(p), F.regexp_replace(text, p, "${y}-${m}-${d}")) for p in patterns]
-    return F.coalesce(*[reading.try_cast("date") for reading in readings])
+    return F.coalesce(*[_reading(text, date_format, frame) for date_format in formats])
 
 
 def lenient_date(text: ColumnOrName) -> Column:
@@ -54,7 +51,7 @@ def strict_date(text: ColumnOrName) -> Column:
 def iso_date(text: ColumnOrName) -> Column:
     """Read the whole, untrimmed text as ``yyyy-MM-dd``, the way the observation platform writes it."""
     text = as_column(text)
-    return F.when(text.rlike(_pattern("yyyy-MM-dd", _WHOLE_TEXT)), text.try_cast("date"))
+    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 
 
 def calendar_parts(date: ColumnOrName) -> dict[str, Column]:

@@ -10,7 +10,7 @@ from fieldmark.functions.text import slug
 DATA_ROOT = "data"
 
 # File extensions that mark a picture.
-PICTURE_EXTENSIONS = ("jpg", "jpeg", "png", "bmp", "webp", "tif", "tiff")
+PICTURE_EXTENSIONS = (".jpg", ".jpeg", ".png", ".bmp", ".webp", ".tif", ".tiff")
 
 
 def base_name(path: ColumnOrName) -> Column:
@@ -18,9 +18,15 @@ def base_name(path: ColumnOrName) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def _extension(name: Column) -> Column:
+    """The last dot and what follows it, or empty text."""
+    return F.when(name.contains("."), F.concat(F.lit("."), F.substring_index(name, ".", -1))).otherwise("")
+
+
 def stem(path: ColumnOrName) -> Column:
     """The file name less its last extension."""
-    return F.regexp_replace(base_name(path), r"\.[^.]*\z", "")
+    name = base_name(path)
+    return F.left(name, F.length(name) - F.length(_extension(name)))
 
 
 def last_folder(path: ColumnOrName) -> Column:
@@ -30,7 +36,7 @@ def last_folder(path: ColumnOrName) -> Column:
 
 def has_picture_extension(path: ColumnOrName) -> Column:
     """Say whether the path ends like a picture's, in any case."""
-    return as_column(path).rlike(rf"\.(?i:{'|'.join(PICTURE_EXTENSIONS)})\z")
+    return F.lower(_extension(as_column(path))).isin(*PICTURE_EXTENSIONS)
 
 
 def photo_name(*parts: ColumnOrName) -> Column:

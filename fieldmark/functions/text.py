@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from fieldmark.functions import ColumnOrName, as_column
 
-# Every Unicode white space character. Spark's own trim only knows the plain space.
+# Every white space character, listed and as a pattern. Spark's own trim only knows the plain space.
 WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
+SPACE_PATTERN = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
-_DECIMAL = rf"^[{WHITE_SPACE}]*+([+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?)[{WHITE_SPACE}]*+\z"
+_DECIMAL = rf"^{SPACE_PATTERN}*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+{SPACE_PATTERN}*+\z"
 
 
 def trimmed(text: ColumnOrName) -> Column:
@@ -20,12 +21,12 @@ def trimmed(text: ColumnOrName) -> Column:
 
 def is_filled(text: ColumnOrName) -> Column:
     """True for text with more than white space, false for blank text and null for null."""
-    return as_column(text).rlike(f"[^{WHITE_SPACE}]")
+    return ~as_column(text).rlike(rf"^{SPACE_PATTERN}*+\z")
 
 
 def slug(text: ColumnOrName) -> Column:
     """Make a folder-safe tag: lower case, spaces as underscores, nothing but ``a-z0-9_-``."""
-    return F.regexp_replace(F.replace(F.lower(trimmed(text)), F.lit(" "), F.lit("_")), "[^a-z0-9_-]", "")
+    return F.regexp_replace(F.replace(F.lower(trimmed(text)), F.lit(" "), F.lit("_")), r"[^\w-]", "")
 
 
 def decimal_number(text: ColumnOrName) -> Column:
@@ -33,12 +34,13 @@ def decimal_number(text: ColumnOrName) -> Column:
 
     This is stricter than a cast, which also takes ``NaN``, ``inf``, ``1d`` and hexadecimal text.
     """
-    return F.nullif(F.regexp_extract(text, _DECIMAL, 1), F.lit("")).cast("double")
+    return F.when(as_column(text).rlike(_DECIMAL), trimmed(text).try_cast("double"))
 
 
 def finite_number(text: ColumnOrName) -> Column:
     """Read a decimal number, giving null also where it overflows."""
-    return F.nullif(F.nullif(decimal_number(text), F.lit(math.inf)), F.lit(-math.inf))
+    number = trimmed(text).try_cast("double")
+    return F.when(as_column(text).rlike(_DECIMAL) & is_finite(number), number)
 
 
 def is_finite(number: ColumnOrName) -> Column:

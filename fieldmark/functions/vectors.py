@@ -23,6 +23,12 @@ def _shifted_exponentials(logits: Column) -> Column:
     return _bind(F.array_max(logits).cast("double"), lambda top: F.transform(logits, lambda x: F.exp(x - top)))
 
 
+def _pair_exponentials(logits: Column) -> list[Column]:
+    # Functions with a lambda are interpreted. The usual two classes get the same arithmetic as generated code.
+    top = F.array_max(logits).cast("double")
+    return [F.exp(F.get(logits, index) - top) for index in (0, 1)]
+
+
 def all_finite(values: ColumnOrName) -> Column:
     """True just for a non-empty array without null, NaN or infinity."""
     # NaN sorts above infinity, and looking for an absent value gives null if the array holds a null.
@@ -42,17 +48,23 @@ def argmin(values: ColumnOrName) -> Column:
 
 def softmax(logits: ColumnOrName) -> Column:
     """Turn logits into probabilities, in double precision and without overflow."""
-    return _bind(
-        _shifted_exponentials(as_column(logits)),
+    logits = as_column(logits)
+    first, second = _pair_exponentials(logits)
+    of_two = F.array(first / (first + second), second / (first + second))
+    of_any_number = _bind(
+        _shifted_exponentials(logits),
         lambda powers: _bind(_total(powers), lambda total: F.transform(powers, lambda x: x / total)),
     )
+    return F.when(F.array_size(logits) == 2, of_two).otherwise(of_any_number)
 
 
 def cross_entropy(logits: ColumnOrName, true_index: ColumnOrName) -> Column:
     """Minus the log of the true class's probability, finite even where that probability underflows."""
     logits = as_column(logits)
     shortfall = F.array_max(logits).cast("double") - F.get(logits, true_index)
-    return shortfall + F.log(_total(_shifted_exponentials(logits)))
+    first, second = _pair_exponentials(logits)
+    total = F.when(F.array_size(logits) == 2, first + second).otherwise(_total(_shifted_exponentials(logits)))
+    return shortfall + F.log(total)
 
 
 def label_at(names: ColumnOrName, index: ColumnOrName) -> Column:

@@ -16,8 +16,10 @@ try:
 except ImportError:
     Image = None
 
-# Stacks are handed on once this many decoded bytes wait, which bounds the memory of a task.
+# Stacks are handed on once this many decoded bytes wait, which bounds the memory of a task. Their number of
+# pictures is bounded too, because thumbnails may be enlarged to a network's input size afterwards.
 STACK_BYTES = 2 << 20
+STACK_PICTURES = 256
 MAX_PIXELS = 100_000_000
 
 _PNG_START = b"\x89PNG\r\n\x1a\n\x00\x00\x00\x0dIHDR"
@@ -34,7 +36,7 @@ def decode_stacks(contents: Iterable[bytes | None]) -> Iterator[tuple[list[int],
         shape, lines = _png_lines(content or b"") or _pillow_lines(content) or (None, b"")
         waiting[shape][position] = lines
         waiting_bytes += len(lines)
-        if waiting_bytes >= STACK_BYTES:
+        if waiting_bytes >= STACK_BYTES or len(waiting[shape]) == STACK_PICTURES:
             yield from _stacks(waiting)
             waiting, waiting_bytes = defaultdict(dict), 0
     yield from _stacks(waiting)

@@ -1,4 +1,4 @@
-"""Geometry, scaling and the patch stem for stacks of (picture, row, column, colour)."""
+"""Geometry and scaling for stacks of (picture, row, column, colour)."""
 
 import numpy as np
 
@@ -6,6 +6,9 @@ import numpy as np
 CHANNEL_MEANS = (0.485, 0.456, 0.406)
 CHANNEL_STDS = (0.229, 0.224, 0.225)
 
+# The side of the square that released models look at, in pixels.
+INPUT_SIZE = 8
+
 # The shorter side is resized to this multiple of the target size before the centre is cut out.
 RESIZE_MARGIN = 1.15
 
@@ -49,12 +52,3 @@ def resized_centre(pixels: np.ndarray, size: int) -> np.ndarray:
         for old, new in zip(shape, resized_shape(*shape, size))
     )
     return bilinear(pixels, rows[None, :, None], columns[None, None, :])
-
-
-def pooled_features(inputs: np.ndarray, weight: np.ndarray, bias: np.ndarray, patch: int) -> np.ndarray:
-    """Apply a rectified linear map to each square patch of ``normalized`` inputs and average over patches."""
-    count, colours, size, _ = inputs.shape
-    tiles = inputs.reshape(count, colours, size // patch, patch, size // patch, patch)
-    patches = tiles.transpose(0, 2, 4, 1, 3, 5).reshape(count, -1, colours * patch * patch)
-    # Unlike a BLAS product, einsum sums each picture the same way however many share its stack.
-    return np.maximum(np.einsum("npv,cv->npc", patches, weight) + bias, 0).mean(axis=1)

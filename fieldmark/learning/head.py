@@ -1,16 +1,16 @@
-"""Training of a class-balanced softmax head on fixed features, epoch by epoch.
+"""Training of a class-balanced softmax head on a backbone's features, epoch by epoch.
 
 An epoch is one scan. Tasks sum losses, gradients and confusion counts over their rows, and Spark adds those
-sums up; their size depends on the model, not on the data. Steps are scaled by a fixed bound on the curvature
-(Böhning, 1992), so the loss falls in every epoch without a tuned learning rate, and the outcome does not depend
-on partitioning. All folds of a cross-validation share each scan.
+sums up; their size depends on the model, not on the data. Steps are scaled by a fixed bound on the curvature,
+so there is no learning rate to tune, and the outcome does not depend on partitioning. All folds of a
+cross-validation share each scan.
 
 MLlib's logistic regression is not used because it cannot resume or show the weights between iterations.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,23 +19,30 @@ from pyspark.sql import functions as F
 
 from fieldmark.functions.labels import CLASSES
 from fieldmark.functions.vectors import linear_map
+from fieldmark.kernels.softmax import curvature_bound, training_sums, validation_sums
 from fieldmark.learning.runs import Epoch, RunLog
-from fieldmark.sources.outputs import Outputs
+from fieldmark.sinks.outputs import Outputs
 from fieldmark.validation import InputError
 
 # The fold of samples that validate in no run.
 ALWAYS_TRAINS = -1
 
+# The plain weights, and their exponential moving average over the epochs.
 VARIANTS = ("base", "ema")
 
-Sums = dict[str, np.ndarray]
-# Takes a batch's inputs, its class indices and which of its rows validate.
-Measure = Callable[[np.ndarray, np.ndarray, np.ndarray], Sums]
+NO_AUGMENTATION = "none"
+
+Arrays = dict[str, np.ndarray]
 
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """Training ends after ``epochs``, or earlier once the training loss moves by less than ``tolerance``."""
+    """How a picture classifier is trained.
+
+    Training ends after ``epochs``, or earlier once the training loss moves by less than ``tolerance``.
+    ``smoothing`` is the share of each label that is spread over all classes. With the ``aug_preset`` light or
+    strong, every epoch decodes the pictures again and trains on new random variants of them.
+    """
 
     classes: tuple[str, ...] = CLASSES
     epochs: int = 30
@@ -43,34 +50,45 @@ class TrainingSettings:
     weight_decay: float = 1e-3
     smoothing: float = 0.1
     ema_decay: float = 0.5
+    aug_preset: str = NO_AUGMENTATION
 
 
 def train(
-    samples: DataFrame, folds: Sequence[int], settings: TrainingSettings, outputs: Outputs, notes: dict
+    samples: DataFrame,
+    folds: Sequence[int],
+    settings: TrainingSettings,
+    outputs: Outputs,
+    notes: dict,
+    augment: Callable[[DataFrame, int], DataFrame] | None = None,
 ) -> dict[int, RunLog]:
     """Train one run per fold on rows of ``features``, class index ``y`` and ``fold``, resuming stopped runs.
 
     A run validates on its fold and trains on all other rows. ``notes`` are recorded with its settings.
+    ``augment`` takes the samples and an epoch's number and adds the ``training_features`` of that epoch.
     """
-    counts = samples.groupBy("fold", "y").count().collect()
+    sizes = _class_sizes(samples, len(settings.classes))
+    train_sizes = {fold: sum(sizes.values()) - sizes[fold] for fold in folds}
+    if not all(size.any() for size in train_sizes.values()):
+        raise InputError("there is no training sample")
+
+    # A finished run may be given more epochs, so their number is not among the settings that must stay the same.
     recorded = {name: value for name, value in asdict(settings).items() if name != "epochs"} | notes
-    runs, class_weights = {}, {}
+    runs = {}
     for fold in folds:
-        sizes = np.zeros((2, len(settings.classes)), int)
-        for row_fold, y, n in counts:
-            sizes[int(row_fold == fold), y] += n
-        if not sizes[0].any():
-            raise InputError("there is no training sample")
-        class_weights[fold] = 1 / (np.count_nonzero(sizes[0]) * np.maximum(sizes[0], 1))
-        train_counts, val_counts = (dict(zip(settings.classes, side)) for side in sizes.tolist())
-        about = {"fold": fold, "train_counts": train_counts, "val_counts": val_counts}
-        runs[fold] = RunLog(outputs.part(f"run_{fold}"), recorded | about)
-
-    while unfinished := [fold for fold, run in runs.items() if not _is_finished(run.epochs, settings)]:
-        weights = {fold: _next_weights(runs[fold].epochs, settings) for fold in unfinished}
-        measures = {fold: partial(_measure, weights[fold], class_weights[fold], settings) for fold in unfinished}
-        for fold, sums in _summed(samples, measures).items():
-            runs[fold].add(_finished_epoch(len(runs[fold].epochs), weights[fold], sums, len(settings.classes)))
+        sides = {"train_counts": train_sizes[fold], "val_counts": sizes[fold]}
+        counts = {side: dict(zip(settings.classes, size.tolist())) for side, size in sides.items()}
+        runs[fold] = RunLog(outputs.part(f"run_{fold}"), recorded | counts | {"fold": fold})
+
+    while unfinished := {fold: run for fold, run in runs.items() if not _is_finished(run.epochs, settings)}:
+        number = min(len(run.epochs) for run in unfinished.values())
+        steps = [
+            _Step(fold, _next_weights(run.epochs, settings), train_sizes[fold], settings.smoothing)
+            for fold, run in unfinished.items()
+            if len(run.epochs) == number
+        ]
+        sums = _summed(augment(samples, number) if augment else samples, steps)
+        for step in steps:
+            runs[step.fold].add(step.finished_epoch(number, sums[step.fold]))
     return runs
 
 
@@ -79,95 +97,98 @@ def logits(weights: np.ndarray) -> Column:
     return linear_map("features", weights[:, :-1].tolist(), weights[:, -1].tolist())
 
 
+@dataclass(frozen=True)
+class _Step:
+    """One epoch of one run. In epoch 0 there are no ``weights`` yet, which stands for all zeros."""
+
+    fold: int
+    weights: Arrays
+    train_sizes: np.ndarray
+    smoothing: float
+
+    def batch_sums(self, inputs: np.ndarray, training_inputs: np.ndarray, y: np.ndarray, folds: np.ndarray) -> Arrays:
+        """Measure the weights on one batch of samples."""
+        validates = folds == self.fold
+        training = training_inputs[~validates], y[~validates]
+        class_weights = 1 / (np.count_nonzero(self.train_sizes) * np.maximum(self.train_sizes, 1))
+        untrained = np.zeros((len(self.train_sizes), inputs.shape[1]))
+        sums = training_sums(*training, self.weights.get("base", untrained), class_weights, self.smoothing)
+        if not self.weights:
+            sums["curvature"] = curvature_bound(*training, class_weights)
+        for variant, weights in self.weights.items():
+            loss, cells = validation_sums(inputs[validates], y[validates], weights)
+            sums |= {f"{variant}_loss": loss, f"{variant}_cells": cells}
+        return sums
+
+    def finished_epoch(self, number: int, sums: Arrays) -> Epoch:
+        """Turn the flat sums over all batches into the epoch's metrics and the state that the next one needs."""
+        n_classes = len(self.train_sizes)
+        gradient = sums["gradient"].reshape(n_classes, -1)
+        metrics = {"train_loss": sums["loss"].item(), "train_acc": 100 * sums["hits"].item() / self.train_sizes.sum()}
+        if not self.weights:
+            untrained = dict.fromkeys(VARIANTS, np.zeros_like(gradient))
+            curvature = sums["curvature"].reshape(gradient.shape[1], -1)
+            return Epoch(number, metrics, untrained | {"gradient": gradient, "curvature": curvature})
+        metrics["ema_param_gap_l1_mean"] = np.abs(self.weights["base"] - self.weights["ema"]).mean()
+        for variant, prefix in zip(VARIANTS, ("", "ema_")):
+            cells = sums[f"{variant}_cells"].reshape(n_classes, n_classes)
+            support = cells.sum(axis=1)
+            if support.any():
+                metrics[f"{prefix}val_loss"] = sums[f"{variant}_loss"].item() / support.sum()
+                metrics[f"{prefix}val_acc"] = 100 * cells.trace() / support.sum()
+                metrics[f"bal_acc_{variant}"] = (cells.diagonal()[support > 0] / support[support > 0]).mean()
+        return Epoch(number, metrics, self.weights | {"gradient": gradient})
+
+
+def _class_sizes(samples: DataFrame, n_classes: int) -> dict[int, np.ndarray]:
+    """Count each fold's samples by class; a fold without any has zeros."""
+    sizes = defaultdict(lambda: np.zeros(n_classes, int))
+    for fold, y, count in samples.groupBy("fold", "y").count().collect():
+        sizes[fold][y] = count
+    return sizes
+
+
 def _is_finished(epochs: list[Epoch], settings: TrainingSettings) -> bool:
     losses = [epoch.metrics["train_loss"] for epoch in epochs]
     return len(losses) > settings.epochs or (len(losses) > 1 and abs(losses[-2] - losses[-1]) < settings.tolerance)
 
 
-def _next_weights(epochs: list[Epoch], settings: TrainingSettings) -> Sums:
-    """Step from the last epoch's weights. Before epoch 0 there are none, which stands for all zeros."""
+def _next_weights(epochs: list[Epoch], settings: TrainingSettings) -> Arrays:
     if not epochs:
         return {}
-    last, gram = epochs[-1].arrays, epochs[0].arrays["gram"]
-    decay = np.append(np.full(len(gram) - 1, settings.weight_decay), 0)
+    last, curvature = epochs[-1].arrays, epochs[0].arrays["curvature"]
+    decay = np.append(np.full(len(curvature) - 1, settings.weight_decay), 0)
     slope = last["gradient"] + decay * last["base"]
-    base = last["base"] - np.linalg.lstsq(gram / 2 + np.diag(decay), slope.T)[0].T
+    base = last["base"] - np.linalg.lstsq(curvature + np.diag(decay), slope.T)[0].T
     return {"base": base, "ema": settings.ema_decay * last["ema"] + (1 - settings.ema_decay) * base}
 
 
-def _log_probabilities(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    outputs = inputs @ weights.T
-    return outputs - np.logaddexp.reduce(outputs, axis=1, keepdims=True)
+def _with_bias_input(features: pa.ListArray) -> np.ndarray:
+    return np.column_stack([features.flatten().to_numpy().reshape(len(features), -1), np.ones(len(features))])
 
 
-def _measure(
-    weights: Sums,
-    class_weights: np.ndarray,
-    settings: TrainingSettings,
-    inputs: np.ndarray,
-    y: np.ndarray,
-    validates: np.ndarray,
-) -> Sums:
-    n_classes = len(settings.classes)
-    x, truth = inputs[~validates], y[~validates]
-    shares = class_weights[truth, None]
-    targets = np.eye(n_classes)[truth] * (1 - settings.smoothing) + settings.smoothing / n_classes
-    log_p = _log_probabilities(x, weights.get("base", np.zeros((n_classes, x.shape[1]))))
-    sums = {
-        "gradient": (shares * (np.exp(log_p) - targets)).T @ x,
-        "train": np.array([-(shares * targets * log_p).sum(), (log_p.argmax(axis=1) == truth).sum(), len(x)]),
-    }
-    if not weights:
-        sums["gram"] = (shares * x).T @ x
-    x, truth = inputs[validates], y[validates]
-    for variant, values in weights.items():
-        log_p = _log_probabilities(x, values)
-        sums[f"{variant}_loss"] = -log_p[np.arange(len(x)), truth].sum(keepdims=True)
-        sums[f"{variant}_cells"] = np.bincount(truth * n_classes + log_p.argmax(axis=1), minlength=n_classes**2)
-    return sums
-
-
-def _summed(samples: DataFrame, measures: dict[int, Measure]) -> dict[int, Sums]:
-    """Add up each fold's measure over all samples, giving flat arrays."""
+def _summed(samples: DataFrame, steps: Sequence[_Step]) -> dict[int, Arrays]:
+    """Add up each step's ``batch_sums`` over all samples, giving flat arrays by fold and name."""
+    trains_on = "training_features" if "training_features" in samples.columns else "features"
 
     def partition_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {}
+        totals = defaultdict(float)
         for batch in filter(len, batches):
-            features = batch["features"].flatten().to_numpy().reshape(len(batch), -1)
-            inputs = np.column_stack([features, np.ones(len(batch))])
-            for fold, measure in measures.items():
-                for name, values in measure(inputs, batch["y"].to_numpy(), batch["fold"].to_numpy() == fold).items():
-                    totals[fold, name] = totals.get((fold, name), 0.0) + values.ravel()
-        if totals:
-            yield pa.record_batch([*map(list, zip(*totals)), list(totals.values())], ["fold", "name", "sums"])
+            inputs = [_with_bias_input(batch[name]) for name in ("features", trains_on)]
+            for step in steps:
+                for name, values in step.batch_sums(*inputs, batch["y"].to_numpy(), batch["fold"].to_numpy()).items():
+                    totals[step.fold, name] += np.ravel(values)
+        for (fold, name), values in totals.items():
+            yield pa.record_batch({"fold": [fold], "name": [name], "sums": [values]})
 
     entries = (
-        samples.select("features", "y", "fold")
+        samples.select("y", "fold", *sorted({"features", trains_on}))
         .mapInArrow(partition_sums, "fold bigint, name string, sums array<double>")
-        .select("fold", "name", F.posexplode("sums"))
-        .groupBy("fold", "name", "pos")
-        .sum("col")
+        .select("fold", "name", F.posexplode("sums").alias("index", "value"))
+        .groupBy("fold", "name", "index")
+        .sum("value")
     )
-    sums = {fold: {} for fold in measures}
+    sums = {step.fold: defaultdict(list) for step in steps}
     for fold, name, _, value in sorted(entries.collect()):
-        sums[fold].setdefault(name, []).append(value)
+        sums[fold][name].append(value)
     return {fold: {name: np.array(values) for name, values in named.items()} for fold, named in sums.items()}
-
-
-def _finished_epoch(number: int, weights: Sums, sums: Sums, n_classes: int) -> Epoch:
-    gradient = sums["gradient"].reshape(n_classes, -1)
-    loss, hits, n_train = sums["train"]
-    metrics = {"train_loss": loss, "train_acc": 100 * hits / n_train}
-    if not weights:
-        untrained = dict.fromkeys(VARIANTS, np.zeros_like(gradient))
-        gram = sums["gram"].reshape(gradient.shape[1], -1)
-        return Epoch(number, metrics, untrained | {"gradient": gradient, "gram": gram})
-    metrics["ema_param_gap_l1_mean"] = np.abs(weights["base"] - weights["ema"]).mean()
-    for variant, prefix in zip(VARIANTS, ("", "ema_")):
-        cells = sums[f"{variant}_cells"].reshape(n_classes, n_classes)
-        support = cells.sum(axis=1)
-        if support.any():
-            metrics[f"{prefix}val_loss"] = sums[f"{variant}_loss"][0] / support.sum()
-            metrics[f"{prefix}val_acc"] = 100 * cells.trace() / support.sum()
-            metrics[f"bal_acc_{variant}"] = (cells.diagonal()[support > 0] / support[support > 0]).mean()
-    return Epoch(number, metrics, weights | {"gradient": gradient})

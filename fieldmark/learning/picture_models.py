@@ -1,105 +1,134 @@
-"""Picture classifiers: a released stem embeds each picture once, and a new head is trained on top of it."""
+"""Picture classifiers: a saved backbone embeds each picture, and a new head is trained on top of it."""
 
 import json
+import statistics
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldmark.functions.vectors import one_hot, softmax
-from fieldmark.learning import head
+from fieldmark.functions.labels import HYBRID, NON_HYBRID
+from fieldmark.functions.vectors import softmax
+from fieldmark.kernels.networks import Network
+from fieldmark.learning import fusion, head
 from fieldmark.learning.runs import RunLog
-from fieldmark.operators.features import PHOTO_FEATURES
-from fieldmark.operators.joins import lookup
-from fieldmark.operators.ordering import category_index
+from fieldmark.operators.augmentation import with_augmented_embeddings
+from fieldmark.operators.ordering import with_position
 from fieldmark.operators.pictures import accepted
-from fieldmark.operators.scoring import PatchNetwork, with_embeddings
-from fieldmark.sources.outputs import Outputs
-from fieldmark.sources.tables import SCHEMAS
-from fieldmark.validation import InputError
-
-# Each state is a column of the model. More than this many means that the column does not hold states.
-MAX_STATES = 2_000
-
-# Fixed origins and units that bring the tabular features to about the size of the embeddings.
-TABULAR_UNITS = {"latitude": (0, 5), "longitude": (0, 5), "year": (2020, 5), "month": (6, 6), "dayofyear": (183, 183)}
-
-
-def embedded(samples: DataFrame, network: PatchNetwork, classes: Sequence[str]) -> DataFrame:
-    """Replace the ``content`` of usable pictures of the given classes by ``features``, and add the index ``y``."""
-    chosen = samples.where(F.col("class_name").isin(*classes)).select("path", "split", "class_name", "content")
-    pictures = accepted(with_embeddings(chosen, network))
-    return with_targets(pictures.drop("verdict", "width", "height"), classes)
-
-
-def with_targets(samples: DataFrame, classes: Sequence[str]) -> DataFrame:
-    """Add ``y``, the place of ``class_name`` among ``classes``."""
-    return samples.withColumn("y", (F.array_position(F.lit(list(classes)), F.col("class_name")) - 1).cast("int"))
-
-
-def with_tabular_features(samples: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Extend ``features`` by place, calendar and the training rows' states, and name the added columns."""
-    states = category_index(samples.where(F.col("split") == "train"), "state", "state_idx")
-    names = [row.state for row in states.orderBy("state_idx").take(MAX_STATES + 1)]
-    if len(names) > MAX_STATES:
-        raise InputError(f"place_state_name has more than {MAX_STATES} distinct values")
-    units = [TABULAR_UNITS.get(name, (0, 1)) for name in PHOTO_FEATURES]
-    numbers = [(F.col(name) - origin) / unit for name, (origin, unit) in zip(PHOTO_FEATURES, units)]
-    features = F.concat("features", F.array(*numbers), one_hot("state_idx", len(names)))
-    extended = lookup(samples, states, ["state"]).withColumn("features", features)
-    return extended.drop(*PHOTO_FEATURES, "state", "state_idx"), [*PHOTO_FEATURES, *[f"state_{n}" for n in names]]
-
-
-def train_on_split(
-    samples: DataFrame,
-    network: PatchNetwork,
-    settings: head.TrainingSettings,
-    outputs: Outputs,
-    tabular_columns: Sequence[str] = (),
-) -> RunLog:
-    """Train on the ``train`` side of embedded samples, keep the epoch that does best on ``val``, and save it."""
-    folded = samples.withColumn("fold", F.when(F.col("split") == "val", 0).otherwise(head.ALWAYS_TRAINS))
-    notes = {"backbone": network.name, "tabular_columns": list(tabular_columns)}
-    run = head.train(folded, [0], settings, outputs, notes)[0]
-    _save_best(run, network, settings.classes, tabular_columns, outputs)
-    return run
-
-
-def class_probability(run: RunLog, index: int) -> Column:
-    """The probability that a run's best model gives a class, from the column ``features``."""
-    return softmax(head.logits(run.best().arrays["ema"]))[index]
-
-
-def validation_outputs(samples: DataFrame, run: RunLog, run_id: int) -> DataFrame:
-    """Replay every epoch's plain and averaged weights on numbered samples, in the shape of ``val_logits``."""
-    passes = [
-        F.struct(
-            F.lit(epoch.number).alias("epoch"),
-            F.lit(variant).alias("model_variant"),
-            head.logits(epoch.arrays[variant]).alias("logits"),
+from fieldmark.operators.scoring import with_embeddings
+from fieldmark.operators.splits import deal_folds
+from fieldmark.operators.tracking import MONITOR
+from fieldmark.runtime import materialize
+from fieldmark.sinks.outputs import Outputs
+from fieldmark.sources.models import network_as_table
+
+TRAINED_MODEL = "best"
+
+
+def embedded(pictures: DataFrame, network: Network, classes: Sequence[str]) -> DataFrame:
+    """Replace the ``content`` of the usable pictures of the given classes by ``features``."""
+    chosen = pictures.where(F.col("class_name").isin(*classes)).select("path", "split", "class_name", "content")
+    return accepted(with_embeddings(chosen, network)).drop("verdict")
+
+
+@dataclass(frozen=True)
+class PictureTrainer:
+    """Trains heads on samples that ``network`` has ``embedded``, and keeps the runs in ``outputs``.
+
+    ``files`` has the samples' ``path`` and ``content``; it is read only for augmentation. Where ``sheets`` are
+    given, each picture is fused with its place and date.
+    """
+
+    network: Network
+    settings: head.TrainingSettings
+    outputs: Outputs
+    files: DataFrame
+
+    def train(self, samples: DataFrame, sheets: DataFrame | None = None) -> tuple[DataFrame, RunLog]:
+        """Train on the ``train`` side and save the epoch that does best on ``val`` as ``best_model``.
+
+        Gives the samples with that model's ``p_hybrid`` and the class ``predicted``, and the run's log.
+        """
+        samples, tabular_columns = self._inputs(samples, sheets)
+        folded = samples.withColumn("fold", F.when(F.col("split") == "val", 0).otherwise(head.ALWAYS_TRAINS))
+        run = self._runs(folded, [0], {"tabular_columns": tabular_columns})[0]
+        self._save_best(run, tabular_columns)
+        predicted = F.when(F.col("p_hybrid") >= 0.5, HYBRID).otherwise(NON_HYBRID)
+        return self._with_p_hybrid(samples, _best_logits(run)).withColumn("predicted", predicted), run
+
+    def cross_validate(self, samples: DataFrame, sheets: DataFrame | None = None, folds: int = 5) -> DataFrame:
+        """Train one run per stratified fold, write their ``summary``, and score each sample by its fold's model."""
+        samples, tabular_columns = self._inputs(samples, sheets)
+        dealt = materialize(deal_folds(samples, "class_name", ["path"], folds))
+        group = f"{self.network.name}-cv{folds}"
+        runs = self._runs(dealt, range(folds), {"tabular_columns": tabular_columns, "cv_group": group})
+        scores = [run.best().metrics[MONITOR] for run in runs.values() if MONITOR in run.best().metrics]
+        summary = {
+            "cv_group": group,
+            "n_folds": len(scores),
+            "mean_balanced_accuracy": statistics.fmean(scores),
+            "std_balanced_accuracy": statistics.pstdev(scores),
+        }
+        self.outputs.export("summary", self.outputs.spark.createDataFrame(pa.Table.from_pylist([summary])))
+        own_model = F.coalesce(*[F.when(F.col("fold") == fold, _best_logits(run)) for fold, run in runs.items()])
+        return self._with_p_hybrid(dealt, own_model).select("path", "class_name", "fold", "p_hybrid")
+
+    def validation_passes(self, samples: DataFrame, run: RunLog) -> tuple[DataFrame, DataFrame]:
+        """Replay all epochs on the val side of what ``train`` gave, as ``val_logits`` and ``training_runs``."""
+        passes = [
+            F.struct(
+                F.lit(epoch.number).alias("epoch"),
+                F.lit(variant).alias("model_variant"),
+                head.logits(epoch.arrays[variant]).alias("logits"),
+            )
+            for epoch in run.epochs[1:]
+            for variant in head.VARIANTS
+        ]
+        run_id, sample_no = F.lit(0).cast("long").alias("run_id"), (F.col("position") - 1).alias("sample_no")
+        validated = samples.where(F.col("split") == "val").select("path", "y", "features")
+        logits = with_position(validated, [], ["path"]).select(run_id, sample_no, "y", F.inline(F.array(*passes)))
+        about = self.outputs.spark.range(1, numPartitions=1).select(
+            run_id,
+            F.lit(list(self.settings.classes)).alias("class_names"),
+            F.lit(HYBRID).alias("pos_class"),
+            F.lit(None).cast("int").alias("batch_size"),
         )
-        for epoch in run.epochs[1:]
-        for variant in head.VARIANTS
-    ]
-    return samples.select(F.lit(run_id).cast("long").alias("run_id"), "sample_no", "y", F.inline(F.array(*passes)))
-
-
-def _save_best(
-    run: RunLog, network: PatchNetwork, classes: Sequence[str], tabular_columns: Sequence[str], outputs: Outputs
-) -> None:
-    """Store the best model as a row of released models, so that the prediction jobs can load it."""
-    best = run.best()
-    model = {
-        "model_name": "best",
-        "class_names": list(classes),
-        "stem_weight": network.stem_weight.tolist(),
-        "stem_bias": network.stem_bias.tolist(),
-        "head_weight": best.arrays["ema"][:, :-1].tolist(),
-        "head_bias": best.arrays["ema"][:, -1].tolist(),
-    }
-    card = {"class_to_idx": {name: index for index, name in enumerate(classes)}, "epoch": best.number}
-    if tabular_columns:
-        card |= {"tabular_columns": list(tabular_columns), "tabular_origins_and_units": TABULAR_UNITS}
-    row = outputs.spark.createDataFrame(pa.Table.from_pylist([model]), SCHEMAS["released_models"])
-    outputs.table("best_model").replace(row, {"_model.json": json.dumps(card, ensure_ascii=False, indent=2)})
+        return materialize(logits), about
+
+    def _inputs(self, samples: DataFrame, sheets: DataFrame | None) -> tuple[DataFrame, list[str]]:
+        y = F.array_position(F.lit(list(self.settings.classes)), F.col("class_name")) - 1
+        samples = samples.withColumn("y", y.cast("int"))
+        return (samples, []) if sheets is None else fusion.with_place_and_time(samples, sheets)
+
+    def _runs(self, samples: DataFrame, folds: Sequence[int], notes: dict) -> dict[int, RunLog]:
+        augment = None if self.settings.aug_preset == head.NO_AUGMENTATION else self._with_variants
+        return head.train(samples, folds, self.settings, self.outputs, notes | {"backbone": self.network.name}, augment)
+
+    def _with_variants(self, samples: DataFrame, epoch: int) -> DataFrame:
+        """Add ``training_features``: the embedding of a random variant, followed by any tabular features."""
+        files = self.files.select("path", "content")
+        variants = with_augmented_embeddings(files, self.network, self.settings.aug_preset, epoch)
+        tabular = F.slice("features", F.lit(self.network.n_features + 1), F.array_size("features"))
+        paired = samples.join(variants.select("path", F.col("features").alias("variant")), "path")
+        return paired.withColumn("training_features", F.concat("variant", tabular))
+
+    def _with_p_hybrid(self, samples: DataFrame, logits: Column) -> DataFrame:
+        p_hybrid = softmax("logits")[self.settings.classes.index(HYBRID)]
+        return samples.withColumn("logits", logits).withColumn("p_hybrid", p_hybrid).drop("logits")
+
+    def _save_best(self, run: RunLog, tabular_columns: list[str]) -> None:
+        """Store the model as a table that the prediction jobs can load, with a card that explains it."""
+        best, classes = run.best(), list(self.settings.classes)
+        weights = best.arrays["ema"]
+        model = Network(TRAINED_MODEL, classes, self.network.backbone, weights[:, :-1], weights[:, -1])
+        card = {"class_to_idx": {name: index for index, name in enumerate(classes)}, "epoch": best.number}
+        if tabular_columns:
+            card |= {"tabular_columns": tabular_columns, "tabular_origins_and_units": fusion.TABULAR_UNITS}
+        side_files = {"_model.json": json.dumps(card, ensure_ascii=False, indent=2)}
+        self.outputs.table("best_model").replace(network_as_table(self.outputs.spark, model), side_files)
+
+
+def _best_logits(run: RunLog) -> Column:
+    return head.logits(run.best().arrays["ema"])

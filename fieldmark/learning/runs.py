@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldmark import filesystem
 from fieldmark.operators.tracking import MONITOR
-from fieldmark.sources.outputs import Outputs
+from fieldmark.sinks.outputs import Outputs
 from fieldmark.validation import InputError
 
 

@@ -5,7 +5,7 @@ variant can be explained and made again, on any cluster layout.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from fieldmark.functions.chance import DEFAULT_SEED, lot, uniform
 from fieldmark.kernels.distortions import distorted
-from fieldmark.kernels.transforms import normalized
-from fieldmark.operators.pictures import INPUT_SIZE, inspect_pictures
+from fieldmark.kernels.networks import Network
+from fieldmark.kernels.transforms import INPUT_SIZE, normalized
+from fieldmark.operators.pictures import StackFunction, inspect_pictures
+from fieldmark.validation import InputError
 
 
 class Effect(NamedTuple):
@@ -62,16 +64,32 @@ def _recipe(effects: Sequence[Effect], identity: str) -> dict[str, Column]:
     return amounts
 
 
+def _with_recipes(files: DataFrame, preset: str, epoch: int, seed: int) -> DataFrame:
+    if preset not in PRESETS:
+        raise InputError(f"the preset must be one of {', '.join(PRESETS)}, got {preset}")
+    drawn = files.withColumn("_lot", lot(f"augment {seed} {epoch}", "path"))
+    return drawn.withColumns(_recipe(PRESETS[preset], "_lot")).drop("_lot")
+
+
+def _applying_recipes(size: int, then: Callable[[np.ndarray], np.ndarray]) -> StackFunction:
+    def compute(pixels: np.ndarray, rows: pa.RecordBatch) -> list[np.ndarray]:
+        return [then(distorted(pixels, {name: rows[name].to_numpy() for name in RECIPE_COLUMNS}, size))]
+
+    return compute
+
+
 def with_augmented_pixels(
     files: DataFrame, preset: str = "strong", epoch: int = 1, size: int = INPUT_SIZE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Add a recipe to each picture, and the normalized ``pixels`` that it yields by colour, row and column."""
-    if preset not in PRESETS:
-        raise ValueError(f"the preset must be one of {', '.join(PRESETS)}, got {preset}")
+    recipes = _with_recipes(files, preset, epoch, seed)
+    return inspect_pictures(recipes, "pixels array<float>", _applying_recipes(size, normalized))
 
-    def apply_recipes(pixels: np.ndarray, rows: pa.RecordBatch) -> list[np.ndarray]:
-        return [normalized(distorted(pixels, {name: rows[name].to_numpy() for name in RECIPE_COLUMNS}, size))]
 
-    drawn = files.withColumn("_lot", lot(f"augment {seed} {epoch}", "path"))
-    recipes = drawn.withColumns(_recipe(PRESETS[preset], "_lot")).drop("_lot")
-    return inspect_pictures(recipes, "pixels array<float>", apply_recipes)
+def with_augmented_embeddings(
+    files: DataFrame, network: Network, preset: str, epoch: int, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Add a recipe to each picture, and the ``features`` that the network sees in the variant it yields."""
+    recipes, backbone = _with_recipes(files, preset, epoch, seed), network.backbone
+    compute = _applying_recipes(backbone.input_size, backbone.features)
+    return inspect_pictures(recipes, "features array<double>", compute)

@@ -11,26 +11,31 @@ from pyspark.sql import functions as F
 
 from fieldmark.functions.ratios import ratio_or_zero
 from fieldmark.operators.joins import attach
-from fieldmark.operators.ordering import SLICE, fill_gaps, range_slices, sum_before, with_running_totals
+from fieldmark.operators.ordering import SLICE, range_slices, sum_before, with_running_totals
 
-# Thresholds are tried at 5%, 10%, ... 95%.
-THRESHOLD_STEP_PCT = 5
-N_THRESHOLDS = 19
+# The decision thresholds that are tried, in percent.
+THRESHOLD_PCTS = tuple(range(5, 100, 5))
 
 _F1_TOLERANCE = 1e-12
 
 
-def score_counts(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Count the positive and the negative rows at each distinct score of a group."""
-    return rows.groupBy(*groups, "score").agg(
-        F.count_if("positive").alias("n_positive"), F.count_if(~F.col("positive")).alias("n_negative")
-    )
+def _class_counts() -> list[Column]:
+    return [F.count_if("positive").alias("n_positive"), F.count_if(~F.col("positive")).alias("n_negative")]
 
 
 def _class_totals() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("n_positive", "n_negative")]
 
 
+def score_counts(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Count the positive and the negative rows at each distinct score of a group."""
+    return rows.groupBy(*groups, "score").agg(*_class_counts())
+
+
+def _with_ties_as_half_wins(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("wins", F.col("n_positive") * 0.5 * F.col("n_negative"))
+
+
 def _merge_stretches(stretches: DataFrame, groups: Sequence[str], order: str) -> DataFrame:
     """Merge adjoining stretches of scores: a stretch's positives also win against all negatives below it."""
     below = stretches.withColumn("below", sum_before("n_negative", groups, order).cast("double"))
@@ -38,11 +43,8 @@ def _merge_stretches(stretches: DataFrame, groups: Sequence[str], order: str) ->
     return below.groupBy(*groups).agg(*_class_totals(), wins)
 
 
-def _with_ties_as_half_wins(counts: DataFrame) -> DataFrame:
-    return counts.withColumn("wins", F.col("n_positive") * 0.5 * F.col("n_negative"))
-
-
 def _share_of_wins(totals: DataFrame) -> DataFrame:
+    """AUROC is the share of the pairs of a positive and a negative row that the positive one wins."""
     pairs = F.col("n_positive").cast("double") * F.col("n_negative")
     return totals.withColumn("auroc", F.try_divide("wins", pairs)).drop("wins")
 
@@ -56,8 +58,25 @@ def auroc(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 def binned_auroc(rows: DataFrame, groups: Sequence[str], bins: int = 10_000) -> DataFrame:
     """Estimate ``auroc`` for scores from 0 to 1 from a histogram. Only pairs within one bin can be misjudged."""
-    histogram = score_counts(rows.withColumn("score", F.least(F.floor(F.col("score") * bins), F.lit(bins - 1))), groups)
-    return _share_of_wins(_merge_stretches(_with_ties_as_half_wins(histogram), groups, "score"))
+    binned = rows.withColumn("score", F.least(F.floor(F.col("score") * bins), F.lit(bins - 1)))
+    histogram = _with_ties_as_half_wins(score_counts(binned, groups))
+    return _share_of_wins(_merge_stretches(histogram, groups, "score"))
+
+
+def curve_areas(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Compute step-wise ``average_precision`` from ``score_counts``, and ``auroc`` from the same sort.
+
+    A group without positives has an average precision of 0.
+    """
+    curve = with_running_totals(counts, groups, [F.desc("score")], {"tp": "n_positive", "fp": "n_negative"})
+    positives, tp = F.col("n_positive"), F.col("tp")
+    precisions = F.sum(positives * (tp / (tp + F.col("fp"))))
+    totals = curve.groupBy(*groups).agg(
+        *_class_totals(),
+        ratio_or_zero(precisions, F.sum(positives)).alias("average_precision"),
+        F.sum(F.col("n_negative") * (tp - positives / 2)).alias("wins"),
+    )
+    return _share_of_wins(totals)
 
 
 def with_orientation(areas: DataFrame) -> DataFrame:
@@ -68,61 +87,39 @@ def with_orientation(areas: DataFrame) -> DataFrame:
     )
 
 
-def average_precisions(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Compute step-wise ``average_precision`` from ``score_counts``; a group without positives gets 0."""
-    curve = with_running_totals(counts, groups, [F.desc("score")], {"tp": "n_positive", "fp": "n_negative"})
-    area = F.sum(F.col("n_positive") * (F.col("tp") / (F.col("tp") + F.col("fp"))))
-    positives = F.sum("n_positive")
-    return curve.groupBy(*groups).agg(
-        positives.alias("n_positive"), ratio_or_zero(area, positives).alias("average_precision")
-    )
-
+def _counts_per_threshold(condition: str) -> Column:
+    return F.array(*[F.expr(f"count_if({condition} AND score >= {pct / 100}D)") for pct in THRESHOLD_PCTS])
 
-def _thresholds_reached(score: Column) -> Column:
-    # The nearest threshold is found by arithmetic and then compared, so scores exactly on it come out right.
-    nearest = F.rint(score * (100 / THRESHOLD_STEP_PCT)).cast("int")
-    reached = nearest - (score < nearest * THRESHOLD_STEP_PCT / 100).cast("int")
-    return F.least(reached, F.lit(N_THRESHOLDS))
 
-
-def sweep(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Give the decision counts and macro F1 at every threshold, from one histogram of scores from 0 to 1.
-
-    ``counts`` has ``score``, ``n_positive`` and ``n_negative``; its scores need not be distinct.
-    """
-    histogram = counts.groupBy(*groups, _thresholds_reached(F.col("score")).alias("step")).agg(*_class_totals())
-    whole = Window.partitionBy(*groups)
-    below = fill_gaps(histogram, groups, "step", F.lit(N_THRESHOLDS)).withColumns(
-        {"fn": sum_before("n_positive", groups, "step"), "tn": sum_before("n_negative", groups, "step")}
-    )
-    decisions = below.select(
-        *groups,
-        (F.col("step") * THRESHOLD_STEP_PCT).alias("threshold_pct"),
-        (F.sum("n_positive").over(whole) - F.col("fn")).alias("tp"),
-        (F.sum("n_negative").over(whole) - F.col("tn")).alias("fp"),
-        "fn",
-        "tn",
-    )
-    # A side that is neither true nor predicted has no F1 and is left out of the average.
+def _macro_f1() -> Column:
+    """Average the F1 of both sides; a side that is neither true nor predicted has none and is left out."""
     errors = F.col("fp") + F.col("fn")
     positive, negative = (F.try_divide(F.col(right) * 2, F.col(right) * 2 + errors) for right in ("tp", "tn"))
-    macro_f1 = F.coalesce((positive + negative) / 2, positive, negative)
-    return decisions.where(F.col("threshold_pct") > 0).withColumn("macro_f1", macro_f1)
+    return F.coalesce((positive + negative) / 2, positive, negative)
 
 
-def unit_counts(rows: DataFrame) -> DataFrame:
-    """Let each row count once, for a ``sweep`` that needs no shuffle of distinct scores."""
-    positive = F.col("positive").cast("long")
-    return rows.withColumns({"n_positive": positive, "n_negative": 1 - positive})
+def sweep(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Give the decision counts and macro F1 at every threshold, from one row of counters per group."""
+    counters = rows.groupBy(*groups).agg(
+        *_class_counts(),
+        F.lit(list(THRESHOLD_PCTS)).alias("threshold_pct"),
+        _counts_per_threshold("positive").alias("tp"),
+        _counts_per_threshold("NOT positive").alias("fp"),
+    )
+    return (
+        counters.select(*groups, "n_positive", "n_negative", F.inline_outer(F.arrays_zip("threshold_pct", "tp", "fp")))
+        .withColumns({"fn": F.col("n_positive") - F.col("tp"), "tn": F.col("n_negative") - F.col("fp")})
+        .select(*groups, "threshold_pct", "tp", "fp", "fn", "tn", _macro_f1().alias("macro_f1"))
+    )
 
 
-def best_thresholds(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Add to each group's oriented AUROC the lowest threshold with the best macro F1, and the F1 at 0.5.
+def best_thresholds(rows: DataFrame, areas: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Orient each group's ``auroc`` in ``areas``; add the lowest threshold with the best macro F1, and the F1 at 0.5.
 
-    Both directions are swept and the right one is picked afterwards, so the scores are never joined to anything.
+    Both directions are swept and the right one is picked afterwards, so the rows are never joined to anything.
     """
     directions = [*groups, "flipped"]
-    both_ways = counts.withColumn("flipped", F.explode(F.lit([False, True]))).withColumn(
+    both_ways = rows.withColumn("flipped", F.explode(F.lit([False, True]))).withColumn(
         "score", F.when(F.col("flipped"), 1 - F.col("score")).otherwise(F.col("score"))
     )
     f1, threshold = F.col("macro_f1"), F.col("threshold_pct") / 100
@@ -133,7 +130,7 @@ def best_thresholds(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
         F.max(f1).alias("best_f1"),
         F.when(F.max(f1) > 0, lowest_at_top).otherwise(0.5).alias("best_threshold"),
     )
-    return with_orientation(auroc(counts, groups)).join(choices, directions)
+    return with_orientation(areas).join(choices, directions)
 
 
 def with_minmax_scores(rows: DataFrame, groups: Sequence[str]) -> DataFrame:

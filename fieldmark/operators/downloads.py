@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from fieldmark.functions.labels import DOWNLOAD_RULE, HYBRID, NON_HYBRID, LabelRule
 from fieldmark.functions.paths import DATA_ROOT, base_name, path_under, photo_name, source_tag
 from fieldmark.functions.text import is_filled, slug, trimmed
+from fieldmark.operators.joins import absent_from, narrowed
 from fieldmark.operators.ordering import with_position
 from fieldmark.operators.pictures import OK, inspect_pictures
-from fieldmark.validation import require_columns
+from fieldmark.validation import InputError, require_columns
 
 MAX_TRIES = 3
 
@@ -17,9 +18,10 @@ DOWNLOAD = ("url", "source", "binary_label")
 SOURCE_FILE = ("source", "binary_label", "path_source")
 
 
-def is_list_header(line_no: str) -> Column:
-    """Recognise a first line whose ``url`` and ``label`` cells are column titles."""
-    return (F.col(line_no) == 1) & F.lower("url").contains("url") & F.lower("label").contains("class")
+def is_usable_line(line_no: str) -> Column:
+    """True for a list's line with a ``url`` and a ``label`` cell, unless it comes first and holds column titles."""
+    is_header = (F.col(line_no) == 1) & F.lower("url").contains("url") & F.lower("label").contains("class")
+    return is_filled("url") & F.col("label").isNotNull() & ~is_header
 
 
 def source_path() -> Column:
@@ -37,14 +39,12 @@ def listed_photos(url_lists: DataFrame, hybrid_pattern: str | None = None, sourc
 
     The source is named after the list's file unless ``source`` is given.
     """
-    lines = url_lists.withColumns({"url": trimmed("url"), "label": trimmed("label")})
-    usable = lines.where((F.col("url") != "") & F.col("label").isNotNull() & ~is_list_header("line_no"))
-    return usable.select(
+    return url_lists.where(is_usable_line("line_no")).select(
         "list_file",
         "line_no",
-        "url",
+        trimmed("url").alias("url"),
         (slug(F.lit(source)) if source else source_tag("list_file")).alias("source"),
-        F.col("label").alias("original_label"),
+        trimmed("label").alias("original_label"),
         DOWNLOAD_RULE.classify("label", hybrid_pattern).alias("binary_label"),
     )
 
@@ -52,7 +52,7 @@ def listed_photos(url_lists: DataFrame, hybrid_pattern: str | None = None, sourc
 def first_per_class(lines: DataFrame, limit: int) -> DataFrame:
     """Number the lines of each class in each list as ``position`` and keep ``limit`` of them, or all for 0."""
     if limit < 0:
-        raise ValueError(f"the limit per class must not be negative, got {limit}")
+        raise InputError(f"the limit per class must not be negative, got {limit}")
     groups = ["list_file", "binary_label"]
     # Up to this threshold Spark keeps only each task's first rows before the shuffle, so no group is large.
     if 0 < limit <= int(lines.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
@@ -80,7 +80,7 @@ def pending(lines: DataFrame, files: DataFrame) -> DataFrame:
     """List the distinct downloads whose file is not stored yet, with the number of lines that ask for each."""
     asked = lines.groupBy(*DOWNLOAD).agg(F.count("*").alias("n_lines"))
     stored = files.select(F.col("path").alias("path_source"))
-    wanted = asked.withColumn("path_source", source_path()).join(stored, "path_source", "left_anti")
+    wanted = absent_from(asked.withColumn("path_source", source_path()), stored, ["path_source"])
     return wanted.select(*DOWNLOAD, "path_source", "n_lines")
 
 
@@ -115,7 +115,7 @@ def fetch(wanted: DataFrame, attempts: DataFrame) -> DataFrame:
     ``outcome`` is ``downloaded``, with the picture in the columns of ``image_files``; ``invalid`` if the reply
     is no whole picture; or ``failed`` without a usable reply.
     """
-    answered = wanted.join(first_reply(usable_replies(attempts)), "url", "left")
+    answered = wanted.join(first_reply(narrowed(usable_replies(attempts), wanted, ["url"])), "url", "left")
     files = answered.select("path", F.col("fetched_at").alias("modified_at"), "content")
     is_picture = F.col("verdict") == OK
     outcome = F.when(is_picture, "downloaded").when(F.col("content").isNull(), "failed").otherwise("invalid")

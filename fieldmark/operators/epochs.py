@@ -1,13 +1,11 @@
-"""Validation passes: from a network's raw outputs to the metric record of each epoch."""
+"""Validation passes: from a network's raw outputs to scored samples and predictions."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldmark.functions.text import is_finite
-from fieldmark.functions.vectors import all_finite, argmax, cross_entropy, label_at, softmax
+from fieldmark.functions.vectors import all_finite, argmax, label_at, softmax
 from fieldmark.operators import confusion, curves
 from fieldmark.operators.joins import attach, lookup
-from fieldmark.runtime import materialize
 
 # One pass is one model's outputs on a validation set.
 PASS = ("run_id", "epoch", "model_variant")
@@ -15,27 +13,6 @@ PASS = ("run_id", "epoch", "model_variant")
 DEFAULT_BATCH_SIZE = 32
 MIN_VALIDATION_BATCH = 8
 
-# The name under which each headline figure is logged. {v} is the variant; {v_} is its prefix, none for base.
-HEADLINE_METRICS = {
-    "n": "{v_}val_n",
-    "loss": "{v_}val_loss",
-    "accuracy_pct": "{v_}val_acc",
-    "balanced_accuracy": "bal_acc_{v}",
-    "mcc": "mcc_{v}",
-    "pred_pos_rate": "pred_pos_rate_{v}",
-    "auroc": "{v}_auroc",
-}
-_METRICS = HEADLINE_METRICS | {
-    "f1_at_half": "{v}_f1_macro",
-    "best_threshold": "{v}_best_threshold",
-    "flipped": "{v}_orientation_flipped",
-    "macro_average_precision": "pr_auc_{v}_macro",
-    "precision": "prec_{v}_c",
-    "recall": "rec_{v}_c",
-    "f1": "f1_{v}_c",
-    "cell": "cm_{v}_",
-}
-
 
 def run_layouts(runs: DataFrame) -> DataFrame:
     """Give each run's ``n_classes``, positive class ``pos_idx`` (the last if unnamed) and validation batch size."""
@@ -78,76 +55,12 @@ def predictions(outputs: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def class_average_precisions(samples: DataFrame) -> DataFrame:
-    """Compute each class's average precision against the rest, for every pass of ``scored_samples``."""
-    per_class = samples.select(*PASS, "y", F.posexplode_outer("probs").alias("class_idx", "score"))
-    groups = [*PASS, "class_idx"]
+def class_areas(samples: DataFrame) -> DataFrame:
+    """Compute each class's ``average_precision`` and ``auroc`` against the rest, for passes of ``scored_samples``."""
+    per_class = samples.select(*PASS, "pos_idx", "y", F.posexplode_outer("probs").alias("class_idx", "score"))
+    groups = [*PASS, "pos_idx", "class_idx"]
     counts = curves.score_counts(per_class.withColumn("positive", F.col("y") == F.col("class_idx")), groups)
-    return curves.average_precisions(counts, groups)
-
-
-def _metric_name(figure: str) -> Column:
-    variant = F.col("model_variant")
-    prefix = F.when(variant == "base", "").otherwise(F.concat(variant, F.lit("_")))
-    return F.format_string(_METRICS[figure].format(v="%1$s", v_="%2$s"), variant, prefix)
-
-
-def _as_metrics(figures: DataFrame, *numbered_by: str) -> DataFrame:
-    """Turn each column of ``figures`` into a metric row whose name ends in the ``numbered_by`` indices."""
-    indices = [F.col(name).cast("string") for name in numbered_by]
-    names = [name for name in figures.columns if name not in (*PASS, *numbered_by)]
-    entries = [
-        F.struct(F.concat(_metric_name(name), *indices).alias("metric"), F.col(name).cast("double").alias("value"))
-        for name in names
-    ]
-    return figures.select("run_id", F.col("epoch").alias("step"), F.inline(F.array(*entries)), "model_variant")
-
-
-def metric_record(samples: DataFrame) -> DataFrame:
-    """Compute everything that is logged for the passes of ``scored_samples``, as finite metric rows."""
-    batch = F.floor(F.col("sample_no") / F.col("batch_size")).alias("batch")
-    loss = cross_entropy("logits", "y").alias("loss")
-    kept = ("n_classes", "pos_idx", "y", "pred", "probs", "score", "positive")
-    samples = materialize(samples.select(*PASS, *kept, batch, loss))
-
-    batches = samples.groupBy(*PASS, "batch").agg(F.avg("loss").alias("loss"))
-    cells = confusion.confusion_cells(samples, [*PASS, "pos_idx"])
-    classes = confusion.class_scores(cells, [*PASS, "pos_idx"])
-    predicted_positive = F.sum(F.when(F.col("class_idx") == F.col("pos_idx"), F.col("predicted")))
-    hard = classes.groupBy(*PASS, "pos_idx").agg(
-        F.sum("support").alias("n"),
-        (confusion.accuracy() * 100).alias("accuracy_pct"),
-        confusion.balanced_accuracy().alias("balanced_accuracy"),
-        confusion.matthews_correlation().alias("mcc"),
-        (predicted_positive / F.sum("support")).alias("pred_pos_rate"),
-    )
-    thresholds = curves.best_thresholds(curves.score_counts(samples, PASS), PASS)
-    precisions = class_average_precisions(samples).groupBy(*PASS)
-    matrix = confusion.full_matrix(cells.where(F.col("model_variant") == "ema"), PASS)
-    record = (
-        _as_metrics(batches.groupBy(*PASS).agg(F.avg("loss").alias("loss")))
-        .union(_as_metrics(hard.drop("pos_idx")))
-        .union(_as_metrics(thresholds.select(*PASS, "auroc", "flipped", "f1_at_half", "best_threshold")))
-        .union(_as_metrics(precisions.agg(F.avg("average_precision").alias("macro_average_precision"))))
-        .union(_as_metrics(classes.select(*PASS, "class_idx", *confusion.CLASS_SCORES), "class_idx"))
-        .union(_as_metrics(matrix.withColumnRenamed("n", "cell"), "true_idx", "pred_idx"))
-    )
-    return record.where(is_finite("value"))
-
-
-def not_yet_logged(outputs: DataFrame, record: DataFrame) -> DataFrame:
-    """Keep the outputs of passes that a ``metric_record`` does not hold."""
-    logged = record.select("run_id", F.col("step").alias("epoch"), "model_variant").distinct()
-    return lookup(outputs, logged, PASS, "left_anti")
-
-
-def headline_figures(record: DataFrame) -> DataFrame:
-    """Gather the main figures of a ``metric_record`` into one row per pass."""
-    figures = [
-        F.max(F.when(F.col("metric") == _metric_name(name), F.col("value"))).alias(name) for name in HEADLINE_METRICS
-    ]
-    passes = record.groupBy("run_id", F.col("step").alias("epoch"), "model_variant").agg(*figures)
-    return passes.withColumn("n", F.col("n").cast("long"))
+    return curves.curve_areas(counts, groups)
 
 
 def best_epoch_samples(samples: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Lookups that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows, and shuffle no more than they must.
+
+Every broadcast in the library is made here, either behind a check of its size or of a bounded number of rows.
+"""
 
 from collections.abc import Sequence
 
@@ -20,16 +23,34 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def narrowed(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Cut a large ``table`` down to the keys of ``rows`` while it is read, provided that those are few.
+
+    A day's new rows then meet years of history without that history being shuffled.
+    """
+    keys = rows.select(*on)
+    if fits_broadcast(table) or not fits_broadcast(keys):
+        return table
+    return table.join(F.broadcast(keys), list(on), "left_semi")
+
+
+def absent_from(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Keep the rows whose key ``table`` lacks. No key may be hot on either side."""
+    return rows.join(narrowed(table.select(*on), rows, on), list(on), "left_anti")
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key.
 
-    A table within the broadcast threshold is broadcast. Beyond it the join is split in two: the rows of hot
+    A small table is broadcast, and a large one is ``narrowed`` to few rows. If both are large, the rows of hot
     keys, null included, stay where they are and meet a broadcast of at most ``MAX_HOT_KEYS`` table rows, and
     only the evenly spread rest is shuffled.
     """
     on = list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
+    if fits_broadcast(rows):
+        return rows.join(narrowed(table, rows, on), on, how)
     # Equal keys must hash equally on both sides, also where one side has them as a narrower type.
     key_types = rows.select(on).union(table.select(on)).schema
     key_hash = F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in key_types])

@@ -1,4 +1,4 @@
-"""Work on picture bytes. Every operator maps Arrow batches where they are read, so bytes are never shuffled.
+"""Work on picture bytes. Every operator maps Arrow batches where they lie, and none shuffles them.
 
 Input rows have a binary ``content``. Output rows keep the other columns and gain a ``verdict``: ``ok``,
 ``empty``, ``undecodable`` or ``too_small``. A bad file gets nulls for results and never stops the job.
@@ -16,10 +16,10 @@ from pyspark.sql.types import StructType
 
 from fieldmark.kernels.decoding import decode_stacks
 from fieldmark.kernels.jpeg import encode_stack
-from fieldmark.kernels.transforms import normalized, resized_centre, resized_shape
+from fieldmark.kernels.transforms import INPUT_SIZE, normalized, resized_centre, resized_shape
+from fieldmark.validation import InputError
 
 OK = "ok"
-INPUT_SIZE = 8
 JPEG_QUALITY = 92
 
 # Takes a stack of equally sized pictures and their rows; gives one sequence of values per new column.
@@ -89,5 +89,5 @@ def with_validation_pixels(files: DataFrame, size: int = INPUT_SIZE) -> DataFram
 def with_jpeg(files: DataFrame, quality: int = JPEG_QUALITY) -> DataFrame:
     """Add ``jpeg``: the picture as an RGB JPEG file of the given quality."""
     if not 1 <= quality <= 100:
-        raise ValueError(f"the JPEG quality must be from 1 to 100, got {quality}")
+        raise InputError(f"the JPEG quality must be from 1 to 100, got {quality}")
     return inspect_pictures(files, "jpeg binary", lambda pixels, rows: [encode_stack(pixels, quality)])

@@ -1,77 +1,30 @@
 """Embeddings and predictions from a saved picture classifier."""
 
-from dataclasses import dataclass
-
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldmark.functions.vectors import argmax, label_at, softmax
-from fieldmark.kernels.transforms import centre_crop, normalized, pooled_features
-from fieldmark.operators.pictures import INPUT_SIZE, inspect_pictures
-from fieldmark.validation import InputError
-
-PATCH_SIZE = 4
-
-
-@dataclass(frozen=True)
-class PatchNetwork:
-    """A stem that maps each patch of a picture to features, pooled and followed by a linear head."""
-
-    name: str
-    class_names: list[str] | None
-    stem_weight: np.ndarray
-    stem_bias: np.ndarray
-    head_weight: np.ndarray
-    head_bias: np.ndarray
+from fieldmark.kernels.networks import Network
+from fieldmark.operators.pictures import inspect_pictures
 
-    @classmethod
-    def load(cls, models: DataFrame, name: str) -> "PatchNetwork":
-        """Take a model from a table of released ones; fail if it is absent or its weights do not fit together."""
-        saved = models.where(F.col("model_name") == name).first()
-        if saved is None:
-            raise InputError(f"there is no released model named {name}")
-        channels, classes = len(saved.stem_bias), len(saved.head_bias)
-        shapes = {
-            "stem_weight": (channels, 3 * PATCH_SIZE**2),
-            "stem_bias": (channels,),
-            "head_weight": (classes, channels),
-            "head_bias": (classes,),
-        }
-        for part, shape in shapes.items():
-            values = np.array(saved[part], dtype=object)
-            if values.shape != shape or not np.isfinite(values.astype(float)).all():
-                raise InputError(f"{part} of model {name} must hold finite numbers in the shape {shape}")
-        return cls(name, saved.class_names, *[np.array(saved[part], dtype=float) for part in shapes])
 
-    def features(self, pixels: np.ndarray) -> np.ndarray:
-        """Embed the centres of a stack of pictures."""
-        inputs = normalized(centre_crop(pixels, INPUT_SIZE))
-        return pooled_features(inputs, self.stem_weight, self.stem_bias, PATCH_SIZE)
-
-    def logits(self, pixels: np.ndarray) -> np.ndarray:
-        """Give a stack of pictures one raw output per class."""
-        return np.einsum("nc,kc->nk", self.features(pixels), self.head_weight) + self.head_bias
-
-    @property
-    def prediction_columns(self) -> list[str]:
-        """Name the columns that ``with_predictions`` adds."""
-        return ["pred_idx", "pred_label", *[f"prob_{index}" for index in range(len(self.head_bias))]]
-
-
-def with_embeddings(files: DataFrame, network: PatchNetwork) -> DataFrame:
-    """Add each picture's ``verdict`` and its ``features``."""
-    return inspect_pictures(
-        files, "features array<double>", lambda pixels, rows: [network.features(pixels)], INPUT_SIZE
+def with_embeddings(files: DataFrame, network: Network) -> DataFrame:
+    """Replace ``content`` by each picture's ``verdict`` and its ``features``."""
+    embedded = inspect_pictures(
+        files, "features array<double>", lambda pixels, rows: [network.features(pixels)], network.backbone.min_side
     )
+    return embedded.drop("width", "height")
+
 
+def with_predictions(files: DataFrame, network: Network) -> DataFrame:
+    """Replace ``content`` by ``verdict``, ``pred_idx``, ``pred_label`` and a ``prob_`` column per class.
 
-def with_predictions(files: DataFrame, network: PatchNetwork) -> DataFrame:
-    """Add each picture's ``verdict``, its predicted class and the class probabilities. Works on a stream too."""
+    Works on a stream too.
+    """
     outputs = inspect_pictures(
-        files, "logits array<double>", lambda pixels, rows: [network.logits(pixels)], INPUT_SIZE
+        files, "logits array<double>", lambda pixels, rows: [network.logits(pixels)], network.backbone.min_side
     )
     decided = outputs.withColumns({"pred_idx": argmax("logits"), "probs": softmax("logits")})
     label = label_at(F.lit(network.class_names).cast("array<string>"), "pred_idx")
-    probabilities = {f"prob_{index}": F.get("probs", index) for index in range(len(network.head_bias))}
+    probabilities = {f"prob_{index}": F.get("probs", index) for index in range(network.n_classes)}
     return decided.withColumns({"pred_label": label, **probabilities}).drop("logits", "probs", "width", "height")

@@ -53,6 +53,7 @@ def downloaded_urls(ledger: DataFrame) -> DataFrame:
 
 def latest_file_names(ledger: DataFrame) -> DataFrame:
     """Map each ``url`` to the ``basename`` of its latest ledger entry that names a file."""
+    ledger = require_columns(ledger, ("entry_no", "url", "path_source"), "download ledger")
     entries = ledger.where(is_filled("path_source") & F.col("url").isNotNull())
     return entries.groupBy("url").agg(F.max_by(base_name("path_source"), "entry_no").alias("basename"))
 

@@ -11,6 +11,7 @@ from fieldmark.functions import ColumnOrName
 from fieldmark.functions.chance import DEFAULT_SEED, lot
 from fieldmark.functions.paths import base_name
 from fieldmark.operators.ordering import with_position
+from fieldmark.validation import InputError
 
 _RANKING_COLUMNS = ("_lot", "position", "group_size")
 
@@ -28,7 +29,7 @@ def stratified_split(
     Their number is the stratum's size times ``train_ratio``, a half going to the even number.
     """
     if not is_train_ratio(train_ratio):
-        raise ValueError(f"the train ratio must be from 0.5 to below 1, got {train_ratio}")
+        raise InputError(f"the train ratio must be from 0.5 to below 1, got {train_ratio}")
     ranked = with_position(rows.withColumn("_lot", F.unhex(F.sha1(shuffled_by))), strata, ["_lot", tie_breaker])
     trains = F.col("position") <= F.rint(F.col("group_size") * train_ratio)
     return ranked.withColumn("split", F.when(trains, "train").otherwise("val")).drop(*_RANKING_COLUMNS)
@@ -90,7 +91,7 @@ def deal_folds(
     So fold sizes differ by at most one, both within each stratum and in total.
     """
     if folds < 2:
-        raise ValueError(f"cross-validation needs at least 2 folds, got {folds}")
+        raise InputError(f"cross-validation needs at least 2 folds, got {folds}")
     drawn = rows.withColumn("_lot", lot(f"folds {seed}", *identity))
     ranked = with_position(drawn, [], [stratum, "_lot", *identity])
     return ranked.withColumn("fold", ((F.col("position") - 1) % folds).cast("int")).drop(*_RANKING_COLUMNS)
@@ -99,7 +100,7 @@ def deal_folds(
 def split_at_fold(dealt: DataFrame, fold: int, folds: int) -> DataFrame:
     """Add ``split``: rows of the requested fold validate and all others train."""
     if not 0 <= fold < folds:
-        raise ValueError(f"the fold must be from 0 to {folds - 1}, got {fold}")
+        raise InputError(f"the fold must be from 0 to {folds - 1}, got {fold}")
     return dealt.withColumn("split", F.when(F.col("fold") == fold, "val").otherwise("train"))
 
 
@@ -113,5 +114,5 @@ def fold_sizes(dealt: DataFrame, stratum: str, folds: int) -> DataFrame:
 
 def _exact_share(share: float) -> Fraction:
     if not 0 < share < 1:
-        raise ValueError(f"the held-out share must lie between 0 and 1, got {share}")
+        raise InputError(f"the held-out share must lie between 0 and 1, got {share}")
     return Fraction(share).limit_denominator(10_000)

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldmark.functions import computed_once
 from fieldmark.functions.paths import last_folder
-from fieldmark.functions.text import finite_number
+from fieldmark.functions.text import decimal_number, finite_number, is_finite
 from fieldmark.functions.vectors import all_finite, mean_absolute_difference
 
 # The metric that decides which epoch is kept, and the value that stands for an unusable reading of it.
@@ -17,8 +18,8 @@ NUMBER_SETTINGS = ("epochs", "batch_size", "lr", "weight_decay", "mixup", "ema_d
 
 def finite_metrics(log: DataFrame) -> DataFrame:
     """Read logged text as a numeric ``value``, leaving out whatever is no finite number."""
-    values = log.select("run_id", "step", "metric", finite_number("raw_value").alias("value"), "logged_at")
-    return values.where(F.col("value").isNotNull())
+    value = computed_once(decimal_number("raw_value")).alias("value")
+    return log.select("run_id", "step", "metric", value, "logged_at").where(is_finite("value"))
 
 
 def monitor_readings(log: DataFrame, monitor: str = MONITOR) -> DataFrame:

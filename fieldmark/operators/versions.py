@@ -7,6 +7,8 @@ record, or ``inserted`` because the stored table lacked the id.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldmark.operators.joins import lookup
+
 _TIE_BREAKERS = ("latitude", "longitude", "scientific_name", "fingerprint")
 
 # All that must be read of the current table to decide an upsert.
@@ -36,8 +38,7 @@ def newer_versions(records: DataFrame, current: DataFrame) -> DataFrame:
         "id", _precedence(F.col("action") == "kept").alias("to_beat"), (F.col("action") != "inserted").alias("known")
     )
     return (
-        _latest_per_id(records)
-        .join(standing, "id", "left")
+        lookup(_latest_per_id(records), standing, ["id"])
         .where(F.col("to_beat").isNull() | (_precedence(F.lit(False)) > F.col("to_beat")))
         .withColumn("action", F.when(F.col("known"), "updated").otherwise("inserted"))
         .drop("to_beat", "known")

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldmark.functions.geo import AXES
 from fieldmark.operators.epochs import PASS
 from fieldmark.operators.pictures import accepted
-from fieldmark.sources.outputs import Outputs
-from fieldmark.sources.tables import BEST_MODEL, read_network, read_table
+from fieldmark.sinks.outputs import Outputs
+from fieldmark.sources.models import BEST_MODEL, read_network
+from fieldmark.sources.tables import read_table
 from fieldmark.streaming import jobs
 from fieldmark.streaming.inbox import replay
 

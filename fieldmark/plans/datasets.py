@@ -9,8 +9,8 @@ from fieldmark.functions.chance import DEFAULT_SEED
 from fieldmark.functions.labels import NON_HYBRID
 from fieldmark.functions.paths import DATA_ROOT, base_name, has_picture_extension, stem
 from fieldmark.operators import samples, sampling, splits
-from fieldmark.sources.outputs import Outputs
-from fieldmark.sources.split_store import SplitStore
+from fieldmark.sinks.outputs import Outputs
+from fieldmark.sinks.split_store import SplitStore
 from fieldmark.sources.tables import read_table
 from fieldmark.validation import require_rows
 
@@ -122,7 +122,8 @@ def repeated_splits(
 ) -> DataFrame:
     """Make one split per seed, so that repeated trainings show how much results depend on the split."""
     split = splits.split_per_seed(_samples(_files(spark, data_dir), "raw"), train_ratio, seeds)
-    return Outputs(spark, out_dir, "repeated_splits").table("splits", ["seed", "split", "class_name"]).replace(split)
+    table = Outputs(spark, out_dir, "repeated_splits").table("splits", ["seed", "split", "class_name"])
+    return table.replace(split).read()
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:

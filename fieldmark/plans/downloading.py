@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from fieldmark.functions.labels import PREPARE_RULE
 from fieldmark.functions.paths import DATA_ROOT, base_name, path_under
 from fieldmark.operators import downloads
-from fieldmark.operators.joins import lookup
+from fieldmark.operators.joins import absent_from, lookup
 from fieldmark.operators.splits import is_train_ratio, stratified_split
 from fieldmark.runtime import in_parallel, materialize
-from fieldmark.sources.outputs import Outputs, OutputTable
-from fieldmark.sources.tables import read_table
+from fieldmark.sinks.outputs import Outputs, OutputTable
+from fieldmark.sources.tables import read_as_stored, read_table
 from fieldmark.validation import require_rows
 
 TRAIN_RATIO = 0.85
@@ -55,14 +55,12 @@ def all_pictures(files: DataFrame, outputs: Outputs, consolidated: bool = False)
 
 def _with_outcomes(requests: DataFrame, files: DataFrame, replies: Replies, outputs: Outputs) -> DataFrame:
     """Store the pictures that rows of ``url`` and ``path`` ask for, each once, and add every row's ``outcome``."""
-    wanted = requests.select("url", "path").distinct().join(all_pictures(files, outputs), "path", "left_anti")
-    fetched = _picture_store(outputs).append(downloads.fetch(wanted, replies(wanted)))
+    wanted = absent_from(requests.select("url", "path").distinct(), all_pictures(files, outputs), ["path"])
+    fetched = _picture_store(outputs).append(downloads.fetch(wanted, replies(wanted))).read_last_write()
     return lookup(requests, fetched.select("path", "outcome"), ["path"]).fillna("existing", ["outcome"])
 
 
-def download_lists(
-    lines: DataFrame, files: DataFrame, replies: Replies, outputs: Outputs
-) -> DataFrame:
+def download_lists(lines: DataFrame, files: DataFrame, replies: Replies, outputs: Outputs) -> DataFrame:
     """Download the photos of ``listed_photos`` into ``pictures``; add to ``ok_ledger``, ``error_ledger``, ``index``.
 
     Pictures are stored before any ledger names them. Ledger rows also say which line they came from, so a
@@ -96,7 +94,8 @@ def download_sheets(
 ) -> DataFrame:
     """Download the photos of label sheets into ``pictures`` and, given a train ratio, write their ``split``."""
     photos = downloads.sheet_photos(rows, PREPARE_RULE)
-    requests = photos.withColumns({"url": F.col("image_url"), "path": path_under(f"{DATA_ROOT}/raw", "class_name", "name")})
+    path = path_under(f"{DATA_ROOT}/raw", "class_name", "name")
+    requests = photos.withColumns({"url": F.col("image_url"), "path": path})
     done = materialize(_with_outcomes(requests, files, replies, outputs).select(*photos.columns, "outcome"))
     unsplit = done.withColumn("split", F.lit(None).cast("string"))
     unsplit = unsplit.replace("invalid", "failed", ["outcome"])
@@ -104,17 +103,16 @@ def download_sheets(
         return unsplit
     failed = F.col("outcome") == "failed"
     split = stratified_split(unsplit.where(~failed), ["class_name"], "name", "image_url", train_ratio)
-    return outputs.table("split", ["split", "class_name"]).replace(split).unionByName(unsplit.where(failed))
+    return outputs.table("split", ["split", "class_name"]).replace(split).read().unionByName(unsplit.where(failed))
 
 
 def consolidate(ledger: DataFrame, outputs: Outputs, train_ratio: float = TRAIN_RATIO) -> DataFrame:
     """Add the ledger's files to ``index`` and, given a train ratio, to ``split``; placed files keep their side."""
     files = downloads.consolidated_index(ledger)
     if is_train_ratio(train_ratio):
-        split = stratified_split(files, ["source", "binary_label"], base_name("path_source"), "path_source", train_ratio)
-        table = outputs.table("split", ["split", "binary_label"])
-        table.append_new(split, downloads.SOURCE_FILE)
-        placed = table.read().select(*split.columns)
+        strata = ["source", "binary_label"]
+        split = stratified_split(files, strata, base_name("path_source"), "path_source", train_ratio)
+        placed = outputs.table("split", ["split", "binary_label"]).append_new(split, downloads.SOURCE_FILE).read()
     else:
         placed = files.withColumn("split", F.lit(None).cast("string"))
     outputs.table("index").append_new(placed.drop("split"), downloads.SOURCE_FILE)
@@ -141,9 +139,8 @@ def download_from_prepared(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, train_ratio: float = TRAIN_RATIO
 ) -> DataFrame:
     """Store the sheets' photos by class under names made from the URL alone, which fusion can look up."""
-    rows, files, attempts = (
-        read_table(spark, data_dir, name) for name in ("label_sheets", "image_files", "fetch_attempts")
-    )
+    rows = read_as_stored(spark, data_dir, "label_sheets")
+    files, attempts = (read_table(spark, data_dir, name) for name in ("image_files", "fetch_attempts"))
     outputs = Outputs(spark, out_dir, "download_from_prepared")
     return download_sheets(rows, files, recorded_replies(attempts), outputs, train_ratio)
 
@@ -172,7 +169,7 @@ def pending_downloads(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Write the ``work_list`` of listed photos that are not stored yet."""
     lines = downloads.listed_photos(read_table(spark, data_dir, "url_lists"))
     work = downloads.pending(lines, read_table(spark, data_dir, "image_files"))
-    return Outputs(spark, out_dir, "pending_downloads").table("work_list").replace(work)
+    return Outputs(spark, out_dir, "pending_downloads").table("work_list").replace(work).read()
 
 
 def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from fieldmark.functions.text import trimmed
 from fieldmark.functions.vectors import all_finite
-from fieldmark.operators import confusion, curves, epochs
+from fieldmark.operators import confusion, curves, epochs, metric_record
 from fieldmark.operators.epochs import PASS
 from fieldmark.operators.sheets import first_row_per_photo
-from fieldmark.sources.outputs import Outputs
+from fieldmark.sinks.outputs import Outputs
 from fieldmark.sources.tables import read_table
 
 
@@ -24,15 +24,14 @@ def log_epochs(logits: DataFrame, runs: DataFrame, outputs: Outputs) -> DataFram
     """Append the metric record of all passes that ``metrics`` does not hold yet, and return the whole table."""
     table = outputs.table("metrics")
     if table.exists():
-        logits = epochs.not_yet_logged(logits, table.read())
-    table.append(epochs.metric_record(epochs.scored_samples(logits, runs)))
-    return table.read()
+        logits = metric_record.not_yet_logged(logits, table.read())
+    return table.append(metric_record.full_record(epochs.scored_samples(logits, runs))).read()
 
 
 def evaluate_epochs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Log the full metric record of every epoch, and return its main figures side by side."""
     record = log_epochs(*_logits_and_runs(spark, data_dir), Outputs(spark, out_dir, "evaluate_epochs"))
-    return epochs.headline_figures(record)
+    return metric_record.headline_figures(record)
 
 
 def softmax_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,18 +64,20 @@ def approx_auroc(spark: SparkSession, data_dir: str, bins: int = 10_000) -> Data
 
 def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each pass's average precision by class and its mean, which is more telling than AUROC for rare classes."""
-    macro = F.avg("average_precision").over(Window.partitionBy(*PASS))
-    return epochs.class_average_precisions(_samples(spark, data_dir)).withColumn("macro_average_precision", macro)
+    macro = F.avg("average_precision").over(Window.partitionBy(*PASS)).alias("macro_average_precision")
+    areas = epochs.class_areas(_samples(spark, data_dir))
+    return areas.select(*PASS, "class_idx", "n_positive", "average_precision", macro)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each decision threshold from 5% to 95% would do in each pass."""
-    return curves.sweep(curves.unit_counts(_samples(spark, data_dir)), PASS)
+    return curves.sweep(_samples(spark, data_dir), PASS)
 
 
 def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose each pass's decision threshold, after turning round scores that point the wrong way."""
-    choices = curves.best_thresholds(curves.score_counts(_samples(spark, data_dir), PASS), PASS)
+    samples = _samples(spark, data_dir)
+    choices = curves.best_thresholds(samples, curves.auroc(curves.score_counts(samples, PASS), PASS), PASS)
     return choices.select(*PASS, "flipped", "f1_at_half", "best_f1", "best_threshold")
 
 

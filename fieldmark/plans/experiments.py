@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldmark.operators import tracking
-from fieldmark.sources.outputs import Outputs
+from fieldmark.sinks.outputs import Outputs
 from fieldmark.sources.tables import read_table
 
 
 def clean_metric_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the logged values that are finite numbers to ``metrics``, and return them."""
     values = tracking.finite_metrics(read_table(spark, data_dir, "metric_log"))
-    return Outputs(spark, out_dir, "clean_metric_log").table("metrics").append(values)
+    return Outputs(spark, out_dir, "clean_metric_log").table("metrics").append(values).read_last_write()
 
 
 def run_params(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

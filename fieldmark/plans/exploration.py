@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fieldmark.operators import activity, species
 from fieldmark.operators.sampling import random_rows
-from fieldmark.sources.outputs import Outputs
+from fieldmark.sinks.outputs import Outputs
 from fieldmark.sources.tables import read_table
 
 

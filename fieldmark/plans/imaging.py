@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmark.functions.paths import DATA_ROOT, base_name, photo_name, stem
+from fieldmark.kernels.networks import Network
+from fieldmark.kernels.transforms import INPUT_SIZE
 from fieldmark.operators import downloads, pictures, samples
 from fieldmark.operators.augmentation import RECIPE_COLUMNS, with_augmented_pixels
-from fieldmark.operators.scoring import PatchNetwork, with_embeddings, with_predictions
+from fieldmark.operators.scoring import with_embeddings, with_predictions
 from fieldmark.runtime import in_parallel, materialize
-from fieldmark.sources.outputs import Outputs
-from fieldmark.sources.tables import BEST_MODEL, read_network, read_table
+from fieldmark.sinks.outputs import Outputs
+from fieldmark.sources.models import BEST_MODEL, read_network
+from fieldmark.sources.tables import read_table
+from fieldmark.validation import InputError
 
 SPLIT_CHOICES = (*samples.TRAINING_SPLITS, samples.UNSPLIT)
 
@@ -30,7 +34,7 @@ def _publish(
         lambda: outputs.table(name).replace(pictures.accepted(inspected).drop("verdict"), side_files),
         lambda: outputs.table("quarantine").replace(pictures.rejected(inspected, key)),
     )
-    return stored
+    return stored.read()
 
 
 def verify(files: DataFrame, outputs: Outputs) -> DataFrame:
@@ -41,11 +45,11 @@ def verify(files: DataFrame, outputs: Outputs) -> DataFrame:
 
 
 def embed(
-    files: DataFrame, network: PatchNetwork, outputs: Outputs, root: str = DATA_ROOT, split: str = samples.UNSPLIT
+    files: DataFrame, network: Network, outputs: Outputs, root: str = DATA_ROOT, split: str = samples.UNSPLIT
 ) -> DataFrame:
     """Write ``embeddings`` of the train pictures, the val pictures or all; a root with neither is read whole."""
     if split not in SPLIT_CHOICES:
-        raise ValueError(f"the split must be one of {', '.join(SPLIT_CHOICES)}, got {split}")
+        raise InputError(f"the split must be one of {', '.join(SPLIT_CHOICES)}, got {split}")
     if files.where(samples.in_folders(samples.TRAINING_SPLITS, root)).isEmpty():
         folders = ()
     else:
@@ -53,7 +57,7 @@ def embed(
     chosen = samples.picture_samples(files, folders, root).select("path", "split", "class_name", "content")
     # Class indices are attached after the bytes are gone, so that no join can ever move them.
     rows = samples.with_class_index(with_embeddings(chosen, network), samples.class_files(files, folders, root))
-    features = [F.get("features", c).cast("float").alias(f"f_{c}") for c in range(len(network.stem_bias))]
+    features = [F.get("features", c).cast("float").alias(f"f_{c}") for c in range(network.n_features)]
     names = [base_name("path").alias("basename"), stem("path").alias("stem")]
     wide = rows.select("path", *names, F.col("class_idx").alias("y"), "split", *features, "verdict")
     class_map = {name: index for index, name in enumerate(network.class_names or [])}
@@ -61,20 +65,19 @@ def embed(
     return _publish(wide, outputs, "embeddings", side_files={"_model.json": about})
 
 
-def predict(files: DataFrame, network: PatchNetwork, outputs: Outputs) -> DataFrame:
+def predict(files: DataFrame, network: Network, outputs: Outputs) -> DataFrame:
     """Write ``predictions`` for every file that is a large enough picture."""
     return _publish(with_predictions(files.select("path", "content"), network), outputs, "predictions")
 
 
-def predict_urls(attempts: DataFrame, network: PatchNetwork, outputs: Outputs) -> DataFrame:
-    """Write ``predictions`` for each URL's deciding reply, and the other URLs with the reason as ``quarantine``.
+def predict_urls(urls: DataFrame, attempts: DataFrame, network: Network, outputs: Outputs) -> DataFrame:
+    """Write ``predictions`` from the deciding replies of distinct ``urls``, and the others as ``quarantine``.
 
     Replies are classified where they are read and only then grouped, so no body is shuffled.
     """
     replies = downloads.usable_replies(attempts).drop("fetched_at")
-    decided = downloads.first_reply(with_predictions(replies, network))
-    urls = attempts.select("url").distinct().join(decided, "url", "left").fillna("no_reply", ["verdict"])
-    return _publish(urls.select("url", *network.prediction_columns, "verdict"), outputs, "predictions", "url")
+    decided = downloads.first_reply(with_predictions(replies, network)).drop("attempt_no", "attempt_id")
+    return _publish(urls.join(decided, "url", "left").fillna("no_reply", ["verdict"]), outputs, "predictions", "url")
 
 
 def verify_image_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -82,14 +85,14 @@ def verify_image_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     return verify(_files(spark, data_dir), Outputs(spark, out_dir, "verify_image_files"))
 
 
-def preprocess_images(spark: SparkSession, data_dir: str, size: int = pictures.INPUT_SIZE) -> DataFrame:
+def preprocess_images(spark: SparkSession, data_dir: str, size: int = INPUT_SIZE) -> DataFrame:
     """Turn every stored picture into the normalized square that a network sees during validation."""
     transformed = pictures.accepted(pictures.with_validation_pixels(_files(spark, data_dir), size))
     return transformed.select("path", "resized_width", "resized_height", "pixels")
 
 
 def augment_training_images(
-    spark: SparkSession, data_dir: str, preset: str = "strong", epoch: int = 1, size: int = pictures.INPUT_SIZE
+    spark: SparkSession, data_dir: str, preset: str = "strong", epoch: int = 1, size: int = INPUT_SIZE
 ) -> DataFrame:
     """Make one epoch's random variant of every training picture, together with the recipe that made it."""
     training = samples.picture_samples(_files(spark, data_dir), ["train"]).select("path", "class_name", "content")
@@ -114,7 +117,7 @@ def reencode_images_as_jpeg(
         "verdict",
     )
     table = Outputs(spark, out_dir, "reencode_images_as_jpeg").table("jpegs", ["verdict"])
-    return pictures.accepted(table.replace(encoded)).drop("verdict")
+    return pictures.accepted(table.replace(encoded).read()).drop("verdict")
 
 
 def extract_embeddings(
@@ -130,7 +133,9 @@ def extract_embeddings(
     return embed(_files(spark, data_dir), read_network(spark, data_dir, model), outputs, root, split)
 
 
-def predict_images(spark: SparkSession, data_dir: str, out_dir: str | None = None, model: str = BEST_MODEL) -> DataFrame:
+def predict_images(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model: str = BEST_MODEL
+) -> DataFrame:
     """Classify every stored picture, wherever it lies and whatever it is called."""
     outputs = Outputs(spark, out_dir, "predict_images")
     return predict(_files(spark, data_dir), read_network(spark, data_dir, model), outputs)
@@ -141,4 +146,5 @@ def predict_fetched_urls(
 ) -> DataFrame:
     """Classify photos from the host's replies without storing them. A model without class names gives indices."""
     outputs = Outputs(spark, out_dir, "predict_fetched_urls")
-    return predict_urls(read_table(spark, data_dir, "fetch_attempts"), read_network(spark, data_dir, model), outputs)
+    attempts = read_table(spark, data_dir, "fetch_attempts")
+    return predict_urls(attempts.select("url").distinct(), attempts, read_network(spark, data_dir, model), outputs)

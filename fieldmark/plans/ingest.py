@@ -10,8 +10,8 @@ from fieldmark.functions.dates import iso_date
 from fieldmark.operators import versions
 from fieldmark.operators.sheets import REQUIRED_SHEET_COLUMNS
 from fieldmark.runtime import in_parallel
+from fieldmark.sinks.outputs import Outputs
 from fieldmark.sources import deliveries
-from fieldmark.sources.outputs import Outputs
 from fieldmark.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -26,7 +26,7 @@ def _delivered(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 def _quarantine(delivery: deliveries.Delivery, outputs: Outputs) -> DataFrame:
     """Store everything that was rejected, warn about whole files among it, and give the good rows."""
     table = outputs.table("quarantine")
-    files = table.replace(delivery.rejected).where(F.col("record_no").isNull()).take(_WARNINGS_LOGGED)
+    files = table.replace(delivery.rejected).read().where(F.col("record_no").isNull()).take(_WARNINGS_LOGGED)
     if files:
         reasons = "; ".join(f"{file.source_file} ({file.reason})" for file in files)
         log.warning("skipped files, all of which are listed in %s: %s", table.path, reasons)
@@ -36,7 +36,7 @@ def _quarantine(delivery: deliveries.Delivery, outputs: Outputs) -> DataFrame:
 def load_exports(files: DataFrame, outputs: Outputs) -> DataFrame:
     """Type the records of export files and store them as ``observations``, replacing an earlier load."""
     records = _quarantine(deliveries.read_exports(files), outputs).drop("record_no")
-    return outputs.table("observations").replace(records.withColumn("observed_on", iso_date("observed_on")))
+    return outputs.table("observations").replace(records.withColumn("observed_on", iso_date("observed_on"))).read()
 
 
 def load_sheets(files: DataFrame, outputs: Outputs, required: Sequence[str] = REQUIRED_SHEET_COLUMNS) -> DataFrame:
@@ -44,6 +44,11 @@ def load_sheets(files: DataFrame, outputs: Outputs, required: Sequence[str] = RE
     return _quarantine(deliveries.read_sheets(files, required), outputs)
 
 
+def load_labelled_urls(files: DataFrame, outputs: Outputs) -> DataFrame:
+    """Read the photo URL and label of each complete record of sheet files, reporting files that have neither."""
+    return _quarantine(deliveries.read_labelled_urls(files), outputs)
+
+
 def load_url_lists(files: DataFrame, outputs: Outputs) -> DataFrame:
     """Read URL list files, reporting those without a usable record."""
     return _quarantine(deliveries.read_url_lists(files), outputs)

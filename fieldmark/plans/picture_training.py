@@ -1,95 +1,29 @@
-"""Training of the hybrid classifier on pictures. Running a job again with the same ``out_dir`` resumes it."""
+"""Training of the hybrid classifier on pictures.
+
+Each job decodes the pictures once into ``embeddings`` and gives every run a folder ``run_<fold>`` with its settings,
+class counts and one file of state and metrics per epoch. Running it again with the same ``out_dir`` resumes it.
+"""
 
-import statistics
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldmark.functions.labels import HYBRID, NON_HYBRID
-from fieldmark.functions.paths import base_name
-from fieldmark.learning import head, picture_models
 from fieldmark.learning.head import TrainingSettings
-from fieldmark.learning.runs import RunLog
-from fieldmark.operators.features import located_photo_facts
-from fieldmark.operators.joins import lookup
+from fieldmark.learning.picture_models import PictureTrainer, embedded
 from fieldmark.operators.samples import TRAINING_SPLITS, picture_samples
-from fieldmark.operators.scoring import PatchNetwork
-from fieldmark.operators.splits import deal_folds
-from fieldmark.operators.tracking import MONITOR
-from fieldmark.runtime import materialize
-from fieldmark.sources.outputs import Outputs
-from fieldmark.sources.tables import BEST_MODEL, read_network, read_table
-
-
-def _pictures(spark: SparkSession, data_dir: str, splits: Sequence[str]) -> DataFrame:
-    return picture_samples(read_table(spark, data_dir, "image_files"), splits)
-
-
-def _p_hybrid(run: RunLog, settings: TrainingSettings) -> Column:
-    return picture_models.class_probability(run, settings.classes.index(HYBRID)).alias("p_hybrid")
-
-
-def _embed_once(samples: DataFrame, network: PatchNetwork, settings: TrainingSettings, outputs: Outputs) -> DataFrame:
-    """Decode and embed the samples into ``embeddings``, which all epochs and any resumed run read instead."""
-    table = outputs.table("embeddings")
-    return table.build_once(lambda: picture_models.embedded(samples, network, settings.classes))
-
-
-def with_decisions(samples: DataFrame, run: RunLog, settings: TrainingSettings) -> DataFrame:
-    """Add the best model's ``p_hybrid`` and the class ``predicted`` from it."""
-    predicted = F.when(F.col("p_hybrid") >= 0.5, HYBRID).otherwise(NON_HYBRID)
-    return samples.select("*", _p_hybrid(run, settings)).withColumn("predicted", predicted)
-
+from fieldmark.sinks.outputs import Outputs
+from fieldmark.sources.models import BEST_MODEL, read_network
+from fieldmark.sources.tables import read_table
 
-def _fused(embeddings: DataFrame, sheets: DataFrame | None) -> tuple[DataFrame, list[str]]:
-    if sheets is None:
-        return embeddings, []
-    named = embeddings.withColumn("name", base_name("path"))
-    paired = materialize(lookup(named, located_photo_facts(sheets), ["name"], "inner"))
-    fused, tabular_columns = picture_models.with_tabular_features(paired)
-    return materialize(fused), tabular_columns
 
-
-def train(
-    embeddings: DataFrame,
-    network: PatchNetwork,
-    settings: TrainingSettings,
-    outputs: Outputs,
-    sheets: DataFrame | None = None,
-) -> DataFrame:
-    """Train on embedded samples, fused with their place and time if ``sheets`` are given, and score the val side."""
-    embeddings, tabular_columns = _fused(embeddings, sheets)
-    run = picture_models.train_on_split(embeddings, network, settings, outputs, tabular_columns)
-    validated = with_decisions(embeddings.where(F.col("split") == "val"), run, settings)
-    return validated.select("path", "class_name", "p_hybrid", "predicted")
-
-
-def cross_validate(
-    embeddings: DataFrame,
-    network: PatchNetwork,
-    settings: TrainingSettings,
-    outputs: Outputs,
-    sheets: DataFrame | None = None,
-    folds: int = 5,
-) -> DataFrame:
-    """Train one run per stratified fold, write their ``summary``, and score each sample by its own fold's model."""
-    embeddings, tabular_columns = _fused(embeddings, sheets)
-    dealt = materialize(deal_folds(embeddings, "class_name", ["path"], folds))
-    group = f"{network.name}-cv{folds}"
-    notes = {"backbone": network.name, "tabular_columns": tabular_columns, "cv_group": group}
-    runs = head.train(dealt, range(folds), settings, outputs, notes)
-    scores = [run.best().metrics[MONITOR] for run in runs.values() if MONITOR in run.best().metrics]
-    summary = {
-        "cv_group": group,
-        "n_folds": len(scores),
-        "mean_balanced_accuracy": statistics.fmean(scores),
-        "std_balanced_accuracy": statistics.pstdev(scores),
-    }
-    outputs.export("summary", outputs.spark.createDataFrame(pa.Table.from_pylist([summary])))
-    own_model = F.coalesce(*[F.when(F.col("fold") == fold, _p_hybrid(run, settings)) for fold, run in runs.items()])
-    return dealt.select("path", "class_name", "fold", own_model.alias("p_hybrid"))
+def _trainer_and_samples(
+    data_dir: str, splits: Sequence[str], backbone: str, settings: TrainingSettings, outputs: Outputs
+) -> tuple[PictureTrainer, DataFrame]:
+    network = read_network(outputs.spark, data_dir, backbone)
+    pictures = picture_samples(read_table(outputs.spark, data_dir, "image_files"), splits)
+    samples = outputs.table("embeddings").build_once(lambda: embedded(pictures, network, settings.classes))
+    return PictureTrainer(network, settings, outputs, pictures), samples
 
 
 def train_image_classifier(
@@ -99,10 +33,14 @@ def train_image_classifier(
     settings: TrainingSettings = TrainingSettings(),
     backbone: str = BEST_MODEL,
 ) -> DataFrame:
-    """Learn to tell hybrids from their pictures alone, and give the best epoch's verdict on each val picture."""
-    network, outputs = read_network(spark, data_dir, backbone), Outputs(spark, out_dir, "train_image_classifier")
-    embeddings = _embed_once(_pictures(spark, data_dir, TRAINING_SPLITS), network, settings, outputs)
-    return train(embeddings, network, settings, outputs)
+    """Learn to tell hybrids from their pictures alone, both classes weighing the same.
+
+    Saves the epoch with the best balanced accuracy as ``best_model``, and returns its verdict on each val picture.
+    """
+    outputs = Outputs(spark, out_dir, "train_image_classifier")
+    trainer, samples = _trainer_and_samples(data_dir, TRAINING_SPLITS, backbone, settings, outputs)
+    scored, _ = trainer.train(samples)
+    return scored.where(F.col("split") == "val").select("path", "class_name", "p_hybrid", "predicted")
 
 
 def train_fusion_classifier(
@@ -112,10 +50,14 @@ def train_fusion_classifier(
     settings: TrainingSettings = TrainingSettings(),
     backbone: str = BEST_MODEL,
 ) -> DataFrame:
-    """Learn from each picture together with its place and date; pictures that lack those are left out."""
-    network, outputs = read_network(spark, data_dir, backbone), Outputs(spark, out_dir, "train_fusion_classifier")
-    embeddings = _embed_once(_pictures(spark, data_dir, TRAINING_SPLITS), network, settings, outputs)
-    return train(embeddings, network, settings, outputs, read_table(spark, data_dir, "label_sheets")).drop("predicted")
+    """Learn from each picture together with its place and date; pictures that lack those are left out.
+
+    Saves ``best_model`` with the order of its tabular inputs, and returns each val picture's chance of a hybrid.
+    """
+    outputs = Outputs(spark, out_dir, "train_fusion_classifier")
+    trainer, samples = _trainer_and_samples(data_dir, TRAINING_SPLITS, backbone, settings, outputs)
+    scored, _ = trainer.train(samples, read_table(spark, data_dir, "label_sheets"))
+    return scored.where(F.col("split") == "val").select("path", "class_name", "p_hybrid")
 
 
 def image_cross_validation(
@@ -124,8 +66,12 @@ def image_cross_validation(
     out_dir: str | None = None,
     settings: TrainingSettings = TrainingSettings(),
     backbone: str = BEST_MODEL,
+    folds: int = 5,
 ) -> DataFrame:
-    """Give every training picture a score from a model that never saw it, over five stratified folds."""
-    network, outputs = read_network(spark, data_dir, backbone), Outputs(spark, out_dir, "image_cross_validation")
-    embeddings = _embed_once(_pictures(spark, data_dir, ["train"]), network, settings, outputs)
-    return cross_validate(embeddings, network, settings, outputs)
+    """Give every training picture a score from a model that never trained on it, over stratified folds.
+
+    Writes the mean and spread of the folds' balanced accuracy as ``summary``.
+    """
+    outputs = Outputs(spark, out_dir, "image_cross_validation")
+    trainer, samples = _trainer_and_samples(data_dir, ["train"], backbone, settings, outputs)
+    return trainer.cross_validate(samples, folds=folds)

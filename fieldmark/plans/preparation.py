@@ -1,15 +1,21 @@
 """From hand-labelled sheets to training rows, and the audits that show where rows are lost."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldmark import filesystem
 from fieldmark.functions.geo import AXES
 from fieldmark.operators import audits, locations, sheets
 from fieldmark.operators.joins import mark_matches
 from fieldmark.operators.sheets import SHEET_ROW, PrepareOptions
 from fieldmark.operators.totals import with_overall_row
 from fieldmark.runtime import in_parallel, materialize
-from fieldmark.sources.outputs import Outputs
-from fieldmark.sources.tables import read_table
+from fieldmark.sinks.outputs import Outputs
+from fieldmark.sources.tables import empty_table, read_as_stored, read_table, table_path
+from fieldmark.validation import InputError
+
+log = logging.getLogger(__name__)
 
 FOR_TRAINING = PrepareOptions(lookup_by="image_url", keep_county=True, cyclic=False, drop_unmatched=True)
 
@@ -18,8 +24,19 @@ def _label_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "label_sheets")
 
 
+def no_file_names(spark: SparkSession, reason: str) -> DataFrame:
+    """Warn that no download ledger can be used, and give the lookup that matches nothing."""
+    log.warning("%s, so no row is matched to a file", reason)
+    return empty_table(spark, "url string, basename string")
+
+
 def _file_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sheets.latest_file_names(read_table(spark, data_dir, "download_ledger"))
+    if not filesystem.exists(spark, table_path(data_dir, "download_ledger")):
+        return no_file_names(spark, f"there is no download ledger in {data_dir}")
+    try:
+        return sheets.latest_file_names(read_as_stored(spark, data_dir, "download_ledger"))
+    except InputError as problem:
+        return no_file_names(spark, str(problem))
 
 
 def _export_per_sheet(outputs: Outputs, name: str, rows: DataFrame) -> None:
@@ -66,13 +83,13 @@ def prepare_observations(
 ) -> DataFrame:
     """Clean the label sheets, add calendar features and a binary label, and find each row's downloaded file."""
     outputs = Outputs(spark, out_dir, "prepare_observations")
-    return prepare(_label_sheets(spark, data_dir), _file_names(spark, data_dir), outputs, options)
+    return prepare(read_as_stored(spark, data_dir, "label_sheets"), _file_names(spark, data_dir), outputs, options)
 
 
 def prepare_training_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Prepare only the rows whose photo has been downloaded, with the county and without cyclic features."""
     outputs = Outputs(spark, out_dir, "prepare_training_table")
-    return prepare(_label_sheets(spark, data_dir), _file_names(spark, data_dir), outputs, FOR_TRAINING)
+    return prepare(read_as_stored(spark, data_dir, "label_sheets"), _file_names(spark, data_dir), outputs, FOR_TRAINING)
 
 
 def fix_locations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -94,7 +111,8 @@ def fix_and_prepare_sheets(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def make_url_label_lists(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn each sheet's complete rows into the two-column list that the downloader takes."""
-    return write_url_lists(_label_sheets(spark, data_dir), Outputs(spark, out_dir, "make_url_label_lists"))
+    outputs = Outputs(spark, out_dir, "make_url_label_lists")
+    return write_url_lists(read_as_stored(spark, data_dir, "label_sheets"), outputs)
 
 
 def uncovered_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:

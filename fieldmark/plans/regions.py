@@ -9,7 +9,7 @@ from fieldmark.functions.geo import AXES, on_globe, typed_coordinates
 from fieldmark.operators.clustering import with_clusters, with_nearest_centre
 from fieldmark.operators.sheets import SHEET_ROW
 from fieldmark.runtime import materialize
-from fieldmark.sources.outputs import Outputs
+from fieldmark.sinks.outputs import Outputs
 from fieldmark.sources.tables import read_table
 
 N_REGIONS = 8
@@ -37,7 +37,7 @@ def geo_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     regions = points.groupBy("geo_cluster", "centre_latitude", "centre_longitude").agg(
         F.count("squared_distance").alias("n_points"), F.sum("squared_distance").alias("cost")
     )
-    return Outputs(spark, out_dir, "geo_clusters").table("centres").replace(regions.where("n_points > 0"))
+    return Outputs(spark, out_dir, "geo_clusters").table("centres").replace(regions.where("n_points > 0")).read()
 
 
 def saved_centres(outputs: Outputs) -> list[tuple[float, float]]:

@@ -6,7 +6,7 @@ from fieldmark.functions.labels import RECONCILE_RULE
 from fieldmark.operators import reconciliation
 from fieldmark.operators.downloads import sheet_photos
 from fieldmark.runtime import in_parallel, materialize
-from fieldmark.sources.outputs import Outputs
+from fieldmark.sinks.outputs import Outputs
 from fieldmark.sources.tables import read_table
 
 

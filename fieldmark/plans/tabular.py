@@ -6,7 +6,6 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldmark import filesystem
 from fieldmark.functions.geo import AXES
 from fieldmark.functions.labels import strict_target
 from fieldmark.operators import features
@@ -15,8 +14,8 @@ from fieldmark.operators.samples import TRAINING_SPLITS, picture_samples
 from fieldmark.operators.sheets import SHEET_ROW
 from fieldmark.operators.splits import stratified_holdout
 from fieldmark.runtime import in_parallel, materialize
-from fieldmark.sources.outputs import Outputs
-from fieldmark.sources.tables import read_table
+from fieldmark.sinks.outputs import Outputs
+from fieldmark.sources.tables import read_as_stored, read_table
 
 _SCALING_FILE = "_scaling.json"
 
@@ -37,16 +36,15 @@ def geo_classifier_features(spark: SparkSession, data_dir: str, out_dir: str | N
         spark, lambda: features.Scaling.fit(examples), lambda: category_index(examples, "state", "state_idx")
     )
     encoding = Outputs(spark, out_dir, "geo_classifier_features").table("encoding")
-    states = encoding.replace(states, {_SCALING_FILE: json.dumps(asdict(scaling), indent=2)})
+    states = encoding.replace(states, {_SCALING_FILE: json.dumps(asdict(scaling), indent=2)}).read()
     return features.encode_examples(examples, scaling, states)
 
 
 def encode_like_before(rows: DataFrame, outputs: Outputs) -> DataFrame:
     """Put new sheet rows on the scale that ``geo_classifier_features`` saved in ``outputs``."""
     encoding = outputs.table("encoding")
-    states = encoding.read()
-    saved = json.loads(filesystem.read_text(outputs.spark, f"{encoding.folders()[-1]}/{_SCALING_FILE}"))
-    return features.encode_examples(features.geo_examples(rows), features.Scaling(**saved), states)
+    scaling = features.Scaling(**json.loads(encoding.side_file(_SCALING_FILE)))
+    return features.encode_examples(features.geo_examples(rows), scaling, encoding.read())
 
 
 def stratified_test_split(spark: SparkSession, data_dir: str, test_share: float = 0.2) -> DataFrame:
@@ -57,7 +55,7 @@ def stratified_test_split(spark: SparkSession, data_dir: str, test_share: float
 
 def tabular_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give each photo's file name a vector of its place and time, and save the ``feature_names``."""
-    photos = features.photo_vectors(_label_sheets(spark, data_dir))
+    photos = features.photo_vectors(read_as_stored(spark, data_dir, "label_sheets"))
     Outputs(spark, out_dir, "tabular_vectors").table("feature_names").replace(photos.layout)
     return photos.vectors
 

@@ -3,12 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldmark.functions.labels import HYBRID
-from fieldmark.learning import picture_models
 from fieldmark.learning.head import TrainingSettings
-from fieldmark.learning.runs import RunLog
+from fieldmark.learning.picture_models import PictureTrainer
 from fieldmark.operators import downloads
-from fieldmark.operators.ordering import with_position
 from fieldmark.operators.pictures import accepted
 from fieldmark.operators.samples import in_folders
 from fieldmark.operators.scoring import with_embeddings
@@ -16,12 +13,10 @@ from fieldmark.operators.splits import split_by_class
 from fieldmark.plans.datasets import TRAIN_RATIO
 from fieldmark.plans.downloading import all_pictures, download_lists, recorded_replies
 from fieldmark.plans.evaluation import log_epochs
-from fieldmark.plans.picture_training import with_decisions
 from fieldmark.runtime import materialize
-from fieldmark.sources.outputs import Outputs
-from fieldmark.sources.tables import BEST_MODEL, read_network, read_table
-
-_RUN_ID = 0
+from fieldmark.sinks.outputs import Outputs
+from fieldmark.sources.models import BEST_MODEL, read_network
+from fieldmark.sources.tables import read_table
 
 
 def _download_and_consolidate(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
@@ -37,19 +32,6 @@ def _download_and_consolidate(spark: SparkSession, data_dir: str, outputs: Outpu
     return per_file.agg(F.when(F.min(label) == F.max(label), F.min(label)).alias("class_name")).dropna()
 
 
-def _track(samples: DataFrame, run: RunLog, settings: TrainingSettings, outputs: Outputs) -> None:
-    """Log the full metric record of every epoch of the run."""
-    numbered = with_position(samples.where(F.col("split") == "val"), [], ["path"])
-    logits = picture_models.validation_outputs(numbered.withColumn("sample_no", F.col("position") - 1), run, _RUN_ID)
-    about = outputs.spark.range(_RUN_ID, _RUN_ID + 1, 1, 1).select(
-        F.col("id").alias("run_id"),
-        F.lit(list(settings.classes)).alias("class_names"),
-        F.lit(HYBRID).alias("pos_class"),
-        F.lit(None).cast("int").alias("batch_size"),
-    )
-    log_epochs(materialize(logits), about, outputs)
-
-
 def run_full_workflow(
     spark: SparkSession,
     data_dir: str,
@@ -58,24 +40,24 @@ def run_full_workflow(
     backbone: str = BEST_MODEL,
     train_ratio: float = TRAIN_RATIO,
 ) -> DataFrame:
-    """Download, consolidate, split, train and evaluate; give the best model's verdict on every picture.
+    """Download, consolidate, split, train and evaluate in one go.
 
-    Each stage stores its result in ``out_dir``, and a later run goes on after the last finished stage or epoch.
+    The stages write ``download``, ``dataset``, ``samples`` and ``training``, and a later run goes on after the last
+    finished stage or epoch. Returns every picture of the data set with its side and the best model's verdict.
     """
     outputs, network = Outputs(spark, out_dir, "run_full_workflow"), read_network(spark, data_dir, backbone)
     store = outputs.part("download")
     dataset = outputs.table("dataset").build_once(lambda: _download_and_consolidate(spark, data_dir, store))
+    stored_before = read_table(spark, data_dir, "image_files").select("path", "content")
+    files = all_pictures(stored_before, store).where(in_folders(["raw_sources"]))
 
     def embed_and_split() -> DataFrame:
-        files = all_pictures(read_table(spark, data_dir, "image_files").select("path", "content"), store)
-        embedded = accepted(with_embeddings(files.where(in_folders(["raw_sources"])), network))
+        embeddings = accepted(with_embeddings(files, network)).select("path", "features")
         labelled = dataset.where(F.col("class_name").isin(*settings.classes))
-        usable = materialize(labelled.join(embedded.select("path", "features"), "path"))
-        return picture_models.with_targets(split_by_class(usable, train_ratio), settings.classes)
+        return split_by_class(materialize(labelled.join(embeddings, "path")), train_ratio)
 
-    samples = outputs.table("samples", ["split", "class_name"]).build_once(embed_and_split)
-    run = picture_models.train_on_split(samples, network, settings, outputs.part("training"))
-    _track(samples, run, settings, outputs.part("training"))
-    return with_decisions(samples, run, settings).select(
-        "path", "class_name", "split", "p_hybrid", "predicted", F.lit(run.best().number).alias("best_epoch")
-    )
+    trainer = PictureTrainer(network, settings, outputs.part("training"), files)
+    scored, run = trainer.train(outputs.table("samples", ["split", "class_name"]).build_once(embed_and_split))
+    log_epochs(*trainer.validation_passes(scored, run), trainer.outputs)
+    best_epoch = F.lit(run.best().number).alias("best_epoch")
+    return scored.select("path", "class_name", "split", "p_hybrid", "predicted", best_epoch)

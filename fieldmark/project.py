@@ -8,27 +8,32 @@ from pyspark.sql import functions as F
 
 from fieldmark import filesystem
 from fieldmark.functions.chance import DEFAULT_SEED
+from fieldmark.functions.paths import DATA_ROOT
+from fieldmark.kernels.networks import Network
 from fieldmark.learning import picture_models
 from fieldmark.learning.geo_trees import BalancedForest, BoostedTrees
 from fieldmark.learning.head import TrainingSettings
 from fieldmark.operators import downloads, samples
-from fieldmark.operators.scoring import PatchNetwork
 from fieldmark.operators.sheets import REQUIRED_SHEET_COLUMNS, PrepareOptions, latest_file_names
 from fieldmark.operators.splits import random_holdout
-from fieldmark.plans import datasets, downloading, geo_training, imaging, ingest, picture_training, preparation
+from fieldmark.plans import datasets, downloading, geo_training, imaging, ingest, preparation
+from fieldmark.plans.evaluation import log_epochs
 from fieldmark.plans.stocktaking import reconcile
+from fieldmark.sinks.outputs import Outputs, OutputTable
+from fieldmark.sinks.picture_tree import write_picture_tree
+from fieldmark.sinks.split_store import SplitStore
 from fieldmark.sources.deliveries import sheet_headers
 from fieldmark.sources.folders import read_picture_tree, read_text_files
-from fieldmark.sources.outputs import Outputs, OutputTable
+from fieldmark.sources.models import BEST_MODEL, network_from_table, read_onnx_network
 from fieldmark.sources.photo_host import request_photos
-from fieldmark.sources.split_store import SplitStore
-from fieldmark.sources.tables import BEST_MODEL, SCHEMAS
+from fieldmark.sources.tables import SCHEMAS, empty_table
 from fieldmark.validation import InputError
 
 log = logging.getLogger(__name__)
 
 _PHOTO_COLUMNS = ("image_url", "tipo")
 _GEO_COLUMNS = ("observed_on", "latitude", "longitude", "place_state_name", "tipo")
+_AS_SHEET_ROW = {"source_file": "sheet_file", "record_no": "line_no"}
 _FILES_IN_MESSAGE = 20
 
 
@@ -36,13 +41,14 @@ class Project:
     """A ``folder`` in which each step keeps its outputs and finds those of the earlier steps.
 
     ``pictures`` is an existing tree of picture files, which is only ever read. Parameters named ``exports``,
-    ``sheets``, ``lists`` and ``ledger`` are glob patterns of CSV files.
+    ``sheets``, ``lists`` and ``ledger`` are glob patterns of CSV files. ``models`` is an ONNX file, or a table of
+    models in which ``model`` or ``backbone`` names a row.
     """
 
     def __init__(self, spark: SparkSession, folder: str, pictures: str | None = None):
         self._spark = spark
         self._outputs = Outputs(spark, folder)
-        self._tree = read_picture_tree(spark, pictures) if pictures else self._empty(SCHEMAS["image_files"])
+        self._tree = read_picture_tree(spark, pictures) if pictures else empty_table(spark, SCHEMAS["image_files"])
 
     def load_exports(self, exports: str) -> DataFrame:
         """Read export files into one typed table."""
@@ -63,20 +69,12 @@ class Project:
 
     def make_lists(self, sheets: str) -> DataFrame:
         """Reduce label sheets to lists of photo URL and label."""
-        return preparation.write_url_lists(self._sheet_rows(sheets), self._outputs.part("make_lists"))
+        outputs = self._outputs.part("make_lists")
+        pairs = ingest.load_labelled_urls(read_text_files(self._spark, sheets), outputs)
+        return preparation.write_url_lists(pairs.withColumnsRenamed(_AS_SHEET_ROW), outputs)
 
-    def prepare(
-        self,
-        sheets: str,
-        ledger: str | None = None,
-        lookup_by: str = "url",
-        keep_county: bool = False,
-        cyclic: bool = True,
-        geo_clusters: int = 0,
-        drop_unmatched: bool = False,
-    ) -> DataFrame:
+    def prepare(self, sheets: str, ledger: str | None = None, options: PrepareOptions = PrepareOptions()) -> DataFrame:
         """Clean label sheets, add features and find their files in ledger files or the project's own ledger."""
-        options = PrepareOptions(lookup_by, keep_county, cyclic, geo_clusters, drop_unmatched)
         outputs = self._outputs.part("prepare")
         return preparation.prepare(self._sheet_rows(sheets), self._file_names(ledger), outputs, options)
 
@@ -115,19 +113,40 @@ class Project:
         """Compare the pictures with the label sheets."""
         return reconcile(self._sheet_rows(sheets, _PHOTO_COLUMNS), self._files(), self._outputs.part("reconcile"))
 
-    def split(self, train_ratio: float = datasets.TRAIN_RATIO, seed: int = DEFAULT_SEED, clear: bool = False) -> DataFrame:
+    def split(
+        self, train_ratio: float = datasets.TRAIN_RATIO, seed: int = DEFAULT_SEED, clear: bool = False
+    ) -> DataFrame:
         """Split the downloads and the pictures of the raw folder into train and val."""
         outputs = self._outputs.part("split")
         return datasets.split_raw_folder(self._files(), outputs, train_ratio=train_ratio, seed=seed, clear=clear)
 
+    def export_split(self) -> DataFrame:
+        """Write the split as picture files in train and val class folders, for an outside trainer.
+
+        Every version of the split gets a tree of its own, so no picture ever ends up on both sides.
+        """
+        if not self._split_store.exists():
+            raise InputError("there is no split to export yet")
+        placed = self._files().join(self._split_store.read(), "path")
+        below_raw = F.substr("path", F.lit(len(f"{DATA_ROOT}/raw/") + 1))
+        folder = self._outputs.path(f"export_split/{self._split_store.version()}")
+        log.info("writing the pictures to %s", folder)
+        return write_picture_tree(placed.withColumn("path", F.concat_ws("/", "split", below_raw)), folder)
+
     def embed(self, models: str, model: str = BEST_MODEL, split: str = samples.UNSPLIT) -> DataFrame:
-        """Extract each picture's features with a model from a table of released models."""
+        """Extract the features of each picture in the given tree."""
         return imaging.embed(self._tree, self._network(models, model), self._outputs.part("embed"), split=split)
 
     def predict(self, models: str, model: str = BEST_MODEL) -> DataFrame:
-        """Classify every picture with a model from a table of released models."""
+        """Classify every picture."""
         return imaging.predict(self._files(), self._network(models, model), self._outputs.part("predict"))
 
+    def predict_urls(self, lists: str, models: str, model: str = BEST_MODEL, attempts: str | None = None) -> DataFrame:
+        """Classify the photos of URL lists without adding them to the data set."""
+        urls = self.read_lists(lists).select("url").distinct()
+        network, outputs = self._network(models, model), self._outputs.part("predict_urls")
+        return imaging.predict_urls(urls, self._replies(attempts)(urls), network, outputs)
+
     def train(
         self,
         models: str,
@@ -135,47 +154,52 @@ class Project:
         run: str = "default",
         fusion_sheets: str | None = None,
         folds: int = 0,
-        epochs: int = TrainingSettings.epochs,
-        weight_decay: float = TrainingSettings.weight_decay,
-        smoothing: float = TrainingSettings.smoothing,
-        ema_decay: float = TrainingSettings.ema_decay,
+        settings: TrainingSettings = TrainingSettings(),
     ) -> DataFrame:
-        """Train or cross-validate the picture classifier; naming a stopped run again resumes it."""
-        settings = TrainingSettings(epochs=epochs, weight_decay=weight_decay, smoothing=smoothing, ema_decay=ema_decay)
+        """Train the picture classifier, or cross-validate it given ``folds``; naming a stopped run resumes it."""
         network, outputs = self._network(models, backbone), self._outputs.part(f"train/{run}")
+        trainer = picture_models.PictureTrainer(network, settings, outputs, self._files())
         embeddings = outputs.table("embeddings").build_once(lambda: self._split_embeddings(network, settings))
         sheets = self._sheet_rows(fusion_sheets, ["image_url"]) if fusion_sheets else None
+        validates = F.col("split") == "val"
         if folds > 1:
-            training = embeddings.where(F.col("split") == "train")
-            return picture_training.cross_validate(training, network, settings, outputs, sheets, folds)
-        if embeddings.where(F.col("split") == "val").isEmpty():
+            return trainer.cross_validate(embeddings.where(~validates), sheets, folds)
+        if embeddings.where(validates).isEmpty():
             embeddings = random_holdout(embeddings, ["path"])
-        return picture_training.train(embeddings, network, settings, outputs, sheets)
+        scored, run_log = trainer.train(embeddings, sheets)
+        log_epochs(*trainer.validation_passes(scored, run_log), outputs)
+        return scored.where(validates).select("path", "class_name", "p_hybrid", "predicted")
 
-    def train_geo(self, sheets: str, forest: bool = False, test_share: float = 0.2, seed: int = DEFAULT_SEED) -> DataFrame:
+    def train_geo(
+        self, sheets: str, forest: bool = False, test_share: float = 0.2, seed: int = DEFAULT_SEED
+    ) -> DataFrame:
         """Train and judge the classifier of place and date: boosted trees, or a random forest."""
         learner = BalancedForest(seed=seed) if forest else BoostedTrees(seed=seed)
         rows = self._sheet_rows(sheets, _GEO_COLUMNS)
         return geo_training.train_and_judge(rows, learner, self._outputs.part("train_geo"), test_share)
 
+    @property
+    def _split_store(self) -> SplitStore:
+        return SplitStore(self._outputs.part("split"))
+
     @property
     def _downloads(self) -> Outputs:
         return self._outputs.part("download")
 
-    def _empty(self, schema: str) -> DataFrame:
-        return self._spark.createDataFrame([], schema).limit(0)
-
     def _files(self) -> DataFrame:
         return downloading.all_pictures(self._tree, self._downloads, consolidated=True)
 
-    def _network(self, models: str, model: str) -> PatchNetwork:
+    def _network(self, models: str, model: str) -> Network:
+        if models.endswith(".onnx"):
+            return read_onnx_network(self._spark, models)
         trained_here = OutputTable(self._spark, models)
-        return PatchNetwork.load(trained_here.read() if trained_here.exists() else self._spark.read.parquet(models), model)
+        table = trained_here.read() if trained_here.exists() else self._spark.read.parquet(models)
+        return network_from_table(table, model)
 
     def _replies(self, attempts: str | None) -> downloading.Replies:
         if attempts:
             return lambda urls: self._spark.read.schema(SCHEMAS["fetch_attempts"]).parquet(attempts)
-        return lambda urls: self._downloads.table("fetch_attempts").append(request_photos(urls))
+        return lambda urls: self._downloads.table("fetch_attempts").append(request_photos(urls)).read_last_write()
 
     def _sheet_rows(self, pattern: str, required: Sequence[str] = REQUIRED_SHEET_COLUMNS) -> DataFrame:
         files = read_text_files(self._spark, pattern)
@@ -183,7 +207,7 @@ class Project:
         if incomplete:
             raise InputError("; ".join(f"{f.path}: missing required columns: {f.missing_columns}" for f in incomplete))
         rows = ingest.load_sheets(files, self._outputs.part("sheets"), required)
-        return rows.withColumnsRenamed({"source_file": "sheet_file", "record_no": "line_no"})
+        return rows.withColumnsRenamed(_AS_SHEET_ROW)
 
     def _file_names(self, pattern: str | None) -> DataFrame:
         if pattern and filesystem.matches_anything(self._spark, pattern):
@@ -192,15 +216,13 @@ class Project:
         if not pattern and own.exists():
             # Later appends lie in folders with higher numbers, which stands in for an entry number.
             return latest_file_names(own.read().withColumn("entry_no", F.struct(F.input_file_name(), "line_no")))
-        log.warning("there is no download ledger at %s, so no row is matched to a file", pattern or own.path)
-        return self._empty("url string, basename string")
+        return preparation.no_file_names(self._spark, f"there is no download ledger at {pattern or own.path}")
 
-    def _split_embeddings(self, network: PatchNetwork, settings: TrainingSettings) -> DataFrame:
+    def _split_embeddings(self, network: Network, settings: TrainingSettings) -> DataFrame:
         """Embed the pictures of the project's split, else of the train and val folders, else of the whole tree."""
-        store = SplitStore(self._outputs.part("split"))
-        if store.exists():
+        if self._split_store.exists():
             raw = picture_models.embedded(samples.picture_samples(self._files(), ["raw"]), network, settings.classes)
-            return raw.drop("split").join(store.read().select("path", "split"), "path")
+            return raw.drop("split").join(self._split_store.read().select("path", "split"), "path")
         if self._tree.where(samples.in_folders(["train"])).isEmpty():
             pictures = samples.picture_samples(self._tree, ()).withColumn("split", F.lit("train"))
         else:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from fieldmark import filesystem
+from fieldmark.operators.joins import absent_from, fits_broadcast
 from fieldmark.runtime import shared_folder
 
 log = logging.getLogger(__name__)
@@ -49,9 +50,7 @@ def _true_value(name: str) -> Column:
 class OutputTable:
     """A Parquet or CSV output that one job at a time replaces or appends to."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
-    ):
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self.file_format = file_format
@@ -71,39 +70,58 @@ class OutputTable:
         """Say whether any write has finished."""
         return bool(self.folders())
 
-    def read(self) -> DataFrame:
-        """Read the table as it is now. Later writes do not change the returned rows."""
-        folders = self.folders()
-        if not folders:
-            raise FileNotFoundError(f"nothing has been written to {self.path}")
-        schema = json.loads(filesystem.read_text(self.spark, f"{folders[-1]}/{_MARKER}"))
-        return self._load(folders, StructType.fromJson(schema))
+    def read(self, *folders: str) -> DataFrame:
+        """Read the table as it is now, or just some of its ``folders``. Later writes do not change the rows."""
+        folders = list(folders) or self._required_folders()
+        schema = StructType.fromJson(json.loads(filesystem.read_text(self.spark, f"{folders[-1]}/{_MARKER}")))
+        options = _FORMAT_OPTIONS[self.file_format]
+        # Spark discovers partition folders below one root at a time.
+        roots = [[folder] for folder in folders] if self.partition_by else [folders]
+        parts = [self.spark.read.load(root, self.file_format, schema, **options) for root in roots]
+        true_values = {name: _true_value(name) for name in self._text_folders(schema)}
+        return reduce(DataFrame.unionByName, parts).withColumns(true_values).select(*schema.names)
 
-    def replace(self, rows: DataFrame, side_files: dict[str, str] | None = None) -> DataFrame:
-        """Make ``rows`` the whole table, with small text files beside them, and return the rows as stored."""
-        return self._write(rows, "full", side_files or {})
+    def side_file(self, name: str) -> str:
+        """Read a text file that was written beside the rows."""
+        return filesystem.read_text(self.spark, f"{self._required_folders()[0]}/{name}")
+
+    def replace(self, rows: DataFrame, side_files: dict[str, str] | None = None) -> "OutputTable":
+        """Make ``rows`` the whole table, with small text files beside them."""
+        self._write(rows, "full", side_files or {})
+        return self
 
     def build_once(self, build: Callable[[], DataFrame]) -> DataFrame:
         """Read the table, building it first unless an earlier run finished it."""
-        return self.read() if self.exists() else self.replace(build())
+        return self.read() if self.exists() else self.replace(build()).read()
+
+    def append(self, rows: DataFrame) -> "OutputTable":
+        """Add ``rows``, all or none of them."""
+        self._write(rows, "added", {})
+        return self
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add ``rows``, all or none of them, and return them as stored."""
-        return self._write(rows, "added", {})
+    def append_new(self, rows: DataFrame, key: Sequence[str]) -> "OutputTable":
+        """Add the rows whose unique, non-null ``key`` is not stored yet, so that doing it again adds nothing."""
+        return self.append(absent_from(rows, self.read(), key).select(*rows.columns) if self.exists() else rows)
 
-    def append_new(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Add the rows whose non-null ``key`` is not stored yet, so that doing it again adds nothing."""
-        return self.append(rows.join(self.read(), list(key), "left_anti") if self.exists() else rows)
+    def read_last_write(self) -> DataFrame:
+        """Read only the rows that were written last."""
+        return self.read(self._required_folders()[-1])
 
     def next_version(self) -> int:
         """Give the number of the next write. Unfinished writes keep theirs."""
         return max((number for number, _ in self._numbered_folders()), default=0) + 1
 
+    def _required_folders(self) -> list[str]:
+        folders = self.folders()
+        if not folders:
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        return folders
+
     def _numbered_folders(self) -> list[tuple[int, str]]:
         matches = map(_FOLDER_NAME.fullmatch, filesystem.child_names(self.spark, self.path))
         return sorted((int(match[1]), match[0]) for match in matches if match)
 
-    def _write(self, rows: DataFrame, kind: str, side_files: dict[str, str]) -> DataFrame:
+    def _write(self, rows: DataFrame, kind: str, side_files: dict[str, str]) -> None:
         folder = f"{self.path}/{self.next_version():06d}-{kind}"
         named = rows.withColumns({name: _folder_value(name) for name in self._text_folders(rows.schema)})
         writer = named.write.format(self.file_format).options(**_FORMAT_OPTIONS[self.file_format])
@@ -111,15 +129,6 @@ class OutputTable:
         for name, text in {**side_files, _MARKER: rows.schema.json()}.items():
             filesystem.write_text(self.spark, f"{folder}/{name}", text)
         log.info("wrote %s", folder)
-        return self._load([folder], rows.schema)
-
-    def _load(self, folders: list[str], schema: StructType) -> DataFrame:
-        options = _FORMAT_OPTIONS[self.file_format]
-        # Spark discovers partition folders below one root at a time.
-        roots = [[folder] for folder in folders] if self.partition_by else [folders]
-        parts = [self.spark.read.load(root, self.file_format, schema, **options) for root in roots]
-        true_values = {name: _true_value(name) for name in self._text_folders(schema)}
-        return reduce(DataFrame.unionByName, parts).withColumns(true_values).select(*schema.names)
 
     def _text_folders(self, schema: StructType) -> list[str]:
         is_table = self.file_format == "parquet"
@@ -127,7 +136,7 @@ class OutputTable:
 
 
 class KeyedTable:
-    """A Parquet output with one current row per key. An upsert writes only the changed rows."""
+    """A Parquet output with one current row per non-null key. An upsert writes only the changed rows."""
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 16):
         self.key = list(key)
@@ -139,11 +148,19 @@ class KeyedTable:
         return self._history.exists()
 
     def read(self, *columns: str) -> DataFrame:
-        """Read each key's latest row. Naming ``columns`` keeps the others out of the shuffle."""
-        versions = self._history.read()
+        """Read each key's latest row. Naming ``columns`` keeps the others out of any shuffle.
+
+        The oldest write usually holds most rows. While the changes since are few, it is filtered, not shuffled.
+        """
+        folders, versions = self._history.folders(), self._history.read()
         values = list(columns) or [name for name in versions.columns if name not in (*self.key, VERSION)]
-        latest = versions.groupBy(*self.key).agg(F.max_by(F.struct(*values), VERSION).alias("row"))
-        return latest.select(*self.key, "row.*")
+        if len(folders) == 1:
+            return versions.select(*self.key, *values)
+        changes = self._history.read(*folders[1:])
+        if fits_broadcast(versions) or not fits_broadcast(changes.select(*self.key)):
+            return self._latest(versions, values)
+        unchanged = absent_from(self._history.read(folders[0]), changes, self.key)
+        return unchanged.select(*self.key, *values).unionByName(self._latest(changes, values))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or overwrite by key; ``rows`` has each key once. Long histories are folded together."""
@@ -151,6 +168,10 @@ class KeyedTable:
             self._history.replace(self._stamped(self.read()))
         self._history.append(self._stamped(rows))
 
+    def _latest(self, versions: DataFrame, values: Sequence[str]) -> DataFrame:
+        latest = versions.groupBy(*self.key).agg(F.max_by(F.struct(*values), VERSION).alias("row"))
+        return latest.select(*self.key, "row.*")
+
     def _stamped(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(VERSION, F.lit(self._history.next_version()))
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldmark.operators.joins import attach
-from fieldmark.sources.outputs import VERSION, Outputs
+from fieldmark.operators.joins import absent_from, attach
+from fieldmark.sinks.outputs import VERSION, Outputs
 
 _CLEARED = "cleared"
 
@@ -23,6 +23,10 @@ class SplitStore:
         """Say whether any split has been stored."""
         return self._table.exists()
 
+    def version(self) -> str:
+        """Name the latest write. The name changes whenever the split may have changed."""
+        return self._table.folders()[-1].rpartition("/")[2]
+
     def read(self) -> DataFrame:
         """Read the split as it is now."""
         rows = self._table.read()
@@ -35,7 +39,7 @@ class SplitStore:
 
     def add(self, rows: DataFrame) -> None:
         """Place the pictures that have no place yet, and leave all others where they are."""
-        self._append(rows.join(self.read(), "path", "left_anti") if self.exists() else rows)
+        self._append(absent_from(rows, self.read(), ["path"]) if self.exists() else rows)
 
     def replace_classes(self, rows: DataFrame, classes: DataFrame) -> None:
         """Drop all earlier rows of ``classes`` and place ``rows``, in one step."""

@@ -1 +1 @@
-"""Readers for stored tables and delivered files, and the tables that jobs write."""
+"""What jobs read: stored tables, delivered CSV files, picture folders, saved models and the photo host."""

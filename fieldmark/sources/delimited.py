@@ -105,6 +105,11 @@ class Dialect:
         return result
 
 
+def has_column(index: int) -> Column:
+    """Say whether the file's header has the ``index``-th located name."""
+    return F.col("places")[index] >= 0
+
+
 def located_cell(index: int) -> Column:
     """The record's cell under the ``index``-th located name; null if the header or the record lacks it."""
     return F.expr(f"get(cells, places[{index}])")

@@ -13,10 +13,10 @@ from pyspark.sql.types import StructType
 
 from fieldmark.functions.paths import base_name
 from fieldmark.functions.text import finite_number, is_filled, trimmed
-from fieldmark.operators.downloads import is_list_header
+from fieldmark.operators.downloads import is_usable_line
 from fieldmark.operators.sheets import REQUIRED_SHEET_COLUMNS, SHEET_COLUMNS
 from fieldmark.runtime import materialize
-from fieldmark.sources.delimited import NULL_WORDS, Dialect, located_cell, with_nulls
+from fieldmark.sources.delimited import NULL_WORDS, Dialect, has_column, located_cell, with_nulls
 from fieldmark.sources.tables import SCHEMAS
 
 _MACHINE_WRITTEN = Dialect(separators=("comma",), exact_names=True)
@@ -75,7 +75,7 @@ def read_exports(files: DataFrame, needed: Sequence[str] = ("id",), null_words=N
 
 
 def _sheet_layouts(files: DataFrame, required: Sequence[str]) -> DataFrame:
-    absent = [F.when(F.col("places")[SHEET_COLUMNS.index(name)] < 0, name) for name in required]
+    absent = [F.when(~has_column(SHEET_COLUMNS.index(name)), name) for name in required]
     located = _HAND_EDITED.locate(_HAND_EDITED.open(files), SHEET_COLUMNS)
     return located.withColumn("missing_columns", F.concat_ws(",", *absent))
 
@@ -87,7 +87,7 @@ def sheet_headers(files: DataFrame, required: Sequence[str] = REQUIRED_SHEET_COL
         "separator",
         "missing_columns",
         (F.col("missing_columns") == "").alias("accepted"),
-        (F.col("places")[SHEET_COLUMNS.index("place_county_name")] >= 0).alias("has_county"),
+        has_column(SHEET_COLUMNS.index("place_county_name")).alias("has_county"),
     )
 
 
@@ -108,13 +108,30 @@ def read_sheets(files: DataFrame, required: Sequence[str] = REQUIRED_SHEET_COLUM
     return Delivery(rows, overlong.unionByName(incomplete, allowMissingColumns=True))
 
 
+def read_labelled_urls(files: DataFrame) -> Delivery:
+    """Reduce the records without any null cell to ``url`` and ``classe``, whatever other columns a sheet has.
+
+    They come from ``image_url`` and ``tipo``, or from a file's own ``url`` and ``classe``. Other files are reported.
+    """
+    layouts = _HAND_EDITED.locate(_HAND_EDITED.open(files), ("image_url", "tipo", "url", "classe"))
+    is_sheet, is_list = has_column(0) & has_column(1), has_column(2) & has_column(3)
+    complete = (F.size("cells") == F.col("width")) & ~F.arrays_overlap("cells", F.lit(list(NULL_WORDS)))
+    url = F.when(is_sheet, located_cell(0)).otherwise(located_cell(2)).alias("url")
+    label = F.when(is_sheet, located_cell(1)).otherwise(located_cell(3)).alias("classe")
+    records = _HAND_EDITED.records(layouts.where(is_sheet | is_list))
+    return Delivery(
+        records.where(complete).select("source_file", "record_no", url, label),
+        _rejected_files(layouts.where(~is_sheet & ~is_list), F.lit("no photo URL column or no label column")),
+    )
+
+
 def read_url_lists(files: DataFrame) -> Delivery:
     """Read two-column lists of photo URL and label. Files without a usable record are reported."""
     opened = _MACHINE_WRITTEN.open(files)
     url, label = trimmed(F.get("cells", 0)).alias("url"), trimmed(F.get("cells", 1)).alias("label")
     records = _MACHINE_WRITTEN.records(opened, has_header=False)
     lines = materialize(records.select("source_file", "record_no", url, label))
-    rows = lines.where((F.col("url") != "") & F.col("label").isNotNull() & ~is_list_header("record_no"))
+    rows = lines.where(is_usable_line("record_no"))
     unused = opened.join(rows.select("source_file").distinct(), "source_file", "left_anti")
     return Delivery(rows, _rejected_files(unused, F.lit("no usable record")))
 
@@ -125,7 +142,7 @@ def read_ledgers(files: DataFrame) -> Delivery:
     Files that lack ``url``, or both ``path_source`` and ``path_consolidated``, are reported.
     """
     layouts = _HAND_EDITED.locate(_HAND_EDITED.open(files), ("url", "path_source", "path_consolidated"))
-    has_url, has_source, has_consolidated = (F.col("places")[index] >= 0 for index in range(3))
+    has_url, has_source, has_consolidated = map(has_column, range(3))
     usable = has_url & (has_source | has_consolidated)
     stored_at = F.when(has_source, located_cell(1)).otherwise(located_cell(2))
     entry = F.struct(located_cell(0).alias("url"), base_name(stored_at).alias("basename"))

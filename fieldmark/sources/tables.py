@@ -1,10 +1,8 @@
 """The stored input tables and their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
-
-from fieldmark.operators.scoring import PatchNetwork
-
-BEST_MODEL = "patch_best"
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     # The 46 columns of an export of the observation platform, in file order.
@@ -67,6 +65,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_network(spark: SparkSession, data_dir: str, model: str) -> PatchNetwork:
-    """Load a model from the table of released ones."""
-    return PatchNetwork.load(read_table(spark, data_dir, "released_models"), model)
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table with the columns that it really has. The declared schema would show missing ones as nulls."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """Stand in for an optional input that is absent."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)])

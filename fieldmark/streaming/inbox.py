@@ -1,30 +1,34 @@
 """Streams of arriving Parquet files, and the replay of a stored table as such a stream."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fieldmark.sources.outputs import Outputs
+from fieldmark.sinks.outputs import Outputs
 from fieldmark.sources.tables import SCHEMAS, read_table, table_path
 
+MAX_FILES_PER_BATCH = 1_000
 
-def arriving_files(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000) -> DataFrame:
+
+def arriving_files(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int = MAX_FILES_PER_BATCH
+) -> DataFrame:
     """Watch ``folder`` for files with the declared schema of ``table``."""
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def replay(data_dir: str, table: str, columns: Sequence[str], outputs: Outputs, batches: int = 3) -> DataFrame:
-    """Stream ``columns`` of a whole stored table in several batches, to backfill a job from history.
+    """Stream ``columns`` of a whole stored table, to backfill a job from history.
 
-    A table of many files is streamed where it lies. One with too few files is first dealt out to more.
+    There are at least ``batches`` batches, so a stop never costs the whole backfill. A table of many files is
+    streamed where it lies; one with too few is first dealt out to enough files to keep all tasks of a batch busy.
     """
     spark = outputs.spark
     stored = read_table(spark, data_dir, table).select(*columns)
     folder, n_files = table_path(data_dir, table), len(stored.inputFiles())
     if n_files < batches:
         inbox = outputs.table("inbox")
-        inbox.build_once(lambda: stored.repartition(batches, F.xxhash64(*columns)))
-        folder, n_files = inbox.folders()[-1], batches
-    return arriving_files(spark, folder, table, math.ceil(n_files / batches)).select(*columns)
+        dealt = inbox.build_once(lambda: stored.repartition(batches * max(1, stored.rdd.getNumPartitions())))
+        folder, n_files = inbox.folders()[-1], len(dealt.inputFiles())
+    files_per_batch = min(max(1, n_files // batches), MAX_FILES_PER_BATCH)
+    return arriving_files(spark, folder, table, files_per_batch).select(*columns)

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from fieldmark.functions.geo import on_globe, typed_coordinates
 from fieldmark.functions.text import trimmed
+from fieldmark.kernels.networks import Network
 from fieldmark.operators import activity, confusion, downloads, epochs, sheets, tracking
-from fieldmark.operators.joins import lookup, mark_matches
+from fieldmark.operators.joins import absent_from, lookup, mark_matches
 from fieldmark.operators.pictures import OK, inspect_pictures
-from fieldmark.operators.scoring import PatchNetwork, with_predictions
-from fieldmark.sources.outputs import Outputs
+from fieldmark.operators.scoring import with_predictions
+from fieldmark.sinks.outputs import Outputs
 from fieldmark.streaming.live import LiveTable, keep_current, running_sums, start
 
 
@@ -26,7 +27,7 @@ def take_in_lists(lines: DataFrame, ledger: DataFrame, outputs: Outputs, interva
     known = ledger.select(*downloads.DOWNLOAD).distinct()
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
-        unseen = batch.distinct().join(known, known.columns, "left_anti")
+        unseen = absent_from(batch.distinct(), known, downloads.DOWNLOAD)
         intake.append_new(unseen.withColumn("path_source", downloads.source_path()), downloads.DOWNLOAD)
 
     asked = downloads.listed_photos(lines).select(*downloads.DOWNLOAD)
@@ -96,7 +97,7 @@ def track_match_rates(rows: DataFrame, ledger: DataFrame, outputs: Outputs, inte
 
 
 def classify_arrivals(
-    files: DataFrame, network: PatchNetwork, outputs: Outputs, interval: str | None = None
+    files: DataFrame, network: Network, outputs: Outputs, interval: str | None = None
 ) -> LiveTable:
     """Append a row per picture to ``predictions``; folders other than ``verdict=ok`` are the quarantine.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fieldmark.sources.outputs import KeyedTable, Outputs
+from fieldmark.sinks.outputs import KeyedTable, Outputs
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 
 class InputError(ValueError):
-    """The input of a job is missing, empty or of the wrong shape."""
+    """The input of a job is missing, empty or of the wrong shape, or an option is out of range."""
 
 
 def require_columns(rows: DataFrame, required: Iterable[str], what: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import SparkSession
 
-from fieldmark.sources.outputs import Outputs
+from fieldmark.sinks.outputs import Outputs
 from tests.awkward import awkward_tables
 from tests.support import arrow_table, data_set, write_tables
 
@@ -30,15 +30,27 @@ def spark():
 
 
 @pytest.fixture
-def like_a_cluster(spark):
-    """The session, planning as it would for large inputs and set to a time zone other than UTC."""
-    for name, value in LARGE_DATA_SETTINGS.items():
-        spark.conf.set(name, value)
-    yield spark
-    for name in LARGE_DATA_SETTINGS:
+def configure(spark):
+    """Change settings of the session until the test ends."""
+    changed = set()
+
+    def change(settings):
+        changed.update(settings)
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def like_a_cluster(spark, configure):
+    """The session, planning as it would for large inputs and set to a time zone other than UTC."""
+    configure(LARGE_DATA_SETTINGS)
+    return spark
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return data_set("sf0.01")

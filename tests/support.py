@@ -1,6 +1,8 @@
 """Helpers that the tests share: comparing results, building small tables and making pictures."""
 
+import contextlib
 import csv
+import io
 import math
 import os
 import struct
@@ -103,6 +105,13 @@ def exported(folder: Path, *groups: str) -> list[list[str]]:
     return [parts[0][0], *[row for part in parts for row in part[1:]]]
 
 
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
+    """Give the text that ``explain`` prints."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
 def pairwise_auroc(scores, positive) -> float:
     """Compute AUROC from all pairs of a positive and a negative row."""
     scores, positive = np.asarray(scores), np.asarray(positive, bool)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from fieldmark.plans import ingest
-from fieldmark.sources.outputs import Outputs
+from fieldmark.sinks.outputs import Outputs
 from fieldmark.sources.tables import SCHEMAS
 from tests.support import as_tuples, assert_same_rows, stored_rows
 

@@ -66,7 +66,9 @@ def test_binned_auroc(spark, data_dir):
 def test_regions_of_all_observations(spark, sample_dir, outputs):
     found = regions.geo_clusters(spark, sample_dir, outputs.folder)
     assigned = regions.nearest_centroid(spark, sample_dir, regions.saved_centres(outputs))
-    recounted = assigned.groupBy("geo_cluster").agg(F.count("*").alias("n_points"), F.sum("squared_distance").alias("cost"))
+    recounted = assigned.groupBy("geo_cluster").agg(
+        F.count("*").alias("n_points"), F.sum("squared_distance").alias("cost")
+    )
     assert_same_rows(recounted, as_dicts(found))
     assert assigned.count() == run_sql(regions_sql.NEAREST_CENTRES, sample_dir).num_rows
     assert_well_clustered(assigned.join(found, "geo_cluster").toPandas())
@@ -85,7 +87,8 @@ def test_regions_of_each_sheet(spark, data_dir):
 
 
 def test_clustering_can_be_turned_off(spark, sample_dir):
-    assert set(as_tuples(regions.geo_clusters_per_sheet(spark, sample_dir, k=0), "geo_cluster", *CENTRE)) == {(None,) * 3}
+    rows = regions.geo_clusters_per_sheet(spark, sample_dir, k=0)
+    assert set(as_tuples(rows, "geo_cluster", *CENTRE)) == {(None,) * 3}
 
 
 def test_large_tight_and_tiny_groups_side_by_side(like_a_cluster, frame):

@@ -1,5 +1,6 @@
 """Outputs are whole or absent, and nothing that is there gets lost."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 
 from fieldmark import filesystem, runtime
 from fieldmark.plans import datasets, experiments, exploration, preparation, stocktaking, tabular
-from fieldmark.sources.outputs import KeyedTable
+from fieldmark.sinks.outputs import KeyedTable
+from fieldmark.sinks.picture_tree import write_picture_tree
 from fieldmark.sources.tables import SCHEMAS
-from tests.support import as_dicts, as_tuples, exported
+from tests.support import as_dicts, as_tuples, exported, physical_plan
 
 
 def test_a_failed_write_leaves_the_previous_result(spark, outputs):
@@ -26,7 +28,7 @@ def test_a_failed_write_leaves_the_previous_result(spark, outputs):
 
 def test_replacing_hides_earlier_rows_and_deletes_nothing(spark, outputs, tmp_path):
     table = outputs.table("numbers")
-    earlier = table.append(spark.range(3))
+    earlier = table.append(spark.range(3)).read()
     before = set(tmp_path.rglob("*"))
     table.replace(spark.range(5, 6))
     assert as_tuples(table.read()) == [(5,)]
@@ -43,7 +45,7 @@ def test_appending_new_rows_twice_adds_them_once(spark, outputs):
 def test_folder_values_come_back_unchanged(frame, outputs):
     names = ["007", "1e3", "a/b=c%20", " é ", "", None, "__HIVE_DEFAULT_PARTITION__", "~", "a~~"]
     rows = frame("folder string, n int", [(name, number) for number, name in enumerate(names)])
-    assert as_tuples(outputs.table("t", ["folder"]).replace(rows)) == as_tuples(rows)
+    assert as_tuples(outputs.table("t", ["folder"]).replace(rows).read()) == as_tuples(rows)
 
 
 def test_upserts_keep_the_latest_row_through_compaction(spark, frame, tmp_path):
@@ -54,6 +56,26 @@ def test_upserts_keep_the_latest_row_through_compaction(spark, frame, tmp_path):
     assert list(tmp_path.glob("*-full"))
 
 
+def test_a_large_keyed_table_with_few_changes_is_read_without_shuffling_it(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "50k"})
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    for value, (start, stop) in enumerate([(0, 100_000), (99_998, 100_002), (99_999, 100_001)]):
+        table.upsert(spark.range(start, stop).withColumn("value", F.lit(value)))
+    assert as_tuples(table.read().groupBy("value").count()) == [(0, 99_998), (1, 2), (2, 2)]
+    assert re.search("BroadcastHashJoin.*LeftAnti", physical_plan(table.read()))
+
+
+def test_picture_trees_overwrite_nothing_and_stay_in_their_folder(frame, tmp_path):
+    tree = tmp_path / "árvore 100%"
+    tree.mkdir()
+    (tree / "old.jpg").write_bytes(b"old")
+    files = frame("path string, content binary", [(path, b"new") for path in ("a é/b.gz", "old.jpg", "../out.jpg")])
+    outcomes = as_tuples(write_picture_tree(files, str(tree)))
+    assert outcomes == [("../out.jpg", "refused"), ("a é/b.gz", "written"), ("old.jpg", "existing")]
+    found = {file: file.read_bytes() for file in tmp_path.rglob("*") if file.is_file()}
+    assert found == {tree / "a é" / "b.gz": b"new", tree / "old.jpg": b"old"}
+
+
 def test_side_files_are_never_overwritten(spark, tmp_path):
     filesystem.write_text(spark, f"{tmp_path}/note.txt", "olá")
     with pytest.raises(FileExistsError):

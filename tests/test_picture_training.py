@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from fieldmark.functions.vectors import softmax
 from fieldmark.learning import head
 from fieldmark.learning.head import TrainingSettings
-from fieldmark.operators.scoring import PatchNetwork, with_predictions
+from fieldmark.operators.scoring import with_predictions
 from fieldmark.plans import picture_training, workflow
+from fieldmark.sources.models import network_from_table
 from fieldmark.sources.tables import read_table
 from fieldmark.validation import InputError
 from tests.support import as_dicts, as_tuples, assert_same_rows, data_set, exported, pairwise_auroc
@@ -70,7 +71,7 @@ def test_the_saved_model_is_the_earliest_best_epoch(spark, sample_dir, outputs,
     recorded = json.loads((tmp_path / "run_0" / "settings.json").read_text())
     assert recorded["val_counts"] == rows.class_name.value_counts().to_dict()
 
-    network = PatchNetwork.load(outputs.table("best_model").read(), "best")
+    network = network_from_table(outputs.table("best_model").read(), "best")
     predicted = with_predictions(read_table(spark, sample_dir, "image_files"), network).join(result, "path")
     assert np.allclose(*zip(*as_tuples(predicted, "prob_0", "p_hybrid")), atol=1e-5)
 
@@ -86,6 +87,19 @@ def test_a_resumed_run_ends_like_an_undisturbed_one(spark, sample_dir, tmp_path,
     assert len(list(tmp_path.rglob("epochs/*.json"))) == 6
 
 
+@pytest.mark.parametrize("job", [picture_training.train_image_classifier, picture_training.train_fusion_classifier])
+def test_augmented_training_differs_from_plain_and_resumes_exactly(spark, sample_dir, tmp_path, job):
+    settings = TrainingSettings(epochs=4, aug_preset="light")
+    augmented = job(spark, sample_dir, settings=settings)
+    plain = job(spark, sample_dir, settings=replace(settings, aug_preset="none"))
+    assert as_tuples(augmented, "path") == as_tuples(plain, "path")
+    assert not np.allclose(as_tuples(augmented, "p_hybrid"), as_tuples(plain, "p_hybrid"))
+    assert auroc_of(augmented.toPandas()) >= 0.68
+
+    job(spark, sample_dir, str(tmp_path), replace(settings, epochs=1))
+    assert_same_rows(job(spark, sample_dir, str(tmp_path), settings), as_dicts(augmented))
+
+
 def test_a_run_does_not_resume_under_other_settings(spark, sample_dir, outputs):
     picture_training.train_image_classifier(spark, sample_dir, outputs.folder, TrainingSettings(epochs=1))
     with pytest.raises(InputError, match="cannot resume"):
@@ -106,7 +120,8 @@ def test_cross_validation_scores_every_picture_and_skips_finished_folds(spark, s
     assert np.mean([auroc_of(fold) for _, fold in rows.groupby("fold")]) >= 0.75
     right = (rows.p_hybrid >= 0.5) == (rows.class_name == "hibrido")
     balanced = right.groupby([rows.fold, rows.class_name]).mean().groupby("fold").mean().to_numpy()
-    assert [float(cell) for cell in exported(tmp_path / "summary")[1][2:]] == pytest.approx([balanced.mean(), balanced.std()])
+    reported = [float(cell) for cell in exported(tmp_path / "summary")[1][2:]]
+    assert reported == pytest.approx([balanced.mean(), balanced.std()])
 
     monkeypatch.delattr(head, "_summed")
     assert_same_rows(picture_training.image_cross_validation(spark, sample_dir, str(tmp_path)), as_dicts(result))
@@ -119,7 +134,8 @@ def test_the_workflow_trains_on_old_and_new_downloads(spark, sample_dir, outputs
     assert all((side == "train").sum() == round(len(side) * 0.9) for _, side in rows.groupby("class_name").split)
     assert auroc_of(rows[rows.split == "val"]) >= 0.65
 
-    record = dict((row[:2], row[2]) for row in as_tuples(outputs.table("training/metrics").read(), "step", "metric", "value"))
+    logged = as_tuples(outputs.table("training/metrics").read(), "step", "metric", "value")
+    record = {(step, metric): value for step, metric, value in logged}
     for epoch in logged_epochs(tmp_path / "training" / "run_0")[1:]:
         for name in ("bal_acc_ema", "bal_acc_base", "val_acc"):
             assert record[epoch["number"], name] == pytest.approx(epoch["metrics"][name])

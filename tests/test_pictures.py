@@ -16,8 +16,16 @@ from fieldmark.operators.augmentation import PRESETS, RECIPE_COLUMNS, with_augme
 from fieldmark.plans import backfills, imaging
 from fieldmark.sources.tables import read_table
 from fieldmark.validation import InputError
-from tests.support import as_dicts, as_tuples, assert_same_rows, deciding_attempts, noise_picture, png_bytes
-from tests.support import png_pixels, stored_rows
+from tests.support import (
+    as_dicts,
+    as_tuples,
+    assert_same_rows,
+    deciding_attempts,
+    noise_picture,
+    png_bytes,
+    png_pixels,
+    stored_rows,
+)
 
 MEANS, STDS = np.array([0.485, 0.456, 0.406]), np.array([0.229, 0.224, 0.225])
 EXTENSIONS = (".jpg", ".jpeg", ".png", ".bmp", ".webp", ".tif", ".tiff")
@@ -165,7 +173,10 @@ def decoded_by_the_jvm(spark, folder, files):
     for name, content in files.items():
         (folder / name).write_bytes(content)
     images = [row.image for row in spark.read.format("image").load(str(folder)).collect()]
-    return {Path(i.origin).name: np.frombuffer(i.data, np.uint8).reshape(i.height, i.width, 3)[..., ::-1] for i in images}
+    return {
+        Path(image.origin).name: np.frombuffer(image.data, np.uint8).reshape(image.height, image.width, 3)[..., ::-1]
+        for image in images
+    }
 
 
 @pytest.mark.parametrize("quality, allowed_error", [(100, 1.5), (92, 12)])
@@ -216,9 +227,8 @@ def test_each_recipe_entry_does_what_it_says():
 def test_augmentation_follows_the_preset(spark, sample_dir, preset):
     variants = imaging.augment_training_images(spark, sample_dir, preset).toPandas()
     usable = [path for path, pixels in decoded_files(sample_dir).items() if pixels is not None]
-    assert set(variants.path) == {
-        path for path in usable if path.startswith("data/train/") and path.count("/") > 2 and path.lower().endswith(EXTENSIONS)
-    }
+    in_classes = [path for path in usable if path.startswith("data/train/") and path.count("/") > 2]
+    assert set(variants.path) == {path for path in in_classes if path.lower().endswith(EXTENSIONS)}
     assert np.isfinite(np.stack(variants.pixels)).all() and len(variants.pixels[0]) == 192
     for chance, amounts in PRESETS[preset]:
         for name, (low, high) in amounts.items():

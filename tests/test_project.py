@@ -5,13 +5,16 @@ import csv
 import pytest
 
 from fieldmark import cli
-from fieldmark.operators.sheets import url_label_pairs
+from fieldmark.learning.head import TrainingSettings
+from fieldmark.operators.sheets import PrepareOptions, url_label_pairs
 from fieldmark.plans import datasets, downloading, imaging, ingest, preparation, stocktaking
 from fieldmark.project import Project
 from fieldmark.sources.tables import table_path
 from fieldmark.validation import InputError
 from tests.support import as_dicts, as_tuples, assert_same_rows, data_set, noise_picture, stored_rows
 
+BRIEF = TrainingSettings(epochs=2)
+
 
 @pytest.fixture(scope="module")
 def small_dir():
@@ -78,22 +81,50 @@ def test_steps_build_on_each_other(spark, small_dir, loose, tmp_path):
     names = {path.split("/")[-1] for (path,) in as_tuples(lines.where("outcome = 'downloaded'"), "path_source")}
     split = project.split(train_ratio=0.8)
     assert {name for (name,) in as_tuples(split, "name")} == names
-    prepared = project.prepare(sheets, lookup_by="image_url", geo_clusters=2, drop_unmatched=True)
+    prepared = project.prepare(sheets, options=PrepareOptions("image_url", geo_clusters=2, drop_unmatched=True))
     assert set() < {name for (name,) in as_tuples(prepared, "basename")} <= names
     assert prepared.columns[-1] == "geo_cluster"
-    scored = project.train(table_path(small_dir, "released_models"), epochs=2)
+    scored = project.train(table_path(small_dir, "released_models"), settings=BRIEF)
     assert as_tuples(scored, "path") == as_tuples(split.where("split = 'val'"), "path")
     assert not project.predict(f"{tmp_path}/train/default/best_model", "best").isEmpty()
 
 
+def test_each_version_of_the_split_is_exported_as_a_tree_of_its_own(loose, project, tmp_path):
+    with pytest.raises(InputError, match="no split"):
+        project.export_split()
+    for seed in (1, 2):
+        split = as_tuples(project.split(train_ratio=0.5, seed=seed, clear=True), "path", "split")
+        assert set(as_tuples(project.export_split(), "outcome")) == {("written",)}
+        tree = max((tmp_path / "project" / "export_split").iterdir())
+        found = {str(file.relative_to(tree)): file.read_bytes() for file in tree.rglob("*") if file.is_file()}
+        assert found == {path.replace("data/raw", side, 1): (loose / path).read_bytes() for path, side in split}
+
+
+def test_listed_urls_are_classified(spark, small_dir, loose, project):
+    models, attempts = (table_path(small_dir, name) for name in ("released_models", "fetch_attempts"))
+    listed = project.read_lists(f"{loose}/url_lists/*")
+    expected = as_dicts(imaging.predict_fetched_urls(spark, small_dir).join(listed, "url", "left_semi"))
+    assert expected
+    assert_same_rows(project.predict_urls(f"{loose}/url_lists/*", models, "patch_bare", attempts), expected)
+
+
+def test_list_files_are_made_from_sheets_of_any_layout(project, tmp_path, caplog):
+    (tmp_path / "sheet.csv").write_text("url;Image_URL;notes;Tipo\npage;a;x;H\npage;b;NA;H\npage;c\n")
+    (tmp_path / "list.csv").write_text("url,classe\nd, N-H\ne,\n")
+    (tmp_path / "other.csv").write_text("url,notes\nf,x\n")
+    pairs = project.make_lists(f"{tmp_path}/*.csv")
+    assert as_tuples(pairs) == [("list.csv", 1, "d", " N-H"), ("sheet.csv", 1, "a", "H")]
+    assert "other.csv" in caplog.text
+
+
 def test_training_without_a_val_folder_holds_a_tenth_out(spark, small_dir, loose, tmp_path):
     project = Project(spark, str(tmp_path), str(loose / "data" / "train"))
-    assert project.train(table_path(small_dir, "released_models"), epochs=1).count() == 3
+    assert project.train(table_path(small_dir, "released_models"), settings=BRIEF).count() == 3
 
 
 def test_fusion_can_be_cross_validated(small_dir, loose, project):
     models = table_path(small_dir, "released_models")
-    scored = project.train(models, fusion_sheets=f"{loose}/label_sheets/*", folds=3, epochs=2)
+    scored = project.train(models, fusion_sheets=f"{loose}/label_sheets/*", folds=3, settings=BRIEF)
     assert set(as_tuples(scored, "fold")) == {(0,), (1,), (2,)}
 
 
@@ -124,3 +155,10 @@ def test_command_line_runs_jobs_and_steps(spark, small_dir, loose, tmp_path, cap
     assert "n_hybrid" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="there is no folder data/raw"):
         cli.main(["project", "--folder", str(tmp_path), "split"])
+
+
+def test_command_line_fills_in_settings_and_saves_the_result(spark, small_dir, tmp_path):
+    flags = ["--lookup-by", "image_url", "--keep-county", "--no-cyclic", "--drop-unmatched"]
+    cli.main(["job", "prepare_observations", "--data-dir", small_dir, "--save-result", f"{tmp_path}/rows", *flags])
+    expected = preparation.prepare_training_table(spark, small_dir).toArrow()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/rows"), expected)

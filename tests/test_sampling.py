@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fieldmark.operators import sampling, splits
 from fieldmark.plans import datasets, datasets_sql, exploration, tabular
-from fieldmark.sources.split_store import SplitStore
+from fieldmark.sinks.split_store import SplitStore
 from fieldmark.validation import InputError
 from tests.support import as_dicts, as_tuples, exported, run_sql, stored_rows
 

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fieldmark.operators import curves, joins, ordering
-from tests.support import as_tuples, pairwise_auroc
+from tests.support import as_tuples, pairwise_auroc, physical_plan
 
 ROWS = 90_000
 
@@ -37,6 +37,16 @@ def test_split_lookup_spreads_identical_rows(spark, skewed):
     assert largest_task(joins.lookup(copies, table, ["key"])) < ROWS / 6
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_few_rows_cut_a_large_table_down_before_it_is_shuffled(spark, configure, frame, how):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    rows = frame("key bigint", [(3,), (3,), (None,), (-1,)])
+    table = spark.range(ROWS).selectExpr("id % 5000 AS key", "id").groupBy("key").agg(F.max("id").alias("value"))
+    assert same_bag(joins.lookup(rows, table, ["key"], how), rows.join(table, "key", how))
+    below_the_shuffle = physical_plan(joins.narrowed(table, rows, ["key"])).partition("Exchange hashpartitioning")[2]
+    assert "LeftSemi" in below_the_shuffle
+
+
 def test_only_tables_of_a_checked_size_are_broadcast(spark):
     assert joins.fits_broadcast(spark.range(1000))
     assert not joins.fits_broadcast(spark.range(10**9))

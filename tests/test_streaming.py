@@ -6,11 +6,21 @@ import pyarrow.parquet as pq
 import pytest
 
 from fieldmark.plans import backfills, exploration_sql
-from fieldmark.sources.tables import SCHEMAS, read_network, read_table
+from fieldmark.sources.models import read_network
+from fieldmark.sources.tables import SCHEMAS, read_table
 from fieldmark.streaming import jobs
 from fieldmark.streaming.inbox import arriving_files
-from tests.support import arrow_table, as_dicts, as_tuples, assert_same_rows, deciding_attempts, noise_picture
-from tests.support import png_pixels, run_sql, stored_rows
+from tests.support import (
+    arrow_table,
+    as_dicts,
+    as_tuples,
+    assert_same_rows,
+    deciding_attempts,
+    noise_picture,
+    png_pixels,
+    run_sql,
+    stored_rows,
+)
 
 # Each job with the table that it streams, and the table that it reads whole.
 JOBS = {
