@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 
 from fieldmark import plans
 from fieldmark.project import Project
+from fieldmark.session import session_builder
 from fieldmark.validation import InputError
 
 _OPTION_TYPES = {str: str, str | None: str, int: int, int | None: int, float: float, bool: bool}
@@ -38,7 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("fieldmark").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("fieldmark").getOrCreate()
+    spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
     try:
         subject = Project(spark, options.folder, options.pictures) if "folder" in options else spark
         result = options.function(subject, **_arguments(options.function, vars(options)))

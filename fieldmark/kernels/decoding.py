@@ -36,7 +36,7 @@ def decode_stacks(contents: Iterable[bytes | None]) -> Iterator[tuple[list[int],
         shape, lines = _png_lines(content or b"") or _pillow_lines(content) or (None, b"")
         waiting[shape][position] = lines
         waiting_bytes += len(lines)
-        if waiting_bytes >= STACK_BYTES or len(waiting[shape]) == STACK_PICTURES:
+        if waiting_bytes >= STACK_BYTES:
             yield from _stacks(waiting)
             waiting, waiting_bytes = defaultdict(dict), 0
     yield from _stacks(waiting)
@@ -44,7 +44,10 @@ def decode_stacks(contents: Iterable[bytes | None]) -> Iterator[tuple[list[int],
 
 def _stacks(waiting: dict[Shape | None, dict[int, bytes]]) -> Iterator[tuple[list[int], np.ndarray | None]]:
     for shape, pictures in waiting.items():
-        yield list(pictures), _unfilter(b"".join(pictures.values()), shape) if shape else None
+        positions, pixels = list(pictures), _unfilter(b"".join(pictures.values()), shape) if shape else None
+        for start in range(0, len(positions), STACK_PICTURES):
+            stack = slice(start, start + STACK_PICTURES)
+            yield positions[stack], pixels[stack] if shape else None
 
 
 def _png_lines(content: bytes) -> tuple[Shape, bytes] | None:

@@ -13,7 +13,7 @@ from fieldmark.functions.labels import HYBRID, NON_HYBRID
 from fieldmark.functions.vectors import softmax
 from fieldmark.kernels.networks import Network
 from fieldmark.learning import fusion, head
-from fieldmark.learning.runs import RunLog
+from fieldmark.learning.runs import Epoch, RunLog
 from fieldmark.operators.augmentation import with_augmented_embeddings
 from fieldmark.operators.ordering import with_position
 from fieldmark.operators.pictures import accepted
@@ -56,15 +56,19 @@ class PictureTrainer:
         run = self._runs(folded, [0], {"tabular_columns": tabular_columns})[0]
         self._save_best(run, tabular_columns)
         predicted = F.when(F.col("p_hybrid") >= 0.5, HYBRID).otherwise(NON_HYBRID)
-        return self._with_p_hybrid(samples, _best_logits(run)).withColumn("predicted", predicted), run
+        return self._with_p_hybrid(samples, _logits(run.best())).withColumn("predicted", predicted), run
 
     def cross_validate(self, samples: DataFrame, sheets: DataFrame | None = None, folds: int = 5) -> DataFrame:
-        """Train one run per stratified fold, write their ``summary``, and score each sample by its fold's model."""
+        """Train one run per stratified fold, write their ``summary``, and score each sample by its fold's model.
+
+        That is the model of the last epoch. Picking the best one would let a fold's labels flatter its scores.
+        """
         samples, tabular_columns = self._inputs(samples, sheets)
         dealt = materialize(deal_folds(samples, "class_name", ["path"], folds))
         group = f"{self.network.name}-cv{folds}"
         runs = self._runs(dealt, range(folds), {"tabular_columns": tabular_columns, "cv_group": group})
-        scores = [run.best().metrics[MONITOR] for run in runs.values() if MONITOR in run.best().metrics]
+        models = {fold: run.epochs[-1] for fold, run in runs.items()}
+        scores = [model.metrics[MONITOR] for model in models.values() if MONITOR in model.metrics]
         summary = {
             "cv_group": group,
             "n_folds": len(scores),
@@ -72,7 +76,7 @@ class PictureTrainer:
             "std_balanced_accuracy": statistics.pstdev(scores),
         }
         self.outputs.export("summary", self.outputs.spark.createDataFrame(pa.Table.from_pylist([summary])))
-        own_model = F.coalesce(*[F.when(F.col("fold") == fold, _best_logits(run)) for fold, run in runs.items()])
+        own_model = F.coalesce(*[F.when(F.col("fold") == fold, _logits(model)) for fold, model in models.items()])
         return self._with_p_hybrid(dealt, own_model).select("path", "class_name", "fold", "p_hybrid")
 
     def validation_passes(self, samples: DataFrame, run: RunLog) -> tuple[DataFrame, DataFrame]:
@@ -130,5 +134,5 @@ class PictureTrainer:
         self.outputs.table("best_model").replace(network_as_table(self.outputs.spark, model), side_files)
 
 
-def _best_logits(run: RunLog) -> Column:
-    return head.logits(run.best().arrays["ema"])
+def _logits(epoch: Epoch) -> Column:
+    return head.logits(epoch.arrays["ema"])

@@ -1,8 +1,8 @@
-"""Geographic k-means, for all points at once or for every group of them separately.
+"""Geographic k-means for every group of points, however many groups there are and however large one is.
 
 Restarts multiply the passes that k-means makes over the data, and MLlib fits one model at a time. So each group
-is first condensed to a few thousand weighted grid cells. All starts compete on that summary, one task per
-group, and only the winner is refined by distributed Lloyd steps over every point.
+is first condensed to a few thousand weighted grid cells. All starts compete on that summary, and only the
+winner is refined by distributed Lloyd steps over every point.
 """
 
 import logging
@@ -22,6 +22,8 @@ from fieldmark.runtime import materialize
 
 log = logging.getLogger(__name__)
 
+CENTRE = ("centre_latitude", "centre_longitude")
+
 # A summary has about this many cells at most. The coarsest grid, of 4 degrees, always stays below it.
 SUMMARY_CELLS = 5_000
 _CELLS_PER_DEGREE = [4.0**level for level in range(8, -2, -1)]
@@ -31,57 +33,39 @@ TOLERANCE = 0.01
 MAX_STEPS = 100
 
 
-def with_nearest_centre(points: DataFrame, centres: Sequence[tuple[Column | float, Column | float]]) -> DataFrame:
+def with_nearest_centre(points: DataFrame, centres: Sequence[tuple[float, float]]) -> DataFrame:
     """Add ``geo_cluster``, the number of the first nearest centre, and ``squared_distance`` to it."""
-    nearest = {"geo_cluster": argmin("_distances"), "squared_distance": F.array_min("_distances")}
-    return points.withColumn("_distances", squared_distances(centres)).withColumns(nearest).drop("_distances")
+    return _with_nearest(points, squared_distances(centres))
 
 
-def with_clusters(
-    points: DataFrame, groups: Sequence[str], k: int, starts: int = 10, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Cluster each group and add ``geo_cluster``, ``squared_distance`` and the two ``centre_`` coordinates.
+def with_clusters(points: DataFrame, group: str, k: int, starts: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Cluster each ``group`` and add ``geo_cluster``, ``squared_distance`` and the coordinates of the ``CENTRE``.
 
     They are null in groups with fewer than ``k`` points, and everywhere if ``k`` is 0.
     """
     if k <= 0:
-        figures = ("squared_distance", "centre_latitude", "centre_longitude")
-        nulls = {"geo_cluster": F.lit(None).cast("int")} | dict.fromkeys(figures, F.lit(None).cast("double"))
-        return points.withColumns(nulls)
-    assigned = _assign(points, fit_centres(points, groups, k, starts, seed), groups, k)
-    centre = {f"centre_{axis}": F.get(f"{axis}s", "geo_cluster") for axis in AXES}
-    return assigned.withColumns(centre).select(*points.columns, "geo_cluster", "squared_distance", *centre)
-
-
-def fit_centres(points: DataFrame, groups: Sequence[str], k: int, starts: int, seed: int) -> DataFrame:
-    """Give each group of at least ``k`` points the ``latitudes`` and ``longitudes`` of up to ``k`` centres."""
-    points = points.select(*groups, *AXES)
-    centres = materialize(_fit_summaries(_summaries(points, groups), groups, k, starts, seed))
-    for _ in range(MAX_STEPS):
-        moving = centres.where(~F.col("settled"))
-        if moving.isEmpty():
-            break
-        centres = materialize(centres.where("settled").unionByName(_lloyd_step(points, moving, groups, k)))
-    else:
-        log.warning("some centres still moved after %d steps", MAX_STEPS)
-    return centres.drop("settled")
+        figures = dict.fromkeys(("squared_distance", *CENTRE), F.lit(None).cast("double"))
+        return points.withColumns({"geo_cluster": F.lit(None).cast("int"), **figures})
+    distances = squared_distances([(F.get("latitudes", index), F.get("longitudes", index)) for index in range(k)])
+    places = points.select(group, *AXES)
+    centres = _refined(_best_starts(_summaries(places, group), group, k, starts, seed), places, group, distances)
+    assigned = _assigned(attach(points, centres, [group]), distances)
+    return assigned.select(*points.columns, "geo_cluster", "squared_distance", *CENTRE)
 
 
-def _with_group_row(points: DataFrame, per_group: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Add the columns of a table with at most one row per group; without groups they become constants."""
-    if groups:
-        return attach(points, per_group, groups)
-    values = per_group.first() or [None] * len(per_group.columns)
-    return points.withColumns({f.name: F.lit(value).cast(f.dataType) for f, value in zip(per_group.schema, values)})
+def _with_nearest(points: DataFrame, distances: Column) -> DataFrame:
+    nearest = {"geo_cluster": argmin("_distances"), "squared_distance": F.array_min("_distances")}
+    return points.withColumn("_distances", distances).withColumns(nearest).drop("_distances")
 
 
-def _assign(points: DataFrame, centres: DataFrame, groups: Sequence[str], k: int) -> DataFrame:
-    places = [(F.get("latitudes", index), F.get("longitudes", index)) for index in range(k)]
-    return with_nearest_centre(_with_group_row(points, centres, groups), places)
+def _assigned(points: DataFrame, distances: Column) -> DataFrame:
+    """Pick the nearest of the centres that each point carries as ``latitudes`` and ``longitudes``."""
+    centre = {name: F.get(f"{axis}s", "geo_cluster") for name, axis in zip(CENTRE, AXES)}
+    return _with_nearest(points, distances).withColumns(centre)
 
 
-def _summaries(points: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Condense each group on the finest grid that leaves few enough cells, or on none if its points are few."""
+def _summaries(points: DataFrame, group: str) -> DataFrame:
+    """Condense each group on the finest grid that leaves few enough cells; a group of few places stays ``exact``."""
 
     def few_enough(*cell: Column | str) -> Column:
         return F.approx_count_distinct(F.xxhash64(*cell), 0.1) <= SUMMARY_CELLS
@@ -89,44 +73,56 @@ def _summaries(points: DataFrame, groups: Sequence[str]) -> DataFrame:
     resolution = F.when(few_enough(*AXES), None)
     for scale in _CELLS_PER_DEGREE[:-1]:
         resolution = resolution.when(few_enough(*[F.floor(F.col(axis) * scale) for axis in AXES]), scale)
-    grids = points.groupBy(*groups).agg(resolution.otherwise(_CELLS_PER_DEGREE[-1]).alias("scale"))
-    cell = [F.coalesce(F.floor(F.col(axis) * F.col("scale")), F.col(axis)).alias(f"cell_{axis}") for axis in AXES]
+    grids = points.groupBy(group).agg(resolution.otherwise(_CELLS_PER_DEGREE[-1]).alias("scale"))
+
     exact = F.col("scale").isNull()
+    cell = [F.coalesce(F.floor(F.col(axis) * F.col("scale")), F.col(axis)).alias(f"cell_{axis}") for axis in AXES]
     middle = [F.when(exact, F.min(axis)).otherwise(F.avg(axis)).alias(axis) for axis in AXES]
-    cells = _with_group_row(points, grids, groups).groupBy(*groups, "scale", *cell)
-    return cells.agg(*middle, F.count("*").alias("weight")).select(*groups, *AXES, "weight", exact.alias("exact"))
+    cells = attach(points, grids, [group]).groupBy(group, "scale", *cell)
+    return cells.agg(*middle, F.count("*").alias("weight")).select(group, *AXES, "weight", exact.alias("exact"))
 
 
-def _fit_summaries(cells: DataFrame, groups: Sequence[str], k: int, starts: int, seed: int) -> DataFrame:
+def _best_starts(cells: DataFrame, group: str, k: int, starts: int, seed: int) -> DataFrame:
+    """Give each group of at least ``k`` points up to ``k`` centres; those of an exact summary are ``settled``."""
     found = StructType.fromDDL("latitudes array<double>, longitudes array<double>, settled boolean")
-    schema = StructType([*cells.select(*groups).schema, *found])
+    schema = StructType([cells.schema[group], *found])
 
     def fit(summary: pd.DataFrame) -> pd.DataFrame:
         if summary["weight"].sum() < k:
             return pd.DataFrame(columns=schema.names)
         summary = summary.sort_values(list(AXES))
         centres = best_centres(summary[list(AXES)].to_numpy(), summary["weight"].to_numpy(), k, starts, seed)
-        key = [summary[name].iloc[0] for name in groups]
-        return pd.DataFrame([[*key, *centres.T, summary["exact"].iloc[0]]], columns=schema.names)
+        return pd.DataFrame([[summary[group].iloc[0], *centres.T, summary["exact"].iloc[0]]], columns=schema.names)
 
     # Summaries are small in bytes but not in work, so adaptive execution must not pack them into one task.
     tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (cells.repartition(tasks, *groups) if groups else cells).groupBy(*groups).applyInPandas(fit, schema)
+    return cells.repartition(tasks, group).groupBy(group).applyInPandas(fit, schema)
+
+
+def _refined(centres: DataFrame, points: DataFrame, group: str, distances: Column) -> DataFrame:
+    """Take Lloyd steps until all centres are settled. Each step is stored, so the lineage stays short."""
+    for _ in range(MAX_STEPS):
+        centres = materialize(centres)
+        moving = centres.where(~F.col("settled"))
+        if moving.isEmpty():
+            return centres
+        moved = _lloyd_step(_assigned(attach(points, moving, [group], "inner"), distances), group)
+        centres = centres.where("settled").unionByName(moved)
+    log.warning("some centres still moved after %d steps", MAX_STEPS)
+    return materialize(centres)
 
 
-def _lloyd_step(points: DataFrame, centres: DataFrame, groups: Sequence[str], k: int) -> DataFrame:
+def _lloyd_step(assigned: DataFrame, group: str) -> DataFrame:
     """Move centres to the means of their points, or mark them ``settled`` if they all but stand there."""
-    model = [*groups, "latitudes", "longitudes"]
-    assigned = _assign(points, centres, groups, k).where(F.col("settled").isNotNull())
-    means = assigned.groupBy(*model, "geo_cluster").agg(*[F.avg(axis).alias(axis) for axis in AXES])
-    shift = F.hypot(*[F.col(axis) - F.get(f"{axis}s", "geo_cluster") for axis in AXES])
-    moves = means.groupBy(*model).agg(
+    means = assigned.groupBy(group, "geo_cluster", *CENTRE).agg(*[F.avg(axis).alias(axis) for axis in AXES])
+    shift = F.hypot(*[F.col(mean) - F.col(centre) for mean, centre in zip(AXES, CENTRE)])
+    steps = means.groupBy(group).agg(
         (F.max(shift) <= TOLERANCE).alias("settled"),
-        F.map_from_entries(F.collect_list(F.struct("geo_cluster", F.struct(*AXES)))).alias("means"),
+        F.sort_array(F.collect_list(F.struct("geo_cluster", *CENTRE, *AXES))).alias("clusters"),
     )
-
-    def moved(axis: str) -> Column:
-        new = F.transform(f"{axis}s", lambda old, index: F.coalesce(F.try_element_at("means", index)[axis], old))
-        return F.when(F.col("settled"), F.col(f"{axis}s")).otherwise(new).alias(f"{axis}s")
-
-    return moves.select(*groups, *map(moved, AXES), "settled")
+    clusters = F.col("clusters")
+    coordinates = [
+        F.when(F.col("settled"), clusters[centre]).otherwise(clusters[mean]).alias(f"{mean}s")
+        for mean, centre in zip(AXES, CENTRE)
+    ]
+    return steps.select(group, *coordinates, "settled")

@@ -86,7 +86,7 @@ def prepared_rows(cleaned: DataFrame, options: PrepareOptions) -> DataFrame:
     if options.cyclic:
         features |= season_waves("observed_date")
     if options.geo_clusters > 0:
-        rows = with_clusters(rows, ["sheet_file"], options.geo_clusters)
+        rows = with_clusters(rows, "sheet_file", options.geo_clusters)
         features["geo_cluster"] = F.col("geo_cluster")
     if options.drop_unmatched:
         rows = rows.where("has_file")

@@ -1,5 +1,7 @@
 """Experiment tracking: run settings, logged metrics, best epochs and checkpoints."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from fieldmark.functions.vectors import all_finite, mean_absolute_difference
 MONITOR = "bal_acc_ema"
 NO_SCORE = -1.0
 
+STEPS_PER_BLOCK = 4096
+
 TEXT_SETTINGS = ("model", "data_dir", "pos_class", "aug_preset", "fusion_glob", "monitor_metric")
 NUMBER_SETTINGS = ("epochs", "batch_size", "lr", "weight_decay", "mixup", "ema_decay", "cv_splits", "cv_fold")
 
@@ -45,12 +49,23 @@ def best_steps(log: DataFrame, monitor: str = MONITOR) -> DataFrame:
     )
 
 
+def _largest_before(value: str, groups: Sequence[str], order: str) -> Column:
+    return F.max(value).over(Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+
+
 def improvements(log: DataFrame, monitor: str = MONITOR) -> DataFrame:
-    """Mark the steps that beat all earlier ones. Repeats are merged first, leaving one row per epoch."""
-    earlier = Window.partitionBy("run_id").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+    """Mark the steps that beat all earlier ones of their run.
+
+    A step is compared within its block of steps, and with the best of the earlier blocks, so no window is long.
+    """
+    block = ["run_id", "block"]
+    steps = _step_scores(log, monitor).withColumn("block", F.floor(F.col("step") / STEPS_PER_BLOCK))
+    tops = steps.groupBy(*block).agg(F.max("value").alias("top"))
+    carried = tops.select(*block, _largest_before("top", ["run_id"], "block").alias("carried"))
+    best_before = F.greatest(_largest_before("value", block, "step"), "carried", F.lit(NO_SCORE))
     return (
-        _step_scores(log, monitor)
-        .withColumn("best_before", F.greatest(F.max("value").over(earlier), F.lit(NO_SCORE)))
+        steps.join(carried, block)
+        .select("run_id", "step", "value", best_before.alias("best_before"))
         .withColumn("is_new_best", F.col("value") > F.col("best_before"))
     )
 

@@ -19,33 +19,48 @@ _VISIT_COLUMNS = ("observed_on", "user_id")
 
 
 def stream_ledger_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Collect the downloads that arriving URL lists ask for and no ledger has yet, each once."""
+    """Collect the downloads that arriving URL lists ask for and no ledger has yet, each once.
+
+    Returns ``intake_ledger``, with a row per URL, source and class.
+    """
     outputs = Outputs(spark, out_dir, "stream_ledger_ingest")
     lines = replay(data_dir, "url_lists", ("list_file", "line_no", "url", "label"), outputs)
     return jobs.take_in_lists(lines, read_table(spark, data_dir, "download_ledger"), outputs).caught_up()
 
 
 def stream_daily_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the daily numbers of observations and observers current, however late uploads come."""
+    """Keep the daily numbers of observations and observers current, however late uploads come.
+
+    Returns ``daily_activity``. Observations are counted exactly and observers are estimated.
+    """
     outputs = Outputs(spark, out_dir, "stream_daily_activity")
     return jobs.track_daily_activity(replay(data_dir, "observations", _VISIT_COLUMNS, outputs), outputs).caught_up()
 
 
 def stream_first_time_observers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the yearly numbers of new observers current, correcting earlier years when old photos are uploaded."""
+    """Keep the yearly numbers of new observers current, correcting earlier years when old photos are uploaded.
+
+    Returns ``new_observers``, with a row per year in which someone began.
+    """
     outputs = Outputs(spark, out_dir, "stream_first_time_observers")
     return jobs.track_newcomers(replay(data_dir, "observations", _VISIT_COLUMNS, outputs), outputs).caught_up()
 
 
 def stream_fetch_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep every URL in the right ledger, ok or error, while its fetch attempts are reported in any order."""
+    """Keep every URL in the right ledger, ok or error, while its fetch attempts are reported in any order.
+
+    Returns each URL's outcome, which is ok, invalid or failed, and the attempt that decided it.
+    """
     outputs = Outputs(spark, out_dir, "stream_fetch_outcomes")
     attempts = replay(data_dir, "fetch_attempts", ("attempt_id", "url", "attempt_no", "http_status", "body"), outputs)
     return jobs.route_fetches(attempts, outputs).caught_up().drop("ledger")
 
 
 def stream_match_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep each sheet's share of rows with a downloaded photo current while experts go on labelling."""
+    """Keep each sheet's share of rows with a downloaded photo current while experts go on labelling.
+
+    Returns ``match_report``, with the rows that came in, were kept and were matched per sheet.
+    """
     outputs = Outputs(spark, out_dir, "stream_match_report")
     rows = replay(data_dir, "label_sheets", ("sheet_file", *AXES, "image_url"), outputs)
     return jobs.track_match_rates(rows, read_table(spark, data_dir, "download_ledger"), outputs).caught_up()
@@ -54,21 +69,30 @@ def stream_match_report(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_predict_images(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model: str = BEST_MODEL
 ) -> DataFrame:
-    """Classify each picture once, as it reaches the store."""
+    """Classify each picture once, as it reaches the store.
+
+    Returns ``predictions``. Unusable files are set aside and never stop the stream.
+    """
     outputs, network = Outputs(spark, out_dir, "stream_predict_images"), read_network(spark, data_dir, model)
     files = replay(data_dir, "image_files", ("path", "content"), outputs)
     return accepted(jobs.classify_arrivals(files, network, outputs).caught_up()).drop("verdict")
 
 
 def stream_best_epoch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep a board of every run's best and latest score while trainers log their metrics."""
+    """Keep a board of every run's best and latest score while trainers log their metrics.
+
+    Returns ``board``, with a row per run that has logged a finite value of the monitored metric.
+    """
     outputs = Outputs(spark, out_dir, "stream_best_epoch")
     log = replay(data_dir, "metric_log", ("run_id", "step", "metric", "raw_value", "logged_at"), outputs)
     return jobs.track_best_epochs(log, outputs).caught_up()
 
 
 def stream_confusion_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build up each pass's confusion counts while its outputs are still coming in."""
+    """Build up each pass's confusion counts while its outputs are still coming in.
+
+    Returns ``confusion_counts``, with a row per pass and pair of classes that occurs.
+    """
     outputs = Outputs(spark, out_dir, "stream_confusion_counts")
     logits = replay(data_dir, "val_logits", (*PASS, "y", "logits"), outputs)
     return jobs.track_confusion(logits, read_table(spark, data_dir, "training_runs"), outputs).caught_up()

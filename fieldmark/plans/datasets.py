@@ -74,7 +74,10 @@ def split_raw_folder(
 
 
 def list_image_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the labelled pictures as a trainer sees them: the folder is the class."""
+    """List the labelled pictures as a trainer sees them: the folder is the class.
+
+    A picture is any file with a picture's extension. Class indices follow the sorted folder names of its split.
+    """
     return list_samples(_files(spark, data_dir))
 
 
@@ -87,7 +90,11 @@ def split_dataset(
     seed: int = DEFAULT_SEED,
     clear: bool = False,
 ) -> DataFrame:
-    """Split the consolidated photos into train and val, keeping the class proportions, the same on every run."""
+    """Split the consolidated photos into train and val, keeping the class proportions, the same on every run.
+
+    Writes ``split`` and its ``sizes`` per class, and returns each picture's side. Pictures that an earlier run placed
+    keep their side unless ``clear`` is set.
+    """
     outputs = Outputs(spark, out_dir, "split_dataset")
     return split_raw_folder(_files(spark, data_dir), outputs, root, train_ratio, seed, clear)
 
@@ -99,7 +106,10 @@ def resplit_with_clear(
     train_ratio: float = TRAIN_RATIO,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Take over the split of the train and val folders, then replace it for the classes that raw holds."""
+    """Take over the split of the train and val folders, then replace it for the classes that raw holds.
+
+    Returns the stored ``split``, in which each file's ``origin`` is kept or new.
+    """
     files = _files(spark, data_dir)
     store = SplitStore(Outputs(spark, out_dir, "resplit_with_clear"))
 
@@ -120,21 +130,30 @@ def repeated_splits(
     train_ratio: float = 0.8,
     seeds: Sequence[int] = range(5),
 ) -> DataFrame:
-    """Make one split per seed, so that repeated trainings show how much results depend on the split."""
+    """Make one split per seed, so that repeated trainings show how much results depend on the split.
+
+    Writes ``splits``, with a row per seed and picture. Unlike folds, the val sets of two seeds may overlap.
+    """
     split = splits.split_per_seed(_samples(_files(spark, data_dir), "raw"), train_ratio, seeds)
     table = Outputs(spark, out_dir, "repeated_splits").table("splits", ["seed", "split", "class_name"])
     return table.replace(split).read()
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set a tenth of the training pictures aside, for training without a val folder."""
+    """Set a tenth of the training pictures aside, for training without a val folder.
+
+    The draw ignores classes. Returns every training picture with its side.
+    """
     return splits.random_holdout(_training_samples(spark, data_dir), ["path"])
 
 
 def stratified_folds(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, folds: int = FOLDS, fold: int | None = None
 ) -> DataFrame:
-    """Give each training picture the fold in which it validates; for a requested ``fold``, also its ``split``."""
+    """Give each training picture the fold in which it validates; for a requested ``fold``, also its ``split``.
+
+    Fold sizes differ by at most one, within each class and in total. They are written as ``sizes``.
+    """
     dealt = _dealt_training_samples(spark, data_dir, folds)
     result = dealt if fold is None else splits.split_at_fold(dealt, fold, folds)
     Outputs(spark, out_dir, "stratified_folds").export("sizes", splits.fold_sizes(dealt, "class_name", folds))
@@ -147,16 +166,25 @@ def fold_class_sizes(spark: SparkSession, data_dir: str, folds: int = FOLDS) ->
 
 
 def sample_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weight the training pictures so that the rare hybrids count as much as the other classes."""
+    """Weight the training pictures so that the rare hybrids count as much as the other classes.
+
+    A picture's weight is the inverse size of its class.
+    """
     return sampling.with_class_weights(_training_samples(spark, data_dir))
 
 
 def balanced_sample(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Draw the pictures of one training epoch so that every class turns up about equally often."""
+    """Draw the pictures of one training epoch so that every class turns up about equally often.
+
+    Returns a row per draw. There are as many draws as pictures, with replacement.
+    """
     return sampling.balanced_draws(_training_samples(spark, data_dir), seed)
 
 
 def class_balance(spark: SparkSession, data_dir: str, positive_class: str = NON_HYBRID) -> DataFrame:
-    """Summarize the class counts of train and val in the form in which a run records them."""
+    """Summarize the class counts of train and val in the form in which a run records them.
+
+    Returns two rows, each with its total, the share of ``positive_class`` and the counts by class as JSON.
+    """
     pictures = samples.picture_samples(_files(spark, data_dir), samples.TRAINING_SPLITS)
     return samples.class_summary(pictures, positive_class)

@@ -1,6 +1,7 @@
 """Getting labelled photos into the store, and keeping the ledgers. Replies come from ``fetch_attempts``."""
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from fieldmark.functions.labels import PREPARE_RULE
 from fieldmark.functions.paths import DATA_ROOT, base_name, path_under
 from fieldmark.operators import downloads
 from fieldmark.operators.joins import absent_from, lookup
+from fieldmark.operators.ordering import with_position
 from fieldmark.operators.splits import is_train_ratio, stratified_split
 from fieldmark.runtime import in_parallel, materialize
 from fieldmark.sinks.outputs import Outputs, OutputTable
@@ -53,6 +55,16 @@ def all_pictures(files: DataFrame, outputs: Outputs, consolidated: bool = False)
     return files.unionByName(stored)
 
 
+def own_ledger(outputs: Outputs) -> DataFrame | None:
+    """Give what downloads into ``outputs`` have logged in the shape of ``download_ledger``, or None if nothing."""
+    ledger = outputs.table("ok_ledger")
+    appends = [ledger.read(folder).withColumn("run", F.lit(run)) for run, folder in enumerate(ledger.folders())]
+    if not appends:
+        return None
+    entries = with_position(reduce(DataFrame.unionByName, appends), [], ["run", *_LINE])
+    return entries.select(F.col("position").alias("entry_no"), *_OK_COLUMNS)
+
+
 def _with_outcomes(requests: DataFrame, files: DataFrame, replies: Replies, outputs: Outputs) -> DataFrame:
     """Store the pictures that rows of ``url`` and ``path`` ask for, each once, and add every row's ``outcome``."""
     wanted = absent_from(requests.select("url", "path").distinct(), all_pictures(files, outputs), ["path"])
@@ -126,7 +138,11 @@ def download_labelled_images(
     hybrid_pattern: str | None = None,
     limit_per_class: int = 0,
 ) -> DataFrame:
-    """Work through the URL lists: skip stored photos, store valid replies, and give each line's outcome."""
+    """Work through the URL lists: skip stored photos, store valid replies, and give each line's outcome.
+
+    The outcome is existing, downloaded, invalid or failed. New photos go to ``pictures``, good lines to ``ok_ledger``
+    and ``index``, the others to ``error_ledger``. A rerun skips what is stored and logged.
+    """
     lines = downloads.listed_photos(read_table(spark, data_dir, "url_lists"), hybrid_pattern)
     if limit_per_class:
         lines = downloads.first_per_class(lines, limit_per_class)
@@ -138,7 +154,10 @@ def download_labelled_images(
 def download_from_prepared(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, train_ratio: float = TRAIN_RATIO
 ) -> DataFrame:
-    """Store the sheets' photos by class under names made from the URL alone, which fusion can look up."""
+    """Store the sheets' photos by class under names made from the URL alone, which fusion can look up.
+
+    Writes ``pictures`` and their ``split``. Returns a row per photo and class with its outcome and side.
+    """
     rows = read_as_stored(spark, data_dir, "label_sheets")
     files, attempts = (read_table(spark, data_dir, name) for name in ("image_files", "fetch_attempts"))
     outputs = Outputs(spark, out_dir, "download_from_prepared")
@@ -148,30 +167,46 @@ def download_from_prepared(
 def consolidate_and_split_downloads(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, train_ratio: float = TRAIN_RATIO
 ) -> DataFrame:
-    """Gather the downloads of all sources into one data set by class, splitting each source on its own."""
+    """Gather the downloads of all sources into one data set by class, splitting each source on its own.
+
+    Adds the ledger's files to ``index`` and ``split`` and returns them; a file that has a side keeps it. A train
+    ratio outside 0.5 to below 1 turns the split off.
+    """
     outputs = Outputs(spark, out_dir, "consolidate_and_split_downloads")
     return consolidate(read_table(spark, data_dir, "download_ledger"), outputs, train_ratio)
 
 
 def download_dry_run(spark: SparkSession, data_dir: str, hybrid_pattern: str | None = CROSS_PATTERN) -> DataFrame:
-    """Preview what each list would download, and what ``hybrid_pattern`` changes, without writing anything."""
+    """Preview what each list would download, and what ``hybrid_pattern`` changes, without writing anything.
+
+    Returns a row per list with its source, its numbers of photos and hybrids, and its classes.
+    """
     lines = downloads.listed_photos(read_table(spark, data_dir, "url_lists"), hybrid_pattern)
     return downloads.list_summaries(lines)
 
 
 def per_class_limit(spark: SparkSession, data_dir: str, limit: int = TRIAL_LIMIT) -> DataFrame:
-    """Pick the first ``limit`` lines of each class in each list for a trial download; 0 picks all."""
+    """Pick the first ``limit`` lines of each class in each list for a trial download; 0 picks all.
+
+    Returns those lines with their ``position`` within list and class.
+    """
     lines = downloads.listed_photos(read_table(spark, data_dir, "url_lists"))
     return downloads.first_per_class(lines.drop("source"), limit)
 
 
 def pending_downloads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the ``work_list`` of listed photos that are not stored yet."""
+    """Write the ``work_list`` of listed photos that are not stored yet.
+
+    Returns a row per URL, source and class, with its target path and the number of lines that ask for it.
+    """
     lines = downloads.listed_photos(read_table(spark, data_dir, "url_lists"))
     work = downloads.pending(lines, read_table(spark, data_dir, "image_files"))
     return Outputs(spark, out_dir, "pending_downloads").table("work_list").replace(work).read()
 
 
 def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each URL whether and when one of its three tries succeeded."""
+    """Show for each URL whether and when one of its three tries succeeded.
+
+    A try succeeds with status 200 and a body, picture or not. An attempt that was reported twice counts once.
+    """
     return downloads.retry_summary(read_table(spark, data_dir, "fetch_attempts"))

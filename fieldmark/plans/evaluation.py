@@ -1,4 +1,9 @@
-"""Metrics of the validation passes that training runs have kept."""
+"""Metrics of the validation passes that training runs have kept.
+
+A pass is the outputs of one run, epoch and set of weights, plain or averaged. Metrics use the outputs that have a
+finite logit for each of the run's classes and a true class among them. A row's score is the probability of the
+run's positive class.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,60 +34,90 @@ def log_epochs(logits: DataFrame, runs: DataFrame, outputs: Outputs) -> DataFram
 
 
 def evaluate_epochs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Log the full metric record of every epoch, and return its main figures side by side."""
+    """Log the full metric record of every epoch, and return its main figures side by side.
+
+    Appends to ``metrics`` only the passes that it does not hold yet, and only finite values.
+    """
     record = log_epochs(*_logits_and_runs(spark, data_dir), Outputs(spark, out_dir, "evaluate_epochs"))
     return metric_record.headline_figures(record)
 
 
 def softmax_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make raw network outputs readable: probabilities, the predicted label and its confidence."""
+    """Make raw network outputs readable: probabilities, the predicted label and its confidence.
+
+    Returns a row per finite output. Where the run's class names are unknown, the label is the class index.
+    """
     return epochs.predictions(*_logits_and_runs(spark, data_dir))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which classes each pass mistakes for which, zeros included."""
+    """Show which classes each pass mistakes for which, zeros included.
+
+    Returns a row per pass, true class and predicted class.
+    """
     return confusion.full_matrix(confusion.confusion_cells(_samples(spark, data_dir), PASS), PASS)
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each pass's precision, recall and F1 by class and on average."""
+    """Give each pass's precision, recall and F1 by class and on average.
+
+    ``entry`` is a class index, ``macro`` for the plain mean or ``weighted`` for the mean by support.
+    """
     cells = confusion.confusion_cells(_samples(spark, data_dir), PASS)
     return confusion.report(confusion.class_scores(cells, PASS), PASS)
 
 
 def auroc_with_orientation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure exactly how well each pass ranks its positive class, and flag scores that point the wrong way."""
+    """Measure exactly how well each pass ranks its positive class, and flag scores that point the wrong way.
+
+    Ties count half. A pass without both positive and negative rows has no AUROC.
+    """
     areas = curves.auroc(curves.score_counts(_samples(spark, data_dir), PASS), PASS)
     return curves.with_orientation(areas)
 
 
 def approx_auroc(spark: SparkSession, data_dir: str, bins: int = 10_000) -> DataFrame:
-    """Estimate each pass's AUROC from a histogram, which needs no sort of the scores."""
+    """Estimate each pass's AUROC from a histogram, which needs no sort of the scores.
+
+    Scores in the same one of the ``bins`` count as tied. The figure is never flipped.
+    """
     areas = curves.binned_auroc(_samples(spark, data_dir), PASS, bins)
     return areas.select(*PASS, (F.col("n_positive") + F.col("n_negative")).alias("n"), "auroc")
 
 
 def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each pass's average precision by class and its mean, which is more telling than AUROC for rare classes."""
+    """Give each pass's average precision by class and its mean, which is more telling than AUROC for rare classes.
+
+    Each class is judged against the rest. Tied scores enter together and nothing is interpolated.
+    """
     macro = F.avg("average_precision").over(Window.partitionBy(*PASS)).alias("macro_average_precision")
     areas = epochs.class_areas(_samples(spark, data_dir))
     return areas.select(*PASS, "class_idx", "n_positive", "average_precision", macro)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each decision threshold from 5% to 95% would do in each pass."""
+    """Show what each decision threshold from 5% to 95% would do in each pass.
+
+    Returns the true and false positives and negatives, and the macro F1, per pass and threshold.
+    """
     return curves.sweep(_samples(spark, data_dir), PASS)
 
 
 def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose each pass's decision threshold, after turning round scores that point the wrong way."""
+    """Choose each pass's decision threshold, after turning round scores that point the wrong way.
+
+    It is the lowest threshold of the sweep with the best macro F1.
+    """
     samples = _samples(spark, data_dir)
     choices = curves.best_thresholds(samples, curves.auroc(curves.score_counts(samples, PASS), PASS), PASS)
     return choices.select(*PASS, "flipped", "f1_at_half", "best_f1", "best_threshold")
 
 
 def minmax_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn two-class decision values into scores from 0 to 1 without treating them as probabilities."""
+    """Turn two-class decision values into scores from 0 to 1 without treating them as probabilities.
+
+    The difference of the two logits is stretched between its smallest and largest value in the pass.
+    """
     logits = F.col("logits")
     pairs = read_table(spark, data_dir, "val_logits").where((F.array_size(logits) == 2) & all_finite(logits))
     margin = (F.get(logits, 1).cast("double") - F.get(logits, 0)).alias("raw_score")
@@ -90,7 +125,11 @@ def minmax_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validation_accuracy_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show in which states each run's best model does well or badly."""
+    """Show in which states each run's best model does well or badly.
+
+    The best model is the averaged weights with the highest balanced accuracy. A photo's state is that of its first
+    sheet row, or ``unknown``.
+    """
     first_rows = first_row_per_photo(read_table(spark, data_dir, "label_sheets"), ["place_state_name"])
     states = first_rows.select("name", F.nullif(trimmed("place_state_name"), F.lit("")).alias("state"))
     return epochs.accuracy_by_state(epochs.best_epoch_samples(_samples(spark, data_dir)), states)

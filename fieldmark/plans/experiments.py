@@ -8,34 +8,52 @@ from fieldmark.sources.tables import read_table
 
 
 def clean_metric_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append the logged values that are finite numbers to ``metrics``, and return them."""
+    """Append the logged values that are finite numbers to ``metrics``, and return them.
+
+    Anything else that a trainer handed in, such as NaN or a list, is left out and never fails the job.
+    """
     values = tracking.finite_metrics(read_table(spark, data_dir, "metric_log"))
     return Outputs(spark, out_dir, "clean_metric_log").table("metrics").append(values).read_last_write()
 
 
 def run_params(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Record each run's settings in ``parameters``, each once, in a long form that is easy to compare."""
+    """Record each run's settings in ``parameters``, each once, in a long form that is easy to compare.
+
+    Returns a row per run and setting, with a ``text_value`` or a ``number_value``.
+    """
     settings = tracking.run_settings(read_table(spark, data_dir, "training_runs"))
     Outputs(spark, out_dir, "run_params").table("parameters").append_new(settings, ["run_id", "name"])
     return settings
 
 
 def best_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the epoch of each run whose model is worth keeping."""
+    """Find the epoch of each run whose model is worth keeping.
+
+    It is the first at which the monitored metric peaks. An unreadable value counts as -1.
+    """
     return tracking.best_steps(read_table(spark, data_dir, "metric_log"))
 
 
 def new_best_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show at which epochs each run saved a new best model."""
+    """Show at which epochs each run saved a new best model.
+
+    Returns a row per run and epoch with its score and the best one before it. A tie is no improvement.
+    """
     return tracking.improvements(read_table(spark, data_dir, "metric_log"))
 
 
 def fold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each cross-validation by its folds together, and say whether all of them ran."""
+    """Judge each cross-validation by its folds together, and say whether all of them ran.
+
+    Returns the mean and population deviation of the folds' best scores, per model, data set and number of folds.
+    """
     runs, log = (read_table(spark, data_dir, name) for name in ("training_runs", "metric_log"))
     return tracking.experiment_scores(runs, log)
 
 
 def ema_weight_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far each checkpoint's averaged weights trail its plain ones; a large gap means too slow a decay."""
+    """Show how far each checkpoint's averaged weights trail its plain ones; a large gap means too slow a decay.
+
+    The gap is the mean over tensors of their mean absolute difference. Incomplete pairs of tensors are left out.
+    """
     return tracking.weight_gaps(read_table(spark, data_dir, "checkpoint_tensors"))

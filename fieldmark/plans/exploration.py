@@ -18,7 +18,10 @@ def _southeast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yearly_counts_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how often each species was seen in each state, year by year."""
+    """Show how often each species was seen in each state, year by year.
+
+    Rows without a valid date, a name or a state are left out.
+    """
     return species.yearly_counts(_observations(spark, data_dir))
 
 
@@ -31,7 +34,10 @@ def southeast_species_counts(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def southeast_species_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the slices and labels of one pie of species per south-eastern state."""
+    """Give the slices and labels of one pie of species per south-eastern state.
+
+    Minor species are pooled, and slices of up to 5% get no label.
+    """
     return species.species_mix(_southeast(spark, data_dir))
 
 
@@ -41,7 +47,10 @@ def main_species_state_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_species_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the nodes of a tree map of all states and their species."""
+    """Give the nodes of a tree map of all states and their species.
+
+    Returns the total, each state and each species within a state, with its share of the level above.
+    """
     return species.tree_totals(_observations(spark, data_dir))
 
 
@@ -51,7 +60,10 @@ def southeast_species_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genus_only_name_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the names given to animals that nobody could assign to a species; many of them are hybrids."""
+    """Rank the names given to animals that nobody could assign to a species; many of them are hybrids.
+
+    The observers' own guesses and the platform's common names are ranked separately, by ``field``.
+    """
     return species.ranked_names(species.genus_only(_observations(spark, data_dir)))
 
 
@@ -61,7 +73,10 @@ def common_name_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_genus_photos(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
-    """Draw a few photos of animals that are identified only to the genus, to look at."""
+    """Draw a few photos of animals that are identified only to the genus, to look at.
+
+    Every such row has the same chance, and every run draws the same ones.
+    """
     candidates = species.genus_only(_observations(spark, data_dir)).where(F.col("image_url").isNotNull())
     return random_rows(candidates.select("id", "image_url", *species.taxon_columns(candidates)), size)
 
@@ -72,15 +87,24 @@ def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yearly_effort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show whether rising counts come from more animals or just from more people looking."""
+    """Show whether rising counts come from more animals or just from more people looking.
+
+    Returns every year from the first to the last with its observations, its observer days and their ratio.
+    """
     return activity.effort_by_year(_observations(spark, data_dir))
 
 
 def first_time_observers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the community grows: the people who observed for the first time, by day and by year."""
+    """Show how the community grows: the people who observed for the first time, by day and by year.
+
+    Returns a row for every day with observations. The day observed counts, not the day of the upload.
+    """
     return activity.newcomers_by_day(_observations(spark, data_dir))
 
 
 def approx_observers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate distinct observers by day, by year and overall from one scan, by merging daily sketches."""
+    """Estimate distinct observers by day, by year and overall from one scan, by merging daily sketches.
+
+    Returns a row per ``grain`` and ``period``. The numbers of observations are exact.
+    """
     return activity.merged_periods(activity.daily_sketches(_observations(spark, data_dir)))

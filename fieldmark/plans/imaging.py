@@ -81,12 +81,18 @@ def predict_urls(urls: DataFrame, attempts: DataFrame, network: Network, outputs
 
 
 def verify_image_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Find empty files, web pages and cut-off pictures in the store before training trips over them."""
+    """Find empty files, web pages and cut-off pictures in the store before training trips over them.
+
+    Returns every file's ``verdict`` and size in pixels, and lists the unreadable ones in ``quarantine``.
+    """
     return verify(_files(spark, data_dir), Outputs(spark, out_dir, "verify_image_files"))
 
 
 def preprocess_images(spark: SparkSession, data_dir: str, size: int = INPUT_SIZE) -> DataFrame:
-    """Turn every stored picture into the normalized square that a network sees during validation."""
+    """Turn every stored picture into the normalized square that a network sees during validation.
+
+    The shorter side is resized to a little over ``size`` and the centre is cut out. Unreadable files give no row.
+    """
     transformed = pictures.accepted(pictures.with_validation_pixels(_files(spark, data_dir), size))
     return transformed.select("path", "resized_width", "resized_height", "pixels")
 
@@ -94,7 +100,10 @@ def preprocess_images(spark: SparkSession, data_dir: str, size: int = INPUT_SIZE
 def augment_training_images(
     spark: SparkSession, data_dir: str, preset: str = "strong", epoch: int = 1, size: int = INPUT_SIZE
 ) -> DataFrame:
-    """Make one epoch's random variant of every training picture, together with the recipe that made it."""
+    """Make one epoch's random variant of every training picture, together with the recipe that made it.
+
+    ``preset`` is light or strong. The same picture and epoch always give the same variant.
+    """
     training = samples.picture_samples(_files(spark, data_dir), ["train"]).select("path", "class_name", "content")
     variants = pictures.accepted(with_augmented_pixels(training, preset, epoch, size))
     return variants.select("path", "class_name", F.lit(preset).alias("preset"), *RECIPE_COLUMNS, "pixels")
@@ -128,7 +137,11 @@ def extract_embeddings(
     root: str = DATA_ROOT,
     split: str = samples.UNSPLIT,
 ) -> DataFrame:
-    """Store what a saved network sees in each picture, as features for other models."""
+    """Store what a saved network sees in each picture, as features for other models.
+
+    Writes ``embeddings``, with the class map and model name beside them, and returns them. Pictures that are
+    unreadable or too small go to ``quarantine``.
+    """
     outputs = Outputs(spark, out_dir, "extract_embeddings")
     return embed(_files(spark, data_dir), read_network(spark, data_dir, model), outputs, root, split)
 
@@ -136,7 +149,10 @@ def extract_embeddings(
 def predict_images(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model: str = BEST_MODEL
 ) -> DataFrame:
-    """Classify every stored picture, wherever it lies and whatever it is called."""
+    """Classify every stored picture, wherever it lies and whatever it is called.
+
+    Writes and returns ``predictions`` with a probability per class; unusable files go to ``quarantine``.
+    """
     outputs = Outputs(spark, out_dir, "predict_images")
     return predict(_files(spark, data_dir), read_network(spark, data_dir, model), outputs)
 
@@ -144,7 +160,10 @@ def predict_images(
 def predict_fetched_urls(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model: str = "patch_bare"
 ) -> DataFrame:
-    """Classify photos from the host's replies without storing them. A model without class names gives indices."""
+    """Classify photos from the host's replies without storing them. A model without class names gives indices.
+
+    Writes and returns ``predictions``; URLs without a usable picture go to ``quarantine`` with the reason.
+    """
     outputs = Outputs(spark, out_dir, "predict_fetched_urls")
     attempts = read_table(spark, data_dir, "fetch_attempts")
     return predict_urls(attempts.select("url").distinct(), attempts, read_network(spark, data_dir, model), outputs)

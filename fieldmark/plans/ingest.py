@@ -12,6 +12,7 @@ from fieldmark.operators.sheets import REQUIRED_SHEET_COLUMNS
 from fieldmark.runtime import in_parallel
 from fieldmark.sinks.outputs import Outputs
 from fieldmark.sources import deliveries
+from fieldmark.sources.folders import WHOLE_FILE_BYTES, read_text_files, stream_csv_records
 from fieldmark.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -26,17 +27,32 @@ def _delivered(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 def _quarantine(delivery: deliveries.Delivery, outputs: Outputs) -> DataFrame:
     """Store everything that was rejected, warn about whole files among it, and give the good rows."""
     table = outputs.table("quarantine")
-    files = table.replace(delivery.rejected).read().where(F.col("record_no").isNull()).take(_WARNINGS_LOGGED)
+    files = table.replace(delivery.rejected).read().where(F.col("cells").isNull()).take(_WARNINGS_LOGGED)
     if files:
         reasons = "; ".join(f"{file.source_file} ({file.reason})" for file in files)
         log.warning("skipped files, all of which are listed in %s: %s", table.path, reasons)
     return delivery.rows
 
 
-def load_exports(files: DataFrame, outputs: Outputs) -> DataFrame:
-    """Type the records of export files and store them as ``observations``, replacing an earlier load."""
-    records = _quarantine(deliveries.read_exports(files), outputs).drop("record_no")
-    return outputs.table("observations").replace(records.withColumn("observed_on", iso_date("observed_on"))).read()
+def _store_exports(delivery: deliveries.Delivery, outputs: Outputs) -> DataFrame:
+    records = delivery.rows.drop("record_no").withColumn("observed_on", iso_date("observed_on"))
+    table, _ = in_parallel(
+        outputs.spark, lambda: outputs.table("observations").replace(records), lambda: _quarantine(delivery, outputs)
+    )
+    return table.read()
+
+
+def load_export_files(pattern: str, outputs: Outputs, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """Type the records of the export files that match a glob pattern, and store them as ``observations``.
+
+    Files beyond ``whole_file_bytes`` are streamed, and must have the platform's columns in their usual order.
+    """
+    files, is_large = read_text_files(outputs.spark, pattern), F.col("size_bytes") > whole_file_bytes
+    delivery = deliveries.read_exports(files.where(~is_large))
+    if large := [file.path for file in files.where(is_large).select("path").collect()]:
+        records = stream_csv_records(outputs.spark, pattern, large, deliveries.export_columns().names)
+        delivery = delivery.union(deliveries.read_streamed_exports(records))
+    return _store_exports(delivery, outputs)
 
 
 def load_sheets(files: DataFrame, outputs: Outputs, required: Sequence[str] = REQUIRED_SHEET_COLUMNS) -> DataFrame:
@@ -80,13 +96,21 @@ def merge_exports(observations: DataFrame, files: DataFrame, outputs: Outputs, *
 
 
 def load_observation_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read all delivered exports into one typed table, and quarantine the records that cannot be used."""
+    """Read all delivered exports into one typed table, and quarantine the records that cannot be used.
+
+    Writes ``observations`` and ``quarantine``. Returns a row per usable record with its ``source_file``; repeats
+    stay.
+    """
     outputs = Outputs(spark, out_dir, "load_observation_exports")
-    return load_exports(_delivered(spark, data_dir, "exports"), outputs)
+    return _store_exports(deliveries.read_exports(_delivered(spark, data_dir, "exports")), outputs)
 
 
 def merge_new_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Bring each observation up to date from the delivered exports, and say what happened to it."""
+    """Bring each observation up to date from the delivered exports, and say what happened to it.
+
+    The record edited last wins, so stale and repeated deliveries change nothing. Keeps all columns in
+    ``current_observations`` and returns a row per id whose ``action`` is inserted, updated or kept.
+    """
     return merge_exports(
         read_table(spark, data_dir, "observations"),
         _delivered(spark, data_dir, "exports"),
@@ -96,20 +120,33 @@ def merge_new_exports(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def read_sheet_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stack all delivered label sheets, whatever their separators and column orders."""
+    """Stack all delivered label sheets, whatever their separators and column orders.
+
+    Returns the cells as text, numbered within their file. Files that lack a required column and records that are
+    longer than their header go to ``quarantine``.
+    """
     return load_sheets(_delivered(spark, data_dir, "sheets"), Outputs(spark, out_dir, "read_sheet_files"))
 
 
 def check_sheet_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell from its header alone whether each delivered sheet can be used, and what it lacks."""
+    """Tell from its header alone whether each delivered sheet can be used, and what it lacks.
+
+    Returns a row per file with its separator, its missing columns and whether it has the optional county.
+    """
     return deliveries.sheet_headers(_delivered(spark, data_dir, "sheets"))
 
 
 def read_url_list_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stack all delivered lists of photo URL and label, with or without a header."""
+    """Stack all delivered lists of photo URL and label, with or without a header.
+
+    Returns the trimmed URL and label of each usable record. Files without any are listed in ``quarantine``.
+    """
     return load_url_lists(_delivered(spark, data_dir, "lists"), Outputs(spark, out_dir, "read_url_list_files"))
 
 
 def read_ledger_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Find the latest file name of each URL in the delivered download ledgers."""
+    """Find the latest file name of each URL in the delivered download ledgers.
+
+    Later files, by path, and later records win. Files without a URL or a path column are listed in ``quarantine``.
+    """
     return load_ledgers(_delivered(spark, data_dir, "ledgers"), Outputs(spark, out_dir, "read_ledger_files"))

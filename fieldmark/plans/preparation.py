@@ -81,25 +81,39 @@ def write_url_lists(rows: DataFrame, outputs: Outputs) -> DataFrame:
 def prepare_observations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, options: PrepareOptions = PrepareOptions()
 ) -> DataFrame:
-    """Clean the label sheets, add calendar features and a binary label, and find each row's downloaded file."""
+    """Clean the label sheets, add calendar features and a binary label, and find each row's downloaded file.
+
+    Returns the rows with valid coordinates, and writes them as ``prepared``, one CSV folder per sheet. ``report``
+    counts the rows read, kept and matched. Without a usable ledger the job warns and matches nothing.
+    """
     outputs = Outputs(spark, out_dir, "prepare_observations")
     return prepare(read_as_stored(spark, data_dir, "label_sheets"), _file_names(spark, data_dir), outputs, options)
 
 
 def prepare_training_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Prepare only the rows whose photo has been downloaded, with the county and without cyclic features."""
+    """Prepare only the rows whose photo has been downloaded, with the county and without cyclic features.
+
+    Files are looked up by photo URL. ``report`` gives the match rate before the unmatched rows are dropped.
+    """
     outputs = Outputs(spark, out_dir, "prepare_training_table")
     return prepare(read_as_stored(spark, data_dir, "label_sheets"), _file_names(spark, data_dir), outputs, FOR_TRAINING)
 
 
 def fix_locations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replace the coordinates that spreadsheets have mangled by those of the platform's export."""
+    """Replace the coordinates that spreadsheets have mangled by those of the platform's export.
+
+    Returns every sheet row; one that no export has loses its coordinates and is not ``matched``. Writes
+    ``location_fixed`` per sheet, each sheet's ``coverage``, and the ``uncovered`` rows.
+    """
     observations = read_table(spark, data_dir, "observations")
     return repair_locations(_label_sheets(spark, data_dir), observations, Outputs(spark, out_dir, "fix_locations"))
 
 
 def fix_and_prepare_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Repair, clean, label and map the sheets in one job, without CSV files in between."""
+    """Repair, clean, label and map the sheets in one job, without CSV files in between.
+
+    Returns the rows to which the export gives valid coordinates, and writes them as ``prepared`` with a ``report``.
+    """
     observations = read_table(spark, data_dir, "observations")
     repaired = locations.with_export_coordinates(_label_sheets(spark, data_dir), observations)
     columns = (*SHEET_ROW, "observed_date", *AXES, "place_state_name", "image_url", "binary_label", "basename")
@@ -110,46 +124,70 @@ def fix_and_prepare_sheets(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def make_url_label_lists(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn each sheet's complete rows into the two-column list that the downloader takes."""
+    """Turn each sheet's complete rows into the two-column list that the downloader takes.
+
+    A null in any cell drops the row. Writes ``url_lists``, one CSV folder per sheet, and returns their lines.
+    """
     outputs = Outputs(spark, out_dir, "make_url_label_lists")
     return write_url_lists(read_as_stored(spark, data_dir, "label_sheets"), outputs)
 
 
 def uncovered_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the labelled rows whose observation no export has, with the coverage of their sheet."""
+    """List the labelled rows whose observation no export has, with the coverage of their sheet.
+
+    These are the observations to export again. URLs must match exactly, white space included.
+    """
     rows = _label_sheets(spark, data_dir).select(*SHEET_ROW, "url", "tipo")
     exported = read_table(spark, data_dir, "observations").select("url")
     return locations.uncovered(materialize(mark_matches(rows, exported, "matched")))
 
 
 def match_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which key finds more downloaded files: the observation's URL or the photo's."""
+    """Show which key finds more downloaded files: the observation's URL or the photo's.
+
+    Returns the rows read, kept and matched for each sheet, and overall in a row without a ``sheet_file``.
+    """
     return sheets.match_rates_by_key(_label_sheets(spark, data_dir), read_table(spark, data_dir, "download_ledger"))
 
 
 def sheet_to_dataset_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how many rows of each sheet survive each stage on the way to train and val."""
+    """Count how many rows of each sheet survive each stage on the way to train and val.
+
+    The stages are: in an export, located there, with a photo URL, photo stored, photo in a split.
+    """
     observations, files = (read_table(spark, data_dir, name) for name in ("observations", "image_files"))
     return locations.funnel(_label_sheets(spark, data_dir), observations, files)
 
 
 def hybrid_share_by_state_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the spread of hybrids: their share of the labelled observations by state and year."""
+    """Follow the spread of hybrids: their share of the labelled observations by state and year.
+
+    Only rows with valid coordinates, a state and a readable date count.
+    """
     return sheets.hybrid_shares(_label_sheets(spark, data_dir))
 
 
 def label_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the label spellings on which download, preparation and reconciliation would disagree."""
+    """Show the label spellings on which download, preparation and reconciliation would disagree.
+
+    Returns a row per spelling with its count and each rule's class. Disagreement explains seemingly misfiled photos.
+    """
     return audits.label_readings(_label_sheets(spark, data_dir))
 
 
 def parse_sheet_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what the lenient, the day-first and the strict parser make of each date spelling."""
+    """Show what the lenient, the day-first and the strict parser make of each date spelling.
+
+    Preparation, the tabular classifier and fusion each use one of them, so this tells which rows each one loses.
+    """
     return audits.date_readings(_label_sheets(spark, data_dir))
 
 
 def unexpected_target_values(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """List the labels that the tabular classifier cannot use; with ``strict``, fail if there are any."""
+    """List the labels that the tabular classifier cannot use; with ``strict``, fail if there are any.
+
+    Returns a row per label other than exactly ``H`` and ``N-H``, with its counts and where it first occurs.
+    """
     offenders = audits.unexpected_targets(_label_sheets(spark, data_dir))
     if strict:
         audits.refuse_unexpected_targets(offenders)
@@ -157,5 +195,8 @@ def unexpected_target_values(spark: SparkSession, data_dir: str, strict: bool =
 
 
 def duplicate_image_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the photos that were entered more than once in the same sheet."""
+    """Find the photos that were entered more than once in the same sheet.
+
+    Returns a row per sheet and photo URL, with its number of rows there and in all sheets together.
+    """
     return audits.repeated_photos(_label_sheets(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmark.functions.geo import AXES, on_globe, typed_coordinates
-from fieldmark.operators.clustering import with_clusters, with_nearest_centre
+from fieldmark.operators.clustering import CENTRE, with_clusters, with_nearest_centre
 from fieldmark.operators.sheets import SHEET_ROW
 from fieldmark.runtime import materialize
 from fieldmark.sinks.outputs import Outputs
@@ -32,9 +32,12 @@ def _located_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geo_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = N_REGIONS) -> DataFrame:
-    """Find the ``k`` main regions of all observations, and save their ``centres`` for later ones."""
-    points = with_clusters(_located_observations(spark, data_dir), [], k)
-    regions = points.groupBy("geo_cluster", "centre_latitude", "centre_longitude").agg(
+    """Find the ``k`` main regions of all observations, and save their ``centres`` for later ones.
+
+    Returns each region's centre, its number of points and their summed squared distances in degrees.
+    """
+    points = with_clusters(_located_observations(spark, data_dir).withColumn("scope", F.lit("all")), "scope", k)
+    regions = points.groupBy("geo_cluster", *CENTRE).agg(
         F.count("squared_distance").alias("n_points"), F.sum("squared_distance").alias("cost")
     )
     return Outputs(spark, out_dir, "geo_clusters").table("centres").replace(regions.where("n_points > 0")).read()
@@ -54,7 +57,10 @@ def nearest_centroid(
 
 
 def geo_clusters_per_sheet(spark: SparkSession, data_dir: str, k: int = N_REGIONS) -> DataFrame:
-    """Find ``k`` regions within each label sheet and give every located row its region; 0 turns this off."""
+    """Find ``k`` regions within each label sheet and give every located row its region; 0 turns this off.
+
+    Rows of a sheet with fewer than ``k`` located rows get no region.
+    """
     rows = read_table(spark, data_dir, "label_sheets").select(*SHEET_ROW, *AXES)
     points = materialize(rows.withColumns(typed_coordinates()).where(on_globe()))
-    return with_clusters(points, ["sheet_file"], k).drop("squared_distance")
+    return with_clusters(points, "sheet_file", k).drop("squared_distance")

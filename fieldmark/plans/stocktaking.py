@@ -36,26 +36,39 @@ def reconcile(rows: DataFrame, files: DataFrame, outputs: Outputs) -> DataFrame:
 
 
 def reconcile_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Count the photos of each class that are in order, missing or extra, and write all detailed lists."""
+    """Count the photos of each class that are in order, missing or extra, and write all detailed lists.
+
+    Raw, train and val count together. The lists are ``problems``, ``extra_by_split``, ``folder_counts`` and
+    ``url_names``.
+    """
     return reconcile(*_sheets_and_files(spark, data_dir), Outputs(spark, out_dir, "reconcile_dataset"))
 
 
 def missing_and_extra_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Name each photo that should be fetched again or that no sheet accounts for."""
+    """Name each photo that should be fetched again or that no sheet accounts for.
+
+    Writes ``problems``, sorted by name. A photo in the wrong class is missing from one and extra in the other.
+    """
     problems = materialize(reconciliation.problems(reconciliation.inventory(*_sheets_and_files(spark, data_dir))))
     _export_problems(problems, Outputs(spark, out_dir, "missing_and_extra_files"))
     return problems
 
 
 def files_per_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Count the files and the orphans in each split and class folder, and list the orphans."""
+    """Count the files and the orphans in each split and class folder, and list the orphans.
+
+    An orphan is a file that no sheet expects in its class; they are written as ``extra_by_split``.
+    """
     names = materialize(reconciliation.inventory(*_sheets_and_files(spark, data_dir)).where("on_disk"))
     _export_orphans(names, Outputs(spark, out_dir, "files_per_split"))
     return reconciliation.folder_totals(names)
 
 
 def url_name_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Record which URL each hashed file name came from, since a hash cannot be read backwards."""
+    """Record which URL each hashed file name came from, since a hash cannot be read backwards.
+
+    Returns a row per photo URL and class, and writes them as ``url_names``.
+    """
     photos = sheet_photos(read_table(spark, data_dir, "label_sheets"), RECONCILE_RULE)
     Outputs(spark, out_dir, "url_name_map").export("url_names", photos)
     return photos

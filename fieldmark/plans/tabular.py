@@ -30,7 +30,10 @@ def _pictures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geo_classifier_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Standardize the features of all strictly labelled rows, and save the ``encoding`` for later rows."""
+    """Standardize the features of all strictly labelled rows, and save the ``encoding`` for later rows.
+
+    Returns each usable row's target, state index and standard scores of place, year and season.
+    """
     examples = materialize(features.geo_examples(_label_sheets(spark, data_dir)))
     scaling, states = in_parallel(
         spark, lambda: features.Scaling.fit(examples), lambda: category_index(examples, "state", "state_idx")
@@ -48,20 +51,29 @@ def encode_like_before(rows: DataFrame, outputs: Outputs) -> DataFrame:
 
 
 def stratified_test_split(spark: SparkSession, data_dir: str, test_share: float = 0.2) -> DataFrame:
-    """Hold out a share of the strictly labelled rows for testing, with the same mix of targets."""
+    """Hold out a share of the strictly labelled rows for testing, with the same mix of targets.
+
+    Returns every row labelled exactly ``H`` or ``N-H`` with its target and side.
+    """
     rows = _label_sheets(spark, data_dir).select(*SHEET_ROW, strict_target("tipo").alias("target"))
     return stratified_holdout(rows.where(F.col("target").isNotNull()), SHEET_ROW, test_share)
 
 
 def tabular_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Give each photo's file name a vector of its place and time, and save the ``feature_names``."""
+    """Give each photo's file name a vector of its place and time, and save the ``feature_names``.
+
+    The photo's first sheet row supplies coordinates, calendar features and one indicator per state.
+    """
     photos = features.photo_vectors(read_as_stored(spark, data_dir, "label_sheets"))
     Outputs(spark, out_dir, "tabular_vectors").table("feature_names").replace(photos.layout)
     return photos.vectors
 
 
 def fusion_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Pair train and val pictures with their place and time, and report how many have both."""
+    """Pair train and val pictures with their place and time, and report how many have both.
+
+    Returns the pictures whose first sheet row has coordinates and a date; their counts are written as ``kept``.
+    """
     paired = features.with_complete_facts(_pictures(spark, data_dir), _label_sheets(spark, data_dir))
     kept = materialize(paired.select("path", "split", "class_name", *AXES, "year", "month", "dayofyear", "state"))
     Outputs(spark, out_dir, "fusion_samples").export("kept", kept.groupBy("split", "class_name").count())
@@ -69,6 +81,9 @@ def fusion_samples(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def fusion_samples_zero_filled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every train and val picture a vector, so that pictures that no sheet knows need not be dropped."""
+    """Give every train and val picture a vector, so that pictures that no sheet knows need not be dropped.
+
+    Those get zeros and are not ``matched``; the others get the vector of ``tabular_vectors``.
+    """
     photos = features.photo_vectors(_label_sheets(spark, data_dir))
     return features.with_vectors_or_zeros(_pictures(spark, data_dir), photos).select("path", "matched", "features")

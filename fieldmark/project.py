@@ -26,7 +26,7 @@ from fieldmark.sources.deliveries import sheet_headers
 from fieldmark.sources.folders import read_picture_tree, read_text_files
 from fieldmark.sources.models import BEST_MODEL, network_from_table, read_onnx_network
 from fieldmark.sources.photo_host import request_photos
-from fieldmark.sources.tables import SCHEMAS, empty_table
+from fieldmark.sources.tables import SCHEMAS, empty_table, write_table
 from fieldmark.validation import InputError
 
 log = logging.getLogger(__name__)
@@ -34,6 +34,7 @@ log = logging.getLogger(__name__)
 _PHOTO_COLUMNS = ("image_url", "tipo")
 _GEO_COLUMNS = ("observed_on", "latitude", "longitude", "place_state_name", "tipo")
 _AS_SHEET_ROW = {"source_file": "sheet_file", "record_no": "line_no"}
+_AS_LIST_LINE = {"source_file": "list_file", "record_no": "line_no"}
 _FILES_IN_MESSAGE = 20
 
 
@@ -52,7 +53,7 @@ class Project:
 
     def load_exports(self, exports: str) -> DataFrame:
         """Read export files into one typed table."""
-        return ingest.load_exports(read_text_files(self._spark, exports), self._outputs.part("exports"))
+        return ingest.load_export_files(exports, self._outputs.part("exports"))
 
     def read_sheets(self, sheets: str) -> DataFrame:
         """Stack label sheets, setting aside the files and records that cannot be used."""
@@ -62,6 +63,28 @@ class Project:
         """Stack lists of photo URL and label."""
         return ingest.load_url_lists(read_text_files(self._spark, lists), self._outputs.part("lists"))
 
+    def store_tables(
+        self, data_dir: str, exports: str | None = None, sheets: str | None = None, lists: str | None = None
+    ) -> DataFrame:
+        """Store the given files, the pictures and the download ledger as the tables that the other jobs read.
+
+        ``data_dir`` must be new. Tables for which there is nothing are left empty. Returns each one's size.
+        """
+        if filesystem.exists(self._spark, data_dir):
+            raise InputError(f"{data_dir} exists already")
+        tables = {name: empty_table(self._spark, schema) for name, schema in SCHEMAS.items()}
+        tables["image_files"] = self._files()
+        if exports:
+            tables["observations"] = self.load_exports(exports)
+        if sheets:
+            tables["label_sheets"] = self._sheet_rows(sheets)
+        if lists:
+            tables["url_lists"] = self.read_lists(lists).withColumnsRenamed(_AS_LIST_LINE)
+        if (ledger := downloading.own_ledger(self._downloads)) is not None:
+            tables["download_ledger"] = ledger
+        sizes = [(name, write_table(rows, data_dir, name).count()) for name, rows in tables.items()]
+        return self._spark.createDataFrame(sizes, "table string, n_rows bigint")
+
     def fix_locations(self, sheets: str, exports: str) -> DataFrame:
         """Give label sheets the coordinates of the exports."""
         outputs = self._outputs.part("fix_locations")
@@ -88,7 +111,7 @@ class Project:
         dry_run: bool = False,
     ) -> DataFrame:
         """Download the photos of URL lists, from the host or from a table of recorded attempts."""
-        rows = self.read_lists(lists).withColumnsRenamed({"source_file": "list_file", "record_no": "line_no"})
+        rows = self.read_lists(lists).withColumnsRenamed(_AS_LIST_LINE)
         lines = downloads.listed_photos(rows, hybrid_pattern, source)
         if per_class_limit:
             lines = downloads.first_per_class(lines, per_class_limit)
@@ -212,11 +235,10 @@ class Project:
     def _file_names(self, pattern: str | None) -> DataFrame:
         if pattern and filesystem.matches_anything(self._spark, pattern):
             return ingest.load_ledgers(read_text_files(self._spark, pattern), self._outputs.part("ledgers"))
-        own = self._downloads.table("ok_ledger")
-        if not pattern and own.exists():
-            # Later appends lie in folders with higher numbers, which stands in for an entry number.
-            return latest_file_names(own.read().withColumn("entry_no", F.struct(F.input_file_name(), "line_no")))
-        return preparation.no_file_names(self._spark, f"there is no download ledger at {pattern or own.path}")
+        if not pattern and (ledger := downloading.own_ledger(self._downloads)) is not None:
+            return latest_file_names(ledger)
+        place = pattern or self._downloads.folder
+        return preparation.no_file_names(self._spark, f"there is no download ledger at {place}")
 
     def _split_embeddings(self, network: Network, settings: TrainingSettings) -> DataFrame:
         """Embed the pictures of the project's split, else of the train and val folders, else of the whole tree."""

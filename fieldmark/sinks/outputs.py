@@ -24,6 +24,9 @@ log = logging.getLogger(__name__)
 
 VERSION = "_version"
 
+# Tables that grow batch by batch are rewritten as one folder once they have more than this many.
+COMPACT_AFTER = 64
+
 _FOLDER_NAME = re.compile(r"(\d+)-(full|added)")
 _MARKER = "_schema.json"
 _FORMAT_OPTIONS = {
@@ -138,7 +141,7 @@ class OutputTable:
 class KeyedTable:
     """A Parquet output with one current row per non-null key. An upsert writes only the changed rows."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 16):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = COMPACT_AFTER):
         self.key = list(key)
         self.compact_after = compact_after
         self._history = OutputTable(spark, path)

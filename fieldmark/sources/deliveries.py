@@ -24,14 +24,23 @@ _HAND_EDITED = Dialect()
 
 
 class Delivery(NamedTuple):
-    """What was read, and what was not as ``source_file``, ``record_no`` (null for a file) and ``reason``."""
+    """The ``rows`` that were read, and what was ``rejected``.
+
+    A rejected record has its ``source_file``, its ``record_no`` where known, the ``reason`` and its ``cells`` as
+    JSON. A rejected file has neither a number nor cells.
+    """
 
     rows: DataFrame
     rejected: DataFrame
 
+    def union(self, other: "Delivery") -> "Delivery":
+        """Stack two deliveries of the same kind."""
+        return Delivery(self.rows.unionByName(other.rows), self.rejected.unionByName(other.rejected))
+
 
 def _rejected_files(files: DataFrame, reason: Column) -> DataFrame:
-    return files.select("source_file", F.lit(None).cast("long").alias("record_no"), reason.alias("reason"))
+    no_cells = F.lit(None).cast("string").alias("cells")
+    return files.select("source_file", F.lit(None).cast("long").alias("record_no"), reason.alias("reason"), no_cells)
 
 
 def _set_aside(records: DataFrame, columns: Sequence[Column], reason: Column) -> Delivery:
@@ -55,23 +64,42 @@ def _typed(cell: Column, kind: str) -> Column:
     return cell if kind == "string" else cell.try_cast(kind)
 
 
-def read_exports(files: DataFrame, needed: Sequence[str] = ("id",), null_words=NULL_WORDS) -> Delivery:
-    """Read exports of the observation platform into the columns of the ``observations`` table.
+def export_columns() -> StructType:
+    """Give the columns of an export of the observation platform, in file order."""
+    return StructType.fromDDL(SCHEMAS["observations"])
 
-    A cell that does not fit its type becomes null. A record is rejected if it is shorter or longer than its
-    header, or if one of its ``needed`` cells is unreadable.
-    """
-    schema = StructType.fromDDL(SCHEMAS["observations"])
-    located = _MACHINE_WRITTEN.locate(_MACHINE_WRITTEN.open(files), schema.names)
+
+def _typed_exports(records: DataFrame, needed: Sequence[str], null_words: Sequence[str]) -> Delivery:
     values = {
         field.name: _typed(located_cell(index), field.dataType.simpleString())
-        for index, field in enumerate(schema)
+        for index, field in enumerate(export_columns())
     }
     reason = F.when(F.size("cells") != F.col("width"), "cell count differs from the header's")
     for name in needed:
         reason = reason.when(values[name].isNull(), f"unreadable {name}")
-    records = with_nulls(_MACHINE_WRITTEN.records(located), null_words)
-    return _set_aside(records, [value.alias(name) for name, value in values.items()], reason)
+    return _set_aside(with_nulls(records, null_words), [value.alias(name) for name, value in values.items()], reason)
+
+
+def read_exports(files: DataFrame, needed: Sequence[str] = ("id",), null_words: Sequence[str] = NULL_WORDS) -> Delivery:
+    """Read exports of the observation platform into the columns of the ``observations`` table.
+
+    A cell that does not fit its type becomes null. A record is rejected if it is shorter or longer than its
+    header, or if one of its ``needed`` cells is unreadable.
+    """
+    located = _MACHINE_WRITTEN.locate(_MACHINE_WRITTEN.open(files), export_columns().names)
+    return _typed_exports(_MACHINE_WRITTEN.records(located), needed, null_words)
+
+
+def read_streamed_exports(records: DataFrame) -> Delivery:
+    """Do as ``read_exports`` does for what ``stream_csv_records`` gives under the header of ``export_columns``."""
+    width = len(export_columns())
+    layout = {
+        "record_no": F.lit(None).cast("long"),
+        "width": F.lit(width),
+        "places": F.sequence(F.lit(0), F.lit(width - 1)),
+        "cells": F.when(F.col("malformed").isNull(), F.col("cells")).otherwise(F.array("malformed")),
+    }
+    return _typed_exports(records.withColumns(layout), ("id",), NULL_WORDS)
 
 
 def _sheet_layouts(files: DataFrame, required: Sequence[str]) -> DataFrame:
@@ -105,7 +133,7 @@ def read_sheets(files: DataFrame, required: Sequence[str] = REQUIRED_SHEET_COLUM
     )
     reason = F.concat(F.lit("missing required columns: "), "missing_columns")
     incomplete = _rejected_files(layouts.where(~complete), reason)
-    return Delivery(rows, overlong.unionByName(incomplete, allowMissingColumns=True))
+    return Delivery(rows, overlong.unionByName(incomplete))
 
 
 def read_labelled_urls(files: DataFrame) -> Delivery:

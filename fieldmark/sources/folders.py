@@ -1,6 +1,7 @@
 """Loose files in real folders, read into the shapes of the ``csv_files`` and ``image_files`` tables."""
 
 import re
+from collections.abc import Sequence
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
@@ -8,9 +9,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmark import filesystem
+from fieldmark.functions import ColumnOrName
 from fieldmark.functions.paths import DATA_ROOT, path_under
 from fieldmark.validation import InputError
 
+# Text files are read whole up to this size. Spark's limit for one value is 2 GB, and parsing needs room beside it.
+WHOLE_FILE_BYTES = 256 << 20
+
+_MALFORMED = "_malformed"
+
+
+def _without_host(uri: Column) -> Column:
+    return F.regexp_replace(uri, r"^[\w+.-]+:(//[^/]*)?", "")
+
 
 def _read_files(spark: SparkSession, location: str) -> DataFrame:
     """Read every file at or below ``location``; as always in Spark, names starting with . or _ are hidden."""
@@ -18,7 +29,7 @@ def _read_files(spark: SparkSession, location: str) -> DataFrame:
         raise InputError(f"no file matches {location}")
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
     files = found.select(
-        F.regexp_replace("path", r"^[\w+.-]+:(//[^/]*)?", "").alias("path"),
+        _without_host(F.col("path")).alias("path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.col("length").alias("size_bytes"),
         "content",
@@ -30,15 +41,42 @@ def _read_files(spark: SparkSession, location: str) -> DataFrame:
     return files.unionByName(empty, allowMissingColumns=True)
 
 
-def _below(spark: SparkSession, folder: str) -> Column:
-    return F.substr("path", F.lit(len(filesystem.absolute_path(spark, folder).rstrip("/")) + 2))
+def _below(spark: SparkSession, folder: str, path: ColumnOrName = "path") -> Column:
+    return F.substr(path, F.lit(len(filesystem.absolute_path(spark, folder).rstrip("/")) + 2))
+
+
+def _fixed_folder(pattern: str) -> str:
+    return re.match(r"(?:[^*?\[{]*/)?", pattern)[0] or "./"
 
 
 def read_text_files(spark: SparkSession, pattern: str) -> DataFrame:
     """Read the UTF-8 files that match a glob pattern; paths start after the pattern's last fixed folder."""
-    fixed_folder = re.match(r"(?:[^*?\[{]*/)?", pattern)[0] or "."
-    path = _below(spark, fixed_folder).alias("path")
-    return _read_files(spark, pattern).select(path, "modified_at", F.col("content").cast("string"))
+    files = _read_files(spark, pattern).withColumn("content", F.col("content").cast("string"))
+    return files.withColumn("path", _below(spark, _fixed_folder(pattern)))
+
+
+def stream_csv_records(spark: SparkSession, pattern: str, paths: Sequence[str], header: Sequence[str]) -> DataFrame:
+    """Read some of the ``paths`` that ``read_text_files`` finds record by record, so that any size will do.
+
+    The files must be comma-separated and have exactly this ``header``. Rows have ``source_file``, the ``cells``
+    under the header, and as ``malformed`` the text of a record that has more or fewer cells.
+    """
+    literal_paths = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths]
+    records = spark.read.csv(
+        [_fixed_folder(pattern) + path for path in literal_paths],
+        ", ".join(f"{name} string" for name in (*header, _MALFORMED)),
+        header=True,
+        enforceSchema=False,
+        multiLine=True,
+        escape='"',
+        columnNameOfCorruptRecord=_MALFORMED,
+    )
+    path = _without_host(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))))
+    return records.select(
+        _below(spark, _fixed_folder(pattern), path).alias("source_file"),
+        F.array(*header).alias("cells"),
+        F.col(_MALFORMED).alias("malformed"),
+    )
 
 
 def read_picture_tree(spark: SparkSession, folder: str) -> DataFrame:

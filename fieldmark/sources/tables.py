@@ -70,6 +70,13 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def write_table(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Store ``rows`` as a new input table with its declared schema, and read it."""
+    columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(SCHEMAS[name])]
+    rows.select(*columns).write.parquet(table_path(data_dir, name))
+    return read_table(rows.sparkSession, data_dir, name)
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """Stand in for an optional input that is absent."""
     return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)])

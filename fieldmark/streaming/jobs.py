@@ -14,7 +14,7 @@ from fieldmark.operators import activity, confusion, downloads, epochs, sheets,
 from fieldmark.operators.joins import absent_from, lookup, mark_matches
 from fieldmark.operators.pictures import OK, inspect_pictures
 from fieldmark.operators.scoring import with_predictions
-from fieldmark.sinks.outputs import Outputs
+from fieldmark.sinks.outputs import COMPACT_AFTER, Outputs
 from fieldmark.streaming.live import LiveTable, keep_current, running_sums, start
 
 
@@ -27,6 +27,8 @@ def take_in_lists(lines: DataFrame, ledger: DataFrame, outputs: Outputs, interva
     known = ledger.select(*downloads.DOWNLOAD).distinct()
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
+        if len(intake.folders()) > COMPACT_AFTER:
+            intake.replace(intake.read())
         unseen = absent_from(batch.distinct(), known, downloads.DOWNLOAD)
         intake.append_new(unseen.withColumn("path_source", downloads.source_path()), downloads.DOWNLOAD)
 

@@ -1,8 +1,8 @@
 """Sessions and data sets for the tests."""
 
 import pytest
-from pyspark.sql import SparkSession
 
+from fieldmark.session import session_builder
 from fieldmark.sinks.outputs import Outputs
 from tests.awkward import awkward_tables
 from tests.support import arrow_table, data_set, write_tables
@@ -18,7 +18,8 @@ LARGE_DATA_SETTINGS = {
 @pytest.fixture(scope="session")
 def spark():
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")

@@ -100,7 +100,7 @@ def test_large_tight_and_tiny_groups_side_by_side(like_a_cluster, frame):
     }
     rows = [(name, *point) for name, points in groups.items() for point in points.tolist()]
     points = frame("name string, latitude double, longitude double", rows)
-    found = dict(list(clustering.with_clusters(points, ["name"], 8).toPandas().groupby("name")))
+    found = dict(list(clustering.with_clusters(points, "name", 8).toPandas().groupby("name")))
     assert len(found["too_few"]) == 7 and found["too_few"].geo_cluster.isna().all()
     assert_well_clustered(found["wide"])
     assert_well_clustered(found["tight_with_outliers"])

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from fieldmark.learning.geo_trees import BalancedForest, BoostedTrees, GeoModel
@@ -73,6 +74,14 @@ def test_a_single_target_and_an_unseen_state_can_be_scored(spark, sample_dir, le
     assert model.score(examples).agg(F.max("score")).first()[0] < 0.5
 
 
+def test_a_forest_scores_in_a_session_that_has_observed_metrics(spark, sample_dir):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    examples = geo_examples(read_table(session, sample_dir, "label_sheets"))
+    scores = as_tuples(GeoModel.fit(examples, BalancedForest(trees=3)).score(examples), "score")
+    assert len(scores) == examples.count()
+
+
 def test_training_needs_rows(spark, empty_dir):
     with pytest.raises(InputError, match="no usable labelled rows"):
         geo_training.train_geo_forest(spark, empty_dir)

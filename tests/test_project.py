@@ -7,8 +7,9 @@ import pytest
 from fieldmark import cli
 from fieldmark.learning.head import TrainingSettings
 from fieldmark.operators.sheets import PrepareOptions, url_label_pairs
-from fieldmark.plans import datasets, downloading, imaging, ingest, preparation, stocktaking
+from fieldmark.plans import datasets, downloading, exploration, imaging, ingest, preparation, stocktaking
 from fieldmark.project import Project
+from fieldmark.sources.deliveries import export_columns
 from fieldmark.sources.tables import table_path
 from fieldmark.validation import InputError
 from tests.support import as_dicts, as_tuples, assert_same_rows, data_set, noise_picture, stored_rows
@@ -63,6 +64,33 @@ def test_files_give_what_the_tables_give(spark, small_dir, loose, project):
         assert_same_rows(from_files, as_dicts(job(spark, small_dir)))
 
 
+def test_large_exports_are_streamed_to_the_same_rows(sample_dir, outputs, tmp_path):
+    folder, header = tmp_path / "a b+c", ",".join(export_columns().names)
+    folder.mkdir()
+    contents = [row["content"] for row in stored_rows(sample_dir, "csv_files")]
+    for number, text in enumerate(text for text in contents if text.lstrip("\ufeff").splitlines()[:1] == [header]):
+        (folder / f"é [{number}].csv").write_bytes(text.encode())
+    whole, mixed = outputs.part("whole"), outputs.part("mixed")
+    expected = ingest.load_export_files(f"{folder}/*.csv", whole).toArrow()
+    assert_same_rows(ingest.load_export_files(f"{folder}/*.csv", mixed, whole_file_bytes=3000), expected)
+    rejected, also_rejected = (part.table("quarantine").read() for part in (whole, mixed))
+    assert as_tuples(also_rejected, "source_file", "reason") == as_tuples(rejected, "source_file", "reason")
+    assert not also_rejected.where("record_no IS NULL").isEmpty()
+
+
+def test_files_stored_as_tables_feed_the_table_jobs(spark, small_dir, loose, project, tmp_path):
+    data_dir, exports = f"{tmp_path}/tables", f"{loose}/exports/*"
+    lines = project.download(f"{loose}/url_lists/*", table_path(small_dir, "fetch_attempts"))
+    sizes = dict(as_tuples(project.store_tables(data_dir, exports, f"{loose}/label_sheets/*", f"{loose}/url_lists/*")))
+    assert sizes["download_ledger"] == lines.where("outcome IN ('existing', 'downloaded')").count()
+    for job in (preparation.hybrid_share_by_state_year, downloading.download_dry_run, datasets.class_balance):
+        assert_same_rows(job(spark, data_dir), as_dicts(job(spark, small_dir)))
+    per_day = project.load_exports(exports).groupBy("observed_on").count().dropna()
+    assert as_tuples(exploration.daily_activity(spark, data_dir), "day", "n_observations") == as_tuples(per_day)
+    with pytest.raises(InputError, match="exists already"):
+        project.store_tables(data_dir)
+
+
 def test_empty_files_in_a_tree_are_found(spark, tmp_path):
     folder = tmp_path / "tree" / "train" / "a b+c%"
     folder.mkdir(parents=True)

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fieldmark.operators import curves, joins, ordering
-from tests.support import as_tuples, pairwise_auroc, physical_plan
+from fieldmark.operators import curves, joins, ordering, tracking
+from fieldmark.plans import experiments, experiments_sql
+from tests.support import as_tuples, assert_same_rows, pairwise_auroc, physical_plan, run_sql
 
 ROWS = 90_000
 
@@ -90,3 +91,11 @@ def test_gaps_are_filled_before_between_and_after(frame):
     counts = frame("group int, at int, n bigint", [(0, 1, 5), (0, 3, 6)])
     filled = ordering.fill_gaps(counts, ["group"], "at", F.lit(4))
     assert as_tuples(filled, "at", "n") == [(0, 0), (1, 5), (2, 0), (3, 6), (4, 0)]
+
+
+def test_improvements_carry_over_between_blocks_of_steps(like_a_cluster, tables):
+    steps = range(-5_000, 10 * tracking.STEPS_PER_BLOCK, 7)
+    data_dir = tables(metric_log=[(1, step, tracking.MONITOR, str(step * 7919 % 10_007 + step / 5)) for step in steps])
+    flags = experiments.new_best_flags(like_a_cluster, data_dir)
+    assert_same_rows(flags, run_sql(experiments_sql.IMPROVEMENTS, data_dir))
+    assert largest_task(flags) < len(steps) / 2
