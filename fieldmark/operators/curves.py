@@ -52,7 +52,7 @@ def _share_of_wins(totals: DataFrame) -> DataFrame:
 def auroc(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Compute exact ``auroc`` from ``score_counts``. Ties count half; a group with one kind of row gets null."""
     sliced = range_slices(counts, groups, ["score"])
-    slices = _merge_stretches(_with_ties_as_half_wins(sliced), [SLICE, *groups], "score")
+    slices = _merge_stretches(_with_ties_as_half_wins(sliced), [*groups, SLICE], "score")
     return _share_of_wins(_merge_stretches(slices, groups, SLICE))
 
 

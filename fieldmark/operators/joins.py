@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows, and shuffle no more than they must.
 
-Every broadcast in the library is made here, either behind a check of its size or of a bounded number of rows.
+Every broadcast join of the library is made here, either behind a check of its size or of a bounded number of rows.
 """
 
 from collections.abc import Sequence

@@ -32,18 +32,31 @@ def sum_before(value: ColumnOrName, groups: Sequence[str], *order: ColumnOrName)
 
 
 def with_position(rows: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """Add ``position``, counting from 1 along ``order`` within each group, and ``group_size``."""
+    """Add ``position``, counting from 1 along ``order`` within each group, and ``group_size``.
+
+    Rows get serial numbers within their slice, and each slice gets a shift from those to positions.
+    """
     in_order = range_slices(rows, groups, order).sortWithinPartitions(*groups, *order)
     numbered = materialize(in_order.withColumn("_serial", F.monotonically_increasing_id()))
     slices = numbered.groupBy(SLICE, *groups).agg(F.count("*").alias("n"), F.min("_serial").alias("start"))
-    shifts = slices.select(
-        SLICE,
-        *groups,
-        (sum_before("n", groups, SLICE) + 1 - F.col("start")).alias("_shift"),
-        F.sum("n").over(Window.partitionBy(*groups)).alias("group_size"),
-    )
-    position = (F.col("_serial") + F.col("_shift")).alias("position")
-    return attach(numbered, shifts, [SLICE, *groups]).select(*rows.columns, position, "group_size")
+    shifted = _with_group_shifts(numbered, slices, groups) if groups else _with_overall_shifts(numbered, slices)
+    return shifted.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias("position"), "group_size")
+
+
+def _with_group_shifts(numbered: DataFrame, slices: DataFrame, groups: Sequence[str]) -> DataFrame:
+    shift = (sum_before("n", groups, SLICE) + 1 - F.col("start")).alias("_shift")
+    size = F.sum("n").over(Window.partitionBy(*groups)).alias("group_size")
+    return attach(numbered, slices.select(SLICE, *groups, shift, size), [SLICE, *groups])
+
+
+def _with_overall_shifts(numbered: DataFrame, slices: DataFrame) -> DataFrame:
+    """Without groups there is just one shift per shuffle partition, so they can be constants instead of a join."""
+    shifts, size = {}, 0
+    for number, n_rows, start in sorted(slices.collect()):
+        shifts[number] = size + 1 - start
+        size += n_rows
+    by_slice = F.lit([shifts.get(number) for number in range(max(shifts, default=0) + 1)]).cast("array<long>")
+    return numbered.withColumns({"_shift": F.get(by_slice, SLICE), "group_size": F.lit(size).cast("long")})
 
 
 def with_running_totals(
@@ -53,7 +66,7 @@ def with_running_totals(
     sliced = materialize(range_slices(rows, groups, order))
     sums = sliced.groupBy(SLICE, *groups).agg(*[F.sum(value).alias(name) for name, value in totals.items()])
     carried = sums.withColumns({name: sum_before(name, groups, SLICE) for name in totals})
-    so_far = Window.partitionBy(SLICE, *groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*groups, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = {name: F.col(name) + F.sum(value).over(so_far) for name, value in totals.items()}
     return attach(sliced, carried, [SLICE, *groups]).withColumns(running).drop(SLICE)
 

@@ -78,8 +78,8 @@ def download_lists(lines: DataFrame, files: DataFrame, replies: Replies, outputs
     Pictures are stored before any ledger names them. Ledger rows also say which line they came from, so a
     restart adds just those that are not there yet.
     """
-    require_rows(lines, "the URL lists hold no usable line")
-    requests = lines.withColumn("path", downloads.source_path())
+    requests = materialize(lines.withColumn("path", downloads.source_path()))
+    require_rows(requests, "the URL lists hold no usable line")
     done = _with_outcomes(requests, files, replies, outputs).withColumnRenamed("path", "path_source")
     done = materialize(done.select(*_LINE, *_OK_COLUMNS, "outcome"))
     is_stored = F.col("outcome").isin("existing", "downloaded")

@@ -45,7 +45,9 @@ def _rejected_files(files: DataFrame, reason: Column) -> DataFrame:
 
 def _set_aside(records: DataFrame, columns: Sequence[Column], reason: Column) -> Delivery:
     """Parse once, then part the good records from the rejected ones, which keep their cells as JSON."""
-    evidence = F.when(F.col("reason").isNotNull(), F.to_json("cells")).alias("cells")
+    # The lambda also keeps this wide projection from becoming one generated method, too large for the JVM to compile.
+    texts = F.transform("cells", lambda cell: F.coalesce(cell, F.lit("")))
+    evidence = F.when(F.col("reason").isNotNull(), F.to_json(texts)).alias("cells")
     judged = records.withColumn("reason", reason)
     parsed = materialize(judged.select("source_file", "record_no", *columns, "reason", evidence))
     return Delivery(
