@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldmark.functions.labels import CLASSES
+from fieldmark.functions.labels import CLASSES, HYBRID
 from fieldmark.functions.vectors import linear_map
 from fieldmark.kernels.softmax import curvature_bound, training_sums, validation_sums
 from fieldmark.learning.runs import Epoch, RunLog
@@ -41,10 +41,12 @@ class TrainingSettings:
 
     Training ends after ``epochs``, or earlier once the training loss moves by less than ``tolerance``.
     ``smoothing`` is the share of each label that is spread over all classes. With the ``aug_preset`` light or
-    strong, every epoch decodes the pictures again and trains on new random variants of them.
+    strong, every epoch decodes the pictures again and trains on new random variants of them. ``pos_class`` is the
+    class whose scores the logged AUROC and thresholds are about.
     """
 
     classes: tuple[str, ...] = CLASSES
+    pos_class: str = HYBRID
     epochs: int = 30
     tolerance: float = 1e-5
     weight_decay: float = 1e-3

@@ -96,7 +96,7 @@ class PictureTrainer:
         about = self.outputs.spark.range(1, numPartitions=1).select(
             run_id,
             F.lit(list(self.settings.classes)).alias("class_names"),
-            F.lit(HYBRID).alias("pos_class"),
+            F.lit(self.settings.pos_class).alias("pos_class"),
             F.lit(None).cast("int").alias("batch_size"),
         )
         return materialize(logits), about

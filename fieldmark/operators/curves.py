@@ -57,7 +57,7 @@ def auroc(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 
 def binned_auroc(rows: DataFrame, groups: Sequence[str], bins: int = 10_000) -> DataFrame:
-    """Estimate ``auroc`` for scores from 0 to 1 from a histogram. Only pairs within one bin can be misjudged."""
+    """Estimate ``auroc`` for scores from 0 to 1 from a histogram. Only pairs within one bin can be misordered."""
     binned = rows.withColumn("score", F.least(F.floor(F.col("score") * bins), F.lit(bins - 1)))
     histogram = _with_ties_as_half_wins(score_counts(binned, groups))
     return _share_of_wins(_merge_stretches(histogram, groups, "score"))

@@ -1,6 +1,6 @@
 """DuckDB statements of what the jobs in ``downloading`` return, as far as they decode no pictures."""
 
-from fieldmark.plans.common_sql import base_name, download_class, photo_name, side, trim
+from fieldmark.plans.common_sql import base_name, download_class, photo_name, prepare_class, side, trim
 
 _LIST_NAME = rf"replace(regexp_replace({base_name('list_file')}, '\.[^.]*$', ''), 'raw_', '')"
 _DOWNLOAD_KEY = "url || '|' || source || '|' || binary_label"
@@ -50,3 +50,8 @@ CONSOLIDATED_SPLIT = f"""
            'data/raw/' || binary_label || '/' || name AS path_consolidated,
            {side('source, binary_label', 'sha1(name), path_source', 0.85)} AS split
     FROM files"""
+
+SHEET_PHOTOS = f"""
+    SELECT DISTINCT {trim('image_url')} AS image_url, {prepare_class('tipo')} AS class_name,
+           {photo_name(trim('image_url'))} AS name
+    FROM label_sheets WHERE {trim('image_url')} <> ''"""

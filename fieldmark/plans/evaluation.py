@@ -88,7 +88,7 @@ def approx_auroc(spark: SparkSession, data_dir: str, bins: int = 10_000) -> Data
 def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each pass's average precision by class and its mean, which is more telling than AUROC for rare classes.
 
-    Each class is judged against the rest. Tied scores enter together and nothing is interpolated.
+    Each class is measured against the rest. Tied scores enter together and nothing is interpolated.
     """
     macro = F.avg("average_precision").over(Window.partitionBy(*PASS)).alias("macro_average_precision")
     areas = epochs.class_areas(_samples(spark, data_dir))
@@ -104,7 +104,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose each pass's decision threshold, after turning round scores that point the wrong way.
+    """Choose each pass's decision threshold, after reversing scores that point the wrong way.
 
     It is the lowest threshold of the sweep with the best macro F1.
     """

@@ -43,7 +43,7 @@ def new_best_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each cross-validation by its folds together, and say whether all of them ran.
+    """Summarize each cross-validation over its folds, and say whether all of them ran.
 
     Returns the mean and population deviation of the folds' best scores, per model, data set and number of folds.
     """

@@ -82,3 +82,11 @@ DAILY_NEWCOMERS = f"""
     SELECT day, (SELECT count(*) FROM {FIRST_DAYS} WHERE first_day = days.day) AS new_observers,
            (SELECT count(*) FROM {FIRST_DAYS} WHERE year(first_day) = year(days.day)) AS new_observers_in_year
     FROM (SELECT DISTINCT day FROM {DATED}) AS days"""
+
+OBSERVERS_BY_PERIOD = " UNION ALL ".join(
+    f"""
+    SELECT '{grain}' AS grain, strftime(day, '{layout}') AS period, count(*) AS n_observations,
+           count(DISTINCT user_id) AS n_observers
+    FROM {DATED} GROUP BY period"""
+    for grain, layout in {"day": "%Y-%m-%d", "year": "%Y", "all": "all"}.items()
+)

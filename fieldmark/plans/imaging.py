@@ -38,7 +38,7 @@ def _publish(
 
 
 def verify(files: DataFrame, outputs: Outputs) -> DataFrame:
-    """Judge each file by its bytes, and write the unreadable ones as ``quarantine``."""
+    """Check each file by its bytes, and write the unreadable ones as ``quarantine``."""
     verdicts = materialize(pictures.inspect_pictures(files.select("path", "content")))
     outputs.table("quarantine").replace(pictures.rejected(verdicts))
     return verdicts

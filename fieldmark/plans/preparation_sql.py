@@ -63,7 +63,7 @@ UNCOVERED_ROWS = f"""
     FROM ({REPAIRED_LOCATIONS}) WINDOW sheet AS (PARTITION BY sheet_file) QUALIFY NOT matched"""
 
 MATCH_RATES = f"""
-    WITH judged AS (
+    WITH checked AS (
         SELECT sheet_file, {SHEET_ON_GLOBE} AS kept,
                {trim('url')} IN (SELECT ledger_url FROM {LEDGER_FILE_NAMES}) AS by_url,
                {trim('image_url')} IN (SELECT ledger_url FROM {LEDGER_FILE_NAMES}) AS by_image_url
@@ -73,7 +73,7 @@ MATCH_RATES = f"""
            count(*) FILTER (kept AND by_image_url) AS matched_by_image_url,
            matched_by_url / greatest(rows_kept, 1) AS url_rate,
            matched_by_image_url / greatest(rows_kept, 1) AS image_url_rate
-    FROM judged GROUP BY ROLLUP (sheet_file)"""
+    FROM checked GROUP BY ROLLUP (sheet_file)"""
 
 FUNNEL = f"""
     WITH latest AS (SELECT * FROM observations QUALIFY updated_at = max(updated_at) OVER (PARTITION BY url)),

@@ -55,6 +55,15 @@ class Project:
         """Read export files into one typed table."""
         return ingest.load_export_files(exports, self._outputs.part("exports"))
 
+    def merge_exports(self, exports: str) -> DataFrame:
+        """Bring the project's table of current observations, one row per id, up to date from export files."""
+        nothing, files = empty_table(self._spark, SCHEMAS["observations"]), read_text_files(self._spark, exports)
+        return ingest.merge_exports(nothing, files, self._outputs.part("merge_exports"), *nothing.drop("id").columns)
+
+    def check_sheets(self, sheets: str) -> DataFrame:
+        """Tell from its header whether each label sheet can be used, and which columns it lacks."""
+        return sheet_headers(read_text_files(self._spark, sheets))
+
     def read_sheets(self, sheets: str) -> DataFrame:
         """Stack label sheets, setting aside the files and records that cannot be used."""
         return ingest.load_sheets(read_text_files(self._spark, sheets), self._outputs.part("sheets"))
@@ -196,10 +205,10 @@ class Project:
     def train_geo(
         self, sheets: str, forest: bool = False, test_share: float = 0.2, seed: int = DEFAULT_SEED
     ) -> DataFrame:
-        """Train and judge the classifier of place and date: boosted trees, or a random forest."""
+        """Train and evaluate the classifier of place and date: boosted trees, or a random forest."""
         learner = BalancedForest(seed=seed) if forest else BoostedTrees(seed=seed)
         rows = self._sheet_rows(sheets, _GEO_COLUMNS)
-        return geo_training.train_and_judge(rows, learner, self._outputs.part("train_geo"), test_share)
+        return geo_training.train_and_evaluate(rows, learner, self._outputs.part("train_geo"), test_share)
 
     @property
     def _split_store(self) -> SplitStore:

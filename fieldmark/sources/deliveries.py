@@ -48,8 +48,8 @@ def _set_aside(records: DataFrame, columns: Sequence[Column], reason: Column) ->
     # The lambda also keeps this wide projection from becoming one generated method, too large for the JVM to compile.
     texts = F.transform("cells", lambda cell: F.coalesce(cell, F.lit("")))
     evidence = F.when(F.col("reason").isNotNull(), F.to_json(texts)).alias("cells")
-    judged = records.withColumn("reason", reason)
-    parsed = materialize(judged.select("source_file", "record_no", *columns, "reason", evidence))
+    checked = records.withColumn("reason", reason)
+    parsed = materialize(checked.select("source_file", "record_no", *columns, "reason", evidence))
     return Delivery(
         parsed.where(F.col("reason").isNull()).drop("reason", "cells"),
         parsed.where(F.col("reason").isNotNull()).select("source_file", "record_no", "reason", "cells"),

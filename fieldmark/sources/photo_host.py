@@ -1,7 +1,7 @@
 """Requests to the photo host, recorded in the shape of the ``fetch_attempts`` table.
 
-This is the only module that uses the network. Download jobs work from the record, so a retried task or a rerun
-sees the same replies again and puts no load on the host.
+This is the only module that uses the network. Download jobs work from the stored record, so a task of theirs
+that is retried sees the same replies again and puts no load on the host.
 """
 
 import time

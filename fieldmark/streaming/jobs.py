@@ -63,12 +63,12 @@ def route_fetches(attempts: DataFrame, outputs: Outputs, interval: str | None =
     """Keep each URL's outcome in ``ledgers``, whose column ``ledger`` is ``ok`` or ``error``.
 
     Both ledgers are one keyed table, so a URL whose outcome changes moves between them in a single step.
-    Bodies are judged where they are read; only the verdict enters the shuffle and the state.
+    Bodies are checked where they are read; only the verdict enters the shuffle and the state.
     """
     content = F.when(downloads.is_usable_reply(), F.col("body")).alias("content")
-    judged = inspect_pictures(attempts.select("url", "attempt_no", "attempt_id", content))
+    checked = inspect_pictures(attempts.select("url", "attempt_no", "attempt_id", content))
     reply = F.struct("attempt_no", "attempt_id", (F.col("verdict") == OK).alias("is_picture"))
-    deciding = judged.groupBy("url").agg(F.min(F.when(F.col("verdict") != "empty", reply)).alias("reply"))
+    deciding = checked.groupBy("url").agg(F.min(F.when(F.col("verdict") != "empty", reply)).alias("reply"))
     is_picture = F.col("reply.is_picture")
     outcomes = deciding.select(
         "url",

@@ -107,7 +107,7 @@ def test_sheets_are_stacked(spark, data_dir):
     assert_same_rows(ingest.read_sheet_files(spark, data_dir), expected)
 
 
-def test_sheet_headers_are_judged(spark, data_dir):
+def test_sheet_headers_are_checked(spark, data_dir):
     expected = []
     for path, text in delivered(data_dir, "sheets"):
         separator, header, _ = sniffed(text)

@@ -40,12 +40,8 @@ def assert_well_clustered(rows):
 
 
 def test_observer_estimates(spark, data_dir):
-    exact = " UNION ALL ".join(
-        f"""SELECT '{grain}' AS grain, strftime(day, '{layout}') AS period, count(*) AS n_observations,
-            count(DISTINCT user_id) AS approx_observers FROM {exploration_sql.DATED} GROUP BY period"""
-        for grain, layout in {"day": "%Y-%m-%d", "year": "%Y", "all": "all"}.items()
-    )
-    assert_same_rows(exploration.approx_observers(spark, data_dir), run_sql(exact, data_dir))
+    exact = run_sql(exploration_sql.OBSERVERS_BY_PERIOD, data_dir).rename_columns({"n_observers": "approx_observers"})
+    assert_same_rows(exploration.approx_observers(spark, data_dir), exact)
 
 
 def test_estimates_of_many_observers_are_close_and_unmoved_by_repeats(spark):

@@ -53,6 +53,7 @@ def test_files_give_what_the_tables_give(spark, small_dir, loose, project):
     for from_files, job in [
         (project.load_exports(f"{loose}/export?/*.csv"), ingest.load_observation_exports),
         (project.read_sheets(f"{loose}/sheet?/*.csv"), ingest.read_sheet_files),
+        (project.check_sheets(f"{loose}/sheet?/*.csv"), ingest.check_sheet_headers),
         (project.read_lists(f"{loose}/list?"), ingest.read_url_list_files),
         (project.list_samples(), datasets.list_image_samples),
         (project.reconcile(sheets), stocktaking.reconcile_dataset),
@@ -91,6 +92,15 @@ def test_files_stored_as_tables_feed_the_table_jobs(spark, small_dir, loose, pro
         project.store_tables(data_dir)
 
 
+def test_later_deliveries_update_observations_and_stale_ones_do_not(project, tmp_path):
+    for name, years in {"first": {1: 2020, 2: 2020}, "second": {1: 2019, 2: 2021, 3: 2000}}.items():
+        records = [f"{key},{year}-01-01 00:00:00 UTC,{name}\n" for key, year in years.items()]
+        (tmp_path / f"{name}.csv").write_text("".join(["id,updated_at,description\n", *records]))
+        current = project.merge_exports(f"{tmp_path}/{name}.csv")
+    assert current.columns == export_columns().names
+    assert as_tuples(current, "id", "description") == [(1, "first"), (2, "second"), (3, "second")]
+
+
 def test_empty_files_in_a_tree_are_found(spark, tmp_path):
     folder = tmp_path / "tree" / "train" / "a b+c%"
     folder.mkdir(parents=True)
