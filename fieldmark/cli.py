@@ -39,7 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("fieldmark").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
+    spark = SparkSession.getActiveSession() or session_builder(options.spark_ui).getOrCreate()
     try:
         subject = Project(spark, options.folder, options.pictures) if "folder" in options else spark
         result = options.function(subject, **_arguments(options.function, vars(options)))
@@ -57,6 +57,7 @@ def _public_functions(owner: object) -> dict[str, Callable]:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fieldmark", description=__doc__.splitlines()[0])
+    parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page while the command runs")
     kinds = parser.add_subparsers(required=True)
     project = kinds.add_parser("project", help="run a step on CSV files and picture folders")
     project.add_argument("--folder", required=True, help="where the project's steps keep their outputs")

@@ -54,6 +54,10 @@ class TrainingSettings:
     ema_decay: float = 0.5
     aug_preset: str = NO_AUGMENTATION
 
+    def __post_init__(self):
+        if self.epochs < 1:
+            raise InputError(f"training needs at least one epoch, got {self.epochs}")
+
 
 def train(
     samples: DataFrame,

@@ -51,7 +51,8 @@ def all_pictures(files: DataFrame, outputs: Outputs, consolidated: bool = False)
         return files
     stored = store.read().where(F.col("outcome") == "downloaded").select(*files.columns)
     if consolidated:
-        stored = stored.withColumn("path", F.regexp_replace("path", "/raw_sources/[^/]*/", "/raw/"))
+        by_class = stored.withColumn("path", F.regexp_replace("path", "/raw_sources/[^/]*/", "/raw/"))
+        stored = absent_from(by_class, files, ["path"])
     return files.unionByName(stored)
 
 
@@ -67,7 +68,8 @@ def own_ledger(outputs: Outputs) -> DataFrame | None:
 
 def _with_outcomes(requests: DataFrame, files: DataFrame, replies: Replies, outputs: Outputs) -> DataFrame:
     """Store the pictures that rows of ``url`` and ``path`` ask for, each once, and add every row's ``outcome``."""
-    wanted = absent_from(requests.select("url", "path").distinct(), all_pictures(files, outputs), ["path"])
+    asked = requests.select("url", "path").distinct()
+    wanted = materialize(absent_from(asked, all_pictures(files, outputs), ["path"]))
     fetched = _picture_store(outputs).append(downloads.fetch(wanted, replies(wanted))).read_last_write()
     return lookup(requests, fetched.select("path", "outcome"), ["path"]).fillna("existing", ["outcome"])
 
@@ -105,7 +107,7 @@ def download_sheets(
     train_ratio: float = TRAIN_RATIO,
 ) -> DataFrame:
     """Download the photos of label sheets into ``pictures`` and, given a train ratio, write their ``split``."""
-    photos = downloads.sheet_photos(rows, PREPARE_RULE)
+    photos = materialize(downloads.sheet_photos(rows, PREPARE_RULE))
     path = path_under(f"{DATA_ROOT}/raw", "class_name", "name")
     requests = photos.withColumns({"url": F.col("image_url"), "path": path})
     done = materialize(_with_outcomes(requests, files, replies, outputs).select(*photos.columns, "outcome"))

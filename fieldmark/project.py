@@ -14,6 +14,7 @@ from fieldmark.learning import picture_models
 from fieldmark.learning.geo_trees import BalancedForest, BoostedTrees
 from fieldmark.learning.head import TrainingSettings
 from fieldmark.operators import downloads, samples
+from fieldmark.operators.locations import with_export_coordinates
 from fieldmark.operators.sheets import REQUIRED_SHEET_COLUMNS, PrepareOptions, latest_file_names
 from fieldmark.operators.splits import random_holdout
 from fieldmark.plans import datasets, downloading, geo_training, imaging, ingest, preparation
@@ -105,10 +106,21 @@ class Project:
         pairs = ingest.load_labelled_urls(read_text_files(self._spark, sheets), outputs)
         return preparation.write_url_lists(pairs.withColumnsRenamed(_AS_SHEET_ROW), outputs)
 
-    def prepare(self, sheets: str, ledger: str | None = None, options: PrepareOptions = PrepareOptions()) -> DataFrame:
-        """Clean label sheets, add features and find their files in ledger files or the project's own ledger."""
-        outputs = self._outputs.part("prepare")
-        return preparation.prepare(self._sheet_rows(sheets), self._file_names(ledger), outputs, options)
+    def prepare(
+        self,
+        sheets: str,
+        exports: str | None = None,
+        ledger: str | None = None,
+        options: PrepareOptions = PrepareOptions(),
+    ) -> DataFrame:
+        """Clean label sheets, add features and find their files in ledger files or the project's own ledger.
+
+        Given ``exports``, the rows first take their coordinates from those.
+        """
+        rows = self._sheet_rows(sheets)
+        if exports:
+            rows = with_export_coordinates(rows, self.load_exports(exports))
+        return preparation.prepare(rows, self._file_names(ledger), self._outputs.part("prepare"), options)
 
     def download(
         self,

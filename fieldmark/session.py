@@ -10,6 +10,6 @@ SETTINGS = {
 }
 
 
-def session_builder() -> SparkSession.Builder:
+def session_builder(web_page: bool = False) -> SparkSession.Builder:
     """Start a session's builder. Master, memory and ``spark.checkpoint.dir`` are left to the cluster."""
-    return SparkSession.builder.appName("fieldmark").config(map=SETTINGS)
+    return SparkSession.builder.appName("fieldmark").config(map=SETTINGS).config("spark.ui.enabled", web_page)

@@ -112,6 +112,11 @@ def test_training_needs_samples(spark, empty_dir, job):
         job(spark, empty_dir)
 
 
+def test_training_needs_an_epoch():
+    with pytest.raises(InputError, match="at least one epoch"):
+        TrainingSettings(epochs=0)
+
+
 def test_cross_validation_scores_every_picture_and_skips_finished_folds(spark, sample_dir, tmp_path, monkeypatch):
     result = picture_training.image_cross_validation(spark, sample_dir, str(tmp_path))
     rows = result.toPandas()

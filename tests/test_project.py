@@ -12,6 +12,7 @@ from fieldmark.project import Project
 from fieldmark.sources.deliveries import export_columns
 from fieldmark.sources.tables import table_path
 from fieldmark.validation import InputError
+from tests.awkward import name_of
 from tests.support import as_dicts, as_tuples, assert_same_rows, data_set, noise_picture, stored_rows
 
 BRIEF = TrainingSettings(epochs=2)
@@ -138,6 +139,25 @@ def test_each_version_of_the_split_is_exported_as_a_tree_of_its_own(loose, proje
         assert found == {path.replace("data/raw", side, 1): (loose / path).read_bytes() for path, side in split}
 
 
+def test_preparation_can_take_its_coordinates_from_exports(project, tmp_path):
+    header = "observed_on,latitude,longitude,place_state_name,url,image_url,tipo\n"
+    (tmp_path / "sheet.csv").write_text(header + "1/2/2020,-2350,-4625,Bahia,known,a,H\n1/2/2020,1,2,Bahia,other,b,H\n")
+    (tmp_path / "export.csv").write_text("id,url,latitude,longitude\n1,known,-23.5,-46.25\n")
+    prepared = project.prepare(f"{tmp_path}/sheet.csv", f"{tmp_path}/export.csv")
+    assert as_tuples(prepared, "url", "latitude", "longitude") == [("known", -23.5, -46.25)]
+
+
+def test_a_download_that_the_raw_folder_has_already_counts_once(spark, tables, tmp_path):
+    folder = tmp_path / "tree" / "raw" / "hibrido"
+    folder.mkdir(parents=True)
+    (folder / name_of("old", "aurita", "hibrido")).write_bytes(noise_picture())
+    (tmp_path / "raw_aurita.csv").write_text("old,H\nnew,H\n")
+    replies = [dict(attempt_no=1, url=url, http_status=200, body=noise_picture()) for url in ("old", "new")]
+    project = Project(spark, f"{tmp_path}/project", f"{tmp_path}/tree")
+    project.download(f"{tmp_path}/raw_aurita.csv", table_path(tables(fetch_attempts=replies), "fetch_attempts"))
+    assert project.list_samples().count() == 2
+
+
 def test_listed_urls_are_classified(spark, small_dir, loose, project):
     models, attempts = (table_path(small_dir, name) for name in ("released_models", "fetch_attempts"))
     listed = project.read_lists(f"{loose}/url_lists/*")
