@@ -72,10 +72,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not publish {path}")
 
 
-def new_scratch_folder(spark: SparkSession, parent: str) -> str:
-    """Make a uniquely named folder inside ``parent`` that lasts until the application ends."""
-    folder = f"{parent}/fieldmark-scratch-{uuid.uuid4().hex}"
-    system, location = _resolve(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder
+class ScratchFolder:
+    """A new, uniquely named folder inside ``parent``. It lasts until it is removed or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/fieldmark-scratch-{uuid.uuid4().hex}"
+        self._system, self._location = _resolve(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Delete the folder with all that was written to it."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows, and shuffle no more than they must.
 
-Every broadcast join of the library is made here, either behind a check of its size or of a bounded number of rows.
+A side is broadcast only behind a check of its size.
 """
 
 from collections.abc import Sequence
@@ -16,6 +16,8 @@ HOT_KEY_ROWS = 5_000
 MAX_HOT_KEYS = 512
 _PROBE_FRACTION = 0.01
 
+SALT = "_salt"
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Check the size of ``rows`` against the session's broadcast threshold."""
@@ -42,24 +44,35 @@ def absent_from(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFra
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key.
 
-    A small table is broadcast, and a large one is ``narrowed`` to few rows. If both are large, the rows of hot
-    keys, null included, stay where they are and meet a broadcast of at most ``MAX_HOT_KEYS`` table rows, and
-    only the evenly spread rest is shuffled.
+    A small table is broadcast, and a large one is ``narrowed`` to few rows. If both are large, hot keys are
+    ``salted``. The plan reads each side once, so chained lookups do not multiply the scans.
     """
     on = list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
     if fits_broadcast(rows):
         return rows.join(narrowed(table, rows, on), on, how)
+    rows, table, keys = salted(rows, table, on)
+    return rows.join(table, keys, how).drop(SALT)
+
+
+def salted(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Prepare a join in which keys of ``rows`` may be hot, null included. Returns both sides and the join columns.
+
+    The rows of a hot key go to as many tasks as they came from, and the table's rows for that key are copied to
+    each. The salt is the number of the input partition, which is the same when a lost task runs again.
+    """
+    on = list(on)
     # Equal keys must hash equally on both sides, also where one side has them as a narrower type.
     key_types = rows.select(on).union(table.select(on)).schema
     key_hash = F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in key_types])
     hot_keys = _busiest(rows.select(key_hash.alias("key")))
     if not hot_keys:
-        return rows.join(table, on, how)
-    is_hot = key_hash.isin(hot_keys)
-    hot = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), on, how)
-    return hot.unionByName(rows.where(~is_hot).join(table, on, how))
+        return rows, table, on
+    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = F.when(key_hash.isin(hot_keys), n_salts).otherwise(1)
+    copies = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), spread - 1)))
+    return rows.withColumn(SALT, F.spark_partition_id() % spread), copies, [*on, SALT]
 
 
 def attach(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

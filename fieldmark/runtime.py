@@ -1,33 +1,42 @@
 """What jobs need from the cluster: a shared folder, durable intermediate results and concurrent actions."""
 
+import atexit
+import contextlib
+import contextvars
+import shutil
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldmark import filesystem
+from fieldmark.filesystem import ScratchFolder
 
 Result = TypeVar("Result")
 
-_scratch_folders: dict[tuple[str, str], str] = {}
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_application_scratch: dict[tuple[str, str], ScratchFolder] = {}
+_scoped_scratch: contextvars.ContextVar[ScratchFolder | None] = contextvars.ContextVar("scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out; it then gets a folder that goes when Python ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fieldmark-"))
+    temporary = tempfile.mkdtemp(prefix="fieldmark-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 
@@ -41,20 +50,53 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table in the shared folder and read from there.
 
     The result outlives any executor, supports column pruning, and has a measured size, so later joins are
-    planned on facts instead of estimates.
+    planned on facts instead of estimates. It lasts as long as the enclosing ``scratch_scope`` or the application.
     """
     spark = rows.sparkSession
-    parent = shared_folder(spark)
-    key = (spark.sparkContext.applicationId, parent)
-    if key not in _scratch_folders:
-        _scratch_folders[key] = filesystem.new_scratch_folder(spark, parent)
-    path = f"{_scratch_folders[key]}/{uuid.uuid4().hex}"
+    path = f"{_scratch_folder(spark).path}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextlib.contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Delete, at the end of the block, the scratch tables that were materialized inside it."""
+    folder = ScratchFolder(spark, shared_folder(spark))
+    token = _scoped_scratch.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(token)
+        folder.remove()
+
+
+@contextlib.contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete a query's shuffle files when the query ends, and not at some later garbage collection.
+
+    A job that materializes one large step after another then needs disk for its largest step, not for their sum.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(1, len(actions))) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inherit = inheritable_thread_target(spark)
+        started = [pool.submit(contextvars.copy_context().run, inherit(action)) for action in actions]
         return [action.result() for action in started]
+
+
+def _scratch_folder(spark: SparkSession) -> ScratchFolder:
+    if scoped := _scoped_scratch.get():
+        return scoped
+    parent = shared_folder(spark)
+    key = (spark.sparkContext.applicationId, parent)
+    if key not in _application_scratch:
+        _application_scratch[key] = ScratchFolder(spark, parent)
+    return _application_scratch[key]
