@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldmark.functions import ColumnOrName
+from fieldmark.validation import InputError
 
-# A word is a run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
+# A word is a run of anything but ASCII white space, which is all that the JVM's patterns take for space.
+WORD = r"\S+"
 
 
 def or_empty(text: ColumnOrName) -> Column:
@@ -32,11 +33,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
 
 
-def shield(rows: DataFrame, *inputs: str) -> DataFrame:
-    """Hide all columns under numbered names and show only ``inputs``, so that no working column can clash."""
-    hidden = rows.toDF(*[_hidden(place) for place in range(len(rows.columns))])
-    places = {name.lower(): place for place, name in reversed(list(enumerate(rows.columns)))}
-    return hidden.select("*", *[F.col(_hidden(places[name]) if name in places else name).alias(name) for name in inputs])
+def shield(rows: DataFrame, *inputs: str, leave_out: str | None = None) -> DataFrame:
+    """Hide the columns under numbered names and show only ``inputs``, so that no working column can clash."""
+    names = [name.lower() for name in rows.columns]
+    if missing := [name for name in inputs if name not in names]:
+        raise InputError(f"missing required columns: {', '.join(missing)}")
+    carried = [_hidden(place) for place, name in enumerate(names) if name != leave_out]
+    shown = [F.col(_hidden(names.index(name))).alias(name) for name in inputs]
+    return rows.toDF(*map(_hidden, range(len(names)))).select(*carried, *shown)
 
 
 def unshield(work: DataFrame, rows: DataFrame, *results: str) -> DataFrame:
@@ -45,7 +49,8 @@ def unshield(work: DataFrame, rows: DataFrame, *results: str) -> DataFrame:
     A result replaces an input column of the same name. The results pass through a generator, which keeps Catalyst
     from copying their costly expressions into every later filter.
     """
-    kept = [F.col(_hidden(place)).alias(name) for place, name in enumerate(rows.columns) if name.lower() not in results]
+    names = {_hidden(place): name for place, name in enumerate(rows.columns) if name.lower() not in results}
+    kept = [F.col(hidden).alias(names[hidden]) for hidden in work.columns if hidden in names]
     return work.select(*kept, F.inline(F.array(F.struct(*results)))) if results else work.select(*kept)
 
 

@@ -47,7 +47,7 @@ class QualityRules:
 
 
 def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Learn from all rows of ``text`` and ``lang`` each language's ``common_words``, ``word_shares`` and ``char_shares``.
+    """Learn from every ``text`` of each ``lang`` its ``common_words``, ``word_shares`` and ``char_shares``.
 
     Each distinct text of at least ``min_words`` has one vote, and character shares are medians, so that neither junk
     nor many copies of one text bend a reference. A language with too few such texts gets none, nor does null.
@@ -58,7 +58,8 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
     votes = materialize(counted.select("lang", "n_words", "n_chars", "char_counts", "word_counts").distinct())
     # Rounding bounds the distinct values that an exact median has to remember.
     char_shares = [F.median(F.rint(F.col("char_counts")[n] / F.col("n_chars") * 1e4)) for n in range(_N_CLASSES)]
-    word_shares = [F.sum(F.rint(F.col("word_counts")[n] / F.col("n_words") * 1e4)) for n in range(rules.common_words + 1)]
+    word_bins = range(rules.common_words + 1)
+    word_shares = [F.sum(F.rint(F.col("word_counts")[n] / F.col("n_words") * 1e4)) for n in word_bins]
     usual = (
         votes.where(F.col("n_words") >= max(rules.min_words, 1))
         .groupBy("lang")
@@ -120,7 +121,8 @@ def _common_words(docs: DataFrame, how_many: int) -> DataFrame:
     # Spark cuts each task's words down to the best before it brings a language together.
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     best = counts.withColumn("rank", rank).where(F.col("rank") <= how_many)
-    return best.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"].alias("common_words"))
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return best.groupBy("lang").agg(in_order.alias("common_words"))
 
 
 def _with_histograms(docs: DataFrame, rules: QualityRules) -> DataFrame:
@@ -132,32 +134,28 @@ def _with_histograms(docs: DataFrame, rules: QualityRules) -> DataFrame:
             "n_chars": F.length("text").cast("long"),
         }
     )
-    hashed = split.withColumns(
-        {
-            "hashes": F.transform("words", lambda word: F.xxhash64(word)),
-            "n_words": F.size("words").cast("long"),
-            "word_chars": F.length(F.concat_ws("", "words")).cast("long"),
-        }
-    )
+    # Every word gets a space of its own on either side, so that plain substring search counts whole words.
+    spaced = F.concat(F.lit(" "), F.concat_ws("  ", "words"), F.lit(" "))
     n_chars, n_words, word_chars = F.col("n_chars"), F.col("n_words"), F.col("word_chars")
+    split = split.withColumns({"spaced": spaced, "n_words": F.size("words").cast("long")})
+    split = split.withColumn("word_chars", F.length("spaced") - 2 * F.greatest(n_words, F.lit(1)))
     classes = [word_chars - F.length("rest"), n_chars - word_chars, *map(_count_in_rest, _RARER_CLASSES)]
-    common = [F.xxhash64(F.get("common_words", n)) for n in range(rules.common_words)]
-    uses = [n_words - F.size(F.array_remove("hashes", word)) for word in common]
-    counted = hashed.withColumns({"classes": F.array(*classes), "uses": F.array(*uses)})
+    uses = [_uses_of(F.get("common_words", n)) for n in range(rules.common_words)]
+    counted = split.withColumns({"classes": F.array(*classes), "uses": F.array(*uses)})
     return counted.withColumns({"char_counts": _filled("classes", n_chars), "word_counts": _filled("uses", n_words)})
 
 
 def _with_repetitions(docs: DataFrame) -> DataFrame:
     """Sorting a text's three-word windows by hash puts equal ones side by side."""
-    hashes, windows, starts, lines = F.col("hashes"), F.col("windows"), F.col("starts"), F.col("lines")
+    words, windows, starts, lines = F.col("words"), F.col("windows"), F.col("starts"), F.col("lines")
 
     def window(first: Column, at: Column) -> Column:
-        return F.struct(F.xxhash64(first, F.get(hashes, at + 1), F.get(hashes, at + 2)).alias("hash"), at.alias("at"))
+        return F.struct(F.xxhash64(first, F.get(words, at + 1), F.get(words, at + 2)).alias("hash"), at.alias("at"))
 
     def has_twin(this: Column, at: Column) -> Column:
         return (this["hash"] == F.get(windows, at - 1)["hash"]) | (this["hash"] == F.get(windows, at + 1)["hash"])
 
-    firsts = F.slice(hashes, 1, F.greatest(F.size(hashes) - 2, F.lit(0)))
+    firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
     docs = docs.withColumn("windows", F.sort_array(F.transform(firsts, window))).withColumns(
         {
             "starts": F.filter(windows, has_twin)["at"],
@@ -169,6 +167,12 @@ def _with_repetitions(docs: DataFrame) -> DataFrame:
     return docs.withColumns({"n_repeat_words": F.size(covered).cast("long"), "n_dup_lines": n_dup_lines.cast("long")})
 
 
+def _uses_of(word: Column) -> Column:
+    needle = F.concat(F.lit(" "), word, F.lit(" "))
+    removed = F.octet_length("spaced") - F.octet_length(F.replace("spaced", needle))
+    return F.coalesce((removed / F.octet_length(needle)).cast("long"), F.lit(0))
+
+
 def _count_in_rest(characters: str) -> Column:
     return F.length(F.regexp_replace("rest", f"[^{characters}]+", "")).cast("long")
 
