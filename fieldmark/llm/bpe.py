@@ -37,11 +37,8 @@ class BytePairCodec:
     """Column functions that encode and decode with one vocabulary, which is broadcast once."""
 
     def __init__(self, spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN):
-        ranks = read_ranks(filesystem.read_bytes(spark, ranks_path))
-        spellings = {rank: token for token, rank in ranks.items()}
-        self._pattern = pattern
-        self._merges = spark.sparkContext.broadcast(tuple(merge_table(ranks)))
-        self._tokens = spark.sparkContext.broadcast(pa.array(map(spellings.get, range(max(spellings) + 1))))
+        table = merge_table(read_ranks(filesystem.read_bytes(spark, ranks_path)))
+        self._merges, self._pattern = spark.sparkContext.broadcast(tuple(table)), pattern
 
     def encode(self, text: ColumnOrName) -> Column:
         """Give the ids of a whole text as ``array<int>``, without special tokens. Null encodes like the empty text."""
@@ -55,24 +52,25 @@ class BytePairCodec:
 
     def decode(self, ids: ColumnOrName) -> Column:
         """Give the bytes that ids stand for; null if the array is null or holds a null or unknown id."""
-        tokens = self._tokens
+        merges = self._merges
 
         @F.arrow_udf("binary")
         def decode_bpe(lists: pa.Array) -> pa.Array:
-            return decode_ids(lists, tokens.value)
+            return decode_ids(lists, MergeTable(*merges.value).tokens)
 
         return decode_bpe(ids)
 
 
 class MergeTable(NamedTuple):
-    """The id of each byte, and a hash table with linear probing from two ids to the id, or rank, of their join."""
+    """The token of each id, the id of each byte, and a hash table from two ids to the id, or rank, of their join."""
 
+    tokens: pa.Array
     byte_ids: np.ndarray
     pairs: np.ndarray
     joined: np.ndarray
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Look up arrays of pairs."""
+        """Look up arrays of pairs, by linear probing."""
         wanted = (left.astype(np.int64) << 32 | right).ravel()
         slots = _slots(wanted, len(self.pairs))
         found = self.pairs[slots]
@@ -106,7 +104,9 @@ def merge_table(ranks: dict[bytes, int]) -> MergeTable:
         while pairs[slot] != _FREE_SLOT:
             slot = (slot + 1) % size
         pairs[slot], joined[slot] = pair, rank
-    return MergeTable(np.array([ranks[bytes([byte])] for byte in range(256)], np.int32), pairs, joined)
+    spellings = {rank: token for token, rank in ranks.items()}
+    tokens = pa.array(map(spellings.get, range(max(spellings) + 1)), pa.binary())
+    return MergeTable(tokens, np.array([ranks[bytes([byte])] for byte in range(256)], np.int32), pairs, joined)
 
 
 def encode_texts(texts: pa.Array, pattern: str, table: MergeTable) -> pa.ListArray:
@@ -118,12 +118,16 @@ def encode_texts(texts: pa.Array, pattern: str, table: MergeTable) -> pa.ListArr
 
 
 def merge_pieces(pieces: pa.Array, table: MergeTable) -> pa.ListArray:
-    """Encode each byte string on its own."""
+    """Encode each byte string on its own. One that is a token as a whole needs no merging."""
     lengths = pc.binary_length(pieces).to_numpy()
     starts = offsets_of(lengths)
     # Each piece is merged in the place of its bytes, leaving padding behind its tokens.
     ids = table.byte_ids[np.frombuffer(b"".join(python_values(pieces)), np.uint8)]
-    buckets = np.searchsorted(BUCKET_WIDTHS, lengths)
+    whole = pc.index_in(pieces, table.tokens).fill_null(_NONE).to_numpy()
+    is_token = (whole != _NONE) & (lengths > 0)
+    ids[np.repeat(is_token, lengths)] = _NONE
+    ids[starts[:-1][is_token]] = whole[is_token]
+    buckets = np.where(is_token, -1, np.searchsorted(BUCKET_WIDTHS, lengths))
     for bucket, width in enumerate(BUCKET_WIDTHS):
         rows = np.flatnonzero(buckets == bucket)
         filled = np.arange(width) < lengths[rows, None]
