@@ -1,5 +1,7 @@
 """Trees on place and date predict held-out rows, and never learn from them."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.sql import Observation
@@ -7,18 +9,43 @@ from pyspark.sql import functions as F
 
 from fieldmark.learning.geo_trees import BalancedForest, BoostedTrees, GeoModel
 from fieldmark.operators.features import geo_examples
+from fieldmark.operators.sheets import SHEET_ROW
+from fieldmark.operators.splits import stratified_holdout
 from fieldmark.plans import geo_training, preparation, tabular_sql
+from fieldmark.runtime import in_parallel, materialize
 from fieldmark.sources.tables import read_table
 from fieldmark.validation import InputError
 from tests.support import as_tuples, assert_same_rows, data_set, exported, pairwise_auroc, run_sql, stored_rows
 
-QUICK = BoostedTrees(max_trees=3)
+QUICK = BoostedTrees(trees=3)
+
+# MLlib runs a job for each level of each boosted tree, so the jobs, which fit six models, are tried with fewer rounds.
+BRIEF = BoostedTrees(trees=20)
+
+
+def examples_of(spark, size):
+    return geo_examples(read_table(spark, data_set(size), "label_sheets"))
+
 
+def test_default_models_grow_all_their_trees_on_few_and_on_many_rows(spark):
+    def check(learner, size, n_trees, least_auroc):
+        examples = materialize(stratified_holdout(examples_of(spark, size), SHEET_ROW))
+        model = GeoModel.fit(examples.where("split = 'train'"), learner)
+        test = model.score(examples.where("split = 'test'")).toPandas()
+        assert len(model.trees.treeWeights) == n_trees
+        assert pairwise_auroc(test.score, test.target) >= least_auroc
 
-@pytest.mark.parametrize("job", [geo_training.train_geo_boosted_trees, geo_training.train_geo_forest])
+    models, sizes = {BoostedTrees(): 400, BalancedForest(): 600}, {"sf0.01": 0.60, "sf0.1": 0.75}
+    in_parallel(spark, *[partial(check, model, size, models[model], sizes[size]) for model in models for size in sizes])
+
+
+@pytest.mark.parametrize(
+    "job, learner",
+    [(geo_training.train_geo_boosted_trees, BRIEF), (geo_training.train_geo_forest, BalancedForest(trees=100))],
+)
 @pytest.mark.parametrize("size, least_auroc", [("sf0.01", 0.60), ("sf0.1", 0.75)])
-def test_held_out_rows_are_predicted_and_reported(spark, tmp_path, job, size, least_auroc):
-    rows = job(spark, data_set(size), str(tmp_path)).toPandas()
+def test_held_out_rows_are_predicted_and_reported(spark, tmp_path, job, learner, size, least_auroc):
+    rows = job(spark, data_set(size), str(tmp_path), learner).toPandas()
     test = rows[rows.split == "test"]
     assert len(rows) == run_sql(tabular_sql.STANDARDIZED_FEATURES, data_set(size)).num_rows
     assert len(test) == -(-len(rows) // 5) and abs(test.target.sum() - rows.target.mean() * len(test)) <= 1
@@ -35,7 +62,7 @@ def test_held_out_rows_are_predicted_and_reported(spark, tmp_path, job, size, le
 
 @pytest.mark.parametrize("size, least_auroc", [("sf0.01", 0.65), ("sf0.1", 0.75)])
 def test_out_of_fold_scores(spark, tmp_path, size, least_auroc):
-    rows = geo_training.geo_cross_validation(spark, data_set(size), str(tmp_path)).toPandas()
+    rows = geo_training.geo_cross_validation(spark, data_set(size), str(tmp_path), BRIEF).toPandas()
     sizes = rows.groupby(["target", "fold"]).size().unstack()
     assert list(sizes.columns) == list(range(5)) and np.ptp(sizes.to_numpy(), axis=1).max() <= 1
     areas = [pairwise_auroc(fold.score, fold.target) for _, fold in rows.groupby("fold")]
@@ -55,18 +82,12 @@ def test_test_rows_never_influence_the_model(spark, sample_dir, tables):
 
 
 def test_feature_ranking(spark):
-    positions, names, shares = zip(*as_tuples(geo_training.geo_feature_importance(spark, data_set("sf0.1"))))
+    positions, names, shares = zip(*as_tuples(geo_training.geo_feature_importance(spark, data_set("sf0.1"), BRIEF)))
     assert positions == tuple(range(1, 31)) and {"latitude", "longitude"} & set(names[:5])
     assert list(zip(shares, names)) == sorted(zip(shares, names), key=lambda pair: (-pair[0], pair[1]))
     assert sum(shares) == pytest.approx(1, abs=0.01) and "place_state_name_São Paulo" in names
 
 
-def test_boosting_stops_when_validation_rows_stop_gaining(spark):
-    examples = geo_examples(read_table(spark, data_set("sf0.1"), "label_sheets"))
-    model = GeoModel.fit(examples, BoostedTrees(rows_to_validate=1000))
-    assert 5 < len(model.trees.treeWeights) < 400
-
-
 @pytest.mark.parametrize("learner", [QUICK, BalancedForest(trees=3)])
 def test_a_single_target_and_an_unseen_state_can_be_scored(spark, sample_dir, learner):
     examples = geo_examples(read_table(spark, sample_dir, "label_sheets"))
