@@ -4,6 +4,7 @@
 """
 
 import io
+import re
 import struct
 import zlib
 from collections import defaultdict
@@ -23,9 +24,15 @@ STACK_PICTURES = 256
 MAX_PIXELS = 100_000_000
 
 _PNG_START = b"\x89PNG\r\n\x1a\n\x00\x00\x00\x0dIHDR"
-_CHANNELS_OF_COLOUR_TYPE = {0: 1, 2: 3, 4: 2, 6: 4}
+_CHANNELS_OF_COLOUR_TYPE = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+_PALETTE = 3
 _SUB, _UP, _AVERAGE, _PAETH = 1, 2, 3, 4
 
+# How whole files begin and end in the formats that only Pillow reads: JPEG, GIF, BMP, WebP and TIFF.
+_OTHER_FORMATS = re.compile(rb"\xff\xd8\xff.*\xff\xd9|GIF8[79]a|BM....\0\0\0\0|RIFF....WEBP|II\*\0|MM\0\*", re.DOTALL)
+
+UNSUPPORTED = "unsupported format, install Pillow"
+
 Shape = tuple[int, int, int]
 
 
@@ -42,6 +49,17 @@ def decode_stacks(contents: Iterable[bytes | None]) -> Iterator[tuple[list[int],
     yield from _stacks(waiting)
 
 
+def failure_of(content: bytes | None) -> str:
+    """Say why a file gave no pixels. A missing decoder or a bound on memory is no sign of a broken file."""
+    if not content:
+        return "empty"
+    width, height, depth, _, _, _, interlaced = _png_header(content) or (0, 0, 8, 0, 0, 0, 0)
+    if width * height > MAX_PIXELS:
+        return "too_large"
+    needs_pillow = depth != 8 or interlaced or _OTHER_FORMATS.match(content)
+    return UNSUPPORTED if needs_pillow and Image is None else "undecodable"
+
+
 def _stacks(waiting: dict[Shape | None, dict[int, bytes]]) -> Iterator[tuple[list[int], np.ndarray | None]]:
     for shape, pictures in waiting.items():
         positions, pixels = list(pictures), _unfilter(b"".join(pictures.values()), shape) if shape else None
@@ -50,26 +68,32 @@ def _stacks(waiting: dict[Shape | None, dict[int, bytes]]) -> Iterator[tuple[lis
             yield positions[stack], pixels[stack] if shape else None
 
 
+def _png_header(content: bytes) -> tuple[int, ...] | None:
+    if content.startswith(_PNG_START) and content[29:33] == zlib.crc32(content[12:29]).to_bytes(4, "big"):
+        return struct.unpack_from(">IIBBBBB", content, 16)
+    return None
+
+
 def _png_lines(content: bytes) -> tuple[Shape, bytes] | None:
     """Inflate a PNG to its filtered scan lines, provided that all of them are there."""
-    if not content.startswith(_PNG_START) or content[29:33] != zlib.crc32(content[12:29]).to_bytes(4, "big"):
-        return None
-    width, height, depth, colour_type, _, _, interlaced = struct.unpack_from(">IIBBBBB", content, 16)
+    width, height, depth, colour_type, _, _, interlaced = _png_header(content) or (0,) * 7
     channels = _CHANNELS_OF_COLOUR_TYPE.get(colour_type)
     if depth != 8 or not channels or interlaced or not 0 < width * height <= MAX_PIXELS:
         return None
-    chunks, offset = [], 33
+    chunks, offset = defaultdict(list), 33
     while offset + 8 <= len(content):
         length, kind = struct.unpack_from(">I4s", content, offset)
-        if kind == b"IDAT":
-            chunks.append(content[offset + 8 : offset + 8 + length])
+        chunks[kind].append(content[offset + 8 : offset + 8 + length])
         offset += length + 12
     line_length, inflater = 1 + width * channels, zlib.decompressobj()
     try:
-        lines = inflater.decompress(b"".join(chunks), height * line_length + 1)
+        lines = inflater.decompress(b"".join(chunks[b"IDAT"]), height * line_length + 1)
     except zlib.error:
         return None
     whole = inflater.eof and len(lines) == height * line_length and max(lines[::line_length]) <= _PAETH
+    if whole and colour_type == _PALETTE:
+        colours = np.frombuffer(b"".join(chunks[b"PLTE"]).ljust(768, b"\0"), np.uint8, 768).reshape(256, 3)
+        return _as_lines(colours[_unfilter(lines, (height, width, 1))[0, :, :, 0]])
     return ((height, width, channels), lines) if whole else None
 
 
@@ -80,6 +104,10 @@ def _pillow_lines(content: bytes | None) -> tuple[Shape, bytes] | None:
         pixels = np.asarray(Image.open(io.BytesIO(content)).convert("RGB"))
     except (OSError, ValueError, SyntaxError, Image.DecompressionBombError):
         return None
+    return _as_lines(pixels)
+
+
+def _as_lines(pixels: np.ndarray) -> tuple[Shape, bytes]:
     return pixels.shape, np.pad(pixels.reshape(len(pixels), -1), ((0, 0), (1, 0))).tobytes()
 
 

@@ -1,20 +1,19 @@
 """Work on picture bytes. Every operator maps Arrow batches where they lie, and none shuffles them.
 
-Input rows have a binary ``content``. Output rows keep the other columns and gain a ``verdict``: ``ok``,
-``empty``, ``undecodable`` or ``too_small``. A bad file gets nulls for results and never stops the job.
+Input rows have a binary ``content``. Output rows keep the other columns and gain a ``verdict``: ``ok``, ``empty``,
+``undecodable``, ``too_small``, ``too_large`` or ``UNSUPPORTED``. A bad file gets nulls and never stops the job.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fieldmark.kernels.decoding import decode_stacks
+from fieldmark.kernels.decoding import decode_stacks, failure_of
 from fieldmark.kernels.jpeg import encode_stack
 from fieldmark.kernels.transforms import INPUT_SIZE, normalized, resized_centre, resized_shape
 from fieldmark.validation import InputError
@@ -47,8 +46,7 @@ def inspect_pictures(
 
     def findings(pixels: np.ndarray | None, rows: pa.RecordBatch) -> list[Sequence]:
         if pixels is None:
-            sizes = pc.binary_length(rows["content"]).to_pylist()
-            return [["undecodable" if size else "empty" for size in sizes]]
+            return [[failure_of(content) for content in rows["content"].to_pylist()]]
         count, height, width, _ = pixels.shape
         verdict = OK if min(height, width) >= min_side else "too_small"
         results = compute(pixels, rows) if compute and verdict == OK else []

@@ -1,8 +1,9 @@
 """The tables that jobs write.
 
 Every write is an ordinary Spark write into a new numbered folder, ``000001-full`` or ``000002-added``, which
-counts once its marker file exists. A table is its last full folder plus the folders added since. So a job that
-stops halfway leaves the previous result intact, and replacing an output deletes nothing.
+counts once its marker file exists. A table is its last full folder plus the folders added since, where one named like
+``000070-since5`` stands in for those from number 5 on. So a job that stops halfway leaves the previous result intact,
+and replacing an output deletes nothing.
 """
 
 import json
@@ -17,17 +18,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from fieldmark import filesystem
-from fieldmark.operators.joins import absent_from, fits_broadcast
+from fieldmark.operators.joins import absent_from, fits_broadcast, narrowed
 from fieldmark.runtime import shared_folder
+from fieldmark.validation import InputError
 
 log = logging.getLogger(__name__)
 
 VERSION = "_version"
 
-# Tables that grow batch by batch are rewritten as one folder once they have more than this many.
+# Tables that grow batch by batch have their recent folders merged once there are more than this many.
 COMPACT_AFTER = 64
 
-_FOLDER_NAME = re.compile(r"(\d+)-(full|added)")
+_FOLDER_NAME = re.compile(r"(\d+)-(?:full|added|since(\d+))")
 _MARKER = "_schema.json"
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -61,13 +63,7 @@ class OutputTable:
 
     def folders(self) -> list[str]:
         """List the folders that make up the table now, oldest first. Any others may be cleaned away."""
-        live = []
-        for _, name in reversed(self._numbered_folders()):
-            if filesystem.exists(self.spark, f"{self.path}/{name}/{_MARKER}"):
-                live.append(f"{self.path}/{name}")
-                if name.endswith("full"):
-                    break
-        return live[::-1]
+        return [folder for _, folder in self._live()]
 
     def exists(self) -> bool:
         """Say whether any write has finished."""
@@ -93,8 +89,14 @@ class OutputTable:
         self._write(rows, "full", side_files or {})
         return self
 
+    def replace_groups(self, rows: DataFrame, groups: DataFrame) -> None:
+        """Replace a CSV table that has a folder per group. Those of ``groups`` without a row get just the header."""
+        unfilled = groups.select(*self.partition_by).distinct().subtract(rows.select(*self.partition_by).distinct())
+        titles = {name: F.lit(name) for name in rows.columns if name not in self.partition_by}
+        self._write(rows, "full", {}, unfilled.withColumns(titles))
+
     def build_once(self, build: Callable[[], DataFrame]) -> DataFrame:
-        """Read the table, building it first unless an earlier run finished it."""
+        """Read the table, building it first unless an earlier run finished it. See ``Outputs.bind_to``."""
         return self.read() if self.exists() else self.replace(build()).read()
 
     def append(self, rows: DataFrame) -> "OutputTable":
@@ -106,6 +108,19 @@ class OutputTable:
         """Add the rows whose unique, non-null ``key`` is not stored yet, so that doing it again adds nothing."""
         return self.append(absent_from(rows, self.read(), key).select(*rows.columns) if self.exists() else rows)
 
+    def compact(self, most: int = COMPACT_AFTER, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Beyond ``most`` folders, rewrite the newest as one, back to the first that is larger than all after it.
+
+        So a row is rewritten only when its folder at least doubles, and a large history is left alone.
+        """
+        live = self._live()
+        if len(live) > most:
+            start = len(live) // 2
+            while start and self.read(live[start - 1][1]).count() <= self.read(*dict(live[start:]).values()).count():
+                start -= 1
+            rows = merge(self.read(*dict(live[start:]).values()))
+            self._write(rows, f"since{live[start][0]}" if start else "full", {})
+
     def read_last_write(self) -> DataFrame:
         """Read only the rows that were written last."""
         return self.read(self._required_folders()[-1])
@@ -114,6 +129,17 @@ class OutputTable:
         """Give the number of the next write. Unfinished writes keep theirs."""
         return max((number for number, _ in self._numbered_folders()), default=0) + 1
 
+    def _live(self) -> list[tuple[int, str]]:
+        """List the live folders, oldest first, each with the number of the first write that it holds."""
+        live = []
+        for number, name in reversed(self._numbered_folders()):
+            folder = f"{self.path}/{name}"
+            if (not live or number < live[0][0]) and filesystem.exists(self.spark, f"{folder}/{_MARKER}"):
+                live.insert(0, (int(_FOLDER_NAME.fullmatch(name)[2] or number), folder))
+                if name.endswith("full"):
+                    break
+        return live
+
     def _required_folders(self) -> list[str]:
         folders = self.folders()
         if not folders:
@@ -124,11 +150,13 @@ class OutputTable:
         matches = map(_FOLDER_NAME.fullmatch, filesystem.child_names(self.spark, self.path))
         return sorted((int(match[1]), match[0]) for match in matches if match)
 
-    def _write(self, rows: DataFrame, kind: str, side_files: dict[str, str]) -> None:
+    def _write(self, rows: DataFrame, kind: str, side_files: dict[str, str], headers: DataFrame | None = None) -> None:
         folder = f"{self.path}/{self.next_version():06d}-{kind}"
         named = rows.withColumns({name: _folder_value(name) for name in self._text_folders(rows.schema)})
         writer = named.write.format(self.file_format).options(**_FORMAT_OPTIONS[self.file_format])
         writer.partitionBy(*self.partition_by).save(folder)
+        if headers is not None:
+            headers.write.partitionBy(*self.partition_by).csv(folder, "append")
         for name, text in {**side_files, _MARKER: rows.schema.json()}.items():
             filesystem.write_text(self.spark, f"{folder}/{name}", text)
         log.info("wrote %s", folder)
@@ -165,10 +193,15 @@ class KeyedTable:
         unchanged = absent_from(self._history.read(folders[0]), changes, self.key)
         return unchanged.select(*self.key, *values).unionByName(self._latest(changes, values))
 
+    def find(self, keys: DataFrame, *columns: str) -> DataFrame:
+        """Read ``columns`` of the latest rows of some distinct, materialized keys; few keys shuffle no history."""
+        versions = narrowed(self._history.read(), keys, self.key).join(keys.select(*self.key), self.key, "left_semi")
+        return self._latest(versions, columns)
+
     def upsert(self, rows: DataFrame) -> None:
-        """Insert or overwrite by key; ``rows`` has each key once. Long histories are folded together."""
-        if len(self._history.folders()) > self.compact_after:
-            self._history.replace(self._stamped(self.read()))
+        """Insert or overwrite by key; ``rows`` has each key once. Many recent writes are folded together."""
+        values = [name for name in rows.columns if name not in self.key]
+        self._history.compact(self.compact_after, lambda recent: self._stamped(self._latest(recent, values)))
         self._history.append(self._stamped(rows))
 
     def _latest(self, versions: DataFrame, values: Sequence[str]) -> DataFrame:
@@ -190,6 +223,20 @@ class Outputs:
         """Locate an entry of the folder."""
         return f"{self.folder}/{name}"
 
+    def bind_to(self, **inputs: DataFrame) -> None:
+        """Note a fingerprint of each input, or fail if the folder holds work that was done on other inputs.
+
+        A job calls this before it reuses anything of an earlier run.
+        """
+        summary = F.concat_ws(" rows, checksum ", F.count("*"), F.sum(F.xxhash64("*").cast("decimal(28, 0)")))
+        prints = {name: rows.agg(summary).first()[0] for name, rows in inputs.items()}
+        path = self.path("inputs.json")
+        if not filesystem.exists(self.spark, path):
+            filesystem.write_text(self.spark, path, json.dumps(prints, indent=2))
+        noted = json.loads(filesystem.read_text(self.spark, path))
+        if changed := sorted({name for name, _ in prints.items() ^ noted.items()}):
+            raise InputError(f"cannot resume in {self.folder}: the {' and '.join(changed)} changed; use a new folder")
+
     def part(self, name: str) -> "Outputs":
         """Give a step of the job a folder of its own."""
         return Outputs(self.spark, self.path(name))

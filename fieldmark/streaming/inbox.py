@@ -1,5 +1,6 @@
 """Streams of arriving Parquet files, and the replay of a stored table as such a stream."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,26 +10,31 @@ from fieldmark.sources.tables import SCHEMAS, read_table, table_path
 
 MAX_FILES_PER_BATCH = 1_000
 
+# By default Spark ignores files that are a week older than the newest, as moved or restored files often are.
+_ANY_AGE = "36500d"
+
 
 def arriving_files(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
-    """Watch ``folder`` for files with the declared schema of ``table``."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    """Watch ``folder`` for files with the declared schema of ``table``, whatever their modification times."""
+    reader = spark.readStream.schema(SCHEMAS[table])
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE).parquet(folder)
 
 
 def replay(data_dir: str, table: str, columns: Sequence[str], outputs: Outputs, batches: int = 3) -> DataFrame:
-    """Stream ``columns`` of a whole stored table, to backfill a job from history.
+    """Stream ``columns`` of a whole stored table, to backfill a job from history and to catch up on later files.
 
-    There are at least ``batches`` batches, so a stop never costs the whole backfill. A table of many files is
-    streamed where it lies; one with too few is first dealt out to enough files to keep all tasks of a batch busy.
+    Each call copies those columns of the files that no earlier call has seen into ``inbox``, exactly once and without
+    a shuffle. The copy is cut so that even a single file makes ``batches`` batches, and a stop never costs it all.
     """
-    spark = outputs.spark
-    stored = read_table(spark, data_dir, table).select(*columns)
-    folder, n_files = table_path(data_dir, table), len(stored.inputFiles())
-    if n_files < batches:
-        inbox = outputs.table("inbox")
-        dealt = inbox.build_once(lambda: stored.repartition(batches * max(1, stored.rdd.getNumPartitions())))
-        folder, n_files = inbox.folders()[-1], len(dealt.inputFiles())
-    files_per_batch = min(max(1, n_files // batches), MAX_FILES_PER_BATCH)
-    return arriving_files(spark, folder, table, files_per_batch).select(*columns)
+    spark, inbox = outputs.spark, outputs.path("inbox")
+    rows_per_file = math.ceil(read_table(spark, data_dir, table).count() / batches)
+    # A stream takes a single file only by a pattern, so the last letter is written as one.
+    path = table_path(data_dir, table)
+    copy = arriving_files(spark, f"{path[:-1]}[{path[-1]}]", table).select(*columns).writeStream
+    copy = copy.options(checkpointLocation=outputs.path("inbox_progress"), maxRecordsPerFile=rows_per_file)
+    copy.trigger(availableNow=True).start(inbox, "parquet").awaitTermination()
+
+    n_files = len(spark.read.schema(SCHEMAS[table]).parquet(inbox).inputFiles())
+    return arriving_files(spark, inbox, table, min(max(1, n_files // batches), MAX_FILES_PER_BATCH)).select(*columns)

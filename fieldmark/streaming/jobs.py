@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from fieldmark.functions.geo import on_globe, typed_coordinates
 from fieldmark.functions.text import trimmed
+from fieldmark.kernels.decoding import UNSUPPORTED
 from fieldmark.kernels.networks import Network
 from fieldmark.operators import activity, confusion, downloads, epochs, sheets, tracking
-from fieldmark.operators.joins import absent_from, lookup, mark_matches
+from fieldmark.operators.joins import absent_from, lookup
 from fieldmark.operators.pictures import OK, inspect_pictures
 from fieldmark.operators.scoring import with_predictions
-from fieldmark.sinks.outputs import COMPACT_AFTER, Outputs
-from fieldmark.streaming.live import LiveTable, keep_current, running_sums, start
+from fieldmark.runtime import materialize
+from fieldmark.sinks.outputs import Outputs
+from fieldmark.streaming.live import LiveTable, keep_current, running_sums, start, start_batches
 
 
 def take_in_lists(lines: DataFrame, ledger: DataFrame, outputs: Outputs, interval: str | None = None) -> LiveTable:
@@ -24,16 +26,16 @@ def take_in_lists(lines: DataFrame, ledger: DataFrame, outputs: Outputs, interva
     The intake ledger itself is the memory of what was seen, so the stream needs no state of its own.
     """
     intake = outputs.table("intake_ledger")
-    known = ledger.select(*downloads.DOWNLOAD).distinct()
+    known = materialize(ledger.select(*downloads.DOWNLOAD).distinct())
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
-        if len(intake.folders()) > COMPACT_AFTER:
-            intake.replace(intake.read())
-        unseen = absent_from(batch.distinct(), known, downloads.DOWNLOAD)
+        intake.compact()
+        # With its size known, a small batch cuts both ledgers down to its own keys while they are read.
+        unseen = absent_from(materialize(batch.distinct()), known, downloads.DOWNLOAD)
         intake.append_new(unseen.withColumn("path_source", downloads.source_path()), downloads.DOWNLOAD)
 
     asked = downloads.listed_photos(lines).select(*downloads.DOWNLOAD)
-    return LiveTable(start(asked.writeStream.foreachBatch(append_unseen), outputs, interval), intake.read)
+    return LiveTable(start_batches(asked, append_unseen, outputs, interval), intake.read)
 
 
 def track_daily_activity(observations: DataFrame, outputs: Outputs, interval: str | None = None) -> LiveTable:
@@ -46,17 +48,23 @@ def track_daily_activity(observations: DataFrame, outputs: Outputs, interval: st
 def track_newcomers(observations: DataFrame, outputs: Outputs, interval: str | None = None) -> LiveTable:
     """Keep each observer's first day in ``first_days`` and the yearly counts of them in ``new_observers``.
 
-    A late upload can take someone out of a year, or empty it. So the few yearly rows are counted afresh from
-    the stored first days instead of being patched.
+    A late upload takes someone out of one year and puts them into another, so a batch adds and subtracts ones. The
+    counts are stored first and know their batch, so a batch that runs again changes nothing.
     """
-    first_days, yearly = outputs.keyed("first_days", ["user_id"]), outputs.table("new_observers")
-
-    def recount(changed: DataFrame, batch_id: int) -> None:
+    first_days, yearly = outputs.keyed("first_days", ["user_id"]), outputs.keyed("new_observers", ["year"])
+
+    def move_observers(changed: DataFrame, batch_id: int) -> None:
+        changed = materialize(changed)
+        moves = activity.newcomers_by_year(changed)
+        if first_days.exists():
+            before = activity.newcomers_by_year(first_days.find(changed, "first_day"))
+            moves = moves.unionByName(before.withColumn("new_observers", -F.col("new_observers")))
+        net = moves.groupBy("year").agg(F.sum("new_observers").alias("new_observers"))
+        yearly.upsert(running_sums(yearly, net, batch_id))
         first_days.upsert(changed)
-        yearly.replace(activity.newcomers_by_year(first_days.read()))
 
-    writer = activity.first_days(observations).writeStream.outputMode("update").foreachBatch(recount)
-    return LiveTable(start(writer, outputs, interval), yearly.read)
+    query = start_batches(activity.first_days(observations), move_observers, outputs, interval)
+    return LiveTable(query, lambda: yearly.read("new_observers").where(F.col("new_observers") > 0))
 
 
 def route_fetches(attempts: DataFrame, outputs: Outputs, interval: str | None = None) -> LiveTable:
@@ -67,7 +75,7 @@ def route_fetches(attempts: DataFrame, outputs: Outputs, interval: str | None =
     """
     content = F.when(downloads.is_usable_reply(), F.col("body")).alias("content")
     checked = inspect_pictures(attempts.select("url", "attempt_no", "attempt_id", content))
-    reply = F.struct("attempt_no", "attempt_id", (F.col("verdict") == OK).alias("is_picture"))
+    reply = F.struct("attempt_no", "attempt_id", F.col("verdict").isin(OK, UNSUPPORTED).alias("is_picture"))
     deciding = checked.groupBy("url").agg(F.min(F.when(F.col("verdict") != "empty", reply)).alias("reply"))
     is_picture = F.col("reply.is_picture")
     outcomes = deciding.select(
@@ -82,19 +90,19 @@ def route_fetches(attempts: DataFrame, outputs: Outputs, interval: str | None =
 def track_match_rates(rows: DataFrame, ledger: DataFrame, outputs: Outputs, interval: str | None = None) -> LiveTable:
     """Keep in ``match_report`` how many rows of each sheet came in, were kept and have a downloaded photo.
 
-    The ledger is joined batch by batch, where hot photo URLs can be found and kept out of the shuffle.
+    The ledger's URLs are stored once and joined batch by batch, where hot ones can be found and spread out.
     """
     report = outputs.keyed("match_report", ["sheet_file"])
-    known = sheets.downloaded_urls(ledger).toDF("image_url")
+    known = materialize(sheets.downloaded_urls(ledger).toDF("image_url").distinct()).withColumn("has_file", F.lit(True))
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = sheets.preparation_counts(mark_matches(batch, known, "has_file"))
+        counts = sheets.preparation_counts(lookup(batch, known, ["image_url"]))
         report.upsert(sheets.with_match_rate(running_sums(report, counts, batch_id)))
 
     cleaned = rows.withColumns(typed_coordinates()).select(
         "sheet_file", on_globe().alias("kept"), trimmed("image_url").alias("image_url")
     )
-    query = start(cleaned.writeStream.foreachBatch(add_batch), outputs, interval)
+    query = start_batches(cleaned, add_batch, outputs, interval)
     return LiveTable(query, lambda: report.read().drop("batch_id"))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fieldmark.runtime import materialize, scratch_scope
 from fieldmark.sinks.outputs import KeyedTable, Outputs
 
 
@@ -32,6 +33,18 @@ def start(writer: DataStreamWriter, outputs: Outputs, interval: str | None) -> S
     return timed.option("checkpointLocation", outputs.path("progress")).start()
 
 
+def start_batches(
+    rows: DataFrame, store: Callable[[DataFrame, int], None], outputs: Outputs, interval: str | None
+) -> StreamingQuery:
+    """Hand each batch's new or changed rows to ``store``. Its scratch tables go when it returns."""
+
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(outputs.spark):
+            store(batch, batch_id)
+
+    return start(rows.writeStream.outputMode("update").foreachBatch(store_batch), outputs, interval)
+
+
 def keep_current(
     aggregate: DataFrame,
     table: KeyedTable,
@@ -50,8 +63,9 @@ def running_sums(table: KeyedTable, counts: DataFrame, batch_id: int) -> DataFra
     rows = counts.withColumn("batch_id", F.lit(batch_id).cast("long"))
     if not table.exists():
         return rows
+    rows = materialize(rows)
     return (
-        rows.unionByName(table.read(*values, "batch_id"))
+        rows.unionByName(table.find(rows, *values, "batch_id"))
         .groupBy(*table.key)
         .agg(
             *[F.sum(name).alias(name) for name in values],

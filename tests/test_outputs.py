@@ -166,3 +166,19 @@ def test_feature_names_match_the_vectors(spark, sample_dir, outputs):
     indices, names = zip(*as_tuples(outputs.table("feature_names").read()))
     assert indices == tuple(range(len(vectors.first().features)))
     assert names[:2] == ("latitude", "longitude") and list(names[9:]) == sorted(names[9:])
+
+
+def test_compaction_leaves_a_large_history_alone(spark, outputs):
+    table = outputs.table("ledger").append(spark.range(1000))
+    for number in range(1000, 1008):
+        table.compact(most=3)
+        table.append(spark.range(number, number + 1))
+    assert len(table.folders()) <= 4 and table.folders()[0].endswith("000001-added")
+    assert as_tuples(table.read()) == [(number,) for number in range(1008)]
+
+
+def test_scratch_tables_go_with_their_scope(spark):
+    with runtime.scratch_scope(spark):
+        (inside,) = runtime.in_parallel(spark, lambda: runtime.materialize(spark.range(3)).inputFiles()[0])
+        assert filesystem.exists(spark, inside)
+    assert not filesystem.exists(spark, inside) and runtime.materialize(spark.range(3)).count() == 3

@@ -1,11 +1,13 @@
 """Streams end where the batch jobs end, whatever the batches, stops and repeated batches on the way."""
 
+import os
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from fieldmark.plans import backfills, exploration_sql
+from fieldmark.plans import backfills, backfills_sql, exploration_sql
 from fieldmark.sources.models import read_network
 from fieldmark.sources.tables import SCHEMAS, read_table
 from fieldmark.streaming import jobs
@@ -112,3 +114,24 @@ def test_a_backfill_takes_several_batches_and_is_not_repeated(spark, sample_dir,
     first = as_tuples(backfills.stream_confusion_counts(spark, sample_dir, str(tmp_path)))
     assert as_tuples(backfills.stream_confusion_counts(spark, sample_dir, str(tmp_path))) == first
     assert sorted(file.name for file in tmp_path.glob("progress/commits/[0-9]*")) == ["0", "1", "2"]
+
+
+@pytest.mark.parametrize(
+    "job, statement",
+    [
+        (backfills.stream_daily_activity, exploration_sql.DAILY_COUNTS),
+        (backfills.stream_first_time_observers, backfills_sql.YEARLY_NEWCOMERS),
+    ],
+    ids=["days", "newcomers"],
+)
+def test_a_growing_table_is_followed_even_by_files_dated_long_ago(spark, sample_dir, tables, outputs, job, statement):
+    rows, data_dir = stored_rows(sample_dir, "observations"), tables()
+    folder = Path(data_dir, "observations.parquet")
+    folder.unlink()
+    folder.mkdir()
+    for days_old in ({0: 0}, {1: 0}, {2: 30, 3: 0}):
+        for part, days in days_old.items():
+            pq.write_table(arrow_table(SCHEMAS["observations"], rows[part::4]), folder / f"{part}.parquet")
+            os.utime(folder / f"{part}.parquet", (time.time() - days * 86_400,) * 2)
+        result = job(spark, data_dir, outputs.folder)
+        assert_same_rows(result, run_sql(statement, data_dir).rename_columns(result.columns))
