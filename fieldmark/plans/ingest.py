@@ -12,7 +12,8 @@ from fieldmark.operators.sheets import REQUIRED_SHEET_COLUMNS
 from fieldmark.runtime import in_parallel
 from fieldmark.sinks.outputs import Outputs
 from fieldmark.sources import deliveries
-from fieldmark.sources.folders import WHOLE_FILE_BYTES, read_text_files, stream_csv_records
+from fieldmark.sources.delimited import Files
+from fieldmark.sources.folders import read_text_files
 from fieldmark.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -42,40 +43,32 @@ def _store_exports(delivery: deliveries.Delivery, outputs: Outputs) -> DataFrame
     return table.read()
 
 
-def load_export_files(pattern: str, outputs: Outputs, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """Type the records of the export files that match a glob pattern, and store them as ``observations``.
-
-    Files beyond ``whole_file_bytes`` are streamed, and must have the platform's columns in their usual order.
-    """
-    files, is_large = read_text_files(outputs.spark, pattern), F.col("size_bytes") > whole_file_bytes
-    delivery = deliveries.read_exports(files.where(~is_large))
-    if large := [file.path for file in files.where(is_large).select("path").collect()]:
-        records = stream_csv_records(outputs.spark, pattern, large, deliveries.export_columns().names)
-        delivery = delivery.union(deliveries.read_streamed_exports(records))
-    return _store_exports(delivery, outputs)
+def load_export_files(pattern: str, outputs: Outputs) -> DataFrame:
+    """Type the records of the export files that match a glob pattern, and store them as ``observations``."""
+    return _store_exports(deliveries.read_exports(read_text_files(outputs.spark, pattern)), outputs)
 
 
-def load_sheets(files: DataFrame, outputs: Outputs, required: Sequence[str] = REQUIRED_SHEET_COLUMNS) -> DataFrame:
+def load_sheets(files: Files, outputs: Outputs, required: Sequence[str] = REQUIRED_SHEET_COLUMNS) -> DataFrame:
     """Read sheet files, setting aside those that lack a required column and records that are too long."""
     return _quarantine(deliveries.read_sheets(files, required), outputs)
 
 
-def load_labelled_urls(files: DataFrame, outputs: Outputs) -> DataFrame:
-    """Read the photo URL and label of each complete record of sheet files, reporting files that have neither."""
+def load_labelled_urls(files: Files, outputs: Outputs) -> DataFrame:
+    """Read the photo URL and label of each record of sheet files, reporting files that have neither."""
     return _quarantine(deliveries.read_labelled_urls(files), outputs)
 
 
-def load_url_lists(files: DataFrame, outputs: Outputs) -> DataFrame:
+def load_url_lists(files: Files, outputs: Outputs) -> DataFrame:
     """Read URL list files, reporting those without a usable record."""
     return _quarantine(deliveries.read_url_lists(files), outputs)
 
 
-def load_ledgers(files: DataFrame, outputs: Outputs) -> DataFrame:
+def load_ledgers(files: Files, outputs: Outputs) -> DataFrame:
     """Read ledger files into a lookup from URL to file name, reporting those without the needed columns."""
     return _quarantine(deliveries.read_ledgers(files), outputs)
 
 
-def merge_exports(observations: DataFrame, files: DataFrame, outputs: Outputs, *columns: str) -> DataFrame:
+def merge_exports(observations: DataFrame, files: Files, outputs: Outputs, *columns: str) -> DataFrame:
     """Upsert export files into ``current_observations`` and read it, or just ``id`` and ``columns`` of it.
 
     The first merge seeds the table from ``observations``. Later ones write only the rows that change.
@@ -87,7 +80,7 @@ def merge_exports(observations: DataFrame, files: DataFrame, outputs: Outputs, *
             current.upsert(versions.initial_versions(observations))
 
     def parse() -> DataFrame:
-        delivery = deliveries.read_exports(files, needed=("id", "updated_at"), null_words=("",))
+        delivery = deliveries.read_exports(files, needed=("id", "updated_at"))
         return _quarantine(delivery, outputs).select(*observations.columns)
 
     _, records = in_parallel(outputs.spark, seed, parse)

@@ -1,18 +1,22 @@
 """Records and cells of delivered CSV files whose separator and header differ from file to file.
 
-Input is a DataFrame of ``path`` and ``content``. Spark's CSV source takes one dialect and one column order per
-read; here both are columns, so any number of differing files is read in a single scan.
+Input is a DataFrame of ``path`` and ``content``, or the lines of ``LooseFiles``. Spark's CSV source takes one dialect
+and one column order per read, and gives a file with quoted line breaks to a single task. Here both are columns, so any
+number of differing files is read in a single scan.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldmark.functions import computed_once
 from fieldmark.functions.text import trimmed
 from fieldmark.functions.vectors import argmax
+from fieldmark.operators.joins import attach
+from fieldmark.runtime import materialize
 
 # The separators that are recognised, in the order that settles ties.
 SEPARATORS = {"comma": ",", "semicolon": ";", "tab": "\t"}
@@ -34,6 +38,22 @@ def _record_pattern(separator: str) -> str:
     return rf"(?!\z)({cell}(?:{separator}{cell})*+)(?:\r?\n|\z)"
 
 
+def _ends_inside_quotes(line: Column, separator: str) -> Column:
+    return line.rlike(rf'^(?:{_cell_pattern(separator)}{separator})*+"{_QUOTED_TEXT}\z')
+
+
+def _running(lines: DataFrame, **aggregates: tuple[Callable[[Column], Column], Column]) -> DataFrame:
+    """Add sums or maxima from the start of the file through each line. No window is longer than a block."""
+    within = Window.partitionBy("path", "block").orderBy("serial").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = [total(total(value)).over(before).alias(name) for name, (total, value) in aggregates.items()]
+    carried = lines.join(lines.groupBy("path", "block").agg(*earlier), ["path", "block"])
+    for name, (total, value) in aggregates.items():
+        own = total(value).over(within)
+        carried = carried.withColumn(name, own + F.zeroifnull(name) if total is F.sum else F.greatest(own, name))
+    return carried
+
+
 def _unquoted(cell: Column) -> Column:
     inside = F.regexp_replace(cell, f'^"({_QUOTED_TEXT})"?', "$1")
     return F.when(cell.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
@@ -45,6 +65,23 @@ def _cells(record: Column, separator: str) -> Column:
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, separator))
 
 
+class LooseFiles(NamedTuple):
+    """The ``path`` of every file, and each ``line`` with its path and ``file_size``, by ``block`` and ``serial``."""
+
+    paths: DataFrame
+    lines: DataFrame
+
+
+Files = DataFrame | LooseFiles
+
+
+class OpenedFiles(NamedTuple):
+    """Each file's ``source_file``, ``separator`` and ``text``. Where that is only the header, ``records`` has all."""
+
+    heads: DataFrame
+    records: DataFrame | None = None
+
+
 @dataclass(frozen=True)
 class Dialect:
     """How one kind of delivered file is laid out."""
@@ -52,51 +89,98 @@ class Dialect:
     separators: tuple[str, ...] = tuple(SEPARATORS)
     exact_names: bool = False
 
-    def open(self, files: DataFrame) -> DataFrame:
-        """Give each file's ``source_file``, ``separator`` and ``text``, which has no byte-order mark."""
+    def open(self, files: Files) -> OpenedFiles:
+        """Find each file's separator, and drop its byte-order mark."""
+        if isinstance(files, LooseFiles):
+            return self._assembled(files)
         content = F.col("content")
         text = F.when(content.startswith("\ufeff"), F.substr(content, F.lit(2))).otherwise(content)
         opened = files.select(F.col("path").alias("source_file"), text.alias("text"))
-        if len(self.separators) == 1:
-            return opened.withColumn("separator", F.lit(self.separators[0]))
-        uses = F.array(*[F.regexp_count("line", F.lit(SEPARATORS[name])) for name in self.separators])
-        return (
-            opened.withColumn("line", F.regexp_extract("text", _EMPTY_LINES + r"([^\n]*)", 1))
-            .withColumn("separator", F.get(F.lit(list(self.separators)), argmax(uses)))
-            .drop("line")
-        )
+        first_lines = opened.withColumn("line", F.regexp_extract("text", _EMPTY_LINES + r"([^\n]*)", 1))
+        return OpenedFiles(first_lines.withColumn("separator", self._commonest_separator("line")).drop("line"))
 
-    def locate(self, opened: DataFrame, names: Sequence[str]) -> DataFrame:
-        """Add the header's ``width`` and the ``places`` where ``names`` first stand in it, -1 for nowhere."""
+    def locate(self, opened: OpenedFiles, names: Sequence[str]) -> DataFrame:
+        """Add to each file the header's ``width`` and the ``places`` where ``names`` first stand, -1 for nowhere."""
         first = self._by_separator(lambda s: F.regexp_extract("text", _EMPTY_LINES + _record_pattern(s), 1))
         cells = self._by_separator(lambda separator: _cells(F.col("first"), separator))
         if not self.exact_names:
             cells = F.transform(cells, lambda name: F.lower(trimmed(name)))
         places = F.transform(F.lit(list(names)), lambda name: F.array_position("header", name) - 1)
         return (
-            opened.withColumn("first", first)
+            opened.heads.withColumn("first", first)
             .withColumn("header", computed_once(cells))
             .withColumns({"width": F.size("header"), "places": places.cast("array<int>")})
             .drop("first", "header")
         )
 
-    def records(self, opened: DataFrame, has_header: bool = True) -> DataFrame:
-        """Replace ``text`` by a row per record with its ``record_no``, from 1, and its ``cells``.
+    def records(self, opened: OpenedFiles, chosen: DataFrame, has_header: bool = True) -> DataFrame:
+        """Replace the ``text`` of ``chosen`` files by a row per record with its ``record_no``, from 1, and ``cells``.
 
         With a header, neither it nor empty lines are records. The records of large files are spread over the
         cluster before they are cut into cells.
         """
-        lines = self._by_separator(lambda s: F.regexp_extract_all("text", F.lit(_record_pattern(s))))
-        kept = [name for name in opened.columns if name != "text"]
-        numbered = F.posexplode(F.array_remove(lines, "") if has_header else lines).alias("index", "record")
+        kept = [name for name in chosen.columns if name != "text"]
+        if opened.records is None:
+            lines = self._by_separator(lambda s: F.regexp_extract_all("text", F.lit(_record_pattern(s))))
+            numbered = F.posexplode(F.array_remove(lines, "") if has_header else lines).alias("index", "record")
+            records = chosen.select(*kept, numbered).repartition("source_file", "index")
+        else:
+            counted = opened.records.withColumn("index", F.col("n_filled" if has_header else "n_records") - 1)
+            counted = counted.where(F.col("record") != "") if has_header else counted
+            records = attach(counted.drop("separator"), chosen.drop("text"), ["source_file"], "inner")
         return (
-            opened.select(*kept, numbered)
-            .withColumn("record_no", F.col("index").cast("long") + (0 if has_header else 1))
+            records.withColumn("record_no", F.col("index").cast("long") + (0 if has_header else 1))
             .where(F.col("record_no") > 0)
-            .repartition("source_file", "record_no")
             .select(*kept, "record_no", self._by_separator(lambda s: _cells(F.col("record"), s)).alias("cells"))
         )
 
+    def _assembled(self, files: LooseFiles) -> OpenedFiles:
+        """Join the lines that belong to one record because a quoted cell holds line breaks.
+
+        A line either ends in the same way whether or not it begins inside quotes, or it keeps or flips that state.
+        So the state after a line follows from the last line of the first kind and the number of flips since.
+        """
+        line, place = F.col("line"), ("block", "serial")
+        is_filled = ~line.isin("", "\r")
+        # A byte-order mark, which the lines have lost, takes three bytes.
+        has_last_break = F.pmod(F.max("file_size") - F.sum(F.octet_length(line) + 1), F.lit(3)) == 0
+        firsts = files.lines.groupBy("path").agg(
+            F.min_by(line, F.when(is_filled, F.struct(*place))).alias("line"), has_last_break.alias("has_last_break")
+        )
+        separators = firsts.withColumn("separator", self._commonest_separator("line")).drop("line")
+        from_outside = self._by_separator(lambda separator: _ends_inside_quotes(line, separator))
+        from_inside = self._by_separator(lambda separator: _ends_inside_quotes(F.concat(F.lit('"'), line), separator))
+        lines = attach(files.lines, separators, ["path"]).withColumns({"opens": from_outside, "stays": from_inside})
+
+        opens, stays = F.col("opens").cast("int"), F.col("stays").cast("int")
+        lines = _running(lines, flips=(F.sum, opens * (1 - stays)))
+        certain = F.when(opens == stays, F.struct(*place, (opens - F.col("flips")).alias("shift")))
+        lines = _running(lines, certain=(F.max, certain))
+        ends = 1 - F.pmod(F.zeroifnull("certain.shift") + F.col("flips"), F.lit(2))
+        lines = materialize(lines.select("path", *place, "separator", "has_last_break", line, ends.alias("ends")))
+
+        # A line that ends a record and is not empty ends one that is not empty.
+        ends, ends_filled = F.col("ends"), F.col("ends") * is_filled.cast("int")
+        lines = _running(lines, ended=(F.sum, ends), ended_filled=(F.sum, ends_filled))
+        part = F.when(ends == 1, F.regexp_replace(line, r"\r\z", "")).otherwise(line).alias("part")
+        numbers = {"n_records": F.col("ended") - ends + 1, "n_filled": F.col("ended_filled") - ends_filled + 1}
+        left_open = F.when(F.bool_and((ends == 0) & F.col("has_last_break")), "")
+        parts = F.sort_array(F.collect_list(F.struct(*place, part)))["part"]
+        record = F.concat_ws("\n", parts, left_open).alias("record")
+        grouped = lines.withColumns(numbers).groupBy(F.col("path").alias("source_file"), "separator", *numbers)
+        records = materialize(grouped.agg(record))
+
+        headers = records.where((F.col("n_filled") == 1) & (F.col("record") != ""))
+        heads = files.paths.toDF("source_file").join(headers, "source_file", "left")
+        heads = heads.select("source_file", F.col("record").alias("text"), "separator")
+        return OpenedFiles(heads.fillna({"text": "", "separator": self.separators[0]}), records)
+
+    def _commonest_separator(self, line: str) -> Column:
+        if len(self.separators) == 1:
+            return F.lit(self.separators[0])
+        uses = F.array(*[F.regexp_count(line, F.lit(SEPARATORS[name])) for name in self.separators])
+        return F.get(F.lit(list(self.separators)), argmax(uses))
+
     def _by_separator(self, build: Callable[[str], Column]) -> Column:
         # One branch per separator keeps every pattern constant, so each is compiled once.
         result = build(SEPARATORS[self.separators[0]])

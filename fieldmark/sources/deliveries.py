@@ -1,7 +1,7 @@
 """Readers for the four kinds of delivered CSV file: exports, label sheets, URL lists and download ledgers.
 
-Each takes a DataFrame of ``path`` and ``content``. A bad file or record is set aside with its reason and never
-stops the job.
+Each takes a DataFrame of ``path`` and ``content``, or loose files. A bad file or record is set aside with its reason
+and never stops the job.
 """
 
 from collections.abc import Sequence
@@ -16,7 +16,7 @@ from fieldmark.functions.text import finite_number, is_filled, trimmed
 from fieldmark.operators.downloads import is_usable_line
 from fieldmark.operators.sheets import REQUIRED_SHEET_COLUMNS, SHEET_COLUMNS
 from fieldmark.runtime import materialize
-from fieldmark.sources.delimited import NULL_WORDS, Dialect, has_column, located_cell, with_nulls
+from fieldmark.sources.delimited import NULL_WORDS, Dialect, Files, OpenedFiles, has_column, located_cell, with_nulls
 from fieldmark.sources.tables import SCHEMAS
 
 _MACHINE_WRITTEN = Dialect(separators=("comma",), exact_names=True)
@@ -26,17 +26,13 @@ _HAND_EDITED = Dialect()
 class Delivery(NamedTuple):
     """The ``rows`` that were read, and what was ``rejected``.
 
-    A rejected record has its ``source_file``, its ``record_no`` where known, the ``reason`` and its ``cells`` as
+    A rejected record has its ``source_file``, its ``record_no``, the ``reason`` and its ``cells`` as
     JSON. A rejected file has neither a number nor cells.
     """
 
     rows: DataFrame
     rejected: DataFrame
 
-    def union(self, other: "Delivery") -> "Delivery":
-        """Stack two deliveries of the same kind."""
-        return Delivery(self.rows.unionByName(other.rows), self.rejected.unionByName(other.rejected))
-
 
 def _rejected_files(files: DataFrame, reason: Column) -> DataFrame:
     no_cells = F.lit(None).cast("string").alias("cells")
@@ -71,7 +67,14 @@ def export_columns() -> StructType:
     return StructType.fromDDL(SCHEMAS["observations"])
 
 
-def _typed_exports(records: DataFrame, needed: Sequence[str], null_words: Sequence[str]) -> Delivery:
+def read_exports(files: Files, needed: Sequence[str] = ("id",)) -> Delivery:
+    """Read exports of the observation platform into the columns of the ``observations`` table.
+
+    Columns are found by name and are null if absent. A cell that does not fit its type becomes null. A record is
+    rejected if it is shorter or longer than its header, or if one of its ``needed`` cells is unreadable.
+    """
+    opened = _MACHINE_WRITTEN.open(files)
+    records = _MACHINE_WRITTEN.records(opened, _MACHINE_WRITTEN.locate(opened, export_columns().names))
     values = {
         field.name: _typed(located_cell(index), field.dataType.simpleString())
         for index, field in enumerate(export_columns())
@@ -79,40 +82,18 @@ def _typed_exports(records: DataFrame, needed: Sequence[str], null_words: Sequen
     reason = F.when(F.size("cells") != F.col("width"), "cell count differs from the header's")
     for name in needed:
         reason = reason.when(values[name].isNull(), f"unreadable {name}")
-    return _set_aside(with_nulls(records, null_words), [value.alias(name) for name, value in values.items()], reason)
-
-
-def read_exports(files: DataFrame, needed: Sequence[str] = ("id",), null_words: Sequence[str] = NULL_WORDS) -> Delivery:
-    """Read exports of the observation platform into the columns of the ``observations`` table.
-
-    A cell that does not fit its type becomes null. A record is rejected if it is shorter or longer than its
-    header, or if one of its ``needed`` cells is unreadable.
-    """
-    located = _MACHINE_WRITTEN.locate(_MACHINE_WRITTEN.open(files), export_columns().names)
-    return _typed_exports(_MACHINE_WRITTEN.records(located), needed, null_words)
-
-
-def read_streamed_exports(records: DataFrame) -> Delivery:
-    """Do as ``read_exports`` does for what ``stream_csv_records`` gives under the header of ``export_columns``."""
-    width = len(export_columns())
-    layout = {
-        "record_no": F.lit(None).cast("long"),
-        "width": F.lit(width),
-        "places": F.sequence(F.lit(0), F.lit(width - 1)),
-        "cells": F.when(F.col("malformed").isNull(), F.col("cells")).otherwise(F.array("malformed")),
-    }
-    return _typed_exports(records.withColumns(layout), ("id",), NULL_WORDS)
+    return _set_aside(with_nulls(records), [value.alias(name) for name, value in values.items()], reason)
 
 
-def _sheet_layouts(files: DataFrame, required: Sequence[str]) -> DataFrame:
+def _sheet_layouts(opened: OpenedFiles, required: Sequence[str]) -> DataFrame:
     absent = [F.when(~has_column(SHEET_COLUMNS.index(name)), name) for name in required]
-    located = _HAND_EDITED.locate(_HAND_EDITED.open(files), SHEET_COLUMNS)
+    located = _HAND_EDITED.locate(opened, SHEET_COLUMNS)
     return located.withColumn("missing_columns", F.concat_ws(",", *absent))
 
 
-def sheet_headers(files: DataFrame, required: Sequence[str] = REQUIRED_SHEET_COLUMNS) -> DataFrame:
+def sheet_headers(files: Files, required: Sequence[str] = REQUIRED_SHEET_COLUMNS) -> DataFrame:
     """Give each sheet's separator, the required columns it lacks, and whether it has the county."""
-    return _sheet_layouts(files, required).select(
+    return _sheet_layouts(_HAND_EDITED.open(files), required).select(
         F.col("source_file").alias("path"),
         "separator",
         "missing_columns",
@@ -121,15 +102,16 @@ def sheet_headers(files: DataFrame, required: Sequence[str] = REQUIRED_SHEET_COL
     )
 
 
-def read_sheets(files: DataFrame, required: Sequence[str] = REQUIRED_SHEET_COLUMNS) -> Delivery:
+def read_sheets(files: Files, required: Sequence[str] = REQUIRED_SHEET_COLUMNS) -> Delivery:
     """Read label sheets as untrimmed text, whatever the order and case of their columns.
 
     Files that lack a ``required`` column and records longer than their header are rejected.
     """
-    layouts = _sheet_layouts(files, required)
+    opened = _HAND_EDITED.open(files)
+    layouts = _sheet_layouts(opened, required)
     complete = F.col("missing_columns") == ""
     rows, overlong = _set_aside(
-        with_nulls(_HAND_EDITED.records(layouts.where(complete))),
+        with_nulls(_HAND_EDITED.records(opened, layouts.where(complete))),
         [located_cell(index).alias(name) for index, name in enumerate(SHEET_COLUMNS)],
         F.when(F.size("cells") > F.col("width"), "more cells than the header"),
     )
@@ -138,47 +120,49 @@ def read_sheets(files: DataFrame, required: Sequence[str] = REQUIRED_SHEET_COLUM
     return Delivery(rows, overlong.unionByName(incomplete))
 
 
-def read_labelled_urls(files: DataFrame) -> Delivery:
-    """Reduce the records without any null cell to ``url`` and ``classe``, whatever other columns a sheet has.
+def read_labelled_urls(files: Files) -> Delivery:
+    """Reduce records to ``url`` and ``classe``, whatever other columns a sheet has; ``url`` is null if any cell is.
 
     They come from ``image_url`` and ``tipo``, or from a file's own ``url`` and ``classe``. Other files are reported.
     """
-    layouts = _HAND_EDITED.locate(_HAND_EDITED.open(files), ("image_url", "tipo", "url", "classe"))
+    opened = _HAND_EDITED.open(files)
+    layouts = _HAND_EDITED.locate(opened, ("image_url", "tipo", "url", "classe"))
     is_sheet, is_list = has_column(0) & has_column(1), has_column(2) & has_column(3)
     complete = (F.size("cells") == F.col("width")) & ~F.arrays_overlap("cells", F.lit(list(NULL_WORDS)))
-    url = F.when(is_sheet, located_cell(0)).otherwise(located_cell(2)).alias("url")
+    url = F.when(complete & is_sheet, located_cell(0)).when(complete, located_cell(2)).alias("url")
     label = F.when(is_sheet, located_cell(1)).otherwise(located_cell(3)).alias("classe")
-    records = _HAND_EDITED.records(layouts.where(is_sheet | is_list))
+    records = _HAND_EDITED.records(opened, layouts.where(is_sheet | is_list))
     return Delivery(
-        records.where(complete).select("source_file", "record_no", url, label),
+        records.select("source_file", "record_no", url, label),
         _rejected_files(layouts.where(~is_sheet & ~is_list), F.lit("no photo URL column or no label column")),
     )
 
 
-def read_url_lists(files: DataFrame) -> Delivery:
+def read_url_lists(files: Files) -> Delivery:
     """Read two-column lists of photo URL and label. Files without a usable record are reported."""
     opened = _MACHINE_WRITTEN.open(files)
     url, label = trimmed(F.get("cells", 0)).alias("url"), trimmed(F.get("cells", 1)).alias("label")
-    records = _MACHINE_WRITTEN.records(opened, has_header=False)
+    records = _MACHINE_WRITTEN.records(opened, opened.heads, has_header=False)
     lines = materialize(records.select("source_file", "record_no", url, label))
     rows = lines.where(is_usable_line("record_no"))
-    unused = opened.join(rows.select("source_file").distinct(), "source_file", "left_anti")
+    unused = opened.heads.join(rows.select("source_file").distinct(), "source_file", "left_anti")
     return Delivery(rows, _rejected_files(unused, F.lit("no usable record")))
 
 
-def read_ledgers(files: DataFrame) -> Delivery:
+def read_ledgers(files: Files) -> Delivery:
     """Read download ledgers into each URL's latest ``basename`` and the ``source_file`` that says so.
 
     Files that lack ``url``, or both ``path_source`` and ``path_consolidated``, are reported.
     """
-    layouts = _HAND_EDITED.locate(_HAND_EDITED.open(files), ("url", "path_source", "path_consolidated"))
+    opened = _HAND_EDITED.open(files)
+    layouts = _HAND_EDITED.locate(opened, ("url", "path_source", "path_consolidated"))
     has_url, has_source, has_consolidated = map(has_column, range(3))
     usable = has_url & (has_source | has_consolidated)
     stored_at = F.when(has_source, located_cell(1)).otherwise(located_cell(2))
     entry = F.struct(located_cell(0).alias("url"), base_name(stored_at).alias("basename"))
     complete_entry = F.when(is_filled(located_cell(0)) & is_filled(stored_at), F.array(entry))
     latest = (
-        _HAND_EDITED.records(layouts.where(usable))
+        _HAND_EDITED.records(opened, layouts.where(usable))
         .select("source_file", "record_no", F.inline(complete_entry))
         .groupBy("url")
         .agg(F.max(F.struct("source_file", "record_no", "basename")).alias("last"))

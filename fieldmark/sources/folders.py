@@ -1,84 +1,73 @@
-"""Loose files in real folders, read into the shapes of the ``csv_files`` and ``image_files`` tables."""
+"""Loose files in real folders: CSV files line by line, and pictures in the shape of the ``image_files`` table."""
 
 import re
-from collections.abc import Sequence
-from urllib.parse import unquote, urlsplit
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmark import filesystem
 from fieldmark.functions import ColumnOrName
 from fieldmark.functions.paths import DATA_ROOT, path_under
+from fieldmark.runtime import materialize
+from fieldmark.sources.delimited import LooseFiles
 from fieldmark.validation import InputError
 
-# Text files are read whole up to this size. Spark's limit for one value is 2 GB, and parsing needs room beside it.
-WHOLE_FILE_BYTES = 256 << 20
 
-_MALFORMED = "_malformed"
+def _without_host(uri: ColumnOrName) -> Column:
+    return F.regexp_replace(uri, r"^[\w+.-]+:(//[^/]*)?", "")
 
 
-def _without_host(uri: Column) -> Column:
-    return F.regexp_replace(uri, r"^[\w+.-]+:(//[^/]*)?", "")
+def _decoded_path(uri: ColumnOrName) -> Column:
+    return _without_host(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))))
 
 
-def _read_files(spark: SparkSession, location: str) -> DataFrame:
+def _scan(spark: SparkSession, location: str, file_format: str, **options: str) -> DataFrame:
     """Read every file at or below ``location``; as always in Spark, names starting with . or _ are hidden."""
     if not filesystem.matches_anything(spark, location):
         raise InputError(f"no file matches {location}")
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
-    files = found.select(
-        _without_host(F.col("path")).alias("path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.col("length").alias("size_bytes"),
-        "content",
-    )
-    # Scans pass over empty files, which are just what the checks look for. Spark's file index still has them.
-    paths = pa.array([unquote(urlsplit(uri).path) for uri in found.inputFiles()], pa.string())
-    empty = spark.createDataFrame(pa.table({"path": paths})).join(files, "path", "left_anti")
-    empty = empty.withColumns({"size_bytes": F.lit(0), "content": F.lit(b"")})
-    return files.unionByName(empty, allowMissingColumns=True)
-
+    return spark.read.load(location, file_format, recursiveFileLookup=True, **options)
 
-def _below(spark: SparkSession, folder: str, path: ColumnOrName = "path") -> Column:
-    return F.substr(path, F.lit(len(filesystem.absolute_path(spark, folder).rstrip("/")) + 2))
 
+def _listed_paths(scan: DataFrame) -> DataFrame:
+    """Hand the scan's own index of files to tasks, inside the JVM. Only it has the empty files, which scans skip."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toList()
+    listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).select(_decoded_path("value").alias("path"))
 
-def _fixed_folder(pattern: str) -> str:
-    return re.match(r"(?:[^*?\[{]*/)?", pattern)[0] or "./"
 
+def _below(spark: SparkSession, folder: str) -> Column:
+    return F.substr("path", F.lit(len(filesystem.absolute_path(spark, folder).rstrip("/")) + 2))
 
-def read_text_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """Read the UTF-8 files that match a glob pattern; paths start after the pattern's last fixed folder."""
-    files = _read_files(spark, pattern).withColumn("content", F.col("content").cast("string"))
-    return files.withColumn("path", _below(spark, _fixed_folder(pattern)))
 
+def read_text_files(spark: SparkSession, pattern: str) -> LooseFiles:
+    """Read the UTF-8 files that match a glob pattern; paths start after the pattern's last fixed folder.
 
-def stream_csv_records(spark: SparkSession, pattern: str, paths: Sequence[str], header: Sequence[str]) -> DataFrame:
-    """Read some of the ``paths`` that ``read_text_files`` finds record by record, so that any size will do.
-
-    The files must be comma-separated and have exactly this ``header``. Rows have ``source_file``, the ``cells``
-    under the header, and as ``malformed`` the text of a record that has more or fewer cells.
+    Files may have any size: they are split among tasks, none of which holds more than a record at a time.
     """
-    literal_paths = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths]
-    records = spark.read.csv(
-        [_fixed_folder(pattern) + path for path in literal_paths],
-        ", ".join(f"{name} string" for name in (*header, _MALFORMED)),
-        header=True,
-        enforceSchema=False,
-        multiLine=True,
-        escape='"',
-        columnNameOfCorruptRecord=_MALFORMED,
-    )
-    path = _without_host(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))))
-    return records.select(
-        _below(spark, _fixed_folder(pattern), path).alias("source_file"),
-        F.array(*header).alias("cells"),
-        F.col(_MALFORMED).alias("malformed"),
+    scan = _scan(spark, pattern, "text", lineSep="\n")
+    lines = scan.select(
+        _decoded_path("_metadata.file_path").alias("path"),
+        "_metadata.file_size",
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("line"),
     )
+    relative = _below(spark, re.match(r"(?:[^*?\[{]*/)?", pattern)[0] or "./")
+    paths = _listed_paths(scan).withColumn("path", relative)
+    return LooseFiles(paths, materialize(lines.withColumn("path", relative)))
 
 
 def read_picture_tree(spark: SparkSession, folder: str) -> DataFrame:
     """List a folder tree recursively, as paths below ``data``. Bytes are read only if they are used."""
-    return _read_files(spark, folder).withColumn("path", path_under(DATA_ROOT, _below(spark, folder)))
+    scan = _scan(spark, folder, "binaryFile")
+    files = scan.select(
+        _without_host("path").alias("path"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        F.col("length").alias("size_bytes"),
+        "content",
+    )
+    empty = _listed_paths(scan).join(files, "path", "left_anti")
+    empty = empty.withColumns({"size_bytes": F.lit(0), "content": F.lit(b"")})
+    tree = files.unionByName(empty, allowMissingColumns=True)
+    return tree.withColumn("path", path_under(DATA_ROOT, _below(spark, folder)))

@@ -61,13 +61,13 @@ def typed(text, kind):
         return None
 
 
-def export_records(data_dir, null_words):
+def export_records(data_dir):
     kinds = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(SCHEMAS["observations"])}
     kinds["observed_on"] = "date"
     for path, text in delivered(data_dir, "exports"):
         header, *records = [record for record in records_of(text) if record] or [[]]
         for record in records:
-            values = [None if value in null_words else value for value in record]
+            values = [None if value in NULL_WORDS else value for value in record]
             row = {name: typed(cell(header, values, name), kind) for name, kind in kinds.items()}
             if len(record) == len(header) and row["id"] is not None:
                 yield {"source_file": path, **row}
@@ -78,7 +78,7 @@ def files(**contents):
 
 
 def test_exports_are_typed(spark, data_dir):
-    assert_same_rows(ingest.load_observation_exports(spark, data_dir), list(export_records(data_dir, NULL_WORDS)))
+    assert_same_rows(ingest.load_observation_exports(spark, data_dir), list(export_records(data_dir)))
 
 
 def test_latest_version_of_each_observation_wins(spark, data_dir):
@@ -87,7 +87,7 @@ def test_latest_version_of_each_observation_wins(spark, data_dir):
 
     stored = [{**row, "action": "kept"} for row in stored_rows(data_dir, "observations")]
     known = {row["id"] for row in stored}
-    new = [row for row in export_records(data_dir, {""}) if row["updated_at"]]
+    new = [row for row in export_records(data_dir) if row["updated_at"]]
     candidates = stored + [{**row, "action": "updated" if row["id"] in known else "inserted"} for row in new]
     ties = ("latitude", "longitude", "scientific_name")
     candidates.sort(key=lambda row: (row["updated_at"], row["action"] == "kept", [rank(row[n]) for n in ties]))
