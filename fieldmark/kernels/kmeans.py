@@ -1,4 +1,4 @@
-"""Weighted k-means on a summary of bounded size."""
+"""Starting centres for k-means, from a weighted summary of bounded size."""
 
 import numpy as np
 
@@ -6,13 +6,10 @@ _MAX_STEPS = 300
 _CANDIDATES_PER_CENTRE = 4
 
 
-def best_centres(points: np.ndarray, weights: np.ndarray, k: int, starts: int, seed: int) -> np.ndarray:
-    """Return the centres of the cheapest of ``starts`` k-means++ runs. Few points are their own centres."""
-    if len(points) <= k:
-        return points
+def starting_centres(points: np.ndarray, weights: np.ndarray, k: int, starts: int, seed: int) -> list[np.ndarray]:
+    """Return the centres of each of ``starts`` k-means++ runs on the summary; fewer points give fewer centres."""
     random = np.random.default_rng(seed)
-    runs = [_settle(points, weights, _spread(points, weights, k, random)) for _ in range(starts)]
-    return min(runs, key=lambda centres: weights @ _distances(centres, points).min(axis=0))
+    return [_settle(points, weights, _spread(points, weights, k, random)) for _ in range(starts)]
 
 
 def _distances(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
@@ -32,6 +29,8 @@ def _spread(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.G
 
 
 def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    if len(points) <= len(centres):
+        return centres
     members = None
     for _ in range(_MAX_STEPS):
         previous, members = members, _distances(centres, points).argmin(axis=0)

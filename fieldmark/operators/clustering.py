@@ -1,12 +1,12 @@
 """Geographic k-means for every group of points, however many groups there are and however large one is.
 
-Restarts multiply the passes that k-means makes over the data, and MLlib fits one model at a time. So each group
-is first condensed to a few thousand weighted grid cells. All starts compete on that summary, and only the
-winner is refined by distributed Lloyd steps over every point.
+Restarts multiply the passes that k-means makes over the data, and MLlib fits one model at a time. Here all starts of
+all groups share each distributed Lloyd step over the distinct points, and the start with the lowest true cost wins. To
+need few steps, each start is seeded on a summary of its group in a few thousand weighted grid cells.
 """
 
-import logging
 from collections.abc import Sequence
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -16,12 +16,10 @@ from pyspark.sql.types import StructType
 from fieldmark.functions.chance import DEFAULT_SEED
 from fieldmark.functions.geo import AXES, squared_distances
 from fieldmark.functions.vectors import argmin
-from fieldmark.kernels.kmeans import best_centres
+from fieldmark.kernels.kmeans import starting_centres
 from fieldmark.operators.joins import attach
 from fieldmark.runtime import materialize
 
-log = logging.getLogger(__name__)
-
 CENTRE = ("centre_latitude", "centre_longitude")
 
 # A summary has about this many cells at most. The coarsest grid, of 4 degrees, always stays below it.
@@ -30,7 +28,8 @@ _CELLS_PER_DEGREE = [4.0**level for level in range(8, -2, -1)]
 
 # Centres are final once none is further than this many degrees from the mean of its points.
 TOLERANCE = 0.01
-MAX_STEPS = 100
+
+_START = "start int, latitudes array<double>, longitudes array<double>"
 
 
 def with_nearest_centre(points: DataFrame, centres: Sequence[tuple[float, float]]) -> DataFrame:
@@ -47,8 +46,10 @@ def with_clusters(points: DataFrame, group: str, k: int, starts: int = 10, seed:
         figures = dict.fromkeys(("squared_distance", *CENTRE), F.lit(None).cast("double"))
         return points.withColumns({"geo_cluster": F.lit(None).cast("int"), **figures})
     distances = squared_distances([(F.get("latitudes", index), F.get("longitudes", index)) for index in range(k)])
-    places = points.select(group, *AXES)
-    centres = _refined(_best_starts(_summaries(places, group), group, k, starts, seed), places, group, distances)
+    places = materialize(points.groupBy(group, *AXES).agg(F.count("*").alias("weight")))
+    settled = _settled(_seeded_starts(_summaries(places, group), group, k, starts, seed), places, group, distances)
+    cheapest = F.min_by(F.struct("latitudes", "longitudes"), F.struct(F.col("cost").cast("float"), "start"))
+    centres = settled.groupBy(group).agg(cheapest.alias("best")).select(group, "best.*")
     assigned = _assigned(attach(points, centres, [group]), distances)
     return assigned.select(*points.columns, "geo_cluster", "squared_distance", *CENTRE)
 
@@ -65,7 +66,7 @@ def _assigned(points: DataFrame, distances: Column) -> DataFrame:
 
 
 def _summaries(points: DataFrame, group: str) -> DataFrame:
-    """Condense each group on the finest grid that leaves few enough cells; a group of few places stays ``exact``."""
+    """Condense each group's weighted points on the finest grid, if any is needed, that leaves few enough cells."""
 
     def few_enough(*cell: Column | str) -> Column:
         return F.approx_count_distinct(F.xxhash64(*cell), 0.1) <= SUMMARY_CELLS
@@ -79,45 +80,49 @@ def _summaries(points: DataFrame, group: str) -> DataFrame:
     cell = [F.coalesce(F.floor(F.col(axis) * F.col("scale")), F.col(axis)).alias(f"cell_{axis}") for axis in AXES]
     middle = [F.when(exact, F.min(axis)).otherwise(F.avg(axis)).alias(axis) for axis in AXES]
     cells = attach(points, grids, [group]).groupBy(group, "scale", *cell)
-    return cells.agg(*middle, F.count("*").alias("weight")).select(group, *AXES, "weight", exact.alias("exact"))
+    return cells.agg(*middle, F.sum("weight").alias("weight")).select(group, *AXES, "weight")
 
 
-def _best_starts(cells: DataFrame, group: str, k: int, starts: int, seed: int) -> DataFrame:
-    """Give each group of at least ``k`` points up to ``k`` centres; those of an exact summary are ``settled``."""
-    found = StructType.fromDDL("latitudes array<double>, longitudes array<double>, settled boolean")
-    schema = StructType([cells.schema[group], *found])
+def _seeded_starts(cells: DataFrame, group: str, k: int, starts: int, seed: int) -> DataFrame:
+    """Give each ``start`` of each group of at least ``k`` points up to ``k`` centres."""
+    schema = StructType([cells.schema[group], *StructType.fromDDL(_START)])
 
     def fit(summary: pd.DataFrame) -> pd.DataFrame:
         if summary["weight"].sum() < k:
             return pd.DataFrame(columns=schema.names)
         summary = summary.sort_values(list(AXES))
-        centres = best_centres(summary[list(AXES)].to_numpy(), summary["weight"].to_numpy(), k, starts, seed)
-        return pd.DataFrame([[summary[group].iloc[0], *centres.T, summary["exact"].iloc[0]]], columns=schema.names)
+        seeded = starting_centres(summary[list(AXES)].to_numpy(), summary["weight"].to_numpy(), k, starts, seed)
+        rows = [[summary[group].iloc[0], start, *centres.T] for start, centres in enumerate(seeded)]
+        return pd.DataFrame(rows, columns=schema.names)
 
     # Summaries are small in bytes but not in work, so adaptive execution must not pack them into one task.
     tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return cells.repartition(tasks, group).groupBy(group).applyInPandas(fit, schema)
 
 
-def _refined(centres: DataFrame, points: DataFrame, group: str, distances: Column) -> DataFrame:
-    """Take Lloyd steps until all centres are settled. Each step is stored, so the lineage stays short."""
-    for _ in range(MAX_STEPS):
-        centres = materialize(centres)
-        moving = centres.where(~F.col("settled"))
-        if moving.isEmpty():
-            return centres
-        moved = _lloyd_step(_assigned(attach(points, moving, [group], "inner"), distances), group)
-        centres = centres.where("settled").unionByName(moved)
-    log.warning("some centres still moved after %d steps", MAX_STEPS)
-    return materialize(centres)
+def _settled(moving: DataFrame, places: DataFrame, group: str, distances: Column) -> DataFrame:
+    """Take Lloyd steps until every start is settled, as it must be in the end, since each step lowers its cost."""
+    finished = []
+    while not finished or not moving.isEmpty():
+        starts = moving.groupBy(group).agg(F.collect_list(F.struct("start", "latitudes", "longitudes")).alias("starts"))
+        tried = attach(places, starts, [group], "inner").select(*places.columns, F.inline("starts"))
+        moved = materialize(_lloyd_step(_assigned(tried, distances), group))
+        finished.append(moved.where("settled"))
+        moving = moved.where(~F.col("settled"))
+    return reduce(DataFrame.union, finished)
 
 
 def _lloyd_step(assigned: DataFrame, group: str) -> DataFrame:
-    """Move centres to the means of their points, or mark them ``settled`` if they all but stand there."""
-    means = assigned.groupBy(group, "geo_cluster", *CENTRE).agg(*[F.avg(axis).alias(axis) for axis in AXES])
+    """Move centres to the means of their points; if they all but stand there, they are ``settled`` at ``cost``."""
+    weight = F.col("weight")
+    means = assigned.groupBy(group, "start", "geo_cluster", *CENTRE).agg(
+        *[(F.sum(weight * F.col(axis)) / F.sum(weight)).alias(axis) for axis in AXES],
+        F.sum(weight * F.col("squared_distance")).alias("cost"),
+    )
     shift = F.hypot(*[F.col(mean) - F.col(centre) for mean, centre in zip(AXES, CENTRE)])
-    steps = means.groupBy(group).agg(
+    steps = means.groupBy(group, "start").agg(
         (F.max(shift) <= TOLERANCE).alias("settled"),
+        F.sum("cost").alias("cost"),
         F.sort_array(F.collect_list(F.struct("geo_cluster", *CENTRE, *AXES))).alias("clusters"),
     )
     clusters = F.col("clusters")
@@ -125,4 +130,4 @@ def _lloyd_step(assigned: DataFrame, group: str) -> DataFrame:
         F.when(F.col("settled"), clusters[centre]).otherwise(clusters[mean]).alias(f"{mean}s")
         for mean, centre in zip(AXES, CENTRE)
     ]
-    return steps.select(group, *coordinates, "settled")
+    return steps.select(group, "start", *coordinates, "settled", "cost")

@@ -100,3 +100,11 @@ def test_large_tight_and_tiny_groups_side_by_side(like_a_cluster, frame):
     assert len(found["too_few"]) == 7 and found["too_few"].geo_cluster.isna().all()
     assert_well_clustered(found["wide"])
     assert_well_clustered(found["tight_with_outliers"])
+
+
+def test_the_start_with_the_lowest_cost_on_all_points_wins(frame, monkeypatch):
+    # Both starts are stable on the corners of a wide rectangle, but only the second cuts it across its long side.
+    starts = [np.array([[0.0, 5], [1, 5]]), np.array([[0.4, 1], [0.6, 9]])]
+    monkeypatch.setattr(clustering, "starting_centres", lambda *_: starts)
+    corners = frame("name string, latitude double, longitude double", [("a", y, x) for y in (0, 1) for x in (0, 10)])
+    assert set(as_tuples(clustering.with_clusters(corners, "name", 2), *CENTRE)) == {(0.5, 0), (0.5, 10)}
