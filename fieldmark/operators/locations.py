@@ -9,6 +9,7 @@ from fieldmark.functions.text import is_filled, trimmed
 from fieldmark.operators.joins import attach, lookup
 from fieldmark.operators.samples import ALL_SPLITS, TRAINING_SPLITS, class_files
 from fieldmark.operators.sheets import SHEET_ROW
+from fieldmark.runtime import materialize
 
 
 def with_export_coordinates(sheets: DataFrame, observations: DataFrame) -> DataFrame:
@@ -47,7 +48,8 @@ def funnel(sheets: DataFrame, observations: DataFrame, files: DataFrame) -> Data
         .agg(F.bool_or(F.col("split").isin(*TRAINING_SPLITS)).alias("in_split"))
     )
     name = F.when(is_filled("image_url"), photo_name(trimmed("image_url"))).alias("name")
-    rows = lookup(lookup(sheets.select("sheet_file", "url", name), stored, ["name"]), exported, ["url"])
+    keys = materialize(sheets.select("sheet_file", "url", name))
+    rows = lookup(materialize(lookup(keys, stored, ["name"])), exported, ["url"])
     located = F.col("located")
     return rows.groupBy("sheet_file").agg(
         F.count("*").alias("n_rows"),

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldmark.functions.dates import calendar_parts, lenient_date, season_waves
@@ -13,8 +13,9 @@ from fieldmark.functions.paths import base_name, photo_name
 from fieldmark.functions.ratios import ratio_or_zero
 from fieldmark.functions.text import is_filled, trimmed
 from fieldmark.operators.clustering import with_clusters
-from fieldmark.operators.joins import lookup, mark_matches
+from fieldmark.operators.joins import lookup
 from fieldmark.operators.totals import with_overall_row
+from fieldmark.runtime import materialize
 from fieldmark.validation import require_columns
 
 SHEET_ROW = ("sheet_file", "line_no")
@@ -124,16 +125,18 @@ def with_match_rate(counts: DataFrame) -> DataFrame:
 
 def match_rates_by_key(sheets: DataFrame, ledger: DataFrame) -> DataFrame:
     """Compare, per sheet and overall, how many kept rows find a file by ``url`` and by ``image_url``."""
-    keys = ("url", "image_url")
+    keys, kept = ("url", "image_url"), F.col("kept")
     rows = sheets.withColumns(typed_coordinates()).withColumn("kept", on_globe())
-    rows = rows.select("sheet_file", "kept", *[trimmed(key).alias(key) for key in keys])
-    for key in keys:
-        rows = mark_matches(rows, downloaded_urls(ledger).toDF(key), f"known_{key}")
-    counts = rows.groupBy("sheet_file").agg(
-        F.count("*").alias("rows_in"),
-        F.count_if("kept").alias("rows_kept"),
-        *[F.count_if(F.col("kept") & F.col(f"known_{key}")).alias(f"matched_by_{key}") for key in keys],
-    )
+    asked = F.posexplode(F.array(*[F.when(kept, trimmed(key)) for key in keys])).alias("key_no", "url")
+    uses = materialize(rows.select("sheet_file", kept, asked).groupBy("sheet_file", kept, "key_no", "url").count())
+    found = lookup(uses, downloaded_urls(ledger).distinct().withColumn("known", F.lit(True)), ["url"])
+
+    def n_rows(key_no: int, condition: Column = F.lit(True)) -> Column:
+        return F.sum(F.when((F.col("key_no") == key_no) & condition, F.col("count")).otherwise(0))
+
+    matched = [n_rows(key_no, F.col("known")).alias(f"matched_by_{key}") for key_no, key in enumerate(keys)]
+    totals = n_rows(0).alias("rows_in"), n_rows(0, kept).alias("rows_kept"), *matched
+    counts = materialize(found.groupBy("sheet_file").agg(*totals))
     rates = {f"{key}_rate": ratio_or_zero(f"matched_by_{key}", "rows_kept") for key in keys}
     return with_overall_row(counts, "sheet_file").withColumns(rates)
 
@@ -154,6 +157,14 @@ def first_row_per_photo(sheets: DataFrame, columns: Sequence[str]) -> DataFrame:
     return photos.agg(first).select("name", "first.*")
 
 
+def first_sightings(sheets: DataFrame) -> DataFrame:
+    """Give each photo's ``url`` the coordinates and the date ``observed_on`` of its first row that lies on the globe."""
+    located = sheets.withColumns(typed_coordinates()).where(on_globe() & F.col("image_url").isNotNull())
+    first = F.min_by(F.struct(*AXES, "observed_on"), F.struct(*SHEET_ROW)).alias("first")
+    photos = located.groupBy(trimmed("image_url").alias("url")).agg(first).select("url", "first.*")
+    return photos.withColumn("observed_on", lenient_date("observed_on"))
+
+
 def hybrid_shares(sheets: DataFrame) -> DataFrame:
     """Give the share of hybrids among located, dated rows by state and year."""
     located = sheets.withColumns(typed_coordinates()).where(on_globe() & is_filled("place_state_name"))

@@ -39,15 +39,15 @@ def _file_names(spark: SparkSession, data_dir: str) -> DataFrame:
         return no_file_names(spark, str(problem))
 
 
-def _export_per_sheet(outputs: Outputs, name: str, rows: DataFrame) -> None:
-    outputs.export(name, rows, per=["sheet_file"], order=["line_no"])
+def _export_per_sheet(outputs: Outputs, name: str, rows: DataFrame, all_rows: DataFrame) -> None:
+    outputs.csv(name, ["sheet_file"]).replace_groups(rows.orderBy(*SHEET_ROW), all_rows)
 
 
 def _publish_prepared(prepared: DataFrame, cleaned: DataFrame, outputs: Outputs) -> DataFrame:
     report = sheets.with_match_rate(with_overall_row(sheets.preparation_counts(cleaned), "sheet_file"))
     in_parallel(
         outputs.spark,
-        lambda: _export_per_sheet(outputs, "prepared", prepared),
+        lambda: _export_per_sheet(outputs, "prepared", prepared, cleaned),
         lambda: outputs.export("report", report),
     )
     return prepared
@@ -64,7 +64,7 @@ def repair_locations(rows: DataFrame, observations: DataFrame, outputs: Outputs)
     repaired = materialize(locations.with_export_coordinates(rows, observations))
     in_parallel(
         outputs.spark,
-        lambda: _export_per_sheet(outputs, "location_fixed", repaired.drop("matched")),
+        lambda: outputs.export("location_fixed", repaired.drop("matched"), per=["sheet_file"], order=["line_no"]),
         lambda: outputs.export("coverage", with_overall_row(locations.coverage(repaired), "sheet_file")),
         lambda: outputs.export("uncovered", locations.uncovered(repaired)),
     )
@@ -74,7 +74,7 @@ def repair_locations(rows: DataFrame, observations: DataFrame, outputs: Outputs)
 def write_url_lists(rows: DataFrame, outputs: Outputs) -> DataFrame:
     """Reduce sheet rows to URL and label, and write them per sheet as ``url_lists``."""
     pairs = sheets.url_label_pairs(rows)
-    outputs.csv("url_lists", ["sheet_file"]).replace(pairs.orderBy(*SHEET_ROW).drop("line_no"))
+    outputs.csv("url_lists", ["sheet_file"]).replace_groups(pairs.orderBy(*SHEET_ROW).drop("line_no"), rows)
     return pairs
 
 
@@ -83,8 +83,9 @@ def prepare_observations(
 ) -> DataFrame:
     """Clean the label sheets, add calendar features and a binary label, and find each row's downloaded file.
 
-    Returns the rows with valid coordinates, and writes them as ``prepared``, one CSV folder per sheet. ``report``
-    counts the rows read, kept and matched. Without a usable ledger the job warns and matches nothing.
+    Returns the rows with valid coordinates, and writes them as ``prepared``, one CSV folder per sheet, even if only
+    the header is left. ``report`` counts the rows read, kept and matched. Without a usable ledger the job warns and
+    matches nothing.
     """
     outputs = Outputs(spark, out_dir, "prepare_observations")
     return prepare(read_as_stored(spark, data_dir, "label_sheets"), _file_names(spark, data_dir), outputs, options)
@@ -115,7 +116,7 @@ def fix_and_prepare_sheets(spark: SparkSession, data_dir: str, out_dir: str | No
     Returns the rows to which the export gives valid coordinates, and writes them as ``prepared`` with a ``report``.
     """
     observations = read_table(spark, data_dir, "observations")
-    repaired = locations.with_export_coordinates(_label_sheets(spark, data_dir), observations)
+    repaired = materialize(locations.with_export_coordinates(_label_sheets(spark, data_dir), observations))
     columns = (*SHEET_ROW, "observed_date", *AXES, "place_state_name", "image_url", "binary_label", "basename")
     cleaned = sheets.clean_sheets(repaired, _file_names(spark, data_dir), "image_url")
     cleaned = materialize(cleaned.select(*columns, "matched", "kept", "has_file"))
