@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fieldmark.functions.labels import DOWNLOAD_RULE, HYBRID, NON_HYBRID, LabelRule
 from fieldmark.functions.paths import DATA_ROOT, base_name, path_under, photo_name, source_tag
 from fieldmark.functions.text import is_filled, slug, trimmed
+from fieldmark.kernels.decoding import UNSUPPORTED
 from fieldmark.operators.joins import absent_from, narrowed
 from fieldmark.operators.ordering import with_position
 from fieldmark.operators.pictures import OK, inspect_pictures
@@ -113,11 +114,11 @@ def fetch(wanted: DataFrame, attempts: DataFrame) -> DataFrame:
     """Answer distinct requests of ``url`` and target ``path`` from the recorded replies.
 
     ``outcome`` is ``downloaded``, with the picture in the columns of ``image_files``; ``invalid`` if the reply
-    is no whole picture; or ``failed`` without a usable reply.
+    is no whole picture; or ``failed`` without a usable reply. A picture for which no decoder is installed is stored.
     """
     answered = wanted.join(first_reply(narrowed(usable_replies(attempts), wanted, ["url"])), "url", "left")
     files = answered.select("path", F.col("fetched_at").alias("modified_at"), "content")
-    is_picture = F.col("verdict") == OK
+    is_picture = F.col("verdict").isin(OK, UNSUPPORTED)
     outcome = F.when(is_picture, "downloaded").when(F.col("content").isNull(), "failed").otherwise("invalid")
     picture = F.when(is_picture, F.col("content"))
     return inspect_pictures(files, keep_content=True).select(

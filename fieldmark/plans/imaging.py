@@ -1,22 +1,33 @@
 """Jobs on picture bytes: checking, transforming, embedding and classifying."""
 
 import json
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldmark.functions.chance import DEFAULT_SEED
+from fieldmark.functions.geo import AXES
+from fieldmark.functions.labels import CLASSES
 from fieldmark.functions.paths import DATA_ROOT, base_name, photo_name, stem
+from fieldmark.functions.ratios import ratio_or_zero
+from fieldmark.kernels.decoding import UNSUPPORTED
 from fieldmark.kernels.networks import Network
 from fieldmark.kernels.transforms import INPUT_SIZE
-from fieldmark.operators import downloads, pictures, samples
+from fieldmark.operators import downloads, pictures, samples, sheets
 from fieldmark.operators.augmentation import RECIPE_COLUMNS, with_augmented_pixels
+from fieldmark.operators.joins import lookup, narrowed
 from fieldmark.operators.scoring import with_embeddings, with_predictions
+from fieldmark.operators.splits import split_by_class
+from fieldmark.plans.datasets import TRAIN_RATIO
 from fieldmark.runtime import in_parallel, materialize
 from fieldmark.sinks.outputs import Outputs
 from fieldmark.sources.models import BEST_MODEL, read_network
 from fieldmark.sources.tables import read_table
 from fieldmark.validation import InputError
 
+log = logging.getLogger(__name__)
+
 SPLIT_CHOICES = (*samples.TRAINING_SPLITS, samples.UNSPLIT)
 
 
@@ -24,6 +35,24 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "image_files").select("path", "content")
 
 
+def _quarantine(inspected: DataFrame, outputs: Outputs, key: str = "path") -> None:
+    """List the unusable pictures with the reason, and warn if some only lack a decoder."""
+    table = outputs.table("quarantine").replace(pictures.rejected(inspected, key))
+    if n_unsupported := table.read().where(F.col("verdict") == UNSUPPORTED).count():
+        log.warning("%d pictures in %s have an %s", n_unsupported, table.path, UNSUPPORTED)
+
+
+def _require_split(split: str) -> None:
+    if split not in SPLIT_CHOICES:
+        raise InputError(f"the split must be one of {', '.join(SPLIT_CHOICES)}, got {split}")
+
+
+def _model_card(network: Network) -> dict[str, str]:
+    class_map = {name: index for index, name in enumerate(network.class_names or [])}
+    about = {"class_to_idx": class_map, "model_name": network.name}
+    return {"_model.json": json.dumps(about, ensure_ascii=False, indent=2)}
+
+
 def _publish(
     inspected: DataFrame, outputs: Outputs, name: str, key: str = "path", side_files: dict[str, str] | None = None
 ) -> DataFrame:
@@ -32,24 +61,23 @@ def _publish(
     stored, _ = in_parallel(
         outputs.spark,
         lambda: outputs.table(name).replace(pictures.accepted(inspected).drop("verdict"), side_files),
-        lambda: outputs.table("quarantine").replace(pictures.rejected(inspected, key)),
+        lambda: _quarantine(inspected, outputs, key),
     )
     return stored.read()
 
 
 def verify(files: DataFrame, outputs: Outputs) -> DataFrame:
-    """Check each file by its bytes, and write the unreadable ones as ``quarantine``."""
+    """Check each file by its bytes, and write the unreadable ones as ``quarantine``, with the exact reason."""
     verdicts = materialize(pictures.inspect_pictures(files.select("path", "content")))
-    outputs.table("quarantine").replace(pictures.rejected(verdicts))
-    return verdicts
+    _quarantine(verdicts, outputs)
+    return verdicts.replace([UNSUPPORTED, "too_large"], "undecodable", ["verdict"])
 
 
 def embed(
     files: DataFrame, network: Network, outputs: Outputs, root: str = DATA_ROOT, split: str = samples.UNSPLIT
 ) -> DataFrame:
     """Write ``embeddings`` of the train pictures, the val pictures or all; a root with neither is read whole."""
-    if split not in SPLIT_CHOICES:
-        raise InputError(f"the split must be one of {', '.join(SPLIT_CHOICES)}, got {split}")
+    _require_split(split)
     if files.where(samples.in_folders(samples.TRAINING_SPLITS, root)).isEmpty():
         folders = ()
     else:
@@ -60,9 +88,23 @@ def embed(
     features = [F.get("features", c).cast("float").alias(f"f_{c}") for c in range(network.n_features)]
     names = [base_name("path").alias("basename"), stem("path").alias("stem")]
     wide = rows.select("path", *names, F.col("class_idx").alias("y"), "split", *features, "verdict")
-    class_map = {name: index for index, name in enumerate(network.class_names or [])}
-    about = json.dumps({"class_to_idx": class_map, "model_name": network.name}, ensure_ascii=False, indent=2)
-    return _publish(wide, outputs, "embeddings", side_files={"_model.json": about})
+    return _publish(wide, outputs, "embeddings", side_files=_model_card(network))
+
+
+def store_as_jpeg(fetched: DataFrame, outputs: Outputs, quality: int = pictures.JPEG_QUALITY) -> DataFrame:
+    """Store each ``content`` as an RGB JPEG named after its ``url`` in ``jpegs``; other folders list the invalid."""
+    originals = fetched.select("url", F.length("content").cast("long").alias("original_bytes"), "content")
+    encoded = pictures.with_jpeg(originals, quality).select(
+        "url",
+        photo_name("url").alias("name"),
+        "width",
+        "height",
+        "original_bytes",
+        F.length("jpeg").cast("long").alias("jpeg_bytes"),
+        "jpeg",
+        "verdict",
+    )
+    return pictures.accepted(outputs.table("jpegs", ["verdict"]).replace(encoded).read()).drop("verdict")
 
 
 def predict(files: DataFrame, network: Network, outputs: Outputs) -> DataFrame:
@@ -114,19 +156,18 @@ def reencode_images_as_jpeg(
 ) -> DataFrame:
     """Store each URL's fetched picture as an RGB JPEG in ``jpegs``, whose other folders list invalid replies."""
     replies = downloads.first_reply(downloads.usable_replies(read_table(spark, data_dir, "fetch_attempts")))
-    originals = replies.select("url", F.length("content").cast("long").alias("original_bytes"), "content")
-    encoded = pictures.with_jpeg(originals, quality).select(
-        "url",
-        photo_name("url").alias("name"),
-        "width",
-        "height",
-        "original_bytes",
-        F.length("jpeg").cast("long").alias("jpeg_bytes"),
-        "jpeg",
-        "verdict",
-    )
-    table = Outputs(spark, out_dir, "reencode_images_as_jpeg").table("jpegs", ["verdict"])
-    return pictures.accepted(table.replace(encoded).read()).drop("verdict")
+    return store_as_jpeg(replies, Outputs(spark, out_dir, "reencode_images_as_jpeg"), quality)
+
+
+def convert_archived_originals(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, quality: int = pictures.JPEG_QUALITY
+) -> DataFrame:
+    """Bring photos that an archive serves as uploaded, with palettes or transparency, into the store's RGB JPEG.
+
+    Transparency is dropped, so a transparent pixel shows the colour that it holds. Writes and returns ``jpegs``.
+    """
+    fetched = read_table(spark, data_dir, "fetched_originals").withColumnRenamed("body", "content")
+    return store_as_jpeg(fetched, Outputs(spark, out_dir, "convert_archived_originals"), quality)
 
 
 def extract_embeddings(
@@ -146,6 +187,41 @@ def extract_embeddings(
     return embed(_files(spark, data_dir), read_network(spark, data_dir, model), outputs, root, split)
 
 
+def embed_downloaded_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model: str = BEST_MODEL,
+    split: str = samples.UNSPLIT,
+    train_ratio: float = TRAIN_RATIO,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Make a training table of the downloaded photos: their side of a split by class, features, place and date.
+
+    A photo's label is that of its latest ledger entry; place and date come from its first located sheet row. Writes and
+    returns ``embeddings`` of train, val or all, and reports as ``coverage`` how many pictures found such a row.
+    """
+    _require_split(split)
+    outputs, network = Outputs(spark, out_dir, "embed_downloaded_dataset"), read_network(spark, data_dir, model)
+    ledger = read_table(spark, data_dir, "download_ledger").where(F.col("binary_label").isin(*CLASSES))
+    entry = F.max_by(F.struct("url", F.col("binary_label").alias("class_name")), "entry_no").alias("entry")
+    logged = ledger.groupBy(F.col("path_source").alias("path")).agg(entry).select("path", "entry.*")
+    files = _files(spark, data_dir)
+    placed = split_by_class(materialize(logged.join(files, "path", "left_semi")), train_ratio, seed)
+    chosen = placed if split == samples.UNSPLIT else placed.where(F.col("split") == split)
+
+    sightings = sheets.first_sightings(read_table(spark, data_dir, "label_sheets"))
+    chosen = materialize(lookup(chosen, sightings, ["url"]))
+    # Pictures are embedded where they lie, so that only features are joined.
+    rows = with_embeddings(narrowed(files, chosen, ["path"]), network).join(chosen, "path")
+    named = rows.withColumnsRenamed({"path": "path_source", "class_name": "binary_label"})
+    table = named.select("path_source", "url", "binary_label", "split", "features", *AXES, "observed_on", "verdict")
+    stored = _publish(table, outputs, "embeddings", "path_source", _model_card(network))
+    counts = stored.agg(F.count("*").alias("n_pictures"), F.count("latitude").alias("n_with_sheet_row"))
+    outputs.export("coverage", counts.withColumn("share", ratio_or_zero("n_with_sheet_row", "n_pictures")))
+    return stored
+
+
 def predict_images(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model: str = BEST_MODEL
 ) -> DataFrame:

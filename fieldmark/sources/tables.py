@@ -34,6 +34,7 @@ SCHEMAS = {
         attempt_id bigint, url string, attempt_no int, fetched_at timestamp_ntz, http_status int,
         failure string, body binary
     """,
+    "fetched_originals": "url string, fetched_at timestamp_ntz, body binary",
     "image_files": "path string, modified_at timestamp_ntz, size_bytes bigint, content binary",
     "released_models": """
         model_name string, class_names array<string>, stem_weight array<array<float>>, stem_bias array<float>,

@@ -123,8 +123,8 @@ def _predictor(kind: int, left: int, up: int, corner: int) -> int:
     return (0, left, up, (left + up) // 2, nearest)[kind]
 
 
-def png_bytes(pixels: np.ndarray, filters=(0,)) -> bytes:
-    """Encode (row, column, channel) pixels as a PNG, cycling through the given line filters."""
+def png_bytes(pixels: np.ndarray, filters=(0,), palette: bytes = b"") -> bytes:
+    """Encode (row, column, channel) pixels, or indices into a palette, as a PNG, cycling through the line filters."""
     height, width, channels = pixels.shape
     lines = np.pad(pixels, ((1, 0), (1, 0), (0, 0))).reshape(height + 1, -1).astype(int).tolist()
     data = bytearray()
@@ -133,9 +133,10 @@ def png_bytes(pixels: np.ndarray, filters=(0,)) -> bytes:
         data.append(kind)
         for x in range(channels, len(line)):
             data.append((line[x] - _predictor(kind, line[x - channels], above[x], above[x - channels])) % 256)
-    header = struct.pack(">IIBBBBB", width, height, 8, {1: 0, 2: 4, 3: 2, 4: 6}[channels], 0, 0, 0)
+    header = struct.pack(">IIBBBBB", width, height, 8, 3 if palette else {1: 0, 2: 4, 3: 2, 4: 6}[channels], 0, 0, 0)
     packed = zlib.compress(data)
     chunks = [b"IHDR" + header, b"IDAT" + packed[:10], b"IDAT" + packed[10:], b"IEND"]
+    chunks[1:1] = [b"PLTE" + palette] if palette else []
     framed = [struct.pack(">I", len(chunk) - 4) + chunk + struct.pack(">I", zlib.crc32(chunk)) for chunk in chunks]
     return b"\x89PNG\r\n\x1a\n" + b"".join(framed)
 

@@ -1,7 +1,11 @@
 """Picture jobs agree with pixel-by-pixel versions. The broken files here are made up for the tests."""
 
+import contextlib
+import hashlib
 import json
 import math
+import re
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -242,3 +246,46 @@ def test_augmentation_changes_with_the_epoch_but_not_with_partitioning(spark, sa
     assert as_tuples(with_augmented_pixels(files.repartition(7, F.sha1("path"))), "path", "pixels") == first
     second = as_tuples(with_augmented_pixels(files, epoch=2), "path", "pixels")
     assert all(one != other for one, other in zip(first, second) if one[1])
+
+
+def test_palettes_and_transparency_become_the_same_rgb_jpeg(spark, tables):
+    random = np.random.default_rng(0)
+    colours, indices = random.integers(0, 256, (5, 3), np.uint8), random.integers(0, 5, (9, 12, 1))
+    rgb = colours[indices[:, :, 0]]
+    bodies = [png_bytes(rgb), png_bytes(indices, range(5), colours.tobytes()), png_bytes(np.dstack([rgb, indices])), b""]
+    data_dir = tables(fetched_originals=[{"url": str(number), "body": body} for number, body in enumerate(bodies)])
+    converted = as_tuples(imaging.convert_archived_originals(spark, data_dir), "url", "jpeg")
+    assert converted == [(url, jpeg.encode_stack(rgb[None], 92)[0]) for url in "012"]
+
+
+def sighting_of(row):
+    def number(text):
+        return float(text) if re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", (text or "").strip()) else math.inf
+
+    def dates(word):
+        for layout in ("%d/%m/%Y", "%Y-%m-%d", "%d-%m-%Y", "%m/%d/%Y"):
+            with contextlib.suppress(ValueError):
+                yield datetime.strptime(word, layout).date()
+
+    north, east, word = number(row["latitude"]), number(row["longitude"]), [*(row["observed_on"] or "").split(), ""][0]
+    if abs(north) <= 90 and abs(east) <= 180:
+        return {"latitude": north, "longitude": east, "observed_on": next(dates(word), None)}
+    return None
+
+
+def test_downloads_are_split_embedded_and_given_their_sightings(spark, data_dir):
+    files, model = decoded_files(data_dir), model_named(data_dir, "patch_best")
+    ledger = sorted(stored_rows(data_dir, "download_ledger"), key=lambda row: row["entry_no"])
+    latest = {row["path_source"]: row for row in ledger if row["binary_label"] in ("hibrido", "nao_hibrido")}
+    rows = sorted(stored_rows(data_dir, "label_sheets"), key=lambda row: (row["sheet_file"], row["line_no"]))
+    sightings = {row["image_url"].strip(): sighting_of(row) for row in rows[::-1] if row["image_url"] and sighting_of(row)}
+    expected, unknown = [], dict.fromkeys(("latitude", "longitude", "observed_on"))
+    for label in ("hibrido", "nao_hibrido"):
+        paths = [path for path in latest if path in files and latest[path]["binary_label"] == label]
+        paths.sort(key=lambda path: (hashlib.sha1(f"{Path(path).name}42".encode()).hexdigest(), path))
+        for place, path in enumerate(paths):
+            if large_enough({path: files[path]}):
+                split = "train" if place < round(len(paths) * 0.9) else "val"
+                embedded = {"split": split, "features": features_of(files[path], model).tolist()}
+                expected.append(latest[path] | embedded | sightings.get(latest[path]["url"], unknown))
+    assert_same_rows(imaging.embed_downloaded_dataset(spark, data_dir), expected)
