@@ -24,7 +24,8 @@ _OPTION_TYPES = {str: str, str | None: str, int: int, int | None: int, float: fl
 
 def table_jobs() -> dict[str, Callable]:
     """Find the public functions of ``fieldmark.plans`` that start from a session and a folder of tables."""
-    modules = [importlib.import_module(f"{plans.__name__}.{m.name}") for m in pkgutil.iter_modules(plans.__path__)]
+    names = [module.name for module in pkgutil.iter_modules(plans.__path__) if not module.name.endswith("_sql")]
+    modules = [importlib.import_module(f"{plans.__name__}.{name}") for name in names]
     return {
         name: function
         for module in modules
@@ -82,6 +83,7 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
         kind, flag = _OPTION_TYPES.get(parameter.annotation), f"--{parameter.name.replace('_', '-')}"
         if dataclasses.is_dataclass(parameter.default):
             _add_options(command, type(parameter.default))
+            command.set_defaults(**dataclasses.asdict(parameter.default))
         elif kind is bool:
             command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
         elif kind and parameter.default is parameter.empty:

@@ -85,10 +85,12 @@ def one_hot(index: ColumnOrName, length: int) -> Column:
     return F.coalesce(marked, F.array_repeat(zero, length))
 
 
+def matrix_product(matrix: ColumnOrName, values: ColumnOrName) -> Column:
+    """Multiply an array of rows with an array of values."""
+    return F.transform(matrix, lambda row: _total(F.zip_with(row, values, lambda weight, value: weight * value)))
+
+
 def linear_map(values: ColumnOrName, weights: list[list[float]], biases: list[float]) -> Column:
     """Multiply a fixed matrix with an array column and add one bias per matrix row."""
-    return F.zip_with(
-        F.from_json(F.lit(json.dumps(weights)), "array<array<double>>"),
-        F.lit(biases),
-        lambda row, bias: _total(F.zip_with(row, values, lambda weight, value: weight * value)) + bias,
-    )
+    product = matrix_product(F.from_json(F.lit(json.dumps(weights)), "array<array<double>>"), values)
+    return F.zip_with(product, F.lit(biases), lambda total, bias: total + bias)

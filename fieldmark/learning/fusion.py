@@ -1,45 +1,258 @@
-"""Extension of picture embeddings by where and when each picture was taken."""
+"""Fusion of pictures with where and when they were taken, by MLlib's multilayer perceptron.
 
-from pyspark.sql import DataFrame
+Its hidden layer can learn what no linear head can: a region, or a season within a region.
+"""
+
+import json
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import chain, pairwise
+
+import numpy as np
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel as Perceptron
+from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldmark import filesystem
+from fieldmark.functions.chance import DEFAULT_SEED, uniform
 from fieldmark.functions.paths import base_name
-from fieldmark.functions.vectors import one_hot
+from fieldmark.functions.vectors import argmax, cross_entropy
+from fieldmark.kernels.networks import Network
+from fieldmark.learning import head
+from fieldmark.learning.passes import ready_for_passes
+from fieldmark.learning.picture_models import PictureTrainer, p_hybrid
+from fieldmark.learning.runs import Epoch, RunLog
+from fieldmark.learning.states import StateIndicators
 from fieldmark.operators.features import PHOTO_FEATURES, located_photo_facts
 from fieldmark.operators.joins import lookup
-from fieldmark.runtime import materialize
+from fieldmark.operators.pictures import accepted
+from fieldmark.operators.scoring import with_embeddings
+from fieldmark.runtime import in_parallel, materialize
+from fieldmark.sources.models import network_as_table, network_from_table
 from fieldmark.validation import InputError
 
-# Each state is a column of the model. More than this many means that the column does not hold states.
-MAX_STATES = 2_000
+FUSION_SETTINGS = head.TrainingSettings(epochs=8)
+
+_CARD = "model.json"
+
+
+def with_place_and_time(samples: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Add ``tabular``, the ``PHOTO_FEATURES``, and ``state``; leave out samples whose first sheet row lacks them."""
+    paired = lookup(samples.withColumn("name", base_name("path")), located_photo_facts(sheets), ["name"], "inner")
+    return paired.select(*samples.columns, F.array(*PHOTO_FEATURES).alias("tabular"), "state")
+
+
+@dataclass(frozen=True)
+class InputLayout:
+    """What the perceptron takes: the standardized embedding and ``PHOTO_FEATURES``, then sparse state indicators."""
+
+    means: list[float]
+    deviations: list[float]
+    states: StateIndicators
+
+    @property
+    def size(self) -> int:
+        """The number of inputs."""
+        return len(self.means) + self.states.size
+
+    def add_to(self, samples: DataFrame, embedding: str = "features") -> DataFrame:
+        """Add the vector ``inputs`` to samples that are ``with_place_and_time``."""
+        means, deviations = F.lit(self.means), F.lit(self.deviations)
+        scaled = F.transform(F.concat(embedding, "tabular"), lambda value, at: (value - means[at]) / deviations[at])
+        parts = self.states.add_to(samples).withColumn("numbers", array_to_vector(scaled))
+        # Unless it is told the sizes, the assembler reads a row to learn them, and fails if there is none.
+        sized = {"numbers": len(self.means), "indicators": self.states.size}
+        for name, size in sized.items():
+            parts = parts.withMetadata(name, {"ml_attr": {"num_attrs": size}})
+        return VectorAssembler(inputCols=list(sized), outputCol="inputs").transform(parts).drop(*sized)
+
 
-# A fixed origin and unit for each feature that is not already about as large as the embeddings.
-TABULAR_UNITS = {
-    "latitude": (0, 5),
-    "longitude": (0, 5),
-    "year": (2020, 5),
-    "month": (6, 6),
-    "dayofyear": (183, 183),
-}
+@dataclass(frozen=True)
+class FusionModel:
+    """All that is needed to score pictures and sheets: backbone, classes, layout of the inputs and perceptron."""
 
+    network: Network
+    classes: list[str]
+    layout: InputLayout
+    perceptron: Perceptron
 
-def with_place_and_time(samples: DataFrame, sheets: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Extend ``features`` by place, calendar and the training rows' states, and name the added entries.
+    def score(self, files: DataFrame, sheets: DataFrame) -> DataFrame:
+        """Replace ``content`` by ``p_hybrid`` for each usable picture whose first sheet row has a place and a date."""
+        kept = [name for name in files.columns if name != "content"]
+        samples = materialize(accepted(with_embeddings(files, self.network)))
+        scored = _with_outputs(self.layout.add_to(with_place_and_time(samples, sheets)), logits=self.perceptron)
+        return scored.select(*kept, p_hybrid(self.classes).alias("p_hybrid"))
 
-    Samples whose first sheet row lacks a place or a date are left out. An unseen state sets no indicator.
+    def save(self, spark: SparkSession, folder: str, card: dict) -> None:
+        """Write a new numbered version below ``folder``. It counts once its card, which is written last, is there."""
+        version = f"{folder}/{len(filesystem.child_names(spark, folder)) + 1:06d}"
+        network_as_table(spark, self.network).write.parquet(f"{version}/backbone")
+        self.layout.states.table.write.parquet(f"{version}/states")
+        self.perceptron.save(f"{version}/perceptron")
+        card = card | {
+            "backbone": self.network.name,
+            "tabular_columns": [*PHOTO_FEATURES, "one indicator per row of states, by state_idx"],
+            "means": self.layout.means,
+            "deviations": self.layout.deviations,
+        }
+        filesystem.write_text(spark, f"{version}/{_CARD}", json.dumps(card, ensure_ascii=False, indent=2))
+
+
+def load_fusion_model(spark: SparkSession, folder: str) -> FusionModel:
+    """Load the latest version below ``folder``; fail if there is none or its parts do not fit together."""
+    versions = [f"{folder}/{name}" for name in reversed(filesystem.child_names(spark, folder))]
+    version = next((path for path in versions if filesystem.exists(spark, f"{path}/{_CARD}")), None)
+    if version is None:
+        raise InputError(f"there is no fusion model in {folder}")
+    card = json.loads(filesystem.read_text(spark, f"{version}/{_CARD}"))
+    network = network_from_table(spark.read.parquet(f"{version}/backbone"), card["backbone"])
+    layout = InputLayout(card["means"], card["deviations"], StateIndicators.of(spark.read.parquet(f"{version}/states")))
+    classes = sorted(card["class_to_idx"], key=card["class_to_idx"].get)
+    perceptron = Perceptron.load(f"{version}/perceptron")
+
+    layers, weights = perceptron.getLayers(), perceptron.weights.toArray()
+    n_numbers, n_weights = network.n_features + len(PHOTO_FEATURES), sum((a + 1) * b for a, b in pairwise(layers))
+    found = len(layout.means), len(layout.deviations), layers[0], layers[-1], len(weights)
+    if found != (n_numbers, n_numbers, layout.size, len(classes), n_weights) or not np.isfinite(weights).all():
+        raise InputError(f"the weights in {version} must be finite and in the shape that its inputs and classes need")
+    return FusionModel(network, classes, layout, perceptron)
+
+
+@dataclass(frozen=True)
+class FusionTrainer(PictureTrainer):
+    """Trains perceptrons on the samples to which ``sheets`` give a place and a date.
+
+    An epoch is ``steps_per_epoch`` steps of L-BFGS from the weights of the one before. The perceptron takes no row
+    weights, so samples of the smaller classes are repeated; weight decay and label smoothing do not apply to it.
     """
-    named = samples.withColumn("name", base_name("path"))
-    paired = materialize(lookup(named, located_photo_facts(sheets), ["name"], "inner"))
-    states = _training_states(paired)
-    state_idx = F.nullif(F.array_position(F.lit(states).cast("array<string>"), F.col("state")), F.lit(0)) - 1
-    units = [TABULAR_UNITS.get(name, (0, 1)) for name in PHOTO_FEATURES]
-    numbers = [(F.col(name) - origin) / unit for name, (origin, unit) in zip(PHOTO_FEATURES, units)]
-    fused = paired.withColumn("features", F.concat("features", F.array(*numbers), one_hot(state_idx, len(states))))
-    return materialize(fused.select(*samples.columns)), [*PHOTO_FEATURES, *[f"state_{state}" for state in states]]
-
-
-def _training_states(samples: DataFrame) -> list[str]:
-    states = samples.where(F.col("split") == "train").select("state").distinct().take(MAX_STATES + 1)
-    if len(states) > MAX_STATES:
-        raise InputError(f"place_state_name has more than {MAX_STATES} distinct values")
-    return sorted(row.state for row in states)
+
+    sheets: DataFrame
+    sheets_name: str = "label_sheets"
+    hidden_units: int = 16
+    steps_per_epoch: int = 5
+
+    def _inputs(self) -> dict[str, DataFrame]:
+        return super()._inputs() | {"sheets": self.sheets}
+
+    def _about(self) -> dict:
+        return super()._about() | {"fusion_glob": self.sheets_name, "weight_decay": 0.0}
+
+    def _prepared(self, samples: DataFrame) -> DataFrame:
+        return materialize(with_place_and_time(super()._prepared(samples), self.sheets))
+
+    def _fit(self, samples: DataFrame, folds: Sequence[int], notes: dict) -> dict[int, RunLog]:
+        notes = notes | {"hidden_units": self.hidden_units, "steps_per_epoch": self.steps_per_epoch}
+        runs, train_sizes = head.open_runs(samples, folds, self.settings, self.outputs, notes)
+        in_parallel(self.outputs.spark, *[partial(self._fit_run, samples, k, runs[k], train_sizes[k]) for k in folds])
+        return runs
+
+    def _fit_run(self, samples: DataFrame, fold: int, run: RunLog, train_sizes: np.ndarray) -> None:
+        training = samples.where(~head.validates(fold))
+        if not run.epochs:
+            run.outputs.table("states").replace(StateIndicators.fit(training).table)
+            run.add(Epoch(0, {}, _scales(training)))
+        layout = _layout_of(run)
+        layers = self._layers(layout)
+        measured = materialize(layout.add_to(samples).select("inputs", "y", head.validates(fold).alias("validates")))
+        learner, balanced = _learner(layers, self.steps_per_epoch), None
+        while len(run.epochs) <= self.settings.epochs:
+            number, last = len(run.epochs), run.epochs[-1].arrays
+            if balanced is None or self.settings.aug_preset != head.NO_AUGMENTATION:
+                balanced = _balanced(self._with_training_features(training, number), layout, train_sizes)
+            base = learner.fit(balanced, {learner.initialWeights: Vectors.dense(last["base"])} if number > 1 else {})
+            weights = {"base": base.weights.toArray()}
+            decay = self.settings.ema_decay
+            weights["ema"] = decay * last.get("ema", weights["base"]) + (1 - decay) * weights["base"]
+            averaged = _perceptron(self.outputs.spark, layers, weights["ema"])
+            outputs = _with_outputs(measured, base=base.copy(), ema=averaged)
+            run.add(Epoch(number, _metrics(outputs, weights, len(self.settings.classes)), weights))
+
+    def _layers(self, layout: InputLayout) -> list[int]:
+        return [layout.size, self.hidden_units, len(self.settings.classes)]
+
+    def _model(self, run: RunLog, epoch: Epoch) -> FusionModel:
+        layout = _layout_of(run)
+        perceptron = _perceptron(self.outputs.spark, self._layers(layout), epoch.arrays["ema"])
+        return FusionModel(self.network, list(self.settings.classes), layout, perceptron)
+
+    def _with_logits(self, samples: DataFrame, run: RunLog, epoch: Epoch) -> DataFrame:
+        model = self._model(run, epoch)
+        return _with_outputs(model.layout.add_to(samples), logits=model.perceptron)
+
+    def _with_all_passes(self, samples: DataFrame, runs: dict[int, RunLog]) -> DataFrame:
+        def of_run(fold: int, run: RunLog) -> DataFrame:
+            layout = _layout_of(run)
+            passes = {f"{kind}_{epoch.number}": (epoch, kind) for epoch in run.epochs[1:] for kind in head.VARIANTS}
+            make = partial(_perceptron, self.outputs.spark, self._layers(layout))
+            models = {name: make(epoch.arrays[kind]) for name, (epoch, kind) in passes.items()}
+            scored = _with_outputs(layout.add_to(samples.where(F.col("run_id") == fold)), **models)
+            rows = [(F.lit(epoch.number), F.lit(kind), name) for name, (epoch, kind) in passes.items()]
+            stacked = F.stack(F.lit(len(rows)), *chain(*rows)).alias("epoch", "model_variant", "logits")
+            return scored.select(*samples.columns, stacked)
+
+        return reduce(DataFrame.union, [of_run(fold, run) for fold, run in runs.items()])
+
+    def _save_best(self, run: RunLog, name: str) -> None:
+        self._model(run, run.best()).save(self.outputs.spark, self.outputs.path(name), self._card(run))
+
+
+def _scales(training: DataFrame) -> dict[str, np.ndarray]:
+    numbers = array_to_vector(F.concat("features", "tabular"))
+    means, deviations = training.agg(Summarizer.metrics("mean", "std").summary(numbers)).first()[0]
+    # Rounding hides the order in which tasks were summed, which training would otherwise magnify.
+    means, deviations = means.toArray().round(6), deviations.toArray().round(6)
+    return {"means": means, "deviations": np.where(deviations > 0, deviations, 1)}
+
+
+def _layout_of(run: RunLog) -> InputLayout:
+    scales, states = run.epochs[0].arrays, StateIndicators.of(run.outputs.table("states").read())
+    return InputLayout(scales["means"].tolist(), scales["deviations"].tolist(), states)
+
+
+def _balanced(training: DataFrame, layout: InputLayout, sizes: np.ndarray) -> DataFrame:
+    """Repeat the samples of each class until there are about as many as of the largest."""
+    rows = layout.add_to(training, "training_features" if "training_features" in training.columns else "features")
+    copies = F.get(F.lit((sizes.max() / np.maximum(sizes, 1)).tolist()), "y") + uniform("copies", "path")
+    repeated = rows.withColumn("y", F.explode(F.array_repeat("y", F.floor(copies).cast("int"))))
+    return ready_for_passes(repeated, int(sizes.max()) * len(sizes), ["path"], "inputs", "y")
+
+
+def _learner(layers: list[int], steps: int) -> MultilayerPerceptronClassifier:
+    columns = {"featuresCol": "inputs", "labelCol": "y"}
+    return MultilayerPerceptronClassifier(**columns, layers=layers, maxIter=steps, seed=DEFAULT_SEED)
+
+
+def _perceptron(spark: SparkSession, layers: list[int], weights: np.ndarray) -> Perceptron:
+    """Make a model of given weights. MLlib offers no constructor, but a fit of no steps returns its start."""
+    blank = array_to_vector(F.array_repeat(F.lit(0.0), layers[0])).alias("inputs")
+    one_row = spark.range(0, 1, 1, 1).select(blank, F.col("id").alias("y"))
+    # A copy has no training summary, which holds the session and cannot always be sent to tasks.
+    return _learner(layers, 0).setInitialWeights(Vectors.dense(weights)).fit(one_row).copy()
+
+
+def _with_outputs(rows: DataFrame, **models: Perceptron) -> DataFrame:
+    """Add each model's raw outputs as an array column of its name."""
+    for name, model in models.items():
+        columns = {model.rawPredictionCol: name, model.probabilityCol: "", model.predictionCol: ""}
+        rows = model.transform(rows, columns)
+    return rows.withColumns({name: vector_to_array(F.col(name)) for name in models})
+
+
+def _metrics(outputs: DataFrame, weights: dict[str, np.ndarray], n_classes: int) -> dict[str, float]:
+    """Measure both variants on both sides in one scan."""
+    stacked = outputs.unpivot(["validates", "y"], list(head.VARIANTS), "variant", "logits")
+    grouped = stacked.groupBy("validates", "variant", "y", argmax("logits"))
+    tallies = grouped.agg(F.count("*"), F.sum(cross_entropy("logits", "y")))
+    sums = {(side, variant): np.zeros((2, n_classes, n_classes)) for side in (False, True) for variant in head.VARIANTS}
+    for validates, variant, y, predicted, *totals in tallies.collect():
+        sums[validates, variant][:, y, predicted] = totals
+    cells, loss = sums[False, "base"]
+    metrics = {"train_loss": loss.sum() / cells.sum(), "train_acc": 100 * cells.trace() / cells.sum()}
+    validated = {variant: (sums[True, variant][1].sum(), sums[True, variant][0]) for variant in head.VARIANTS}
+    return metrics | head.validation_metrics(weights, validated)

@@ -11,9 +11,11 @@ MLlib's logistic regression is not used because it cannot resume or show the wei
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +26,6 @@ from fieldmark.learning.runs import Epoch, RunLog
 from fieldmark.sinks.outputs import Outputs
 from fieldmark.validation import InputError
 
-# The fold of samples that validate in no run.
-ALWAYS_TRAINS = -1
-
 # The plain weights, and their exponential moving average over the epochs.
 VARIANTS = ("base", "ema")
 
@@ -67,24 +66,12 @@ def train(
     notes: dict,
     augment: Callable[[DataFrame, int], DataFrame] | None = None,
 ) -> dict[int, RunLog]:
-    """Train one run per fold on rows of ``features``, class index ``y`` and ``fold``, resuming stopped runs.
+    """Train one run per fold on rows of ``features``, class index ``y`` and ``validates_in``, resuming stopped runs.
 
-    A run validates on its fold and trains on all other rows. ``notes`` are recorded with its settings.
-    ``augment`` takes the samples and an epoch's number and adds the ``training_features`` of that epoch.
+    A sample validates in the folds that it lists and trains in all others. ``notes`` are recorded with the settings.
+    ``augment`` takes the samples and an epoch's number and may add the ``training_features`` of that epoch.
     """
-    sizes = _class_sizes(samples, len(settings.classes))
-    train_sizes = {fold: sum(sizes.values()) - sizes[fold] for fold in folds}
-    if not all(size.any() for size in train_sizes.values()):
-        raise InputError("there is no training sample")
-
-    # A finished run may be given more epochs, so their number is not among the settings that must stay the same.
-    recorded = {name: value for name, value in asdict(settings).items() if name != "epochs"} | notes
-    runs = {}
-    for fold in folds:
-        sides = {"train_counts": train_sizes[fold], "val_counts": sizes[fold]}
-        counts = {side: dict(zip(settings.classes, size.tolist())) for side, size in sides.items()}
-        runs[fold] = RunLog(outputs.part(f"run_{fold}"), recorded | counts | {"fold": fold})
-
+    runs, train_sizes = open_runs(samples, folds, settings, outputs, notes)
     while unfinished := {fold: run for fold, run in runs.items() if not _is_finished(run.epochs, settings)}:
         number = min(len(run.epochs) for run in unfinished.values())
         steps = [
@@ -98,6 +85,46 @@ def train(
     return runs
 
 
+def open_runs(
+    samples: DataFrame, folds: Sequence[int], settings: TrainingSettings, outputs: Outputs, notes: dict
+) -> tuple[dict[int, RunLog], dict[int, np.ndarray]]:
+    """Record each fold's settings and class counts. Gives its log and its number of training samples by class."""
+    counts = samples.groupBy("validates_in", "y").count().collect()
+    # A finished run may be given more epochs, so their number is not among the settings that must stay the same.
+    recorded = {name: value for name, value in asdict(settings).items() if name != "epochs"} | notes
+    runs, train_sizes = {}, {}
+    for fold in folds:
+        sizes = np.zeros((2, len(settings.classes)), int)
+        for validates_in, y, count in counts:
+            sizes[int(fold in validates_in), y] += count
+        if not sizes[0].any():
+            raise InputError("there is no training sample")
+        by_class = [dict(zip(settings.classes, side)) for side in sizes.tolist()]
+        about = recorded | {"train_counts": by_class[0], "val_counts": by_class[1], "fold": fold}
+        runs[fold], train_sizes[fold] = RunLog(outputs.part(f"run_{fold}"), about), sizes[0]
+    return runs, train_sizes
+
+
+def validates(fold: int) -> Column:
+    """Say whether a sample validates in the run of a fold."""
+    return F.array_contains("validates_in", fold)
+
+
+def validation_metrics(weights: Arrays, validated: dict[str, tuple[float, np.ndarray]]) -> dict[str, float]:
+    """Name the figures of an epoch, given each variant's summed validation loss and confusion matrix."""
+    metrics = {"ema_param_gap_l1_mean": np.abs(weights["base"] - weights["ema"]).mean()}
+    for variant, prefix in zip(VARIANTS, ("", "ema_")):
+        loss, cells = validated[variant]
+        if cells.any():
+            # Exact fractions make equal scores equal numbers, so that the earliest of them wins.
+            recalls = [Fraction(int(row[y]), int(row.sum())) for y, row in enumerate(cells) if row.any()]
+            metrics[f"{prefix}val_loss"] = loss / cells.sum()
+            metrics[f"{prefix}val_acc"] = 100 * cells.trace() / cells.sum()
+            metrics[f"bal_acc_{variant}"] = float(sum(recalls) / len(recalls))
+            metrics |= {f"cm_{variant}_{y}_{guess}": float(n) for (y, guess), n in np.ndenumerate(cells)}
+    return metrics
+
+
 def logits(weights: np.ndarray) -> Column:
     """Apply trained weights, whose last column is the bias, to the column ``features``."""
     return linear_map("features", weights[:, :-1].tolist(), weights[:, -1].tolist())
@@ -112,17 +139,18 @@ class _Step:
     train_sizes: np.ndarray
     smoothing: float
 
-    def batch_sums(self, inputs: np.ndarray, training_inputs: np.ndarray, y: np.ndarray, folds: np.ndarray) -> Arrays:
-        """Measure the weights on one batch of samples."""
-        validates = folds == self.fold
-        training = training_inputs[~validates], y[~validates]
+    def batch_sums(self, inputs: np.ndarray, training_inputs: np.ndarray, y: np.ndarray, folds: pa.ListArray) -> Arrays:
+        """Measure the weights on one batch of samples, each of which lists the ``folds`` in which it validates."""
+        held_out = np.zeros(len(y), bool)
+        held_out[pc.list_parent_indices(folds).filter(pc.equal(folds.flatten(), self.fold)).to_numpy()] = True
+        training = training_inputs[~held_out], y[~held_out]
         class_weights = 1 / (np.count_nonzero(self.train_sizes) * np.maximum(self.train_sizes, 1))
         untrained = np.zeros((len(self.train_sizes), inputs.shape[1]))
         sums = training_sums(*training, self.weights.get("base", untrained), class_weights, self.smoothing)
         if not self.weights:
             sums["curvature"] = curvature_bound(*training, class_weights)
         for variant, weights in self.weights.items():
-            loss, cells = validation_sums(inputs[validates], y[validates], weights)
+            loss, cells = validation_sums(inputs[held_out], y[held_out], weights)
             sums |= {f"{variant}_loss": loss, f"{variant}_cells": cells}
         return sums
 
@@ -135,25 +163,14 @@ class _Step:
             untrained = dict.fromkeys(VARIANTS, np.zeros_like(gradient))
             curvature = sums["curvature"].reshape(gradient.shape[1], -1)
             return Epoch(number, metrics, untrained | {"gradient": gradient, "curvature": curvature})
-        metrics["ema_param_gap_l1_mean"] = np.abs(self.weights["base"] - self.weights["ema"]).mean()
-        for variant, prefix in zip(VARIANTS, ("", "ema_")):
-            cells = sums[f"{variant}_cells"].reshape(n_classes, n_classes)
-            support = cells.sum(axis=1)
-            if support.any():
-                metrics[f"{prefix}val_loss"] = sums[f"{variant}_loss"].item() / support.sum()
-                metrics[f"{prefix}val_acc"] = 100 * cells.trace() / support.sum()
-                metrics[f"bal_acc_{variant}"] = (cells.diagonal()[support > 0] / support[support > 0]).mean()
+        validated = {
+            variant: (sums[f"{variant}_loss"].item(), sums[f"{variant}_cells"].reshape(n_classes, n_classes))
+            for variant in VARIANTS
+        }
+        metrics |= validation_metrics(self.weights, validated)
         return Epoch(number, metrics, self.weights | {"gradient": gradient})
 
 
-def _class_sizes(samples: DataFrame, n_classes: int) -> dict[int, np.ndarray]:
-    """Count each fold's samples by class; a fold without any has zeros."""
-    sizes = defaultdict(lambda: np.zeros(n_classes, int))
-    for fold, y, count in samples.groupBy("fold", "y").count().collect():
-        sizes[fold][y] = count
-    return sizes
-
-
 def _is_finished(epochs: list[Epoch], settings: TrainingSettings) -> bool:
     losses = [epoch.metrics["train_loss"] for epoch in epochs]
     return len(losses) > settings.epochs or (len(losses) > 1 and abs(losses[-2] - losses[-1]) < settings.tolerance)
@@ -182,19 +199,20 @@ def _summed(samples: DataFrame, steps: Sequence[_Step]) -> dict[int, Arrays]:
         for batch in filter(len, batches):
             inputs = [_with_bias_input(batch[name]) for name in ("features", trains_on)]
             for step in steps:
-                for name, values in step.batch_sums(*inputs, batch["y"].to_numpy(), batch["fold"].to_numpy()).items():
+                for name, values in step.batch_sums(*inputs, batch["y"].to_numpy(), batch["validates_in"]).items():
                     totals[step.fold, name] += np.ravel(values)
         for (fold, name), values in totals.items():
             yield pa.record_batch({"fold": [fold], "name": [name], "sums": [values]})
 
     entries = (
-        samples.select("y", "fold", *sorted({"features", trains_on}))
+        samples.select("y", "validates_in", *sorted({"features", trains_on}))
         .mapInArrow(partition_sums, "fold bigint, name string, sums array<double>")
         .select("fold", "name", F.posexplode("sums").alias("index", "value"))
         .groupBy("fold", "name", "index")
         .sum("value")
     )
-    sums = {step.fold: defaultdict(list) for step in steps}
-    for fold, name, _, value in sorted(entries.collect()):
-        sums[fold][name].append(value)
-    return {fold: {name: np.array(values) for name, values in named.items()} for fold, named in sums.items()}
+    table = entries.toArrow().sort_by("index").to_pandas()
+    sums = {step.fold: {} for step in steps}
+    for (fold, name), values in table.groupby(["fold", "name"])["sum(value)"]:
+        sums[fold][name] = values.to_numpy()
+    return sums

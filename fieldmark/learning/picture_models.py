@@ -4,15 +4,18 @@ import json
 import statistics
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldmark.functions.labels import HYBRID, NON_HYBRID
-from fieldmark.functions.vectors import softmax
+from fieldmark.functions.paths import DATA_ROOT
+from fieldmark.functions.vectors import matrix_product, softmax
 from fieldmark.kernels.networks import Network
-from fieldmark.learning import fusion, head
+from fieldmark.learning import head
+from fieldmark.learning.records import publish_runs
 from fieldmark.learning.runs import Epoch, RunLog
 from fieldmark.operators.augmentation import with_augmented_embeddings
 from fieldmark.operators.ordering import with_position
@@ -20,7 +23,7 @@ from fieldmark.operators.pictures import accepted
 from fieldmark.operators.scoring import with_embeddings
 from fieldmark.operators.splits import deal_folds
 from fieldmark.operators.tracking import MONITOR
-from fieldmark.runtime import materialize
+from fieldmark.runtime import in_parallel, materialize
 from fieldmark.sinks.outputs import Outputs
 from fieldmark.sources.models import network_as_table
 
@@ -37,8 +40,8 @@ def embedded(pictures: DataFrame, network: Network, classes: Sequence[str]) -> D
 class PictureTrainer:
     """Trains heads on samples that ``network`` has ``embedded``, and keeps the runs in ``outputs``.
 
-    ``files`` has the samples' ``path`` and ``content``; it is read only for augmentation. Where ``sheets`` are
-    given, each picture is fused with its place and date.
+    Every run is recorded there in ``training_runs``, with each epoch's full record in ``metric_log``. ``files`` has
+    the samples' ``path`` and ``content``; training reads it only for augmentation.
     """
 
     network: Network
@@ -46,93 +49,117 @@ class PictureTrainer:
     outputs: Outputs
     files: DataFrame
 
-    def train(self, samples: DataFrame, sheets: DataFrame | None = None) -> tuple[DataFrame, RunLog]:
+    def stored_samples(self) -> DataFrame:
+        """Embed ``files``, with their ``split`` and ``class_name``, or reuse an earlier run's if nothing changed."""
+        self.outputs.bind_to(**self._inputs())
+        build = partial(embedded, self.files, self.network, self.settings.classes)
+        return self.outputs.table("embeddings").build_once(build)
+
+    def train(self, samples: DataFrame) -> tuple[DataFrame, RunLog]:
         """Train on the ``train`` side and save the epoch that does best on ``val`` as ``best_model``.
 
         Gives the samples with that model's ``p_hybrid`` and the class ``predicted``, and the run's log.
         """
-        samples, tabular_columns = self._inputs(samples, sheets)
-        folded = samples.withColumn("fold", F.when(F.col("split") == "val", 0).otherwise(head.ALWAYS_TRAINS))
-        run = self._runs(folded, [0], {"tabular_columns": tabular_columns})[0]
-        self._save_best(run, tabular_columns)
+        validates_in = F.array_repeat(F.lit(0), (F.col("split") == "val").cast("int"))
+        samples = self._prepared(samples).withColumn("validates_in", validates_in)
+        run = self._tracked_runs(samples, 1)[0]
+        self._save_best(run, "best_model")
         predicted = F.when(F.col("p_hybrid") >= 0.5, HYBRID).otherwise(NON_HYBRID)
-        return self._with_p_hybrid(samples, _logits(run.best())).withColumn("predicted", predicted), run
+        return self._with_p_hybrid(samples, run, run.best()).withColumn("predicted", predicted), run
 
-    def cross_validate(self, samples: DataFrame, sheets: DataFrame | None = None, folds: int = 5) -> DataFrame:
+    def cross_validate(self, samples: DataFrame, folds: int = 5) -> DataFrame:
         """Train one run per stratified fold, write their ``summary``, and score each sample by its fold's model.
 
         That is the model of the last epoch. Picking the best one would let a fold's labels flatter its scores.
         """
-        samples, tabular_columns = self._inputs(samples, sheets)
-        dealt = materialize(deal_folds(samples, "class_name", ["path"], folds))
-        group = f"{self.network.name}-cv{folds}"
-        runs = self._runs(dealt, range(folds), {"tabular_columns": tabular_columns, "cv_group": group})
-        models = {fold: run.epochs[-1] for fold, run in runs.items()}
-        scores = [model.metrics[MONITOR] for model in models.values() if MONITOR in model.metrics]
+        dealt = deal_folds(self._prepared(samples), "class_name", ["path"], folds)
+        dealt = materialize(dealt.withColumn("validates_in", F.array("fold")))
+        runs = self._tracked_runs(dealt, folds)
+        scores = [run.epochs[-1].metrics[MONITOR] for run in runs.values() if MONITOR in run.epochs[-1].metrics]
         summary = {
-            "cv_group": group,
+            "cv_group": f"{self.network.name}-{DATA_ROOT}-cv{folds}",
             "n_folds": len(scores),
             "mean_balanced_accuracy": statistics.fmean(scores),
             "std_balanced_accuracy": statistics.pstdev(scores),
         }
         self.outputs.export("summary", self.outputs.spark.createDataFrame(pa.Table.from_pylist([summary])))
-        own_model = F.coalesce(*[F.when(F.col("fold") == fold, _logits(model)) for fold, model in models.items()])
-        return self._with_p_hybrid(dealt, own_model).select("path", "class_name", "fold", "p_hybrid")
-
-    def validation_passes(self, samples: DataFrame, run: RunLog) -> tuple[DataFrame, DataFrame]:
-        """Replay all epochs on the val side of what ``train`` gave, as ``val_logits`` and ``training_runs``."""
-        passes = [
-            F.struct(
-                F.lit(epoch.number).alias("epoch"),
-                F.lit(variant).alias("model_variant"),
-                head.logits(epoch.arrays[variant]).alias("logits"),
-            )
+        scored = [self._with_p_hybrid(dealt.where(head.validates(k)), run, run.epochs[-1]) for k, run in runs.items()]
+        return reduce(DataFrame.union, scored).select("path", "class_name", "fold", "p_hybrid")
+
+    def repeat(self, samples: DataFrame, n_runs: int) -> dict[int, RunLog]:
+        """Train runs whose val sides may overlap, as ``validates_in`` lists them, and save each one's best model."""
+        runs = self._tracked_runs(self._prepared(samples), n_runs)
+        saves = [partial(self._save_best, run, f"run_{fold}/best_model") for fold, run in runs.items()]
+        in_parallel(self.outputs.spark, *saves)
+        return runs
+
+    def _inputs(self) -> dict[str, DataFrame]:
+        chosen = self.files.where(F.col("class_name").isin(*self.settings.classes))
+        pictures = chosen.select("path", "size_bytes", "modified_at", "split")
+        return {"pictures": pictures, "backbone": network_as_table(self.outputs.spark, self.network)}
+
+    def _prepared(self, samples: DataFrame) -> DataFrame:
+        y = F.array_position(F.lit(list(self.settings.classes)), F.col("class_name")) - 1
+        return samples.withColumn("y", y.cast("int"))
+
+    def _tracked_runs(self, samples: DataFrame, n_runs: int) -> dict[int, RunLog]:
+        runs = self._fit(samples, range(n_runs), {"backbone": self.network.name, "n_runs": n_runs})
+        validating = with_position(samples.withColumn("run_id", F.explode("validates_in")), ["run_id"], ["path"])
+        validating = validating.withColumn("sample_no", F.col("position") - 1)
+        logits = self._with_all_passes(validating, runs)
+        logits = logits.select(F.col("run_id").cast("long"), "epoch", "model_variant", "sample_no", "y", "logits")
+        about = self._about() | {"cv_splits": n_runs if n_runs > 1 else 0}
+        publish_runs(runs, about, materialize(logits), self.outputs)
+        return runs
+
+    def _about(self) -> dict:
+        names = ("pos_class", "epochs", "weight_decay", "ema_decay", "aug_preset")
+        fixed = {"model": self.network.name, "data_dir": DATA_ROOT, "class_names": list(self.settings.classes)}
+        return fixed | {name: getattr(self.settings, name) for name in names}
+
+    def _fit(self, samples: DataFrame, folds: Sequence[int], notes: dict) -> dict[int, RunLog]:
+        return head.train(samples, folds, self.settings, self.outputs, notes, self._with_training_features)
+
+    def _with_training_features(self, samples: DataFrame, epoch: int) -> DataFrame:
+        """Under augmentation, add ``training_features``: the embedding of the epoch's random variant."""
+        if self.settings.aug_preset == head.NO_AUGMENTATION:
+            return samples
+        files = self.files.select("path", "content")
+        variants = with_augmented_embeddings(files, self.network, self.settings.aug_preset, epoch)
+        return samples.join(variants.select("path", F.col("features").alias("training_features")), "path")
+
+    def _with_logits(self, samples: DataFrame, run: RunLog, epoch: Epoch) -> DataFrame:
+        return samples.withColumn("logits", head.logits(epoch.arrays["ema"]))
+
+    def _with_all_passes(self, samples: DataFrame, runs: dict[int, RunLog]) -> DataFrame:
+        """Give each sample of a ``run_id`` a row of ``logits`` for every ``epoch`` and ``model_variant`` of the run."""
+        saved = [
+            {"run_id": fold, "epoch": epoch.number, "model_variant": variant, "weights": epoch.arrays[variant].tolist()}
+            for fold, run in runs.items()
             for epoch in run.epochs[1:]
             for variant in head.VARIANTS
         ]
-        run_id, sample_no = F.lit(0).cast("long").alias("run_id"), (F.col("position") - 1).alias("sample_no")
-        validated = samples.where(F.col("split") == "val").select("path", "y", "features")
-        logits = with_position(validated, [], ["path"]).select(run_id, sample_no, "y", F.inline(F.array(*passes)))
-        about = self.outputs.spark.range(1, numPartitions=1).select(
-            run_id,
-            F.lit(list(self.settings.classes)).alias("class_names"),
-            F.lit(self.settings.pos_class).alias("pos_class"),
-            F.lit(None).cast("int").alias("batch_size"),
-        )
-        return materialize(logits), about
-
-    def _inputs(self, samples: DataFrame, sheets: DataFrame | None) -> tuple[DataFrame, list[str]]:
-        y = F.array_position(F.lit(list(self.settings.classes)), F.col("class_name")) - 1
-        samples = samples.withColumn("y", y.cast("int"))
-        return (samples, []) if sheets is None else fusion.with_place_and_time(samples, sheets)
-
-    def _runs(self, samples: DataFrame, folds: Sequence[int], notes: dict) -> dict[int, RunLog]:
-        augment = None if self.settings.aug_preset == head.NO_AUGMENTATION else self._with_variants
-        return head.train(samples, folds, self.settings, self.outputs, notes | {"backbone": self.network.name}, augment)
+        # The size of the weights depends on the settings alone.
+        weights = F.broadcast(self.outputs.spark.createDataFrame(pa.Table.from_pylist(saved)))
+        logits = matrix_product("weights", F.array_append("features", 1.0))
+        return samples.join(weights, "run_id").withColumns({"epoch": F.col("epoch").cast("int"), "logits": logits})
 
-    def _with_variants(self, samples: DataFrame, epoch: int) -> DataFrame:
-        """Add ``training_features``: the embedding of a random variant, followed by any tabular features."""
-        files = self.files.select("path", "content")
-        variants = with_augmented_embeddings(files, self.network, self.settings.aug_preset, epoch)
-        tabular = F.slice("features", F.lit(self.network.n_features + 1), F.array_size("features"))
-        paired = samples.join(variants.select("path", F.col("features").alias("variant")), "path")
-        return paired.withColumn("training_features", F.concat("variant", tabular))
+    def _with_p_hybrid(self, samples: DataFrame, run: RunLog, epoch: Epoch) -> DataFrame:
+        scored = self._with_logits(samples, run, epoch).withColumn("p_hybrid", p_hybrid(self.settings.classes))
+        return scored.select(*samples.columns, "p_hybrid")
 
-    def _with_p_hybrid(self, samples: DataFrame, logits: Column) -> DataFrame:
-        p_hybrid = softmax("logits")[self.settings.classes.index(HYBRID)]
-        return samples.withColumn("logits", logits).withColumn("p_hybrid", p_hybrid).drop("logits")
+    def _card(self, run: RunLog) -> dict:
+        class_map = {name: index for index, name in enumerate(self.settings.classes)}
+        return {"class_to_idx": class_map, "epoch": run.best().number}
 
-    def _save_best(self, run: RunLog, tabular_columns: list[str]) -> None:
+    def _save_best(self, run: RunLog, name: str) -> None:
         """Store the model as a table that the prediction jobs can load, with a card that explains it."""
-        best, classes = run.best(), list(self.settings.classes)
-        weights = best.arrays["ema"]
+        weights, classes = run.best().arrays["ema"], list(self.settings.classes)
         model = Network(TRAINED_MODEL, classes, self.network.backbone, weights[:, :-1], weights[:, -1])
-        card = {"class_to_idx": {name: index for index, name in enumerate(classes)}, "epoch": best.number}
-        if tabular_columns:
-            card |= {"tabular_columns": tabular_columns, "tabular_origins_and_units": fusion.TABULAR_UNITS}
-        side_files = {"_model.json": json.dumps(card, ensure_ascii=False, indent=2)}
-        self.outputs.table("best_model").replace(network_as_table(self.outputs.spark, model), side_files)
+        side_files = {"_model.json": json.dumps(self._card(run), ensure_ascii=False, indent=2)}
+        self.outputs.table(name).replace(network_as_table(self.outputs.spark, model), side_files)
 
 
-def _logits(epoch: Epoch) -> Column:
-    return head.logits(epoch.arrays["ema"])
+def p_hybrid(classes: Sequence[str]) -> Column:
+    """Read the probability of a hybrid off the column ``logits``."""
+    return softmax("logits")[classes.index(HYBRID)]

@@ -2,10 +2,9 @@
 
 import json
 from dataclasses import asdict, dataclass
+from datetime import datetime, timezone
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fieldmark import filesystem
 from fieldmark.operators.tracking import MONITOR
@@ -26,9 +25,11 @@ class RunLog:
     """The record of one run. Opening it again picks up all epochs that were finished before a stop."""
 
     def __init__(self, outputs: Outputs, settings: dict):
+        self.outputs = outputs
         self._spark = outputs.spark
         self._folder = outputs.path("epochs")
         self._record_settings(outputs.path("settings.json"), settings)
+        self.started_at = self._record_start(outputs.path("started_at.txt"))
         names = [name for name in filesystem.child_names(self._spark, self._folder) if name.endswith(".json")]
         self.epochs = [self._read_epoch(name) for name in names]
 
@@ -43,10 +44,10 @@ class RunLog:
         validated = [epoch for epoch in self.epochs[1:] if MONITOR in epoch.metrics]
         return max(validated, key=lambda epoch: epoch.metrics[MONITOR], default=self.epochs[-1])
 
-    def metrics(self) -> DataFrame:
-        """Read the logged metrics as rows of ``step``, ``metric`` and ``value``."""
-        epochs = self._spark.read.schema("number int, metrics map<string, double>").json(self._folder)
-        return epochs.where("number > 0").select("number", F.explode("metrics")).toDF("step", "metric", "value")
+    def _record_start(self, path: str) -> datetime:
+        if not filesystem.exists(self._spark, path):
+            filesystem.write_text(self._spark, path, datetime.now(timezone.utc).isoformat())
+        return datetime.fromisoformat(filesystem.read_text(self._spark, path)).replace(tzinfo=None)
 
     def _record_settings(self, path: str, settings: dict) -> None:
         text = json.dumps(settings, ensure_ascii=False, indent=2, sort_keys=True)

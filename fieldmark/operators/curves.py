@@ -87,8 +87,14 @@ def with_orientation(areas: DataFrame) -> DataFrame:
     )
 
 
-def _counts_per_threshold(condition: str) -> Column:
-    return F.array(*[F.expr(f"count_if({condition} AND score >= {pct / 100}D)") for pct in THRESHOLD_PCTS])
+def as_counts(rows: DataFrame) -> DataFrame:
+    """Give rows the columns of ``score_counts`` without grouping them."""
+    positive = F.col("positive").cast("long")
+    return rows.withColumns({"n_positive": positive, "n_negative": 1 - positive})
+
+
+def _counts_per_threshold(count: str) -> Column:
+    return F.array(*[F.expr(f"sum(IF(score >= {pct / 100}D, {count}, 0))") for pct in THRESHOLD_PCTS])
 
 
 def _macro_f1() -> Column:
@@ -98,13 +104,13 @@ def _macro_f1() -> Column:
     return F.coalesce((positive + negative) / 2, positive, negative)
 
 
-def sweep(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Give the decision counts and macro F1 at every threshold, from one row of counters per group."""
-    counters = rows.groupBy(*groups).agg(
-        *_class_counts(),
+def sweep(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Turn ``score_counts`` into the decision counts and macro F1 at every threshold, by one row of sums per group."""
+    counters = counts.groupBy(*groups).agg(
+        *_class_totals(),
         F.lit(list(THRESHOLD_PCTS)).alias("threshold_pct"),
-        _counts_per_threshold("positive").alias("tp"),
-        _counts_per_threshold("NOT positive").alias("fp"),
+        _counts_per_threshold("n_positive").alias("tp"),
+        _counts_per_threshold("n_negative").alias("fp"),
     )
     return (
         counters.select(*groups, "n_positive", "n_negative", F.inline_outer(F.arrays_zip("threshold_pct", "tp", "fp")))
@@ -113,13 +119,13 @@ def sweep(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
-def best_thresholds(rows: DataFrame, areas: DataFrame, groups: Sequence[str]) -> DataFrame:
+def best_thresholds(counts: DataFrame, areas: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Orient each group's ``auroc`` in ``areas``; add the lowest threshold with the best macro F1, and the F1 at 0.5.
 
-    Both directions are swept and the right one is picked afterwards, so the rows are never joined to anything.
+    Both directions are swept and the right one is picked afterwards, so the ``score_counts`` are never joined.
     """
     directions = [*groups, "flipped"]
-    both_ways = rows.withColumn("flipped", F.explode(F.lit([False, True]))).withColumn(
+    both_ways = counts.withColumn("flipped", F.explode(F.lit([False, True]))).withColumn(
         "score", F.when(F.col("flipped"), 1 - F.col("score")).otherwise(F.col("score"))
     )
     f1, threshold = F.col("macro_f1"), F.col("threshold_pct") / 100

@@ -9,6 +9,7 @@ from fieldmark.operators.joins import attach, lookup
 
 # One pass is one model's outputs on a validation set.
 PASS = ("run_id", "epoch", "model_variant")
+CLASS_OF_PASS = (*PASS, "pos_idx", "class_idx")
 
 DEFAULT_BATCH_SIZE = 32
 MIN_VALIDATION_BATCH = 8
@@ -55,12 +56,10 @@ def predictions(outputs: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def class_areas(samples: DataFrame) -> DataFrame:
-    """Compute each class's ``average_precision`` and ``auroc`` against the rest, for passes of ``scored_samples``."""
+def class_score_counts(samples: DataFrame) -> DataFrame:
+    """Give the ``score_counts`` of each class against the rest, by ``CLASS_OF_PASS`` of ``scored_samples``."""
     per_class = samples.select(*PASS, "pos_idx", "y", F.posexplode_outer("probs").alias("class_idx", "score"))
-    groups = [*PASS, "pos_idx", "class_idx"]
-    counts = curves.score_counts(per_class.withColumn("positive", F.col("y") == F.col("class_idx")), groups)
-    return curves.curve_areas(counts, groups)
+    return curves.score_counts(per_class.withColumn("positive", F.col("y") == F.col("class_idx")), CLASS_OF_PASS)
 
 
 def best_epoch_samples(samples: DataFrame) -> DataFrame:

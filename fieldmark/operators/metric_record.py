@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fieldmark.functions.text import is_finite
 from fieldmark.functions.vectors import cross_entropy
 from fieldmark.operators import confusion, curves
-from fieldmark.operators.epochs import PASS, class_areas
+from fieldmark.operators.epochs import CLASS_OF_PASS, PASS, class_score_counts
 from fieldmark.operators.joins import attach
 from fieldmark.runtime import in_parallel, materialize
 
@@ -33,11 +33,14 @@ METRICS = HEADLINE_METRICS | {
 
 
 def full_record(samples: DataFrame) -> DataFrame:
-    """Compute all ``METRICS`` for the passes of ``scored_samples``, leaving out values that are not finite."""
+    """Compute all ``METRICS`` for the passes of ``scored_samples``, leaving out values that are not finite.
+
+    The samples are read twice: into counts by batch and decision, and into counts by score.
+    """
     by_decisions, by_ranks = in_parallel(
         samples.sparkSession, lambda: _decision_metrics(samples), lambda: _ranking_metrics(samples)
     )
-    return _loss_metrics(samples).union(by_decisions).union(by_ranks).where(is_finite("value"))
+    return by_decisions.union(by_ranks).where(is_finite("value"))
 
 
 def not_yet_logged(outputs: DataFrame, record: DataFrame) -> DataFrame:
@@ -55,16 +58,18 @@ def headline_figures(record: DataFrame) -> DataFrame:
     return passes.withColumn("n", F.col("n").cast("long"))
 
 
-def _loss_metrics(samples: DataFrame) -> DataFrame:
+def _loss_metrics(tallies: DataFrame) -> DataFrame:
     """Trainers report the mean of their batches' mean losses, in which a short last batch weighs like a full one."""
-    batch = F.floor(F.col("sample_no") / F.col("batch_size"))
-    batches = samples.groupBy(*PASS, batch).agg(F.avg(cross_entropy("logits", "y")).alias("loss"))
+    batches = tallies.groupBy(*PASS, "batch").agg((F.sum("loss") / F.sum("n")).alias("loss"))
     return _as_metrics(batches.groupBy(*PASS).agg(F.avg("loss").alias("loss")))
 
 
 def _decision_metrics(samples: DataFrame) -> DataFrame:
     groups = [*PASS, "pos_idx"]
-    cells = materialize(confusion.confusion_cells(samples, groups))
+    cell, batch = [*groups, "n_classes", "y", "pred"], F.floor(F.col("sample_no") / F.col("batch_size")).alias("batch")
+    sums = F.count("*").alias("n"), F.sum(cross_entropy("logits", "y")).alias("loss")
+    tallies = materialize(samples.groupBy(*cell, batch).agg(*sums))
+    cells = tallies.groupBy(*cell).agg(F.sum("n").alias("n"))
     classes = confusion.class_scores(cells, groups)
     predicted_positive = F.sum(F.when(F.col("class_idx") == F.col("pos_idx"), F.col("predicted")))
     overall = classes.groupBy(*groups).agg(
@@ -76,20 +81,20 @@ def _decision_metrics(samples: DataFrame) -> DataFrame:
     )
     matrix = confusion.full_matrix(cells.where(F.col("model_variant") == "ema"), PASS)
     return (
-        _as_metrics(overall.drop("pos_idx"))
+        _loss_metrics(tallies)
+        .union(_as_metrics(overall.drop("pos_idx")))
         .union(_as_metrics(classes.select(*PASS, "class_idx", *confusion.CLASS_SCORES), "class_idx"))
         .union(_as_metrics(matrix.withColumnRenamed("n", "cell"), "true_idx", "pred_idx"))
     )
 
 
 def _ranking_metrics(samples: DataFrame) -> DataFrame:
-    of_positive_class = F.when(F.col("class_idx") == F.col("pos_idx"), F.col("auroc"))
-    areas = (
-        class_areas(samples)
-        .groupBy(*PASS)
-        .agg(F.max(of_positive_class).alias("auroc"), F.avg("average_precision").alias("macro_average_precision"))
-    )
-    return _as_metrics(curves.best_thresholds(samples, areas, PASS).drop("auroc_direct", "best_f1"))
+    counts, of_positive_class = materialize(class_score_counts(samples)), F.col("class_idx") == F.col("pos_idx")
+    auroc = F.max(F.when(of_positive_class, F.col("auroc"))).alias("auroc")
+    macro = F.avg("average_precision").alias("macro_average_precision")
+    areas = curves.curve_areas(counts, CLASS_OF_PASS).groupBy(*PASS).agg(auroc, macro)
+    choices = curves.best_thresholds(counts.where(of_positive_class), areas, PASS)
+    return _as_metrics(choices.drop("auroc_direct", "best_f1"))
 
 
 def _metric_name(figure: str) -> Column:
@@ -100,10 +105,10 @@ def _metric_name(figure: str) -> Column:
 
 def _as_metrics(figures: DataFrame, *numbered_by: str) -> DataFrame:
     """Turn each column of ``figures`` into a metric row whose name ends in the ``numbered_by`` indices."""
-    indices = [F.col(name).cast("string") for name in numbered_by]
+    indices = F.concat_ws("_", *[F.col(name).cast("string") for name in numbered_by])
     names = [name for name in figures.columns if name not in (*PASS, *numbered_by)]
     entries = [
-        F.struct(F.concat(_metric_name(name), *indices).alias("metric"), F.col(name).cast("double").alias("value"))
+        F.struct(F.concat(_metric_name(name), indices).alias("metric"), F.col(name).cast("double").alias("value"))
         for name in names
     ]
     return figures.select("run_id", F.col("epoch").alias("step"), F.inline(F.array(*entries)), "model_variant")

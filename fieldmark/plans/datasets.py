@@ -1,5 +1,6 @@
 """Listing, splitting, folding and balancing of the picture data set. No job here reads picture bytes."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from fieldmark.sinks.split_store import SplitStore
 from fieldmark.sources.tables import read_table
 from fieldmark.validation import require_rows
 
+log = logging.getLogger(__name__)
+
 TRAIN_RATIO = 0.9
 FOLDS = 5
 
@@ -59,7 +62,8 @@ def split_raw_folder(
 ) -> DataFrame:
     """Split ``root/raw`` into the stored ``split``, report its ``sizes`` and return it.
 
-    Pictures that an earlier run placed stay where they are, unless ``clear`` starts their classes afresh.
+    Pictures that an earlier run placed stay where they are, unless ``clear`` starts their classes afresh. A warning
+    says how many of them these settings would have placed otherwise.
     """
     require_rows(files.where(samples.in_folders(["raw"], root)), f"there is no folder {root}/raw")
     split = splits.split_by_class(_samples(files, "raw", root), train_ratio, seed)
@@ -67,6 +71,10 @@ def split_raw_folder(
     if clear:
         store.replace_classes(split, samples.class_files(files, ["raw"], root))
     else:
+        if store.exists():
+            both = split.join(store.read().select("path", F.col("split").alias("earlier")), "path")
+            if n_stuck := both.where(F.col("split") != F.col("earlier")).count():
+                log.warning("%d pictures keep the side that an earlier split gave them; clear to split anew", n_stuck)
         store.add(split)
     stored = store.read()
     outputs.export("sizes", splits.split_sizes(stored))

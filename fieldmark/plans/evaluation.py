@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from fieldmark.functions.text import trimmed
 from fieldmark.functions.vectors import all_finite
+from fieldmark.learning.records import log_epochs
 from fieldmark.operators import confusion, curves, epochs, metric_record
 from fieldmark.operators.epochs import PASS
 from fieldmark.operators.sheets import first_row_per_photo
+from fieldmark.runtime import materialize
 from fieldmark.sinks.outputs import Outputs
 from fieldmark.sources.tables import read_table
 
@@ -25,14 +27,6 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return epochs.scored_samples(*_logits_and_runs(spark, data_dir))
 
 
-def log_epochs(logits: DataFrame, runs: DataFrame, outputs: Outputs) -> DataFrame:
-    """Append the metric record of all passes that ``metrics`` does not hold yet, and return the whole table."""
-    table = outputs.table("metrics")
-    if table.exists():
-        logits = metric_record.not_yet_logged(logits, table.read())
-    return table.append(metric_record.full_record(epochs.scored_samples(logits, runs))).read()
-
-
 def evaluate_epochs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Log the full metric record of every epoch, and return its main figures side by side.
 
@@ -91,7 +85,7 @@ def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     Each class is measured against the rest. Tied scores enter together and nothing is interpolated.
     """
     macro = F.avg("average_precision").over(Window.partitionBy(*PASS)).alias("macro_average_precision")
-    areas = epochs.class_areas(_samples(spark, data_dir))
+    areas = curves.curve_areas(epochs.class_score_counts(_samples(spark, data_dir)), epochs.CLASS_OF_PASS)
     return areas.select(*PASS, "class_idx", "n_positive", "average_precision", macro)
 
 
@@ -100,7 +94,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the true and false positives and negatives, and the macro F1, per pass and threshold.
     """
-    return curves.sweep(_samples(spark, data_dir), PASS)
+    return curves.sweep(curves.as_counts(_samples(spark, data_dir)), PASS)
 
 
 def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,8 +102,8 @@ def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It is the lowest threshold of the sweep with the best macro F1.
     """
-    samples = _samples(spark, data_dir)
-    choices = curves.best_thresholds(samples, curves.auroc(curves.score_counts(samples, PASS), PASS), PASS)
+    counts = materialize(curves.score_counts(_samples(spark, data_dir), PASS))
+    choices = curves.best_thresholds(counts, curves.auroc(counts, PASS), PASS)
     return choices.select(*PASS, "flipped", "f1_at_half", "best_f1", "best_threshold")
 
 

@@ -1,7 +1,11 @@
-"""Comparison of training runs by their settings, logged metrics and checkpoints."""
+"""Comparison of training runs by their settings, logged metrics and checkpoints.
+
+Where a job reads only runs and their log, ``data_dir`` may also be the output folder of one of the library's trainers.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldmark.learning.records import read_tracked
 from fieldmark.operators import tracking
 from fieldmark.sinks.outputs import Outputs
 from fieldmark.sources.tables import read_table
@@ -12,7 +16,7 @@ def clean_metric_log(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     Anything else that a trainer handed in, such as NaN or a list, is left out and never fails the job.
     """
-    values = tracking.finite_metrics(read_table(spark, data_dir, "metric_log"))
+    values = tracking.finite_metrics(read_tracked(spark, data_dir, "metric_log"))
     return Outputs(spark, out_dir, "clean_metric_log").table("metrics").append(values).read_last_write()
 
 
@@ -21,7 +25,7 @@ def run_params(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
     Returns a row per run and setting, with a ``text_value`` or a ``number_value``.
     """
-    settings = tracking.run_settings(read_table(spark, data_dir, "training_runs"))
+    settings = tracking.run_settings(read_tracked(spark, data_dir, "training_runs"))
     Outputs(spark, out_dir, "run_params").table("parameters").append_new(settings, ["run_id", "name"])
     return settings
 
@@ -31,7 +35,7 @@ def best_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It is the first at which the monitored metric peaks. An unreadable value counts as -1.
     """
-    return tracking.best_steps(read_table(spark, data_dir, "metric_log"))
+    return tracking.best_steps(read_tracked(spark, data_dir, "metric_log"))
 
 
 def new_best_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +43,7 @@ def new_best_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns a row per run and epoch with its score and the best one before it. A tie is no improvement.
     """
-    return tracking.improvements(read_table(spark, data_dir, "metric_log"))
+    return tracking.improvements(read_tracked(spark, data_dir, "metric_log"))
 
 
 def fold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +51,7 @@ def fold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the mean and population deviation of the folds' best scores, per model, data set and number of folds.
     """
-    runs, log = (read_table(spark, data_dir, name) for name in ("training_runs", "metric_log"))
+    runs, log = (read_tracked(spark, data_dir, name) for name in ("training_runs", "metric_log"))
     return tracking.experiment_scores(runs, log)
 
 

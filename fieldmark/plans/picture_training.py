@@ -1,29 +1,33 @@
 """Training of the hybrid classifier on pictures.
 
 Each job decodes the pictures once into ``embeddings`` and gives every run a folder ``run_<fold>`` with its settings,
-class counts and one file of state and metrics per epoch. Running it again with the same ``out_dir`` resumes it.
+class counts and one file of state and metrics per epoch. It also writes ``training_runs`` and ``metric_log``, so its
+``out_dir`` can be the ``data_dir`` of jobs such as ``best_epoch``. Running a job again with the same ``out_dir``
+resumes it, or fails if pictures, sheets, backbone or settings have changed.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldmark.learning.head import TrainingSettings
-from fieldmark.learning.picture_models import PictureTrainer, embedded
-from fieldmark.operators.samples import TRAINING_SPLITS, picture_samples
+from fieldmark.learning.fusion import FUSION_SETTINGS, FusionTrainer, load_fusion_model
+from fieldmark.learning.head import VARIANTS, TrainingSettings
+from fieldmark.learning.picture_models import PictureTrainer
+from fieldmark.operators.samples import ALL_SPLITS, TRAINING_SPLITS, class_files, picture_samples
+from fieldmark.operators.splits import random_holdout, split_per_seed
+from fieldmark.plans.experiments import fold_summary
+from fieldmark.runtime import materialize
 from fieldmark.sinks.outputs import Outputs
 from fieldmark.sources.models import BEST_MODEL, read_network
 from fieldmark.sources.tables import read_table
 
+# Every run of the repeated experiment lasts all its epochs, so that the runs can be compared step by step.
+REPEATED_SETTINGS = TrainingSettings(epochs=15, tolerance=0.0, ema_decay=0.99)
 
-def _trainer_and_samples(
-    data_dir: str, splits: Sequence[str], backbone: str, settings: TrainingSettings, outputs: Outputs
-) -> tuple[PictureTrainer, DataFrame]:
-    network = read_network(outputs.spark, data_dir, backbone)
-    pictures = picture_samples(read_table(outputs.spark, data_dir, "image_files"), splits)
-    samples = outputs.table("embeddings").build_once(lambda: embedded(pictures, network, settings.classes))
-    return PictureTrainer(network, settings, outputs, pictures), samples
+
+def _pictures(spark: SparkSession, data_dir: str, splits: Sequence[str]) -> DataFrame:
+    return picture_samples(read_table(spark, data_dir, "image_files"), splits)
 
 
 def train_image_classifier(
@@ -32,14 +36,18 @@ def train_image_classifier(
     out_dir: str | None = None,
     settings: TrainingSettings = TrainingSettings(),
     backbone: str = BEST_MODEL,
+    val_share: float = 0.0,
 ) -> DataFrame:
     """Learn to tell hybrids from their pictures alone, both classes weighing the same.
 
     Saves the epoch with the best balanced accuracy as ``best_model``, and returns its verdict on each val picture.
+    With a ``val_share``, that share of the train folder validates and no val folder is read.
     """
-    outputs = Outputs(spark, out_dir, "train_image_classifier")
-    trainer, samples = _trainer_and_samples(data_dir, TRAINING_SPLITS, backbone, settings, outputs)
-    scored, _ = trainer.train(samples)
+    outputs, network = Outputs(spark, out_dir, "train_image_classifier"), read_network(spark, data_dir, backbone)
+    pictures = _pictures(spark, data_dir, ["train"] if val_share else TRAINING_SPLITS)
+    trainer = PictureTrainer(network, settings, outputs, pictures)
+    samples = trainer.stored_samples()
+    scored, _ = trainer.train(random_holdout(samples, ["path"], val_share) if val_share else samples)
     return scored.where(F.col("split") == "val").select("path", "class_name", "p_hybrid", "predicted")
 
 
@@ -47,19 +55,47 @@ def train_fusion_classifier(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    settings: TrainingSettings = TrainingSettings(),
+    settings: TrainingSettings = FUSION_SETTINGS,
     backbone: str = BEST_MODEL,
 ) -> DataFrame:
     """Learn from each picture together with its place and date; pictures that lack those are left out.
 
     Saves ``best_model`` with the order of its tabular inputs, and returns each val picture's chance of a hybrid.
     """
-    outputs = Outputs(spark, out_dir, "train_fusion_classifier")
-    trainer, samples = _trainer_and_samples(data_dir, TRAINING_SPLITS, backbone, settings, outputs)
-    scored, _ = trainer.train(samples, read_table(spark, data_dir, "label_sheets"))
+    outputs, network = Outputs(spark, out_dir, "train_fusion_classifier"), read_network(spark, data_dir, backbone)
+    pictures, sheets = _pictures(spark, data_dir, TRAINING_SPLITS), read_table(spark, data_dir, "label_sheets")
+    trainer = FusionTrainer(network, settings, outputs, pictures, sheets)
+    scored, _ = trainer.train(trainer.stored_samples())
     return scored.where(F.col("split") == "val").select("path", "class_name", "p_hybrid")
 
 
+def predict_with_saved_fusion_model(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    settings: TrainingSettings = FUSION_SETTINGS,
+    backbone: str = BEST_MODEL,
+) -> DataFrame:
+    """Score the pictures of raw, train and val, with their places and dates, by a fusion model that is read from disk.
+
+    Without ``model_dir`` one is first trained and saved as ``best_model``; ``p_before_saving`` then repeats what
+    training said of each val picture, which shows that the saved model is complete. Writes and returns ``predictions``.
+    """
+    outputs = Outputs(spark, out_dir, "predict_with_saved_fusion_model")
+    files, sheets = (read_table(spark, data_dir, name) for name in ("image_files", "label_sheets"))
+    pictures = class_files(files, ALL_SPLITS).where(F.col("class_name").isin(*settings.classes))
+    in_training = pictures.select("path", F.lit(None).cast("double").alias("p_before_saving")).limit(0)
+    if not model_dir:
+        network, sided = read_network(spark, data_dir, backbone), class_files(files, TRAINING_SPLITS)
+        trainer = FusionTrainer(network, settings, outputs, sided, sheets)
+        trained, _ = trainer.train(trainer.stored_samples())
+        in_training = trained.where(F.col("split") == "val").select("path", F.col("p_hybrid").alias("p_before_saving"))
+    model = load_fusion_model(spark, model_dir or outputs.path("best_model"))
+    scored = model.score(pictures.select("path", "split", "class_name", "content"), sheets)
+    return outputs.table("predictions").replace(scored.join(in_training, "path", "left")).read()
+
+
 def image_cross_validation(
     spark: SparkSession,
     data_dir: str,
@@ -72,6 +108,58 @@ def image_cross_validation(
 
     Writes the mean and spread of the folds' balanced accuracy as ``summary``.
     """
-    outputs = Outputs(spark, out_dir, "image_cross_validation")
-    trainer, samples = _trainer_and_samples(data_dir, ["train"], backbone, settings, outputs)
-    return trainer.cross_validate(samples, folds=folds)
+    outputs, network = Outputs(spark, out_dir, "image_cross_validation"), read_network(spark, data_dir, backbone)
+    trainer = PictureTrainer(network, settings, outputs, _pictures(spark, data_dir, ["train"]))
+    return trainer.cross_validate(trainer.stored_samples(), folds)
+
+
+def track_repeated_training(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: TrainingSettings = REPEATED_SETTINGS,
+    backbone: str = BEST_MODEL,
+    folds: int = 5,
+    train_ratio: float = 0.8,
+) -> DataFrame:
+    """Split the raw pictures anew for each seed and train on every split, to see how much results depend on it.
+
+    Each seed is a fold of one experiment. Saves ``run_<fold>/best_model`` and the experiment's ``fold_summary``, and
+    returns the main figures of every fold, epoch and variant, in which ``is_best`` marks the saved models.
+    """
+    outputs, network = Outputs(spark, out_dir, "track_repeated_training"), read_network(spark, data_dir, backbone)
+    pictures = _pictures(spark, data_dir, ["raw"]).where(F.col("class_name").isin(*settings.classes))
+    trainer = PictureTrainer(network, settings, outputs, pictures)
+    samples = trainer.stored_samples()
+    splits = split_per_seed(pictures.select("path", "class_name"), train_ratio, range(folds))
+    validates_in = F.sort_array(F.collect_list(F.when(F.col("split") == "val", F.col("seed")))).alias("validates_in")
+    runs = trainer.repeat(materialize(samples.join(splits.groupBy("path").agg(validates_in), "path")), folds)
+    outputs.export("fold_summary", fold_summary(spark, outputs.folder))
+
+    figures = _pass_figures(outputs.table("metric_log").read(), settings)
+    saved_epoch = F.get(F.lit([run.best().number for run in runs.values()]), "fold")
+    return figures.withColumn("is_best", (F.col("model_variant") == "ema") & (F.col("epoch") == saved_epoch))
+
+
+def _pass_figures(log: DataFrame, settings: TrainingSettings) -> DataFrame:
+    """Gather from a ``metric_log`` one row per fold, epoch and variant."""
+    positive, classes = settings.classes.index(settings.pos_class), range(len(settings.classes))
+    others = [index for index in classes if index != positive]
+
+    def logged(*names: str) -> Column:
+        is_wanted = F.replace("metric", "model_variant", F.lit("*")).isin(*names)
+        return F.sum(F.when(is_wanted, F.col("raw_value").cast("double")))
+
+    def count(true: Sequence[int], predicted: Sequence[int]) -> Column:
+        return F.zeroifnull(logged(*[f"cm_*_{y}_{guess}" for y in true for guess in predicted])).cast("long")
+
+    passes = log.withColumn("model_variant", F.explode(F.lit(list(VARIANTS))))
+    return passes.groupBy(F.col("run_id").cast("int").alias("fold"), F.col("step").alias("epoch"), "model_variant").agg(
+        count([positive], classes).alias("n_positive"),
+        count(others, classes).alias("n_negative"),
+        count([positive], [positive]).alias("tp"),
+        count(others, [positive]).alias("fp"),
+        logged("bal_acc_*").alias("balanced_accuracy"),
+        F.zeroifnull(logged("mcc_*")).alias("mcc"),
+        logged("*_auroc").alias("auroc"),
+    )

@@ -12,10 +12,9 @@ from fieldmark.operators.scoring import with_embeddings
 from fieldmark.operators.splits import split_by_class
 from fieldmark.plans.datasets import TRAIN_RATIO
 from fieldmark.plans.downloading import all_pictures, download_lists, recorded_replies
-from fieldmark.plans.evaluation import log_epochs
 from fieldmark.runtime import materialize
 from fieldmark.sinks.outputs import Outputs
-from fieldmark.sources.models import BEST_MODEL, read_network
+from fieldmark.sources.models import BEST_MODEL, network_as_table, read_network
 from fieldmark.sources.tables import read_table
 
 
@@ -43,9 +42,18 @@ def run_full_workflow(
     """Download, consolidate, split, train and evaluate in one go.
 
     The stages write ``download``, ``dataset``, ``samples`` and ``training``, and a later run goes on after the last
-    finished stage or epoch. Returns every picture of the data set with its side and the best model's verdict.
+    finished stage or epoch, or fails if its inputs have changed. Returns every picture of the data set with its side
+    and the best model's verdict.
     """
     outputs, network = Outputs(spark, out_dir, "run_full_workflow"), read_network(spark, data_dir, backbone)
+    outputs.bind_to(
+        lists=read_table(spark, data_dir, "url_lists"),
+        pictures=read_table(spark, data_dir, "image_files").drop("content"),
+        replies=read_table(spark, data_dir, "fetch_attempts").drop("body"),
+        ledger=read_table(spark, data_dir, "download_ledger"),
+        backbone=network_as_table(spark, network),
+        split=spark.range(1).select(F.lit(train_ratio), F.lit(list(settings.classes))),
+    )
     store = outputs.part("download")
     dataset = outputs.table("dataset").build_once(lambda: _download_and_consolidate(spark, data_dir, store))
     stored_before = read_table(spark, data_dir, "image_files").select("path", "content")
@@ -58,6 +66,5 @@ def run_full_workflow(
 
     trainer = PictureTrainer(network, settings, outputs.part("training"), files)
     scored, run = trainer.train(outputs.table("samples", ["split", "class_name"]).build_once(embed_and_split))
-    log_epochs(*trainer.validation_passes(scored, run), trainer.outputs)
     best_epoch = F.lit(run.best().number).alias("best_epoch")
     return scored.select("path", "class_name", "split", "p_hybrid", "predicted", best_epoch)

@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 
 from fieldmark import filesystem
 from fieldmark.functions.chance import DEFAULT_SEED
-from fieldmark.functions.paths import DATA_ROOT
+from fieldmark.functions.paths import DATA_ROOT, path_under
 from fieldmark.kernels.networks import Network
-from fieldmark.learning import picture_models
+from fieldmark.learning.fusion import FusionTrainer, load_fusion_model
 from fieldmark.learning.geo_trees import BalancedForest, BoostedTrees
 from fieldmark.learning.head import TrainingSettings
+from fieldmark.learning.picture_models import PictureTrainer
 from fieldmark.operators import downloads, samples
+from fieldmark.operators.joins import lookup
 from fieldmark.operators.locations import with_export_coordinates
 from fieldmark.operators.sheets import REQUIRED_SHEET_COLUMNS, PrepareOptions, latest_file_names
 from fieldmark.operators.splits import random_holdout
 from fieldmark.plans import datasets, downloading, geo_training, imaging, ingest, preparation
-from fieldmark.plans.evaluation import log_epochs
 from fieldmark.plans.stocktaking import reconcile
 from fieldmark.sinks.outputs import Outputs, OutputTable
 from fieldmark.sinks.picture_tree import write_picture_tree
@@ -26,7 +27,7 @@ from fieldmark.sinks.split_store import SplitStore
 from fieldmark.sources.deliveries import sheet_headers
 from fieldmark.sources.folders import read_picture_tree, read_text_files
 from fieldmark.sources.models import BEST_MODEL, network_from_table, read_onnx_network
-from fieldmark.sources.photo_host import request_photos
+from fieldmark.sources.photo_host import REQUEST_TASKS, request_photos
 from fieldmark.sources.tables import SCHEMAS, empty_table, write_table
 from fieldmark.validation import InputError
 
@@ -130,15 +131,23 @@ class Project:
         hybrid_pattern: str | None = None,
         per_class_limit: int = 0,
         dry_run: bool = False,
+        workers: int = REQUEST_TASKS,
+        split_after_download: float = 0.0,
     ) -> DataFrame:
-        """Download the photos of URL lists, from the host or from a table of recorded attempts."""
+        """Download the photos of URL lists, from the host or from a table of recorded attempts.
+
+        ``workers`` tasks ask the host at once. A train ratio in ``split_after_download`` also splits the pictures.
+        """
         rows = self.read_lists(lists).withColumnsRenamed(_AS_LIST_LINE)
         lines = downloads.listed_photos(rows, hybrid_pattern, source)
         if per_class_limit:
             lines = downloads.first_per_class(lines, per_class_limit)
         if dry_run:
             return downloads.list_summaries(lines)
-        return downloading.download_lists(lines, self._tree, self._replies(attempts), self._downloads)
+        done = downloading.download_lists(lines, self._tree, self._replies(attempts, workers), self._downloads)
+        if split_after_download:
+            self.split(split_after_download)
+        return done
 
     def download_sheets(self, sheets: str, attempts: str | None = None, train_ratio: float = 0.0) -> DataFrame:
         """Download the photos of label sheets by class, and split them if a train ratio is given."""
@@ -171,20 +180,32 @@ class Project:
         """
         if not self._split_store.exists():
             raise InputError("there is no split to export yet")
-        placed = self._files().join(self._split_store.read(), "path")
-        below_raw = F.substr("path", F.lit(len(f"{DATA_ROOT}/raw/") + 1))
         folder = self._outputs.path(f"export_split/{self._split_store.version()}")
         log.info("writing the pictures to %s", folder)
-        return write_picture_tree(placed.withColumn("path", F.concat_ws("/", "split", below_raw)), folder)
+        return write_picture_tree(self._split_tree(), folder)
 
     def embed(self, models: str, model: str = BEST_MODEL, split: str = samples.UNSPLIT) -> DataFrame:
-        """Extract the features of each picture in the given tree."""
-        return imaging.embed(self._tree, self._network(models, model), self._outputs.part("embed"), split=split)
+        """Extract the features of the project's split, else of the train and val folders, else of all pictures.
+
+        Pictures of the project's split are listed under the paths that ``export_split`` gives them.
+        """
+        files, root = self._files(), DATA_ROOT
+        if self._split_store.exists():
+            files = self._split_tree().select(path_under(DATA_ROOT, "path").alias("path"), "content")
+        elif not self._has_folder(*samples.TRAINING_SPLITS) and self._has_folder("raw"):
+            root = f"{DATA_ROOT}/raw"
+        return imaging.embed(files, self._network(models, model), self._outputs.part("embed"), root, split)
 
     def predict(self, models: str, model: str = BEST_MODEL) -> DataFrame:
         """Classify every picture."""
         return imaging.predict(self._files(), self._network(models, model), self._outputs.part("predict"))
 
+    def predict_fused(self, model_dir: str, sheets: str) -> DataFrame:
+        """Classify every picture that the sheets give a place and a date, by the ``best_model`` of a fusion run."""
+        model = load_fusion_model(self._spark, model_dir)
+        scored = model.score(self._files().select("path", "content"), self._sheet_rows(sheets, ["image_url"]))
+        return self._outputs.part("predict_fused").table("predictions").replace(scored).read()
+
     def predict_urls(self, lists: str, models: str, model: str = BEST_MODEL, attempts: str | None = None) -> DataFrame:
         """Classify the photos of URL lists without adding them to the data set."""
         urls = self.read_lists(lists).select("url").distinct()
@@ -200,18 +221,21 @@ class Project:
         folds: int = 0,
         settings: TrainingSettings = TrainingSettings(),
     ) -> DataFrame:
-        """Train the picture classifier, or cross-validate it given ``folds``; naming a stopped run resumes it."""
-        network, outputs = self._network(models, backbone), self._outputs.part(f"train/{run}")
-        trainer = picture_models.PictureTrainer(network, settings, outputs, self._files())
-        embeddings = outputs.table("embeddings").build_once(lambda: self._split_embeddings(network, settings))
-        sheets = self._sheet_rows(fusion_sheets, ["image_url"]) if fusion_sheets else None
-        validates = F.col("split") == "val"
+        """Train the picture classifier, or cross-validate it given ``folds``.
+
+        Naming a stopped run resumes it, provided that pictures, split and sheets are still the same.
+        """
+        common = self._network(models, backbone), settings, self._outputs.part(f"train/{run}"), self._sided_pictures()
+        if fusion_sheets:
+            trainer = FusionTrainer(*common, self._sheet_rows(fusion_sheets, ["image_url"]), fusion_sheets)
+        else:
+            trainer = PictureTrainer(*common)
+        embeddings, validates = trainer.stored_samples(), F.col("split") == "val"
         if folds > 1:
-            return trainer.cross_validate(embeddings.where(~validates), sheets, folds)
+            return trainer.cross_validate(embeddings.where(~validates), folds)
         if embeddings.where(validates).isEmpty():
             embeddings = random_holdout(embeddings, ["path"])
-        scored, run_log = trainer.train(embeddings, sheets)
-        log_epochs(*trainer.validation_passes(scored, run_log), outputs)
+        scored, _ = trainer.train(embeddings)
         return scored.where(validates).select("path", "class_name", "p_hybrid", "predicted")
 
     def train_geo(
@@ -240,10 +264,11 @@ class Project:
         table = trained_here.read() if trained_here.exists() else self._spark.read.parquet(models)
         return network_from_table(table, model)
 
-    def _replies(self, attempts: str | None) -> downloading.Replies:
+    def _replies(self, attempts: str | None, workers: int = REQUEST_TASKS) -> downloading.Replies:
         if attempts:
             return lambda urls: self._spark.read.schema(SCHEMAS["fetch_attempts"]).parquet(attempts)
-        return lambda urls: self._downloads.table("fetch_attempts").append(request_photos(urls)).read_last_write()
+        record = self._downloads.table("fetch_attempts")
+        return lambda urls: record.append(request_photos(urls, workers)).read_last_write()
 
     def _sheet_rows(self, pattern: str, required: Sequence[str] = REQUIRED_SHEET_COLUMNS) -> DataFrame:
         files = read_text_files(self._spark, pattern)
@@ -261,13 +286,18 @@ class Project:
         place = pattern or self._downloads.folder
         return preparation.no_file_names(self._spark, f"there is no download ledger at {place}")
 
-    def _split_embeddings(self, network: Network, settings: TrainingSettings) -> DataFrame:
-        """Embed the pictures of the project's split, else of the train and val folders, else of the whole tree."""
+    def _has_folder(self, *names: str) -> bool:
+        return not self._files().where(samples.in_folders(names)).isEmpty()
+
+    def _split_tree(self) -> DataFrame:
+        """Give the pictures of the project's split with paths that start at their side."""
+        below_raw = F.substr("path", F.lit(len(f"{DATA_ROOT}/raw/") + 1))
+        return self._sided_pictures().withColumn("path", F.concat_ws("/", "split", below_raw))
+
+    def _sided_pictures(self) -> DataFrame:
+        """Give the pictures of the project's split, else of the train and val folders, else the whole tree as train."""
         if self._split_store.exists():
-            raw = picture_models.embedded(samples.picture_samples(self._files(), ["raw"]), network, settings.classes)
-            return raw.drop("split").join(self._split_store.read().select("path", "split"), "path")
-        if self._tree.where(samples.in_folders(["train"])).isEmpty():
-            pictures = samples.picture_samples(self._tree, ()).withColumn("split", F.lit("train"))
-        else:
-            pictures = samples.picture_samples(self._tree, samples.TRAINING_SPLITS)
-        return picture_models.embedded(pictures, network, settings.classes)
+            return lookup(self._files(), self._split_store.read(), ["path"], "inner")
+        if self._has_folder("train"):
+            return samples.picture_samples(self._tree, samples.TRAINING_SPLITS)
+        return samples.picture_samples(self._tree, ()).withColumn("split", F.lit("train"))

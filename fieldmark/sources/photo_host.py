@@ -22,6 +22,7 @@ from fieldmark.operators.downloads import MAX_TRIES
 from fieldmark.sources.tables import SCHEMAS
 
 TIMEOUT_SECONDS = 15
+REQUEST_TASKS = 8
 
 
 def http_get(url: str) -> tuple[int, bytes]:
@@ -38,7 +39,7 @@ def http_get(url: str) -> tuple[int, bytes]:
 
 def request_photos(
     urls: DataFrame,
-    tasks: int = 8,
+    tasks: int = REQUEST_TASKS,
     threads: int = 8,
     pause_seconds: float = 0.8,
     get: Callable[[str], tuple[int, bytes]] = http_get,

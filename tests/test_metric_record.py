@@ -19,7 +19,7 @@ NAMES = {
         "recall": "rec_{model_variant}_c{entry}",
         "f1": "f1_{model_variant}_c{entry}",
     },
-    f"FROM ({evaluation_sql.CONFUSION_MATRICES}) WHERE model_variant = 'ema'": {"n": "cm_ema_{true_idx}{pred_idx}"},
+    f"FROM ({evaluation_sql.CONFUSION_MATRICES}) WHERE model_variant = 'ema'": {"n": "cm_ema_{true_idx}_{pred_idx}"},
 }
 
 

@@ -1,5 +1,6 @@
 """Picture classifiers predict held-out pictures, keep their best epoch and resume after a stop."""
 
+import hashlib
 import json
 from dataclasses import replace
 from pathlib import Path
@@ -10,15 +11,28 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
+from fieldmark.functions.paths import PICTURE_EXTENSIONS
 from fieldmark.functions.vectors import softmax
 from fieldmark.learning import head
+from fieldmark.learning.fusion import load_fusion_model
 from fieldmark.learning.head import TrainingSettings
 from fieldmark.operators.scoring import with_predictions
-from fieldmark.plans import picture_training, workflow
+from fieldmark.plans import experiments, picture_training, workflow
 from fieldmark.sources.models import network_from_table
 from fieldmark.sources.tables import read_table
 from fieldmark.validation import InputError
-from tests.support import as_dicts, as_tuples, assert_same_rows, data_set, exported, pairwise_auroc
+from tests.awkward import name_of
+from tests.support import (
+    as_dicts,
+    as_tuples,
+    assert_same_rows,
+    data_set,
+    exported,
+    noise_picture,
+    pairwise_auroc,
+    png_pixels,
+    stored_rows,
+)
 
 
 def auroc_of(rows):
@@ -49,7 +63,8 @@ def test_training_reaches_the_optimum_that_mllib_finds(like_a_cluster, frame, ou
     y = np.repeat([0, 1, 2], [300, 60, 40])
     x = random.normal(size=(400, 3)) + np.eye(3)[y]
     rows = list(zip(x.tolist(), y.tolist(), (1 / np.bincount(y)[y]).tolist()))
-    samples = frame("features array<double>, y int, weight double", rows).withColumn("fold", F.lit(-1)).repartition(5)
+    samples = frame("features array<double>, y int, weight double", rows).repartition(5)
+    samples = samples.withColumn("validates_in", F.array().cast("array<int>"))
     settings = TrainingSettings(("a", "b", "c"), epochs=40, tolerance=1e-9, weight_decay=0, smoothing=0)
     run = head.train(samples, [0], settings, outputs, {})[0]
     losses = [epoch.metrics["train_loss"] for epoch in run.epochs]
@@ -144,3 +159,78 @@ def test_the_workflow_trains_on_old_and_new_downloads(spark, sample_dir, outputs
     for epoch in logged_epochs(tmp_path / "training" / "run_0")[1:]:
         for name in ("bal_acc_ema", "bal_acc_base", "val_acc"):
             assert record[epoch["number"], name] == pytest.approx(epoch["metrics"][name])
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        picture_training.train_image_classifier,
+        picture_training.train_fusion_classifier,
+        picture_training.image_cross_validation,
+        picture_training.track_repeated_training,
+        workflow.run_full_workflow,
+    ],
+)
+def test_a_stopped_run_does_not_resume_on_other_pictures(spark, sample_dir, outputs, monkeypatch, job):
+    monkeypatch.delattr(head, "open_runs")
+    with pytest.raises((AttributeError, NameError)):
+        job(spark, data_set("sf0.001"), outputs.folder)
+    with pytest.raises(InputError, match="cannot resume.*pictures"):
+        job(spark, sample_dir, outputs.folder)
+
+
+def test_a_tenth_of_the_train_folder_can_validate(spark, sample_dir):
+    rows = picture_training.train_image_classifier(spark, sample_dir, settings=TrainingSettings(epochs=1), val_share=0.1)
+    assert [path.split("/")[1] for (path,) in as_tuples(rows, "path")] == ["train"] * 44
+
+
+def test_a_saved_fusion_model_repeats_the_scores_of_its_training(spark, sample_dir, tmp_path):
+    result = picture_training.predict_with_saved_fusion_model(spark, sample_dir, str(tmp_path))
+    rows, saved = result.toPandas(), tmp_path / "best_model"
+    assert (rows.p_before_saving.notna() == (rows.split == "val")).all()
+    assert (rows.p_hybrid - rows.p_before_saving).abs().max() < 1e-9 and auroc_of(rows[rows.split != "train"]) >= 0.75
+    again = picture_training.predict_with_saved_fusion_model(spark, sample_dir, model_dir=str(saved))
+    assert_same_rows(again.drop("p_before_saving"), as_dicts(result))
+
+    card = json.loads((saved / "000001" / "model.json").read_text())
+    assert as_tuples(experiments.best_epoch(spark, str(tmp_path)), "best_step") == [(card["epoch"],)]
+    (saved / "000001" / ".model.json.crc").unlink()
+    (saved / "000001" / "model.json").write_text(json.dumps(card | {"means": card["means"][1:]}))
+    for folder, problem in ((saved, "shape"), (tmp_path / "absent", "no fusion model")):
+        with pytest.raises(InputError, match=problem):
+            load_fusion_model(spark, str(folder))
+
+
+def test_fusion_learns_a_chequered_map_and_takes_any_number_of_states(spark, sample_dir, tables):
+    # Made-up sightings of one and the same picture: hybrids live in the north-east and the south-west.
+    places, picture = np.random.default_rng(0).uniform(-5, 5, (9000, 2)), noise_picture()
+    sheets, files = [], []
+    for n, (north, east) in enumerate(places):
+        state = f"typo {n}" if n % 3 == 1 else "Bahia"
+        sheets.append(("a.csv", n, "1/2/2020", str(north), str(east), None, state, None, str(n)))
+        folder = f"{'train' if n % 10 else 'val'}/{'hibrido' if north * east > 0 else 'nao_hibrido'}"
+        files.append({"path": f"data/{folder}/{name_of(str(n))}", "content": picture})
+    data_dir = tables(label_sheets=sheets, image_files=files, released_models=stored_rows(sample_dir, "released_models"))
+    assert auroc_of(picture_training.train_fusion_classifier(spark, data_dir).toPandas()) >= 0.9
+
+
+def test_repeated_training_is_logged_for_the_jobs_that_compare_runs(spark, sample_dir, outputs, tmp_path):
+    rows = picture_training.track_repeated_training(spark, sample_dir, outputs.folder).toPandas()
+    best = rows[rows.is_best].sort_values("fold")
+    assert len(rows) == 5 * 15 * 2 and set(best.model_variant) == {"ema"} and best.auroc.mean() >= 0.7
+    assert np.allclose(rows.balanced_accuracy, (rows.tp / rows.n_positive + 1 - rows.fp / rows.n_negative) / 2)
+
+    files = {row["path"]: png_pixels(row["content"]) for row in stored_rows(sample_dir, "image_files")}
+    hybrids = [path for path in files if path.startswith("data/raw/hibrido/") and path.lower().endswith(PICTURE_EXTENSIONS)]
+    for fold, epoch, n_positive in zip(best.fold, best.epoch, best.n_positive, strict=True):
+        hybrids.sort(key=lambda path: (hashlib.sha1(f"{Path(path).name}{fold}".encode()).hexdigest(), path))
+        validating = [files[path] for path in hybrids[round(len(hybrids) * 0.8) :]]
+        assert n_positive == sum(pixels is not None and min(pixels.shape[:2]) >= 8 for pixels in validating)
+        assert json.loads(outputs.table(f"run_{fold}/best_model").side_file("_model.json"))["epoch"] == epoch
+
+    assert as_tuples(experiments.best_epoch(spark, outputs.folder), "run_id", "best_step") == list(enumerate(best.epoch))
+    _, n_folds, complete, mean, _ = exported(tmp_path / "fold_summary")[1]
+    assert (n_folds, complete, float(mean)) == ("5", "true", pytest.approx(best.balanced_accuracy.mean()))
+    logged = [name for (name,) in as_tuples(outputs.table("metric_log").read().where("run_id = 0 AND step = 1"), "metric")]
+    wanted = "train_loss val_loss mcc_base ema_auroc base_f1_macro ema_best_threshold pr_auc_ema_macro rec_ema_c1 cm_ema_0_1"
+    assert len(logged) == len(set(logged)) and set(wanted.split()) <= set(logged)

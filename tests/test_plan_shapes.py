@@ -1,6 +1,7 @@
 """Planned as for large inputs, the jobs read only what they need and have no step that cannot be spread out."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -17,7 +18,7 @@ from fieldmark.plans import (
     stocktaking,
     tabular,
 )
-from tests.support import data_set, physical_plan
+from tests.support import data_set, physical_plan, stored_rows
 
 NEVER = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "BroadcastExchange")
 
@@ -31,8 +32,8 @@ def plans_of(like_a_cluster, monkeypatch):
         plans.append(rows)
         start_writing(writer, rows)
 
-    def run(job):
-        result = job(like_a_cluster, data_set("sf0.001"))
+    def run(job, data_dir=None):
+        result = job(like_a_cluster, data_dir or data_set("sf0.001"))
         return "".join(physical_plan(rows, "formatted") for rows in [*plans, result])
 
     monkeypatch.setattr(DataFrameWriter, "__init__", noting_the_plan)
@@ -82,3 +83,21 @@ def test_row_by_row_jobs_do_not_shuffle(plans_of, job):
 )
 def test_filters_reach_the_scan(plans_of, job, pushed):
     assert re.search(f"PushedFilters: .*{re.escape(pushed)}", plans_of(job))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        preparation.match_report,
+        preparation.sheet_to_dataset_funnel,
+        preparation.fix_and_prepare_sheets,
+        evaluation.evaluate_epochs,
+    ],
+)
+def test_no_table_is_scanned_more_than_twice_even_with_a_hot_key(plans_of, tables, job):
+    names = ("label_sheets", "observations", "download_ledger", "image_files", "val_logits", "training_runs")
+    rows = {name: stored_rows(data_set("sf0.001"), name) for name in names}
+    rows["label_sheets"] += [rows["label_sheets"][0] | {"line_no": 10_000 + n} for n in range(15_000)]
+    data_dir = tables(**rows)
+    scans = Counter(re.findall(r"Location: .*/(\w+)\.parquet\]", plans_of(job, data_dir)))
+    assert scans and max(scans.values()) <= 2, scans

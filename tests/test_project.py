@@ -2,18 +2,22 @@
 
 import csv
 
+import numpy as np
 import pytest
 
 from fieldmark import cli
+from fieldmark.kernels import decoding
+from fieldmark.kernels.jpeg import encode_stack
 from fieldmark.learning.head import TrainingSettings
 from fieldmark.operators.sheets import PrepareOptions, url_label_pairs
 from fieldmark.plans import datasets, downloading, exploration, imaging, ingest, preparation, stocktaking
 from fieldmark.project import Project
+from fieldmark.sinks.outputs import Outputs
 from fieldmark.sources.deliveries import export_columns
 from fieldmark.sources.tables import table_path
 from fieldmark.validation import InputError
 from tests.awkward import name_of
-from tests.support import as_dicts, as_tuples, assert_same_rows, data_set, noise_picture, stored_rows
+from tests.support import as_dicts, as_tuples, assert_same_rows, data_set, exported, noise_picture, stored_rows
 
 BRIEF = TrainingSettings(epochs=2)
 
@@ -66,18 +70,37 @@ def test_files_give_what_the_tables_give(spark, small_dir, loose, project):
         assert_same_rows(from_files, as_dicts(job(spark, small_dir)))
 
 
-def test_large_exports_are_streamed_to_the_same_rows(sample_dir, outputs, tmp_path):
-    folder, header = tmp_path / "a b+c", ",".join(export_columns().names)
-    folder.mkdir()
-    contents = [row["content"] for row in stored_rows(sample_dir, "csv_files")]
-    for number, text in enumerate(text for text in contents if text.lstrip("\ufeff").splitlines()[:1] == [header]):
-        (folder / f"é [{number}].csv").write_bytes(text.encode())
-    whole, mixed = outputs.part("whole"), outputs.part("mixed")
-    expected = ingest.load_export_files(f"{folder}/*.csv", whole).toArrow()
-    assert_same_rows(ingest.load_export_files(f"{folder}/*.csv", mixed, whole_file_bytes=3000), expected)
-    rejected, also_rejected = (part.table("quarantine").read() for part in (whole, mixed))
-    assert as_tuples(also_rejected, "source_file", "reason") == as_tuples(rejected, "source_file", "reason")
-    assert not also_rejected.where("record_no IS NULL").isEmpty()
+def test_files_that_are_split_among_tasks_are_read_like_whole_ones(spark, awkward_dir, configure, tables, tmp_path):
+    # Made-up exports: columns reordered, missing and surplus, a byte-order mark, and quotes in all the wrong places.
+    cells = ['"two\r\n\nlines, ""quoted"""', '5" tall', '"closed"then"open', '"\n""\n,""x\n"', "", '"a\n","b\nc"']
+    records = [f"u{n},{n},{cells[n % len(cells)]},x\r\n" + "\n" * (n % 3) for n in range(400)]
+    exports = {"é [1]+%": "\ufeffuuid,id,description,surplus\n" + "".join(records), "few": '\n\nlatitude,id\n1.5,7\n2,"8', "no": ""}
+    files = stored_rows(awkward_dir, "csv_files") + [{"path": f"exports/{n}.csv", "content": t} for n, t in exports.items()]
+    for row in files:
+        (tmp_path / row["path"]).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / row["path"]).write_bytes(row["content"].encode())
+    project, data_dir = Project(spark, f"{tmp_path}/project"), tables(csv_files=files)
+    jobs = ingest.load_observation_exports, ingest.read_sheet_files, ingest.read_url_list_files
+    expected = [as_dicts(job(spark, data_dir)) for job in jobs]
+    assert {"uuid": "u0", "id": 0, "description": 'two\r\n\nlines, "quoted"', "url": None}.items() <= min(
+        (row for row in expected[0] if "é" in row["source_file"]), key=lambda row: row["id"]
+    ).items()
+
+    configure({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"})
+    assert_same_rows(project.load_exports(f"{tmp_path}/export?"), expected[0])
+    assert_same_rows(project.read_sheets(f"{tmp_path}/sheet?"), expected[1])
+    assert_same_rows(project.read_lists(f"{tmp_path}/list?"), expected[2])
+
+
+def test_a_sheet_that_loses_all_rows_still_gets_its_header(project, tmp_path):
+    header = "observed_on,latitude,longitude,place_state_name,url,image_url,tipo\n"
+    (tmp_path / "good.csv").write_text(header + "1/2/2020,1,2,Bahia,page,a,H\n")
+    (tmp_path / "lost.csv").write_text(header + "1/2/2020,,2,Bahia,page,b,H\n")
+    project.prepare(f"{tmp_path}/*.csv")
+    project.make_lists(f"{tmp_path}/*.csv")
+    for output in ("prepare/prepared", "make_lists/url_lists"):
+        titles, _ = exported(tmp_path / "project" / output, "sheet_file=good.csv")
+        assert exported(tmp_path / "project" / output, "sheet_file=lost.csv") == [titles]
 
 
 def test_files_stored_as_tables_feed_the_table_jobs(spark, small_dir, loose, project, tmp_path):
@@ -123,6 +146,8 @@ def test_steps_build_on_each_other(spark, small_dir, loose, tmp_path):
     prepared = project.prepare(sheets, options=PrepareOptions("image_url", geo_clusters=2, drop_unmatched=True))
     assert set() < {name for (name,) in as_tuples(prepared, "basename")} <= names
     assert prepared.columns[-1] == "geo_cluster"
+    embedded = project.embed(table_path(small_dir, "released_models"), split="val")
+    assert as_tuples(embedded, "basename") == as_tuples(split.where("split = 'val'"), "name")
     scored = project.train(table_path(small_dir, "released_models"), settings=BRIEF)
     assert as_tuples(scored, "path") == as_tuples(split.where("split = 'val'"), "path")
     assert not project.predict(f"{tmp_path}/train/default/best_model", "best").isEmpty()
@@ -158,6 +183,21 @@ def test_a_download_that_the_raw_folder_has_already_counts_once(spark, tables, t
     assert project.list_samples().count() == 2
 
 
+def test_a_valid_jpeg_is_stored_and_not_called_broken_without_pillow(spark, tables, tmp_path, monkeypatch, caplog):
+    monkeypatch.setattr(decoding, "Image", None)
+    (jpeg,) = encode_stack(np.zeros((1, 8, 8, 3), np.uint8), 92)
+    (tmp_path / "list.csv").write_text("whole,H\ncut,H\n")
+    replies = [dict(attempt_no=1, url=url, http_status=200, body=body) for url, body in [("whole", jpeg), ("cut", jpeg[:-5])]]
+    project, attempts = Project(spark, str(tmp_path)), table_path(tables(fetch_attempts=replies), "fetch_attempts")
+    lines = project.download(f"{tmp_path}/list.csv", attempts, split_after_download=0.9)
+    assert as_tuples(lines, "url", "outcome") == [("cut", "invalid"), ("whole", "downloaded")]
+    assert as_tuples(project.verify(), "verdict") == [("undecodable",)]
+    quarantine = Outputs(spark, f"{tmp_path}/verify").table("quarantine").read()
+    assert as_tuples(quarantine, "verdict") == [(decoding.UNSUPPORTED,)] and "install Pillow" in caplog.text
+    assert as_tuples(project.split(train_ratio=0.5), "split") == [("train",)]
+    assert "1 pictures keep the side" in caplog.text
+
+
 def test_listed_urls_are_classified(spark, small_dir, loose, project):
     models, attempts = (table_path(small_dir, name) for name in ("released_models", "fetch_attempts"))
     listed = project.read_lists(f"{loose}/url_lists/*")
