@@ -33,6 +33,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
 
 
+def count_up_to(ascending: Column, value: Column) -> Column:
+    """Count the elements of a sorted array that are at most ``value``, by binary search; none for null."""
+    n_bits = F.length(F.bin(F.size(ascending)))
+    strides = F.slice(F.lit([1 << bit for bit in reversed(range(31))]), -n_bits, n_bits)
+
+    def advance(count: Column, stride: Column) -> Column:
+        return F.when(F.get(ascending, count + stride - 1) <= value, count + stride).otherwise(count)
+
+    return F.aggregate(strides, F.lit(0), advance)
+
+
 def shield(rows: DataFrame, *inputs: str, leave_out: str | None = None) -> DataFrame:
     """Hide the columns under numbered names and show only ``inputs``, so that no working column can clash."""
     names = [name.lower() for name in rows.columns]

@@ -6,17 +6,21 @@ broadcast.
 """
 
 import math
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldmark.llm.columns import WORD, let, or_empty, shield, unshield, words_of
+from fieldmark.llm.columns import WORD, count_up_to, let, or_empty, shield, unshield, words_of
 from fieldmark.operators.joins import lookup
 from fieldmark.runtime import materialize
 
-# Small and caseless letters with white space make up most of a text. The classes of the remaining characters:
-_LETTERS_AND_SPACE = r"[a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+# Small and caseless letters with white space make up most of a text; a list of characters matches them fastest.
+_PLAIN_TEXT = f"[{string.ascii_lowercase} ]+"
+_LETTERS_AND_SPACE = r"[\s\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+
+# The classes of the remaining characters.
 _SYMBOLS = "#*$%&|<>"
 _RARER_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", ".,;:'\"()-", "!?", _SYMBOLS)
 _N_CLASSES = len(_RARER_CLASSES) + 3
@@ -127,50 +131,46 @@ def _common_words(docs: DataFrame, how_many: int) -> DataFrame:
 
 def _with_histograms(docs: DataFrame, rules: QualityRules) -> DataFrame:
     """Count the characters of each class and the uses of each common word; the last bin of each takes the others."""
-    split = docs.withColumns(
+    rest = F.regexp_replace(F.regexp_replace("text", _PLAIN_TEXT, ""), _LETTERS_AND_SPACE, "")
+    split = docs.withColumns({"words": words_of("text"), "rest": rest, "n_chars": F.length("text").cast("long")})
+    hashed = split.withColumns(
         {
-            "words": words_of("text"),
-            "rest": F.regexp_replace("text", _LETTERS_AND_SPACE, ""),
-            "n_chars": F.length("text").cast("long"),
+            "hashes": F.transform("words", lambda word: F.xxhash64(word)),
+            "n_words": F.size("words").cast("long"),
+            "word_chars": F.length(F.concat_ws("", "words")).cast("long"),
         }
     )
-    # Every word gets a space of its own on either side, so that plain substring search counts whole words.
-    spaced = F.concat(F.lit(" "), F.concat_ws("  ", "words"), F.lit(" "))
-    n_chars, n_words, word_chars = F.col("n_chars"), F.col("n_words"), F.col("word_chars")
-    split = split.withColumns({"spaced": spaced, "n_words": F.size("words").cast("long")})
-    split = split.withColumn("word_chars", F.length("spaced") - 2 * F.greatest(n_words, F.lit(1)))
+    n_chars, n_words, word_chars, ordered = map(F.col, ("n_chars", "n_words", "word_chars", "ordered"))
     classes = [word_chars - F.length("rest"), n_chars - word_chars, *map(_count_in_rest, _RARER_CLASSES)]
-    uses = [_uses_of(F.get("common_words", n)) for n in range(rules.common_words)]
-    counted = split.withColumns({"classes": F.array(*classes), "uses": F.array(*uses)})
+    common = F.array(*[F.xxhash64(F.get("common_words", n)) for n in range(rules.common_words)])
+    uses = F.transform(common, lambda word: count_up_to(ordered, word) - count_up_to(ordered, word - 1))
+    counted = hashed.withColumn("ordered", F.sort_array("hashes")).withColumns(
+        {"classes": F.array(*classes), "uses": uses.cast("array<bigint>")}
+    )
     return counted.withColumns({"char_counts": _filled("classes", n_chars), "word_counts": _filled("uses", n_words)})
 
 
 def _with_repetitions(docs: DataFrame) -> DataFrame:
-    """Sorting a text's three-word windows by hash puts equal ones side by side."""
-    words, windows, starts, lines = F.col("words"), F.col("windows"), F.col("starts"), F.col("lines")
-
-    def window(first: Column, at: Column) -> Column:
-        return F.struct(F.xxhash64(first, F.get(words, at + 1), F.get(words, at + 2)).alias("hash"), at.alias("at"))
-
-    def has_twin(this: Column, at: Column) -> Column:
-        return (this["hash"] == F.get(windows, at - 1)["hash"]) | (this["hash"] == F.get(windows, at + 1)["hash"])
-
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    docs = docs.withColumn("windows", F.sort_array(F.transform(firsts, window))).withColumns(
-        {
-            "starts": F.filter(windows, has_twin)["at"],
-            "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
-        }
-    )
-    covered = F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2))))
+    """Sorting a text's three-word windows puts equal ones side by side. The last two hold nulls and equal no other."""
+    hashes, windows, lines = F.col("hashes"), F.col("windows"), F.col("lines")
+    places = ("first", "second", "third")
+    shifted = [F.slice(hashes, start, F.size(hashes)).alias(place) for start, place in enumerate(places, 1)]
+    zipped = F.arrays_zip(*shifted, F.sequence(F.lit(0), F.size(hashes)).alias("at"))
+
+    def equals_previous(rank: Column) -> Column:
+        same = [F.get(windows, rank)[place] == F.get(windows, rank - 1)[place] for place in places]
+        return same[2] & same[1] & same[0]
+
+    def words_of_both(rank: Column) -> Column:
+        return F.array(*[windows[rank - back]["at"] + ahead for back in (0, 1) for ahead in range(len(places))])
+
+    twins = F.filter(F.sequence(F.lit(0), F.size(windows)), equals_previous)
+    covered = F.array_distinct(F.flatten(F.transform(twins, words_of_both)))
+    worded_lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
     n_dup_lines = F.size(lines) - F.size(F.array_distinct(lines))
-    return docs.withColumns({"n_repeat_words": F.size(covered).cast("long"), "n_dup_lines": n_dup_lines.cast("long")})
-
-
-def _uses_of(word: Column) -> Column:
-    needle = F.concat(F.lit(" "), word, F.lit(" "))
-    removed = F.octet_length("spaced") - F.octet_length(F.replace("spaced", needle))
-    return F.coalesce((removed / F.octet_length(needle)).cast("long"), F.lit(0))
+    return docs.withColumns({"windows": F.sort_array(zipped), "lines": worded_lines}).withColumns(
+        {"n_repeat_words": F.size(covered).cast("long"), "n_dup_lines": n_dup_lines.cast("long")}
+    )
 
 
 def _count_in_rest(characters: str) -> Column:

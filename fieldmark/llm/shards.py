@@ -8,6 +8,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldmark.llm.columns import count_up_to
 from fieldmark.operators.ordering import with_running_totals
 from fieldmark.runtime import materialize, scratch_scope
 
@@ -35,10 +36,5 @@ def id_array(ids: list[int]) -> Column:
 
 
 def shard_of(doc_id: Column, starts: list[int]) -> Column:
-    """Find the number of an id's shard by binary search; null belongs to the first."""
-    strides = F.lit([1 << bit for bit in reversed(range(max(len(starts), 1).bit_length()))])
-
-    def advance(shard: Column, stride: Column) -> Column:
-        return F.when(F.get(id_array(starts), shard + stride) <= doc_id, shard + stride).otherwise(shard)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    """Find the number of an id's shard; null belongs to the first."""
+    return count_up_to(id_array(starts[1:]), doc_id)

@@ -35,7 +35,7 @@ def base_counts(text):
 
 def class_of(char):
     kind = unicodedata.category(char)
-    tests = [kind in ("Ll", "Lo", "Lm") or kind[0] == "M", char in " \t\n\x0b\x0c\r", kind in ("Lu", "Lt"), kind[0] == "N"]
+    tests = [kind in ("Ll", "Lo", "Lm") or kind[0] == "M", not words(char), kind in ("Lu", "Lt"), kind[0] == "N"]
     return [*tests, char in ".,;:'\"()-", char in "!?", char in "#*$%&|<>", True].index(True)
 
 
@@ -67,7 +67,7 @@ def test_odd_rows_are_measured_exactly_and_copied_junk_does_not_bend_the_referen
 def test_stored_documents_are_judged_like_their_labels_without_shuffling_texts(spark, sample_dir):
     result = jobs.quality_verdicts(spark, sample_dir)
     plan = physical_plan(result.where("kept AND n_repeat_words > 0"))
-    assert "Exchange hashpartitioning" not in plan and "Python" not in plan and plan.count("sort_array") == 1
+    assert "Exchange hashpartitioning" not in plan and "Python" not in plan and plan.count("arrays_zip") == 1
     rows, texts = as_dicts(result), {row["doc_id"]: row["text"] for row in stored_rows(sample_dir, "documents")}
     assert len(rows) == len(texts) and all(row | base_counts(texts[row["doc_id"]]) == row for row in rows)
     labelled = pd.DataFrame(rows).merge(pd.DataFrame(stored_rows(sample_dir, "labels")))
