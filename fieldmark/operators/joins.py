@@ -5,7 +5,7 @@ A side is broadcast only behind a check of its size.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldmark.runtime import materialize
@@ -69,10 +69,16 @@ def salted(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFr
     hot_keys = _busiest(rows.select(key_hash.alias("key")))
     if not hot_keys:
         return rows, table, on
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = F.when(key_hash.isin(hot_keys), n_salts).otherwise(1)
-    copies = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), spread - 1)))
-    return rows.withColumn(SALT, F.spark_partition_id() % spread), copies, [*on, SALT]
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = F.when(key_hash.isin(hot_keys), n_tasks).otherwise(1)
+
+    def dealt(side: DataFrame, salt: Column) -> DataFrame:
+        # The salt names the task outright. Hashing it would send several shares of a hot key to one task.
+        task = ((F.pmod(key_hash, F.lit(n_tasks)) + F.col(SALT)) % n_tasks).cast("int")
+        return side.withColumn(SALT, salt).withColumn(SALT, task).repartitionById(n_tasks, SALT)
+
+    every_salt = F.explode(F.sequence(F.lit(0), spread - 1))
+    return dealt(rows, F.spark_partition_id() % spread), dealt(table, every_salt), [*on, SALT]
 
 
 def attach(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

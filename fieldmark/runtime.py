@@ -76,12 +76,14 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
 
     A job that materializes one large step after another then needs disk for its largest step, not for their sum.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    if spark.conf.get(_SHUFFLE_CLEANUP) == "true":
+        yield
+        return
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, "false")
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
