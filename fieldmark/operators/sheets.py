@@ -158,7 +158,7 @@ def first_row_per_photo(sheets: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def first_sightings(sheets: DataFrame) -> DataFrame:
-    """Give each photo's ``url`` the coordinates and the date ``observed_on`` of its first row that lies on the globe."""
+    """Give each photo's ``url`` the coordinates and the date ``observed_on`` of its first row on the globe."""
     located = sheets.withColumns(typed_coordinates()).where(on_globe() & F.col("image_url").isNotNull())
     first = F.min_by(F.struct(*AXES, "observed_on"), F.struct(*SHEET_ROW)).alias("first")
     photos = located.groupBy(trimmed("image_url").alias("url")).agg(first).select("url", "first.*")

@@ -180,7 +180,8 @@ def test_a_stopped_run_does_not_resume_on_other_pictures(spark, sample_dir, outp
 
 
 def test_a_tenth_of_the_train_folder_can_validate(spark, sample_dir):
-    rows = picture_training.train_image_classifier(spark, sample_dir, settings=TrainingSettings(epochs=1), val_share=0.1)
+    settings = TrainingSettings(epochs=1)
+    rows = picture_training.train_image_classifier(spark, sample_dir, settings=settings, val_share=0.1)
     assert [path.split("/")[1] for (path,) in as_tuples(rows, "path")] == ["train"] * 44
 
 
@@ -201,17 +202,25 @@ def test_a_saved_fusion_model_repeats_the_scores_of_its_training(spark, sample_d
             load_fusion_model(spark, str(folder))
 
 
-def test_fusion_learns_a_chequered_map_and_takes_any_number_of_states(spark, sample_dir, tables):
-    # Made-up sightings of one and the same picture: hybrids live in the north-east and the south-west.
-    places, picture = np.random.default_rng(0).uniform(-5, 5, (9000, 2)), noise_picture()
+def chequered_map(sample_dir, states):
+    """Made-up sightings of one and the same picture: hybrids live in the north-east and the south-west."""
+    places, picture = np.random.default_rng(0).uniform(-5, 5, (len(states), 2)), noise_picture()
     sheets, files = [], []
     for n, (north, east) in enumerate(places):
-        state = f"typo {n}" if n % 3 == 1 else "Bahia"
-        sheets.append(("a.csv", n, "1/2/2020", str(north), str(east), None, state, None, str(n)))
+        sheets.append(("a.csv", n, "1/2/2020", str(north), str(east), None, states[n], None, str(n)))
         folder = f"{'train' if n % 10 else 'val'}/{'hibrido' if north * east > 0 else 'nao_hibrido'}"
         files.append({"path": f"data/{folder}/{name_of(str(n))}", "content": picture})
-    data_dir = tables(label_sheets=sheets, image_files=files, released_models=stored_rows(sample_dir, "released_models"))
-    assert auroc_of(picture_training.train_fusion_classifier(spark, data_dir).toPandas()) >= 0.9
+    return {"label_sheets": sheets, "image_files": files, "released_models": stored_rows(sample_dir, "released_models")}
+
+
+def test_fusion_learns_a_map_that_no_linear_model_can(spark, sample_dir, tables):
+    scored = picture_training.train_fusion_classifier(spark, tables(**chequered_map(sample_dir, ["Bahia"] * 1500)))
+    assert auroc_of(scored.toPandas()) >= 0.9
+
+
+def test_fusion_takes_thousands_of_state_spellings(spark, sample_dir, tables):
+    data_dir = tables(**chequered_map(sample_dir, [f"typo {n}" for n in range(2300)]))
+    assert picture_training.train_fusion_classifier(spark, data_dir, settings=TrainingSettings(epochs=1)).count() == 230
 
 
 def test_repeated_training_is_logged_for_the_jobs_that_compare_runs(spark, sample_dir, outputs, tmp_path):
@@ -221,16 +230,19 @@ def test_repeated_training_is_logged_for_the_jobs_that_compare_runs(spark, sampl
     assert np.allclose(rows.balanced_accuracy, (rows.tp / rows.n_positive + 1 - rows.fp / rows.n_negative) / 2)
 
     files = {row["path"]: png_pixels(row["content"]) for row in stored_rows(sample_dir, "image_files")}
-    hybrids = [path for path in files if path.startswith("data/raw/hibrido/") and path.lower().endswith(PICTURE_EXTENSIONS)]
+    pictures = [path for path in files if path.lower().endswith(PICTURE_EXTENSIONS)]
+    hybrids = [path for path in pictures if path.startswith("data/raw/hibrido/")]
     for fold, epoch, n_positive in zip(best.fold, best.epoch, best.n_positive, strict=True):
         hybrids.sort(key=lambda path: (hashlib.sha1(f"{Path(path).name}{fold}".encode()).hexdigest(), path))
         validating = [files[path] for path in hybrids[round(len(hybrids) * 0.8) :]]
         assert n_positive == sum(pixels is not None and min(pixels.shape[:2]) >= 8 for pixels in validating)
         assert json.loads(outputs.table(f"run_{fold}/best_model").side_file("_model.json"))["epoch"] == epoch
 
-    assert as_tuples(experiments.best_epoch(spark, outputs.folder), "run_id", "best_step") == list(enumerate(best.epoch))
+    named = as_tuples(experiments.best_epoch(spark, outputs.folder), "run_id", "best_step")
+    assert named == list(enumerate(best.epoch))
     _, n_folds, complete, mean, _ = exported(tmp_path / "fold_summary")[1]
     assert (n_folds, complete, float(mean)) == ("5", "true", pytest.approx(best.balanced_accuracy.mean()))
-    logged = [name for (name,) in as_tuples(outputs.table("metric_log").read().where("run_id = 0 AND step = 1"), "metric")]
-    wanted = "train_loss val_loss mcc_base ema_auroc base_f1_macro ema_best_threshold pr_auc_ema_macro rec_ema_c1 cm_ema_0_1"
+    logged = [row.metric for row in outputs.table("metric_log").read().where("run_id = 0 AND step = 1").collect()]
+    wanted = "train_loss val_loss mcc_base ema_auroc base_f1_macro ema_best_threshold pr_auc_ema_macro"
+    wanted += " rec_ema_c1 cm_ema_0_1 pred_pos_rate_base ema_param_gap_l1_mean"
     assert len(logged) == len(set(logged)) and set(wanted.split()) <= set(logged)

@@ -252,7 +252,8 @@ def test_palettes_and_transparency_become_the_same_rgb_jpeg(spark, tables):
     random = np.random.default_rng(0)
     colours, indices = random.integers(0, 256, (5, 3), np.uint8), random.integers(0, 5, (9, 12, 1))
     rgb = colours[indices[:, :, 0]]
-    bodies = [png_bytes(rgb), png_bytes(indices, range(5), colours.tobytes()), png_bytes(np.dstack([rgb, indices])), b""]
+    faded = np.dstack([rgb, indices])
+    bodies = [png_bytes(rgb), png_bytes(indices, range(5), colours.tobytes()), png_bytes(faded), b""]
     data_dir = tables(fetched_originals=[{"url": str(number), "body": body} for number, body in enumerate(bodies)])
     converted = as_tuples(imaging.convert_archived_originals(spark, data_dir), "url", "jpeg")
     assert converted == [(url, jpeg.encode_stack(rgb[None], 92)[0]) for url in "012"]
@@ -278,7 +279,8 @@ def test_downloads_are_split_embedded_and_given_their_sightings(spark, data_dir)
     ledger = sorted(stored_rows(data_dir, "download_ledger"), key=lambda row: row["entry_no"])
     latest = {row["path_source"]: row for row in ledger if row["binary_label"] in ("hibrido", "nao_hibrido")}
     rows = sorted(stored_rows(data_dir, "label_sheets"), key=lambda row: (row["sheet_file"], row["line_no"]))
-    sightings = {row["image_url"].strip(): sighting_of(row) for row in rows[::-1] if row["image_url"] and sighting_of(row)}
+    located = [row for row in rows if row["image_url"] and sighting_of(row)]
+    sightings = {row["image_url"].strip(): sighting_of(row) for row in reversed(located)}
     expected, unknown = [], dict.fromkeys(("latitude", "longitude", "observed_on"))
     for label in ("hibrido", "nao_hibrido"):
         paths = [path for path in latest if path in files and latest[path]["binary_label"] == label]

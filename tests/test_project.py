@@ -74,8 +74,10 @@ def test_files_that_are_split_among_tasks_are_read_like_whole_ones(spark, awkwar
     # Made-up exports: columns reordered, missing and surplus, a byte-order mark, and quotes in all the wrong places.
     cells = ['"two\r\n\nlines, ""quoted"""', '5" tall', '"closed"then"open', '"\n""\n,""x\n"', "", '"a\n","b\nc"']
     records = [f"u{n},{n},{cells[n % len(cells)]},x\r\n" + "\n" * (n % 3) for n in range(400)]
-    exports = {"é [1]+%": "\ufeffuuid,id,description,surplus\n" + "".join(records), "few": '\n\nlatitude,id\n1.5,7\n2,"8', "no": ""}
-    files = stored_rows(awkward_dir, "csv_files") + [{"path": f"exports/{n}.csv", "content": t} for n, t in exports.items()]
+    exports = {"é [1]+%": "\ufeffuuid,id,description,surplus\n" + "".join(records)}
+    exports |= {"few": '\n\nlatitude,id\n1.5,7\n2,"8', "no": ""}
+    files = stored_rows(awkward_dir, "csv_files")
+    files += [{"path": f"exports/{name}.csv", "content": text} for name, text in exports.items()]
     for row in files:
         (tmp_path / row["path"]).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / row["path"]).write_bytes(row["content"].encode())
@@ -187,7 +189,8 @@ def test_a_valid_jpeg_is_stored_and_not_called_broken_without_pillow(spark, tabl
     monkeypatch.setattr(decoding, "Image", None)
     (jpeg,) = encode_stack(np.zeros((1, 8, 8, 3), np.uint8), 92)
     (tmp_path / "list.csv").write_text("whole,H\ncut,H\n")
-    replies = [dict(attempt_no=1, url=url, http_status=200, body=body) for url, body in [("whole", jpeg), ("cut", jpeg[:-5])]]
+    bodies = {"whole": jpeg, "cut": jpeg[:-5]}
+    replies = [dict(attempt_no=1, url=url, http_status=200, body=body) for url, body in bodies.items()]
     project, attempts = Project(spark, str(tmp_path)), table_path(tables(fetch_attempts=replies), "fetch_attempts")
     lines = project.download(f"{tmp_path}/list.csv", attempts, split_after_download=0.9)
     assert as_tuples(lines, "url", "outcome") == [("cut", "invalid"), ("whole", "downloaded")]

@@ -7,7 +7,16 @@ from datetime import date, datetime
 import pytest
 from pytest import approx
 
-from fieldmark.plans import datasets, downloading, evaluation, experiments, exploration, preparation, stocktaking, tabular
+from fieldmark.plans import (
+    datasets,
+    downloading,
+    evaluation,
+    experiments,
+    exploration,
+    preparation,
+    stocktaking,
+    tabular,
+)
 from tests.support import as_tuples, write_tables
 
 TWO_CLASSES = {"class_names": ["no", "yes"], "pos_class": "yes", "batch_size": 16}
@@ -117,14 +126,18 @@ def test_best_epochs_and_folds(spark, tables):
 
 
 def test_weight_gap_averages_tensors_not_values(spark, tables):
-    weights = {("a", "base"): [1, 1, 1], ("a", "ema"): [1, 2, 3], ("b", "base"): [0], ("b", "ema"): [-3], ("c", "ema"): [9]}
+    weights = {("a", "base"): [1, 1, 1], ("a", "ema"): [1, 2, 3], ("b", "base"): [0], ("b", "ema"): [-3]}
+    weights["without a partner", "ema"] = [9]
     tensors = [(1, 1, variant, name, [len(values)], values) for (name, variant), values in weights.items()]
     assert as_tuples(experiments.ema_weight_gap(spark, tables(checkpoint_tensors=tensors))) == [(1, 1, 2, 2.0)]
 
 
 def test_three_tries(spark, tables):
-    tries = [("a", 1, 500, b"x"), ("a", 2, 200, b""), ("a", 3, 200, b"abc"), ("b", 3, 404, None), ("b", 4, 200, b"late")]
-    attempts = [(n, url, no, datetime(2024, 1, no), status, None, body) for n, (url, no, status, body) in enumerate(tries)]
+    tries = [("a", 1, 500, b"x"), ("a", 2, 200, b""), ("a", 3, 200, b"abc")]
+    tries += [("b", 3, 404, None), ("b", 4, 200, b"late")]
+    attempts = [
+        (n, url, no, datetime(2024, 1, no), status, None, body) for n, (url, no, status, body) in enumerate(tries)
+    ]
     outcomes = downloading.retry_outcomes(spark, tables(fetch_attempts=attempts + attempts[:1]))
     assert as_tuples(outcomes) == [("a", 3, True, 3, 3, 200), ("b", 1, False, None, None, 404)]
 
@@ -142,7 +155,8 @@ def test_download_lists(spark, tables):
 
 
 def test_match_rates(spark, tables):
-    rows = sheet({"url": " p ", "image_url": "i"}, {"image_url": "i"}, {"image_url": "j"}, {"url": "p", "latitude": "91"})
+    off_the_globe = {"url": "p", "latitude": "91"}
+    rows = sheet({"url": " p ", "image_url": "i"}, {"image_url": "i"}, {"image_url": "j"}, off_the_globe)
     ledger = [{"url": url, "path_source": path} for url, path in [("p", "x"), ("i", "x"), ("i", "y"), ("j", " ")]]
     data_dir = tables(label_sheets=rows + sheet({"latitude": "1,5"}, name="b.csv"), download_ledger=ledger)
     assert as_tuples(preparation.match_report(spark, data_dir)) == near(
@@ -151,7 +165,7 @@ def test_match_rates(spark, tables):
 
 
 def test_funnel_and_uncovered_rows(spark, tables):
-    rows = sheet({"url": "absent"}, {"url": "hidden"}, *[{"url": "ok", "image_url": url} for url in (" ", "a", "b", "c")])
+    rows = sheet({"url": "absent"}, {"url": "hidden"}, *[{"url": "ok", "image_url": url} for url in " abc"])
     records = [("hidden", 2020, 1.0), ("hidden", 2021, None), ("ok", 2020, 1.0)]
     exported = [dict(url=url, updated_at=datetime(year, 1, 1), latitude=at, longitude=at) for url, year, at in records]
     files = stored(f"raw/hibrido/{name_of('b')}", f"val/hibrido/{name_of('c')}")
@@ -164,7 +178,8 @@ def test_sheet_audits(spark, tables):
     rows = sheet({"image_url": "i"}, {"image_url": "i", "observed_on": "2/13/2020", "tipo": "non-hybrid"})
     data_dir = tables(label_sheets=rows)
     first, thirteenth = date(2020, 2, 1), date(2020, 2, 13)
-    readings = [[value for value in row if not isinstance(value, int)] for row in as_tuples(preparation.parse_sheet_dates(spark, data_dir))]
+    parsed = as_tuples(preparation.parse_sheet_dates(spark, data_dir))
+    readings = [[value for value in row if not isinstance(value, int)] for row in parsed]
     assert [row[:4] for row in readings] == [["1/2/2020", first, first, first], ["2/13/2020", thirteenth, None, None]]
     assert as_tuples(preparation.hybrid_share_by_state_year(spark, data_dir)) == [("Bahia", 2020, 2, 1, 0.5)]
     assert as_tuples(preparation.unexpected_target_values(spark, data_dir), "tipo") == [("non-hybrid",)]
@@ -172,8 +187,8 @@ def test_sheet_audits(spark, tables):
 
 
 def test_features_are_standardized_by_the_population_deviation(spark, tables):
-    data_dir = tables(label_sheets=sheet({}, {"latitude": "3", "place_state_name": " Acre", "tipo": "N-H"}, {"tipo": "h"}))
-    features = tabular.geo_classifier_features(spark, data_dir)
+    rows = sheet({}, {"latitude": "3", "place_state_name": " Acre", "tipo": "N-H"}, {"tipo": "h"})
+    features = tabular.geo_classifier_features(spark, tables(label_sheets=rows))
     assert as_tuples(features, "target", "state_idx", "z_latitude", "z_longitude") == [(0, 0, 1, 0), (1, 1, -1, 0)]
 
 
@@ -189,8 +204,10 @@ def test_stock_and_balance(spark, tables):
 
 
 def test_effort_counts_observer_days_and_keeps_empty_years(spark, tables):
-    visits = [(1, "2020-01-01"), (1, "2020-01-01"), (1, "2020-01-02"), (1, "2022-05-05"), (2, "2022-05-05"), (3, "2021")]
+    visits = [(1, "2020-01-01"), (1, "2020-01-01"), (1, "2020-01-02"), (1, "2022-05-05"), (2, "2022-05-05")]
+    visits += [(3, "2021")]
     data_dir = tables(observations=[{"user_id": user, "observed_on": day} for user, day in visits])
-    assert as_tuples(exploration.yearly_effort(spark, data_dir)) == [(2020, 3, 2, 1.5), (2021, 0, 0, None), (2022, 2, 2, 1)]
+    effort = as_tuples(exploration.yearly_effort(spark, data_dir))
+    assert effort == [(2020, 3, 2, 1.5), (2021, 0, 0, None), (2022, 2, 2, 1)]
     assert [row[1:] for row in as_tuples(exploration.daily_activity(spark, data_dir))] == [(2, 1), (1, 1), (2, 2)]
     assert [row[1:] for row in as_tuples(exploration.first_time_observers(spark, data_dir))] == [(1, 1), (0, 1), (1, 1)]
