@@ -8,9 +8,9 @@ WITH RECURSIVE split AS (
     FROM documents
 ),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest(
-        list_transform(range(1, greatest(len(words) - 1, 2)), lambda n: concat_ws(' ', words[n], words[n + 1], words[n + 2]))
-    ) AS shingle
+    SELECT DISTINCT doc_id, unnest(list_transform(
+        range(1, greatest(len(words) - 1, 2)), lambda n: concat_ws(' ', words[n], words[n + 1], words[n + 2])
+    )) AS shingle
     FROM split WHERE len(words) > 0
 ),
 sizes AS (SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),

@@ -86,7 +86,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, rules: PackingRules = P
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """Join pieces to one row per sequence: its unpadded ``token_ids``, and the ``doc_ids`` that begin at ``offsets``."""
+    """Join pieces to a row per sequence: its unpadded ``token_ids``, and the ``doc_ids`` at their ``offsets``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
     sequences = pieces.groupBy("sequence_id").agg(in_order.alias("pieces"), F.sum("length").alias("n_tokens"))
     token_ids = F.aggregate("pieces.token_ids", F.lit(b""), lambda joined, ids: F.concat(joined, ids))

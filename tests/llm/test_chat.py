@@ -14,7 +14,7 @@ from tests.support import as_dicts, as_tuples
 EVENTS = "conv_id bigint, seq bigint, turn bigint, kind string, role string, text string, part string"
 TEMPLATE = ChatTemplate()
 
-_FRAGMENTS = ["</s>", "<s>", "[INST]", "[/INST]", "[ANSWER]", "[ROLE]", "[/ROLE]", "[END]", "\\", "[", "<", "INST]", "\n", "é😀"]
+_FRAGMENTS = "</s> <s> [INST] [/INST] [ANSWER] [ROLE] [/ROLE] [END] \\ [ < INST] \n é😀".split(" ")
 TRICKY_TEXTS = st.lists(st.sampled_from(_FRAGMENTS), max_size=8).map("".join)
 
 

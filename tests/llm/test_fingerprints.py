@@ -33,7 +33,7 @@ def test_short_and_odd_texts_are_compared_exactly(frame):
 
 
 def test_long_texts_are_estimated_without_bias(frame):
-    pairs = [(f"{prose(n, 3000)} {prose(n + 100, 1000)}", f"{prose(n, 3000)} {prose(n + 200, 2000)}") for n in range(30)]
+    pairs = [[f"{prose(n, 3000)} {prose(n + 100 * k, 1000 * k)}" for k in (1, 2)] for n in range(30)]
     errors = [[got - true for got, true in zip(row, exact(*pair))] for row, pair in zip(compare(frame, pairs), pairs)]
     for column in zip(*errors):
         assert max(map(abs, column)) < 0.16 and abs(sum(column) / len(column)) < 0.03

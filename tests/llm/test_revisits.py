@@ -105,7 +105,8 @@ def test_revisits_are_resolved_across_plain_gzipped_and_damaged_files(frame):
     full = warc_record("response", 2, b'HTTP/1.1 200 OK\r\nETag: "1"\r\nLink: a,\r\n b\r\n\r\n' + body)
     cut = warc_record("response", 3, b"HTTP/1.1 200 OK\r\n\r\npart", "WARC-Truncated: length")
     again = warc_record("revisit", 4, b'HTTP/1.1 304 Not Modified\r\nETag: "1"\r\n\r\n', f"WARC-Profile: {PROFILE}")
-    files = [("a.warc.gz", gzip.compress(full) + gzip.compress(cut)), ("b.warc", again + full[:-20]), ("c", b""), (None, None)]
+    files = [("a.warc.gz", gzip.compress(full) + gzip.compress(cut)), ("b.warc", again + full[:-20])]
+    files += [("empty.warc", b""), (None, None)]
     records = parse_warc(frame("path string, content binary", files))
     assert as_tuples(records, "record_id", "record_type", "status") == [
         ("<urn:2>", "response", 200),

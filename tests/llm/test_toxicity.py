@@ -37,7 +37,8 @@ def test_every_context_has_a_distribution(n_grams):
 
 
 def test_calibration_recovers_a_logistic_curve(spark):
-    rows = spark.range(40_000).selectExpr("id / 10000 - 2 AS x").selectExpr("x", "rand(1) < 1 / (1 + exp(1 - 3 * x)) AS y")
+    rows = spark.range(40_000).selectExpr("id / 10000 - 2 AS x")
+    rows = rows.selectExpr("x", "rand(1) < 1 / (1 + exp(1 - 3 * x)) AS y")
     curve = calibrate(rows, "x", "y")
     assert (curve.slope, curve.intercept) == pytest.approx((3, -1), abs=0.15)
     assert calibrate(rows.selectExpr("-x AS x", "y"), "x", "y").slope == 0
@@ -63,7 +64,8 @@ def test_held_out_labels_change_no_score(spark, sample_dir, tmp_path):
 
 def test_odd_rows_rare_forms_and_much_copied_texts(like_a_cluster, frame):
     copied = abusive(999)
-    texts = [abusive(n, f"grobnik{n % 15}") for n in range(30)] + [copied] * 200 + [prose(-n, 80) for n in range(1, 120)]
+    texts = [abusive(n, f"grobnik{n % 15}") for n in range(30)] + [copied] * 200
+    texts += [prose(-n, 80) for n in range(1, 120)]
     docs = frame(DOCS, [*enumerate(texts + ODD_TEXTS), (None, "no id")])
     labels = [(n, int(n < 230)) for n in range(400)] + [(0, 0), (None, 1), (300, None)]
     model = train_toxicity(docs, frame(LABELS, labels))

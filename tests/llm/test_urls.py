@@ -68,8 +68,8 @@ def test_ratios_equal_those_of_plain_witten_bell_models(frame):
 
 
 def test_urls_without_a_rule_follow_those_they_resemble(frame):
-    kinds = {"org": "library{}.{}/books/history", "biz": "win-casino{}.{}/free-bonus"}
-    rows = [(f"http://{kind.format(n, end)}",) for home, kind in kinds.items() for end in (home, "net") for n in range(60)]
+    kinds = {"org": "http://library{}.{}/books/history", "biz": "http://win-casino{}.{}/free-bonus"}
+    rows = [(kind.format(n, end),) for home, kind in kinds.items() for end in (home, "net") for n in range(60)]
     judged = filter_urls(frame("url string", rows), [UrlRule("allow", "org"), UrlRule("block", "biz")])
     unruled = as_tuples(judged.where("rule IS NULL"), "url", "verdict", "p_block")
     assert len(unruled) == 120
