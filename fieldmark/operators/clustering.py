@@ -102,12 +102,14 @@ def _seeded_starts(cells: DataFrame, group: str, k: int, starts: int, seed: int)
 
 def _settled(moving: DataFrame, places: DataFrame, group: str, distances: Column) -> DataFrame:
     """Take Lloyd steps until every start is settled, as it must be in the end, since each step lowers its cost."""
-    finished = []
-    while not finished or not moving.isEmpty():
+    finished, n_moving = [], None
+    while n_moving != 0:
         starts = moving.groupBy(group).agg(F.collect_list(F.struct("start", "latitudes", "longitudes")).alias("starts"))
         tried = attach(places, starts, [group], "inner").select(*places.columns, F.inline("starts"))
         moved = materialize(_lloyd_step(_assigned(tried, distances), group))
-        finished.append(moved.where("settled"))
+        n_settled, n_moving = moved.agg(F.count_if("settled"), F.count_if(~F.col("settled"))).first()
+        if n_settled or not n_moving:
+            finished.append(moved.where("settled"))
         moving = moved.where(~F.col("settled"))
     return reduce(DataFrame.union, finished)
 
