@@ -14,20 +14,23 @@ BATCH_BYTES = 2 << 20
 
 
 class Words(NamedTuple):
-    """The words of some texts: each occurrence is a code into ``vocabulary``; text i has offsets[i] to offsets[i + 1]."""
+    """The words of some texts, as ``codes`` into a ``vocabulary``. Those of each text begin at its offset."""
 
     vocabulary: pa.Array
     codes: np.ndarray
     offsets: np.ndarray
 
 
+def slices_of(array: pa.Array, sizes: pa.Array) -> Iterator[pa.Array]:
+    """Cut an array into runs whose ``sizes`` add up to about ``BATCH_BYTES``."""
+    ends = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(ends // BATCH_BYTES)) + 1), len(array)]
+    return (array[start:stop] for start, stop in zip(cuts, cuts[1:]))
+
+
 def text_batches(arrays: Iterable[pa.Array]) -> Iterator[pa.Array]:
     """Cut arrays of texts into runs of about ``BATCH_BYTES``, in order, with nulls as empty texts."""
-    for array in arrays:
-        ends = np.cumsum(pc.binary_length(array).fill_null(0).to_numpy(), dtype=np.int64)
-        cuts = [0, *(np.flatnonzero(np.diff(ends // BATCH_BYTES)) + 1), len(array)]
-        for start, stop in zip(cuts, cuts[1:]):
-            yield array[start:stop].fill_null("")
+    return (texts.fill_null("") for array in arrays for texts in slices_of(array, pc.binary_length(array)))
 
 
 def split_words(texts: pa.Array) -> Words:

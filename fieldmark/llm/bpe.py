@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fieldmark import filesystem
 from fieldmark.functions import ColumnOrName
-from fieldmark.llm.batches import concatenated, list_array, offsets_of, python_values, text_batches
+from fieldmark.llm.batches import concatenated, list_array, offsets_of, python_values, slices_of, text_batches
 from fieldmark.validation import InputError
 
 # The split pattern that goes with GPT-2 style vocabularies.
@@ -55,11 +55,25 @@ class BytePairCodec:
         merges = self._merges
 
         @F.arrow_udf("binary")
-        def decode_bpe(lists: pa.Array) -> pa.Array:
-            return decode_ids(lists, MergeTable(*merges.value).tokens)
+        def decode_bpe(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            tokens = MergeTable(*merges.value).tokens
+            return (decode_ids(lists, tokens) for array in arrays for lists in slices_of(array, array.value_lengths()))
 
         return decode_bpe(ids)
 
+    def round_trip(self, text: ColumnOrName) -> Column:
+        """Give a struct of a text's ``ids`` and the bytes ``decoded`` from them, using one Python worker, not two."""
+        merges, pattern = self._merges, self._pattern
+
+        @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+        def encode_bpe_and_back(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            table = MergeTable(*merges.value)
+            for texts in text_batches(arrays):
+                ids = encode_texts(texts, pattern, table)
+                yield pa.StructArray.from_arrays([ids, decode_ids(ids, table.tokens)], ["ids", "decoded"])
+
+        return encode_bpe_and_back(text)
+
 
 class MergeTable(NamedTuple):
     """The token of each id, the id of each byte, and a hash table from two ids to the id, or rank, of their join."""

@@ -5,7 +5,6 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldmark.functions import computed_once
 from fieldmark.llm import quality
 from fieldmark.llm.bpe import BytePairCodec
 from fieldmark.llm.jaccard import Similarity, similar_documents
@@ -81,9 +80,9 @@ def byte_pair_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     """Encode and decode every document; give its number of tokens and digests of the ids and the decoded bytes."""
     codec = BytePairCodec(spark, tokenizer_file(BYTE_BPE_RANKS, tokenizer_dir))
     docs = read_corpus_table(spark, data_dir, "documents")
-    return docs.select("doc_id", computed_once(codec.encode("text")).alias("ids")).select(
+    return docs.select("doc_id", F.inline(F.array(codec.round_trip("text")))).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
