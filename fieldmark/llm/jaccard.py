@@ -21,13 +21,13 @@ from fieldmark.functions import computed_once
 from fieldmark.llm.columns import shield, unshield
 from fieldmark.llm.components import connected_components
 from fieldmark.llm.shingles import shingle_set
-from fieldmark.operators.joins import lookup, salted
+from fieldmark.operators.joins import lookup, narrowed, salted
 from fieldmark.runtime import materialize, short_lived_shuffles
 from fieldmark.validation import InputError
 
 # Sets are dismissed on a slice of the hash range that exceeds the share by which similar sets may differ by so much.
 # A narrower slice shuffles less and dismisses fewer; the result is the same.
-_PROBE_MARGIN = 0.12
+_PROBE_MARGIN = 0.2
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,7 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Give every row its ``document``, ``size`` and ``leader``, the first document of its component."""
     texts = docs.select(_identity().alias("document"), "text")
     with short_lived_shuffles(docs.sparkSession):
-        described = materialize(_describe(texts, similarity))
+        described = materialize(_with_sets(texts, similarity).select("document", "set", "size"))
         sets = materialize(_contenders(texts, described, similarity))
         members = materialize(_prefix_groups(sets, similarity))
         postings = materialize(_postings(members))
@@ -89,7 +89,7 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
         bridges = _verified(_remaining_pairs(members, postings, similarity), sets, similarity)
         components = connected_components(bridges.union(stars))
 
-        placed = materialize(_in_components(described.select("document", "set", "size"), components))
+        placed = materialize(_in_components(described, components))
         leaders = materialize(placed.groupBy("component").agg(F.min("document").alias("leader")))
     leader = F.when(F.col("size") == 0, F.col("document")).otherwise(F.col("leader"))
     return lookup(placed, leaders, ["component"]).select("document", "size", leader.alias("leader"))
@@ -100,16 +100,15 @@ def _with_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return hashed.withColumns({"set": F.xxhash64("shingles"), "size": F.size("shingles").cast("long")})
 
 
-def _describe(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Name each document's set and list its ``probes``, the shingles in the lowest slice of the hash range."""
-    last_probe = min(int((1 - similarity.threshold + _PROBE_MARGIN) * 2**64), 2**64 - 1) - 2**63
-    probes = F.filter("shingles", lambda shingle: shingle <= last_probe)
-    return _with_sets(texts, similarity).select("document", "set", "size", probes.alias("probes"))
-
-
 def _contenders(texts: DataFrame, described: DataFrame, similarity: Similarity) -> DataFrame:
-    """Fetch the whole sets that might have a partner: those whose unshared probes do not rule one out."""
-    probes = described.select("set", F.explode("probes").alias("shingle"))
+    """Fetch the whole sets that might have a partner: those whose unshared probes do not rule one out.
+
+    Probes are the shingles in the lowest slice of the hash range. Hashing the texts again is cheaper than storing them.
+    """
+    last_probe = min(int((1 - similarity.threshold + _PROBE_MARGIN) * 2**64), 2**64 - 1) - 2**63
+    in_slice = F.filter("shingles", lambda shingle: shingle <= last_probe)
+    probes = _with_sets(texts, similarity).select("set", in_slice.alias("probes"))
+    probes = probes.select("set", F.explode_outer("probes").alias("shingle")).dropna()
     holders = probes.groupBy("shingle").agg(F.min("set").alias("set"), F.max("set").alias("last_set"))
     unshared = holders.where(F.col("set") == F.col("last_set")).groupBy("set").agg(F.count("*").alias("n_unshared"))
     distinct = described.where(F.col("size") > 0).groupBy("set", "size").agg(F.min("document").alias("document"))
@@ -125,11 +124,11 @@ def _prefix_groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
     Shingles that no other set has come first and match nothing, so only their number matters: ``reach`` is the count
     of the others. The prefix ends where the shingles from there on could no longer make a link on their own.
     """
-    uses = sets.select("set", "size", F.explode("shingles").alias("shingle"))
+    uses = sets.select("set", F.explode("shingles").alias("shingle"))
     frequencies = materialize(uses.groupBy("shingle").count().where(F.col("count") > 1))
     rare_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
-    shared = lookup(uses, frequencies, ["shingle"], "inner").groupBy("set", "size")
-    shared = shared.agg(rare_first.alias("shared"), F.count("*").alias("reach"))
+    shared = lookup(uses, frequencies, ["shingle"], "inner").groupBy("set")
+    shared = shared.agg(rare_first.alias("shared"), F.count("*").alias("reach")).join(sets.drop("shingles"), "set")
     size, reach = F.col("size"), F.col("reach")
     prefix = F.filter("shared", lambda _, at: similarity.reached(reach - at, size))
     prefixed = shared.where(similarity.reached(reach, size)).select("set", "size", "reach", prefix.alias("prefix"))
@@ -188,8 +187,10 @@ def _remaining_pairs(members: DataFrame, postings: DataFrame, similarity: Simila
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Keep the pairs of sets that are truly similar."""
     pairs = materialize(pairs)
-    for side in ("left", "right"):
-        pairs = lookup(pairs, sets.select(F.col("set").alias(side), F.col("shingles").alias(f"{side}_set")), [side])
+    # Many pairs have the same central set on the right, so few sets are needed there.
+    on_right = narrowed(sets, materialize(pairs.select(F.col("right").alias("set")).distinct()), ["set"])
+    for side, table in (("left", sets), ("right", on_right)):
+        pairs = lookup(pairs, table.select(F.col("set").alias(side), F.col("shingles").alias(f"{side}_set")), [side])
     shared = F.col("shared")
     counted = pairs.withColumn("shared", computed_once(F.size(F.array_intersect("left_set", "right_set"))))
     similar = counted.where(similarity.reached(shared, F.size("left_set") + F.size("right_set") - shared))
