@@ -52,10 +52,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result outlives any executor, supports column pruning, and has a measured size, so later joins are
     planned on facts instead of estimates. It lasts as long as the enclosing ``scratch_scope`` or the application.
     """
-    spark = rows.sparkSession
-    path = f"{_scratch_folder(spark).path}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, _scratch_folder(rows.sparkSession))
+
+
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``steps`` returns, and delete the scratch tables and shuffle files that it made on the way."""
+    folder = _scratch_folder(spark)
+    with scratch_scope(spark), short_lived_shuffles(spark):
+        return _stored(steps(), folder)
 
 
 @contextlib.contextmanager
@@ -94,6 +98,12 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Result]) -> list[Res
         return [action.result() for action in started]
 
 
+def _stored(rows: DataFrame, folder: ScratchFolder) -> DataFrame:
+    path = f"{folder.path}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _scratch_folder(spark: SparkSession) -> ScratchFolder:
     if scoped := _scoped_scratch.get():
         return scoped
