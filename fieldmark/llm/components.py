@@ -21,7 +21,8 @@ def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -
 
     Each task contracts at most about ``links_at_once`` links at a time to one root per local component. Roots that
     share a node are linked in the next, smaller graph. They are drawn by a new hash in each round, so even long chains
-    take only a logarithmic number of rounds, and no task gathers the links of a busy node.
+    take only a logarithmic number of rounds, and no task gathers the links of a busy node. The round that needs
+    just one contraction is the last.
     """
     levels = []
     links = materialize(links.select("left", "right"))
@@ -29,6 +30,9 @@ def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -
         contract = partial(_local_roots, seed=len(levels), links_at_once=links_at_once)
         tasks = links.coalesce(math.ceil(n_links / links_at_once))
         roots = materialize(tasks.mapInArrow(contract, "node bigint, root bigint, lot bigint"))
+        if n_links <= links_at_once:
+            levels.append(roots.select("node", F.col("root").alias("component")))
+            break
         levels.append(materialize(roots.groupBy("node").agg(F.min_by("root", "lot").alias("component"))))
         bridges = roots.join(levels[-1], "node").where(F.col("root") != F.col("component"))
         links = materialize(bridges.select(F.col("component").alias("left"), F.col("root").alias("right")).distinct())
