@@ -21,8 +21,9 @@ from fieldmark.functions import computed_once
 from fieldmark.llm.columns import shield, unshield
 from fieldmark.llm.components import connected_components
 from fieldmark.llm.shingles import shingle_set
+from fieldmark.llm.sieve import sift
 from fieldmark.operators.joins import lookup, narrowed, salted
-from fieldmark.runtime import materialize, short_lived_shuffles
+from fieldmark.runtime import materialize, materialize_steps
 from fieldmark.validation import InputError
 
 # Sets are dismissed on a slice of the hash range that exceeds the share by which similar sets may differ by so much.
@@ -53,7 +54,7 @@ def similar_documents(docs: DataFrame, similarity: Similarity = Similarity()) ->
     A null or blank ``text`` links with nothing. Rows are judged by their own text even if their id is repeated or
     null; ``component_id`` is null only if all ids of the component are. Other columns are ignored.
     """
-    return _classify(docs, similarity).select(
+    return materialize_steps(docs.sparkSession, lambda: _classify(docs, similarity)).select(
         F.col("document.doc_id").alias("doc_id"),
         F.col("size").alias("n_shingles"),
         F.col("leader.doc_id").alias("component_id"),
@@ -65,9 +66,18 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Of rows that are equal in both ``doc_id`` and ``text``, any one stays.
     """
-    leaders = materialize(_classify(docs, similarity).select(F.col("leader").alias("document")).distinct())
+    repeated = materialize_steps(docs.sparkSession, lambda: _repeated(_classify(docs, similarity)))
     rows = shield(docs, "doc_id", "text").withColumn("document", _identity()).drop("doc_id", "text")
-    return unshield(lookup(rows, leaders, ["document"], "inner").dropDuplicates(["document"]), docs)
+    suspects, others = sift(rows, repeated, "document")
+    cleared = suspects.dropDuplicates(["document"]).join(repeated.where("is_copy"), "document", "left_anti")
+    return unshield(others.unionByName(cleared), docs)
+
+
+def _repeated(classified: DataFrame) -> DataFrame:
+    """List the documents of which some row must go: those with several rows, and each that ``is_copy`` of another."""
+    is_copy = F.bool_or(F.col("document") != F.col("leader")).alias("is_copy")
+    documents = classified.groupBy("document").agg(is_copy, F.count("*").alias("n_rows"))
+    return documents.where(F.col("is_copy") | (F.col("n_rows") > 1)).drop("n_rows")
 
 
 def _identity() -> Column:
@@ -78,19 +88,17 @@ def _identity() -> Column:
 def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Give every row its ``document``, ``size`` and ``leader``, the first document of its component."""
     texts = docs.select(_identity().alias("document"), "text")
-    with short_lived_shuffles(docs.sparkSession):
-        described = materialize(_with_sets(texts, similarity).select("document", "set", "size"))
-        sets = materialize(_contenders(texts, described, similarity))
-        members = materialize(_prefix_groups(sets, similarity))
-        postings = materialize(_postings(members))
-
-        stars = connected_components(_verified(_central_pairs(members, postings, similarity), sets, similarity))
-        members = materialize(_in_components(members.select("set", "group"), stars))
-        bridges = _verified(_remaining_pairs(members, postings, similarity), sets, similarity)
-        components = connected_components(bridges.union(stars))
-
-        placed = materialize(_in_components(described, components))
-        leaders = materialize(placed.groupBy("component").agg(F.min("document").alias("leader")))
+    described = materialize(_with_sets(texts, similarity).select("document", "set", "size"))
+    sets = materialize(_contenders(texts, described, similarity))
+    members = materialize(_prefix_groups(sets, similarity))
+
+    stars = connected_components(_verified(_central_pairs(members, similarity), sets, similarity))
+    members = materialize(_in_components(members, stars))
+    bridges = _verified(_remaining_pairs(members, similarity), sets, similarity)
+    components = connected_components(bridges.union(stars))
+
+    placed = materialize(_in_components(described, components))
+    leaders = placed.groupBy("component").agg(F.min("document").alias("leader"))
     leader = F.when(F.col("size") == 0, F.col("document")).otherwise(F.col("leader"))
     return lookup(placed, leaders, ["component"]).select("document", "size", leader.alias("leader"))
 
@@ -111,10 +119,12 @@ def _contenders(texts: DataFrame, described: DataFrame, similarity: Similarity)
     probes = probes.select("set", F.explode_outer("probes").alias("shingle")).dropna()
     holders = probes.groupBy("shingle").agg(F.min("set").alias("set"), F.max("set").alias("last_set"))
     unshared = holders.where(F.col("set") == F.col("last_set")).groupBy("set").agg(F.count("*").alias("n_unshared"))
-    distinct = described.where(F.col("size") > 0).groupBy("set", "size").agg(F.min("document").alias("document"))
+    first = F.min("document").alias("document"), F.min("size").alias("size")
+    distinct = described.where(F.col("size") > 0).groupBy("set").agg(*first)
     hopeful = similarity.reached(F.col("size") - F.coalesce("n_unshared", F.lit(0)), F.col("size"))
     wanted = materialize(distinct.join(unshared, "set", "left").where(hopeful).select("document"))
-    fetched = lookup(texts, wanted, ["document"], "inner").dropDuplicates(["document"])
+    likely, _ = sift(texts, wanted, "document")
+    fetched = likely.dropDuplicates(["document"]).join(wanted, "document", "left_semi")
     return _with_sets(fetched, similarity).select("set", "size", "shingles")
 
 
@@ -135,11 +145,11 @@ def _prefix_groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return prefixed.withColumn("group", F.xxhash64("size", "reach", "prefix"))
 
 
-def _postings(members: DataFrame) -> DataFrame:
-    """One row per group and prefix shingle. ``reach`` now counts the shingles from this one on."""
-    groups = members.groupBy("group", "size", "reach", "prefix").agg(F.min("set").alias("first_set"))
+def _postings(members: DataFrame, *keys: str) -> DataFrame:
+    """One row per prefix shingle of the members with equal ``keys``. ``reach`` now counts from this shingle on."""
+    groups = members.groupBy(*keys, "size", "reach", "prefix").agg(F.min("set").alias("first_set"))
     spread = groups.select("*", F.posexplode("prefix").alias("at", "shingle"))
-    return spread.select("shingle", "group", "first_set", "size", (F.col("reach") - F.col("at")).alias("reach"))
+    return spread.select("shingle", *keys, "first_set", "size", (F.col("reach") - F.col("at")).alias("reach"))
 
 
 def _could_link(similarity: Similarity) -> Column:
@@ -148,37 +158,53 @@ def _could_link(similarity: Similarity) -> Column:
     return similarity.reached(at_most, F.col("size") + F.col("other.size") - at_most)
 
 
-def _central_pairs(members: DataFrame, postings: DataFrame, similarity: Similarity) -> DataFrame:
+def _central_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Pair every set with the first of its own group and of the central group of each of its prefix shingles.
 
     The central group is the one with the smallest share of rarer shingles: in a family of copies, the least edited.
     """
+    postings = materialize(_postings(members, "group"))
     central = F.max(F.struct((F.col("reach") / F.col("size")).alias("share"), "first_set", "size", "reach"))
-    centres = materialize(postings.groupBy("shingle").agg(central.alias("other")))
+    centres = postings.groupBy("shingle").agg(central.alias("other"))
     near = lookup(postings, centres, ["shingle"]).where(_could_link(similarity)).select("group", "other.first_set")
     partners = near.union(postings.select("group", "first_set")).distinct()
     pairs = _join(members.select("group", "set"), partners, "group").where(F.col("set") != F.col("first_set"))
     return pairs.select(F.col("set").alias("left"), F.col("first_set").alias("right"))
 
 
-def _remaining_pairs(members: DataFrame, postings: DataFrame, similarity: Similarity) -> DataFrame:
+def _contested(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Find the postings that may still link two components, each with the ``largest`` component of its shingle.
+
+    The smaller set of a similar pair passes the positional filter against its own size. A posting that fails against
+    the smallest such set of its shingle has no partner there, so texts that merely share a long passage never meet.
+    """
+    postings = materialize(_postings(members, "group", "component").drop("first_set"))
+    size, reach = F.col("size"), F.col("reach")
+    least_size = F.min(F.when(similarity.reached(reach, 2 * size - reach), size)).alias("least_size")
+    parts = postings.groupBy("shingle", "component").agg(F.count("*").alias("n_postings"), least_size)
+    shingles = parts.groupBy("shingle").agg(
+        F.max(F.struct("n_postings", "component"))["component"].alias("largest"),
+        F.min("least_size").alias("least_size"),
+        F.count("*").alias("n_components"),
+    )
+    mixed = lookup(postings, shingles.where(F.col("n_components") > 1), ["shingle"], "inner")
+    hopeful = similarity.reached(reach, size + F.col("least_size") - reach)
+    return materialize(mixed.where(hopeful).select(*postings.columns, "largest"))
+
+
+def _remaining_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
     """List every candidate pair whose sets lie in different components.
 
     Only the postings outside a shingle's largest component search, so that component is never paired with itself.
     """
-    parts = materialize(_join(members.select("group", "component").distinct(), postings.drop("first_set"), "group"))
-    sizes = parts.groupBy("shingle", "component").count()
-    largest = F.max(F.struct("count", "component"))["component"]
-    mixed = sizes.groupBy("shingle").agg(largest.alias("largest"), F.count("*").alias("n")).where(F.col("n") > 1)
-    contested = materialize(lookup(parts, mixed.drop("n"), ["shingle"], "inner"))
-
+    contested = _contested(members, similarity)
     component, in_largest = F.col("component"), F.col("component") == F.col("largest")
     searching = F.struct("group", "component", "size", "reach").alias("other")
     met = _join(contested, contested.where(~in_largest).select("shingle", searching), "shingle")
     met = met.where((in_largest | (component < F.col("other.component"))) & _could_link(similarity))
     part = F.struct("group", "component")
     other_part = F.struct(F.col("other.group").alias("group"), F.col("other.component").alias("component"))
-    pairs = materialize(met.select(part.alias("left_part"), other_part.alias("right_part")).distinct())
+    pairs = met.select(part.alias("left_part"), other_part.alias("right_part")).distinct()
     for side in ("left", "right"):
         pairs = pairs.join(members.select(part.alias(f"{side}_part"), F.col("set").alias(side)), f"{side}_part")
     return pairs.select("left", "right")
@@ -187,8 +213,7 @@ def _remaining_pairs(members: DataFrame, postings: DataFrame, similarity: Simila
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Keep the pairs of sets that are truly similar."""
     pairs = materialize(pairs)
-    # Many pairs have the same central set on the right, so few sets are needed there.
-    on_right = narrowed(sets, materialize(pairs.select(F.col("right").alias("set")).distinct()), ["set"])
+    on_right = narrowed(sets, pairs.select(F.col("right").alias("set")), ["set"])
     for side, table in (("left", sets), ("right", on_right)):
         pairs = lookup(pairs, table.select(F.col("set").alias(side), F.col("shingles").alias(f"{side}_set")), [side])
     shared = F.col("shared")
