@@ -182,3 +182,15 @@ def test_scratch_tables_go_with_their_scope(spark):
         (inside,) = runtime.in_parallel(spark, lambda: runtime.materialize(spark.range(3)).inputFiles()[0])
         assert filesystem.exists(spark, inside)
     assert not filesystem.exists(spark, inside) and runtime.materialize(spark.range(3)).count() == 3
+
+
+def test_a_result_outlasts_the_scratch_tables_of_its_steps(spark):
+    files = []
+
+    def steps():
+        numbers = runtime.materialize(spark.range(5))
+        files.extend(numbers.inputFiles())
+        return numbers.where("id > 1")
+
+    assert runtime.materialize_steps(spark, steps).count() == 3
+    assert files and not any(filesystem.exists(spark, path) for path in files)
