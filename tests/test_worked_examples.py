@@ -8,6 +8,7 @@ import pytest
 from pytest import approx
 
 from fieldmark.plans import (
+    backfills,
     datasets,
     downloading,
     evaluation,
@@ -211,3 +212,149 @@ def test_effort_counts_observer_days_and_keeps_empty_years(spark, tables):
     assert effort == [(2020, 3, 2, 1.5), (2021, 0, 0, None), (2022, 2, 2, 1)]
     assert [row[1:] for row in as_tuples(exploration.daily_activity(spark, data_dir))] == [(2, 1), (1, 1), (2, 2)]
     assert [row[1:] for row in as_tuples(exploration.first_time_observers(spark, data_dir))] == [(1, 1), (0, 1), (1, 1)]
+
+
+def test_repaired_rows_take_the_latest_export_and_the_last_ledger_entry(spark, tables):
+    mangled = {"url": "moved", "latitude": "-2.250.000", "image_url": " i ", "observed_on": "2/13/2020 noon"}
+    rows = sheet(mangled, {"url": "tied", "tipo": "non-hybrid"}, {"url": "hidden"}, {"url": " moved"})
+    records = [("moved", 2020, 9.0), ("moved", 2021, 2.0), ("tied", 2020, 3.0), ("tied", 2020, 4.0)]
+    records += [("hidden", 2020, 1.0), ("hidden", 2021, None)]
+    exported = [dict(url=url, updated_at=datetime(year, 1, 1), latitude=at, longitude=at) for url, year, at in records]
+    ledger = [dict(entry_no=n, url="i", path_source=path) for n, path in enumerate(["a/old.jpg", "a/new.jpg", " "])]
+    data_dir = tables(label_sheets=rows, observations=exported, download_ledger=ledger)
+    prepared = preparation.fix_and_prepare_sheets(spark, data_dir)
+    assert as_tuples(prepared, "latitude", "observed_date", "binary_label", "basename") == [
+        (2, date(2020, 2, 13), "hibrido", "new.jpg"),
+        (4, date(2020, 2, 1), "nao_hibrido", None),
+    ]
+
+
+def test_the_three_label_rules_disagree_on_padding_and_negations(spark, tables):
+    spellings = ["H", "H", " h", "nao_hibrido", "non-hybrid", "hýbrido", None]
+    audit = preparation.label_rule_audit(spark, tables(label_sheets=sheet(*[{"tipo": tipo} for tipo in spellings])))
+    yes, no = "hibrido", "nao_hibrido"
+    assert as_tuples(audit) == [
+        (None, 1, no, no, no, False),
+        (" h", 1, yes, yes, no, True),
+        ("H", 2, yes, yes, yes, False),
+        ("hýbrido", 1, yes, no, no, True),
+        ("nao_hibrido", 1, yes, yes, no, True),
+        ("non-hybrid", 1, no, no, yes, True),
+    ]
+
+
+def test_a_file_is_extra_in_the_class_that_does_not_expect_it(spark, tables):
+    rows = sheet({"image_url": "a"}, {"image_url": " a "}, {"image_url": "b"}, {"image_url": "b", "tipo": "N-H"})
+    a, b = name_of("a"), name_of("b")
+    files = stored(f"raw/hibrido/{a}", f"train/hibrido/{a}", f"val/nao_hibrido/{a}", f"val/nao_hibrido/{b}")
+    data_dir = tables(label_sheets=rows, image_files=files + stored("raw/hibrido/notes.txt", "val/hibrido/old/x.jpg"))
+    assert as_tuples(stocktaking.files_per_split(spark, data_dir)) == [
+        ("raw", "hibrido", 2, 1),
+        ("raw", "nao_hibrido", 0, 0),
+        ("train", "hibrido", 1, 0),
+        ("train", "nao_hibrido", 0, 0),
+        ("val", "hibrido", 0, 0),
+        ("val", "nao_hibrido", 2, 1),
+    ]
+    names = as_tuples(stocktaking.url_name_map(spark, data_dir))
+    assert names == [("a", "hibrido", a), ("b", "hibrido", b), ("b", "nao_hibrido", b)]
+
+
+def test_only_the_first_sheet_row_of_a_photo_describes_it(spark, tables):
+    complete = {"image_url": "a", "latitude": "1e2", "longitude": "2", "observed_on": "1/7/2020"}
+    unplaced = {"image_url": "b", "latitude": "1,5", "longitude": "2", "observed_on": None, "place_state_name": None}
+    files = stored(f"train/nao_hibrido/{name_of('a')}", f"val/hibrido/{name_of('b')}", "val/nao_hibrido/stray.png")
+    data_dir = tables(label_sheets=sheet(complete, unplaced, {"image_url": "b"}), image_files=files)
+    kept = as_tuples(tabular.fusion_samples(spark, data_dir))
+    assert [row[1:] for row in kept] == [("train", "nao_hibrido", 100, 2, 2020, 7, 183, "Bahia")]
+    # July lies at 210 degrees of the months, and day 183 at half of the 366 days.
+    assert [row[1:] for row in as_tuples(tabular.fusion_samples_zero_filled(spark, data_dir))] == [
+        (True, approx([100, 2, 2020, 7, 183, -0.5, -math.sqrt(3) / 2, 0, -1, 1, 0])),
+        (True, [None, 2, None, None, None, 0, 1, 0, 1, 0, 1]),
+        (False, [0] * 11),
+    ]
+
+
+def test_accuracy_by_state_is_that_of_the_first_best_balanced_epoch(spark, tables):
+    # The first epoch is right most often, but the other two have the better mean recall: two thirds against a half.
+    predictions = {1: [0, 0, 0, 0], 2: [1, 0, 1, 1], 3: [1, 1, 1, 0]}
+    logits = [
+        (1, epoch, "ema", number, name_of(url), int(url == "a"), [0, predicted])
+        for epoch, guesses in predictions.items()
+        for number, (url, predicted) in enumerate(zip("abcd", guesses))
+    ]
+    states = [("a", " Acre"), ("a", "Bahia"), ("b", " "), ("c", "Acre")]
+    rows = sheet(*[{"image_url": url, "place_state_name": state} for url, state in states])
+    data_dir = tables(val_logits=logits, training_runs=[TWO_CLASSES | {"run_id": 1}], label_sheets=rows)
+    by_state = as_tuples(evaluation.validation_accuracy_by_state(spark, data_dir))
+    assert by_state == [(1, "Acre", 2, 2, 1, 0.5), (1, "unknown", 2, 2, 1, 0.5)]
+
+
+def sightings(counts):
+    return [{"place_state_name": state, "scientific_name": name} for state, name, n in counts for _ in range(n)]
+
+
+def test_species_shares_pool_minor_species_and_round_half_to_even(spark, tables):
+    minas, rio = "Minas Gerais", "Rio de Janeiro"
+    counts = [(minas, "A", 1), (minas, "Callithrix kuhlii", 7), (minas, "Callithrix flaviceps", 8), (minas, None, 3)]
+    data_dir = tables(observations=sightings([*counts, (rio, "A", 19), (rio, "B", 1), ("Bahia", "A", 5)]))
+    assert as_tuples(exploration.southeast_species_shares(spark, data_dir)) == near(
+        (minas, "A", 1, 6.25, "6.2%"),
+        (minas, "Outras", 15, 93.75, "93.8%"),
+        (rio, "A", 19, 95, "95.0%"),
+        (rio, "B", 1, 5, ""),
+    )
+    by_state = as_tuples(exploration.main_species_state_shares(spark, data_dir))
+    assert by_state == near(("A", minas, 1, 5), ("A", rio, 19, 95), ("B", rio, 1, 100))
+
+
+def test_rollups_divide_each_count_by_that_of_its_parent(spark, tables):
+    counts = [("Bahia", "A", 1), ("Bahia", "B", 3), ("São Paulo", "A", 1), (None, "A", 2), ("Bahia", None, 2)]
+    data_dir = tables(observations=sightings(counts))
+    assert as_tuples(exploration.state_species_rollup(spark, data_dir)) == [
+        ("species", "Bahia", "A", 1, 0.25),
+        ("species", "Bahia", "B", 3, 0.75),
+        ("species", "São Paulo", "A", 1, 1),
+        ("state", "Bahia", None, 4, 0.8),
+        ("state", "São Paulo", None, 1, 0.2),
+        ("total", None, None, 5, None),
+    ]
+    southeast = as_tuples(exploration.southeast_species_rollup(spark, data_dir), "level", "n_observations")
+    assert southeast == [("species", 1), ("state", 1), ("total", 1)]
+
+
+def test_yearly_counts_need_an_exact_date(spark, tables):
+    days = ["2020-01-01", "2020-12-31", "2021-01-01", "2021-02-29", "2021-1-1", " 2021-01-01", None]
+    rows = [row | {"observed_on": day} for day in days for row in sightings([("Bahia", "A", 1), (None, "A", 1)])]
+    counts = as_tuples(exploration.yearly_counts_by_state(spark, tables(observations=rows)))
+    assert counts == [("A", 2020, "Bahia", date(2020, 1, 1), 2), ("A", 2021, "Bahia", date(2021, 1, 1), 1)]
+
+
+def test_names_rank_by_count_and_then_by_code_point(spark, tables):
+    names = [("Callithrix", "mico", "sagui"), ("Callithrix", "Sagui", "sagui"), ("Callithrix", None, "")]
+    names += [("Callithrix aurita", "mico", "sagui")]
+    rows = [dict(zip(("scientific_name", "species_guess", "common_name"), row)) for row in names]
+    data_dir = tables(observations=rows)
+    assert as_tuples(exploration.genus_only_name_counts(spark, data_dir)) == [
+        ("common_name", "", 1, 3, 2),
+        ("common_name", "sagui", 2, 3, 1),
+        ("species_guess", "Sagui", 1, 2, 1),
+        ("species_guess", "mico", 1, 2, 2),
+    ]
+    common = exploration.common_name_counts(spark, data_dir)
+    assert as_tuples(common, "position", "value", "n_observations") == [(1, "sagui", 3), (2, "", 1)]
+
+
+def test_streamed_match_rates_count_each_kept_row_once(spark, tables):
+    rows = sheet({"image_url": " i "}, {"image_url": "i"}, {"image_url": "j"}, {}, {"image_url": "i", "latitude": "91"})
+    ledger = [{"url": url, "path_source": path} for url, path in [("i", "x"), ("i", "y"), ("j", " "), (None, "z")]]
+    data_dir = tables(label_sheets=rows + sheet({"latitude": "1,5"}, name="b.csv"), download_ledger=ledger)
+    assert as_tuples(backfills.stream_match_report(spark, data_dir)) == [("a.csv", 5, 4, 2, 0.5), ("b.csv", 1, 0, 0, 0)]
+
+
+def test_streamed_board_keeps_the_first_best_step_and_the_latest_value(spark, tables):
+    logged = [(1, 3, "0.9", 1), (1, 2, " 9e-1 ", 1), (1, 4, "0.8", 1), (1, 4, "0.2", 2), (1, 4, "0.3", 2)]
+    logged += [(1, 5, "nan", 3), (2, 1, "1e999", 1)]
+    log = [(run, step, "bal_acc_ema", value, datetime(2024, 1, day)) for run, step, value, day in logged]
+    data_dir = tables(metric_log=[*log, *log, (1, 9, "loss", "5", datetime(2024, 1, 9))])
+    assert as_tuples(backfills.stream_best_epoch(spark, data_dir)) == [(1, 2, 0.9, 4, 0.3)]
