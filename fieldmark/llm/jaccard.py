@@ -22,7 +22,7 @@ from fieldmark.llm.columns import shield, unshield
 from fieldmark.llm.components import connected_components
 from fieldmark.llm.shingles import shingle_set
 from fieldmark.llm.sieve import sift
-from fieldmark.operators.joins import lookup, narrowed, salted
+from fieldmark.operators.joins import attach, lookup, narrowed, salted
 from fieldmark.runtime import materialize, materialize_steps
 from fieldmark.validation import InputError
 
@@ -97,10 +97,15 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     bridges = _verified(_remaining_pairs(members, similarity), sets, similarity)
     components = connected_components(bridges.union(stars))
 
-    placed = materialize(_in_components(described, components))
-    leaders = placed.groupBy("component").agg(F.min("document").alias("leader"))
-    leader = F.when(F.col("size") == 0, F.col("document")).otherwise(F.col("leader"))
-    return lookup(placed, leaders, ["component"]).select("document", "size", leader.alias("leader"))
+    return _with_leaders(materialize(_in_components(described, components)))
+
+
+def _with_leaders(placed: DataFrame) -> DataFrame:
+    """Only components of several rows are joined back; every other document, and each empty one, leads itself."""
+    first, n_rows = F.min("document").alias("leader"), F.count("*").alias("n_rows")
+    components = placed.where(F.col("size") > 0).groupBy("component").agg(first, n_rows)
+    led = attach(placed, components.where(F.col("n_rows") > 1).drop("n_rows"), ["component"])
+    return led.select("document", "size", F.coalesce("leader", "document").alias("leader"))
 
 
 def _with_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
