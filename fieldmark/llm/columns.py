@@ -2,6 +2,8 @@
 
 import string
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +20,17 @@ def or_empty(text: ColumnOrName) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def cut_at_spaces(text: ColumnOrName) -> Column:
+    """Cut a text at every white space character. Splitting at one plain character is faster than matching words."""
+    text, blank = or_empty(text), F.lit(" ")
+    has_rarer_space = reduce(or_, [text.contains(space) for space in "\t\v\f\r"])
+    spaced = F.when(has_rarer_space, F.regexp_replace(text, "[\t-\r]", blank))
+    return F.split(spaced.otherwise(F.replace(text, F.lit("\n"), blank)), blank)
+
+
 def words_of(text: ColumnOrName) -> Column:
     """List the words of a text; null has none."""
-    return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
+    return F.array_remove(cut_at_spaces(text), "")
 
 
 def ascii_lower(text: ColumnOrName) -> Column:
@@ -54,6 +64,11 @@ def shield(rows: DataFrame, *inputs: str, leave_out: str | None = None) -> DataF
     return rows.toDF(*map(_hidden, range(len(names)))).select(*carried, *shown)
 
 
+def shielded(rows: DataFrame, name: str) -> Column:
+    """The column under which ``shield(rows)`` hides an input."""
+    return F.col(_hidden([column.lower() for column in rows.columns].index(name)))
+
+
 def unshield(work: DataFrame, rows: DataFrame, *results: str) -> DataFrame:
     """Give ``work``, which was made from ``shield(rows)``, the columns of ``rows`` again, followed by ``results``.
 

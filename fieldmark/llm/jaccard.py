@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from fieldmark.functions import computed_once
 from fieldmark.llm.columns import shield, unshield
 from fieldmark.llm.components import connected_components
+from fieldmark.llm.probes import probed_set, shared_probes
 from fieldmark.llm.shingles import shingle_set
 from fieldmark.llm.sieve import sift
 from fieldmark.operators.joins import attach, lookup, narrowed, salted
@@ -88,7 +89,8 @@ def _identity() -> Column:
 def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Give every row its ``document``, ``size`` and ``leader``, the first document of its component."""
     texts = docs.select(_identity().alias("document"), "text")
-    described = materialize(_with_sets(texts, similarity).select("document", "set", "size"))
+    probed = probed_set("text", similarity.shingle_words, 1 - similarity.threshold + _PROBE_MARGIN)
+    described = materialize(texts.withColumn("probed", computed_once(probed)).select("document", "probed.*"))
     sets = materialize(_contenders(texts, described, similarity))
     members = materialize(_prefix_groups(sets, similarity))
 
@@ -97,7 +99,7 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     bridges = _verified(_remaining_pairs(members, similarity), sets, similarity)
     components = connected_components(bridges.union(stars))
 
-    return _with_leaders(materialize(_in_components(described, components)))
+    return _with_leaders(materialize(_in_components(described.select("document", "set", "size"), components)))
 
 
 def _with_leaders(placed: DataFrame) -> DataFrame:
@@ -108,29 +110,17 @@ def _with_leaders(placed: DataFrame) -> DataFrame:
     return led.select("document", "size", F.coalesce("leader", "document").alias("leader"))
 
 
-def _with_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    hashed = texts.withColumn("shingles", computed_once(shingle_set("text", similarity.shingle_words)))
-    return hashed.withColumns({"set": F.xxhash64("shingles"), "size": F.size("shingles").cast("long")})
-
-
 def _contenders(texts: DataFrame, described: DataFrame, similarity: Similarity) -> DataFrame:
-    """Fetch the whole sets that might have a partner: those whose unshared probes do not rule one out.
-
-    Probes are the shingles in the lowest slice of the hash range. Hashing the texts again is cheaper than storing them.
-    """
-    last_probe = min(int((1 - similarity.threshold + _PROBE_MARGIN) * 2**64), 2**64 - 1) - 2**63
-    in_slice = F.filter("shingles", lambda shingle: shingle <= last_probe)
-    probes = _with_sets(texts, similarity).select("set", in_slice.alias("probes"))
-    probes = probes.select("set", F.explode_outer("probes").alias("shingle")).dropna()
-    holders = probes.groupBy("shingle").agg(F.min("set").alias("set"), F.max("set").alias("last_set"))
-    unshared = holders.where(F.col("set") == F.col("last_set")).groupBy("set").agg(F.count("*").alias("n_unshared"))
-    first = F.min("document").alias("document"), F.min("size").alias("size")
+    """Fetch the whole sets that might have a partner: those whose unshared probes do not rule one out."""
+    first = [F.min(name).alias(name) for name in ("document", "size", "n_probes")]
     distinct = described.where(F.col("size") > 0).groupBy("set").agg(*first)
-    hopeful = similarity.reached(F.col("size") - F.coalesce("n_unshared", F.lit(0)), F.col("size"))
-    wanted = materialize(distinct.join(unshared, "set", "left").where(hopeful).select("document"))
+    n_unshared = F.col("n_probes") - F.coalesce("n_shared", F.lit(0))
+    hopeful = similarity.reached(F.col("size") - n_unshared, F.col("size"))
+    counted = distinct.join(shared_probes(described), "set", "left")
+    wanted = materialize(counted.where(hopeful).select("document", "set", "size"))
     likely, _ = sift(texts, wanted, "document")
-    fetched = likely.dropDuplicates(["document"]).join(wanted, "document", "left_semi")
-    return _with_sets(fetched, similarity).select("set", "size", "shingles")
+    fetched = likely.dropDuplicates(["document"]).join(wanted, "document")
+    return fetched.select("set", "size", shingle_set("text", similarity.shingle_words).alias("shingles"))
 
 
 def _prefix_groups(sets: DataFrame, similarity: Similarity) -> DataFrame:

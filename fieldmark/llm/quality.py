@@ -12,9 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldmark.llm.columns import WORD, count_up_to, let, or_empty, shield, unshield, words_of
+from fieldmark.llm.columns import WORD, cut_at_spaces, let, or_empty, shield, shielded, unshield, words_of
 from fieldmark.operators.joins import lookup
-from fieldmark.runtime import materialize
+from fieldmark.runtime import materialize, materialize_steps
 
 # Small and caseless letters with white space make up most of a text; a list of characters matches them fastest.
 _PLAIN_TEXT = f"[{string.ascii_lowercase} ]+"
@@ -25,6 +25,8 @@ _SYMBOLS = "#*$%&|<>"
 _RARER_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", ".,;:'\"()-", "!?", _SYMBOLS)
 _N_CLASSES = len(_RARER_CLASSES) + 3
 
+_COUNTS = ("n_words", "n_chars", "word_chars", "n_symbols", "char_counts", "word_counts")
+
 RESULTS = (
     "n_words",
     "word_chars",
@@ -58,7 +60,10 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
     """
     docs = docs.select("lang", or_empty("text").alias("text")).where(F.col("lang").isNotNull())
     common = materialize(_common_words(docs, rules.common_words))
-    counted = _with_histograms(lookup(docs, common, ["lang"], "inner"), rules)
+    return _usual_shares(_with_histograms(lookup(docs, common, ["lang"], "inner"), rules), common, rules)
+
+
+def _usual_shares(counted: DataFrame, common: DataFrame, rules: QualityRules) -> DataFrame:
     votes = materialize(counted.select("lang", "n_words", "n_chars", "char_counts", "word_counts").distinct())
     # Rounding bounds the distinct values that an exact median has to remember.
     char_shares = [F.median(F.rint(F.col("char_counts")[n] / F.col("n_chars") * 1e4)) for n in range(_N_CLASSES)]
@@ -84,17 +89,14 @@ def judge_quality(
     too many repeated ones. ``kept`` also requires both distances to be within their limits, which widen by what chance
     alone adds in a short text. Without a reference for the language the distances are null and only the base decides.
 
-    ``references`` must have been learned with the same ``common_words``; by default they are learned from ``docs``.
+    ``references`` must have been learned with the same ``common_words``; by default they are learned from ``docs``,
+    which are then stored in a scratch table with their histograms, so that each text is counted once for both purposes.
     """
-    references = language_references(docs, rules) if references is None else references
-    work = shield(docs, "text", "lang").withColumn("text", or_empty("text"))
-    work = lookup(work, references.select("lang", "common_words", "word_shares", "char_shares"), ["lang"])
-    work = _with_repetitions(_with_histograms(work, rules))
+    work = _with_repetitions(_with_counts_and_references(docs, references, rules))
     n_words = F.col("n_words")
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     work = work.withColumns(
         {
-            "n_symbols": _count_in_rest(_SYMBOLS),
             "base_failed": (n_words < rules.min_words) | too_repetitive,
             "char_distance": js_distance(_shares(F.col("char_counts")), F.col("char_shares")),
             "word_distance": js_distance(_shares(F.col("word_counts")), F.col("word_shares")),
@@ -120,6 +122,19 @@ def _beyond(distance: str, limit: float, n_bins: int, length: str) -> Column:
     return F.coalesce(F.col(distance) ** 2 > limit**2 + 2 * by_chance, F.lit(False))
 
 
+def _with_counts_and_references(docs: DataFrame, references: DataFrame | None, rules: QualityRules) -> DataFrame:
+    work, shares = shield(docs, "text", "lang").withColumn("text", or_empty("text")), ("word_shares", "char_shares")
+    if references is not None:
+        return _with_histograms(lookup(work, references.select("lang", "common_words", *shares), ["lang"]), rules)
+    has_lang = F.col("lang").isNotNull()
+    common = materialize_steps(docs.sparkSession, lambda: _common_words(work.where(has_lang), rules.common_words))
+    counted = _with_histograms(lookup(work, common, ["lang"]), rules)
+    counted = materialize(counted.select(*work.drop("text").columns, *_COUNTS))
+    references = _usual_shares(counted.where(has_lang), common, rules)
+    work = counted.withColumn("text", or_empty(shielded(docs, "text")))
+    return lookup(work, references.select("lang", *shares), ["lang"])
+
+
 def _common_words(docs: DataFrame, how_many: int) -> DataFrame:
     counts = docs.select("lang", F.explode(words_of("text")).alias("word")).groupBy("lang", "word").count()
     # Spark cuts each task's words down to the best before it brings a language together.
@@ -132,21 +147,20 @@ def _common_words(docs: DataFrame, how_many: int) -> DataFrame:
 def _with_histograms(docs: DataFrame, rules: QualityRules) -> DataFrame:
     """Count the characters of each class and the uses of each common word; the last bin of each takes the others."""
     rest = F.regexp_replace(F.regexp_replace("text", _PLAIN_TEXT, ""), _LETTERS_AND_SPACE, "")
-    split = docs.withColumns({"words": words_of("text"), "rest": rest, "n_chars": F.length("text").cast("long")})
-    hashed = split.withColumns(
+    split = docs.withColumns({"parts": cut_at_spaces("text"), "rest": rest, "n_chars": F.length("text").cast("long")})
+    hashed = split.withColumn("hashes", _hashed(F.array_remove("parts", ""))).withColumns(
         {
-            "hashes": F.transform("words", lambda word: F.xxhash64(word)),
-            "n_words": F.size("words").cast("long"),
-            "word_chars": F.length(F.concat_ws("", "words")).cast("long"),
+            "n_words": F.size("hashes").cast("long"),
+            "word_chars": F.col("n_chars") - (F.size("parts") - 1),
+            "n_symbols": _count_in_rest(_SYMBOLS),
         }
     )
-    n_chars, n_words, word_chars, ordered = map(F.col, ("n_chars", "n_words", "word_chars", "ordered"))
-    classes = [word_chars - F.length("rest"), n_chars - word_chars, *map(_count_in_rest, _RARER_CLASSES)]
-    common = F.array(*[F.xxhash64(F.get("common_words", n)) for n in range(rules.common_words)])
-    uses = F.transform(common, lambda word: count_up_to(ordered, word) - count_up_to(ordered, word - 1))
-    counted = hashed.withColumn("ordered", F.sort_array("hashes")).withColumns(
-        {"classes": F.array(*classes), "uses": uses.cast("array<bigint>")}
-    )
+    n_chars, n_words, word_chars = map(F.col, ("n_chars", "n_words", "word_chars"))
+    classes = F.array(word_chars - F.length("rest"), n_chars - word_chars, *map(_count_in_rest, _RARER_CLASSES))
+    common = [F.xxhash64(F.get("common_words", n)) for n in range(rules.common_words)]
+    uses = F.array(*[n_words - F.size(F.array_remove("hashes", word)) for word in common]).cast("array<bigint>")
+    # Beside a ``let``, the loops of ``uses`` are not fused into one method, which would be too long for the JIT.
+    counted = hashed.withColumns({"classes": let(classes, lambda counts: counts), "uses": uses})
     return counted.withColumns({"char_counts": _filled("classes", n_chars), "word_counts": _filled("uses", n_words)})
 
 
@@ -168,11 +182,16 @@ def _with_repetitions(docs: DataFrame) -> DataFrame:
     covered = F.array_distinct(F.flatten(F.transform(twins, words_of_both)))
     worded_lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
     n_dup_lines = F.size(lines) - F.size(F.array_distinct(lines))
-    return docs.withColumns({"windows": F.sort_array(zipped), "lines": worded_lines}).withColumns(
+    hashed = docs.withColumn("hashes", _hashed(words_of("text")))
+    return hashed.withColumns({"windows": F.sort_array(zipped), "lines": worded_lines}).withColumns(
         {"n_repeat_words": F.size(covered).cast("long"), "n_dup_lines": n_dup_lines.cast("long")}
     )
 
 
+def _hashed(words: Column) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
 def _count_in_rest(characters: str) -> Column:
     return F.length(F.regexp_replace("rest", f"[^{characters}]+", "")).cast("long")
 

@@ -10,7 +10,7 @@ import pytest
 from fieldmark.llm import jobs
 from fieldmark.llm.quality import judge_quality, language_references
 from tests.llm.support import ODD_TEXTS, prose, words
-from tests.support import as_dicts, as_tuples, physical_plan, stored_rows
+from tests.support import as_dicts, as_tuples, assert_same_rows, physical_plan, stored_rows
 
 DOCS = "doc_id bigint, text string, lang string, words int, kept int"
 
@@ -75,5 +75,14 @@ def test_stored_documents_are_judged_like_their_labels_without_shuffling_texts(s
     assert kept[1] >= 0.99 and kept[0] <= 0.05 and not labelled[labelled.base_failed].kept.any()
 
 
+def test_texts_are_counted_once_for_both_the_references_and_the_verdict(frame):
+    texts = [prose(n, 60 + 20 * n) for n in range(10, 30)] + JUNK + list(ODD_TEXTS)
+    docs = frame(DOCS, [(n, text, lang, 1, 1) for n, text in enumerate(texts) for lang in ("en", None)])
+    judged, counted_twice = judge_quality(docs), judge_quality(docs, language_references(docs))
+    capitals = r"\p{Lu}"
+    assert capitals in physical_plan(counted_twice) and capitals not in physical_plan(judged)
+    assert_same_rows(judged, counted_twice.toArrow())
+
+
 def test_no_documents_give_no_rows(frame):
     assert as_tuples(judge_quality(frame(DOCS, []))) == []
