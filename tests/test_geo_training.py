@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from fieldmark.learning.geo_trees import BalancedForest, BoostedTrees, GeoModel
-from fieldmark.operators.features import geo_examples
+from fieldmark.learning import passes
+from fieldmark.learning.geo_trees import BalancedForest, BoostedTrees, GeoModel, out_of_fold_scores
+from fieldmark.operators.features import GEO_FEATURES, geo_examples
 from fieldmark.operators.sheets import SHEET_ROW
 from fieldmark.operators.splits import stratified_holdout
 from fieldmark.plans import geo_training, preparation, tabular_sql
@@ -27,6 +28,12 @@ def examples_of(spark, size):
     return geo_examples(read_table(spark, data_set(size), "label_sheets"))
 
 
+def northern_hybrids(frame):
+    numbers = ", ".join(f"{name} double" for name in GEO_FEATURES)
+    rows = [("a.csv", n, int(n >= 200), "Bahia", n / 10, *[float(n % k) for k in range(2, 8)]) for n in range(300)]
+    return frame(f"sheet_file string, line_no bigint, target int, state string, {numbers}", rows)
+
+
 def test_default_models_grow_all_their_trees_on_few_and_on_many_rows(spark):
     def check(learner, size, n_trees, least_auroc):
         examples = materialize(stratified_holdout(examples_of(spark, size), SHEET_ROW))
@@ -103,6 +110,25 @@ def test_a_forest_scores_in_a_session_that_has_observed_metrics(spark, sample_di
     assert len(scores) == examples.count()
 
 
+def test_models_that_train_side_by_side_share_the_cores(spark, frame, monkeypatch):
+    grow, seen = BoostedTrees.grow, []
+
+    def watched(learner, rows, target_counts):
+        seen.append((rows.rdd.getNumPartitions(), rows.count()))
+        return grow(learner, rows, target_counts)
+
+    monkeypatch.setattr(BoostedTrees, "grow", watched)
+    monkeypatch.setattr(passes, "_ROWS_PER_TASK", 1)
+    assert out_of_fold_scores(northern_hybrids(frame), BoostedTrees(trees=1)).count() == 300
+    tasks, n_rows = zip(*seen)
+    assert n_rows == (240,) * 5 and sum(tasks) < 1.5 * spark.sparkContext.defaultParallelism + 5
+
+
+@pytest.mark.parametrize("n_rows, fits, tasks", [(7_000, 6, 1), (800_000, 1, 12), (800_000, 6, 3), (4_000_000, 6, 9)])
+def test_tasks_follow_the_rows_and_the_share_of_twelve_cores(n_rows, fits, tasks):
+    assert passes.tasks_per_pass(n_rows, 12, fits) == tasks
+
+
 def test_training_needs_rows(spark, empty_dir):
     with pytest.raises(InputError, match="no usable labelled rows"):
         geo_training.train_geo_forest(spark, empty_dir)
