@@ -1,5 +1,6 @@
 """Trees on place and date predict held-out rows, and never learn from them."""
 
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from fieldmark.learning import passes
+from fieldmark.learning import geo_trees, passes
 from fieldmark.learning.geo_trees import BalancedForest, BoostedTrees, GeoModel, out_of_fold_scores
 from fieldmark.operators.features import GEO_FEATURES, geo_examples
 from fieldmark.operators.sheets import SHEET_ROW
@@ -129,6 +130,21 @@ def test_tasks_follow_the_rows_and_the_share_of_twelve_cores(n_rows, fits, tasks
     assert passes.tasks_per_pass(n_rows, 12, fits) == tasks
 
 
+def test_a_forest_too_large_for_its_tasks_grows_in_parts_that_vote_as_one(spark, frame, monkeypatch):
+    monkeypatch.setattr(geo_trees, "_ROW_TREE_PAIRS", 900)
+    examples = northern_hybrids(frame)
+    model = GeoModel.fit(examples, BalancedForest(trees=7))
+    assert [part.getNumTrees for part in model.trees.parts] == [3, 2, 2] and len(model.trees.treeWeights) == 7
+
+    def scores(trees):
+        return replace(model, trees=trees).score(examples).orderBy("line_no").toPandas().score
+
+    alone = [scores(part) for part in model.trees.parts]
+    assert np.allclose(scores(model.trees), np.average(alone, axis=0, weights=[3, 2, 2]))
+    assert not np.allclose(alone[1], alone[2])
+    assert model.top_features(spark).toPandas().importance.sum() == pytest.approx(1)
+
+
 def test_training_needs_rows(spark, empty_dir):
     with pytest.raises(InputError, match="no usable labelled rows"):
         geo_training.train_geo_forest(spark, empty_dir)
