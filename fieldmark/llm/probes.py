@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldmark.functions import ColumnOrName
-from fieldmark.llm.batches import offsets_of, python_values, text_batches
+from fieldmark.llm.batches import list_array, offsets_of, python_values, text_batches
 from fieldmark.llm.shingles import hash_shingles, scramble
 
 # A bucket is a share of the hash range that holds about so many probes.
@@ -21,6 +21,9 @@ PROBES_AT_ONCE = 2_000_000
 # A batch sends at most one more than so many holders of a shingle to the same bucket.
 _HOLDERS_TOGETHER = 2
 
+# Sets whose hashes begin with the same so many bits form a shard, and are counted by the same task.
+_SHARD_BITS = 12
+
 
 def probed_set(text: ColumnOrName, shingle_words: int, probe_share: float) -> Column:
     """Describe a text's ``shingle_set`` by its hash ``set``, its ``size``, ``n_probes`` and the packed ``probes``."""
@@ -41,8 +44,10 @@ def shared_probes(sets: DataFrame, probes_at_once: int = PROBES_AT_ONCE) -> Data
     n_buckets = (sets.agg(F.sum("n_probes")).first()[0] or 0) // probes_at_once + 1
     deal = partial(_deal, n_buckets=n_buckets, probes_at_once=probes_at_once)
     blocks = sets.select("set", "n_probes", "probes").mapInArrow(deal, "bucket int, shingles binary, sets binary")
-    counts = blocks.groupBy("bucket").applyInArrow(_count_shared, "set bigint, n_shared bigint")
-    return counts.groupBy("set").agg(F.sum("n_shared").alias("n_shared"))
+    shared = blocks.groupBy("bucket").applyInArrow(_holders_of_shared, "shard bigint, sets array<bigint>")
+    # A set has probes in many buckets, so counting before this shuffle would make a row for each set and bucket.
+    holders = shared.repartition("shard").select("shard", F.explode("sets").alias("set"))
+    return holders.groupBy("shard", "set").agg(F.count("*").alias("n_shared")).drop("shard")
 
 
 def _describe(sets: pa.ListArray, last_probe: int) -> pa.StructArray:
@@ -84,12 +89,16 @@ def _spread(shingles: np.ndarray) -> np.ndarray:
     return spread.view(np.int64)
 
 
-def _count_shared(blocks: pa.Table) -> pa.Table:
+def _holders_of_shared(blocks: pa.Table) -> pa.Table:
+    """List a set once for each of its probes that another set has too, in one block per shard."""
     shingles = _unpacked(blocks["shingles"])
     order = np.argsort(shingles)
     sets, (starts, lengths) = _unpacked(blocks["sets"])[order], _runs(shingles[order])
     is_shared = np.minimum.reduceat(sets, starts) < np.maximum.reduceat(sets, starts)
-    return pa.table(list(np.unique(sets[np.repeat(is_shared, lengths)], return_counts=True)), ["set", "n_shared"])
+    holders = np.sort(sets[np.repeat(is_shared, lengths)])
+    shards = holders >> (64 - _SHARD_BITS)
+    firsts, sizes = _runs(shards)
+    return pa.table([shards[firsts], list_array(offsets_of(sizes), holders)], ["shard", "sets"])
 
 
 def _runs(ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
